@@ -13,6 +13,8 @@ from visionframe.defaults import CHANNEL_MEANS, CHANNEL_STDS, INPUT_SIZE
 
 Step = Callable[[np.ndarray], np.ndarray]
 
+INPUT_SHAPE = (INPUT_SIZE, INPUT_SIZE)
+
 # The weights of R, G and B in a pixel's grey level (ITU-R BT.601).
 GREY_WEIGHTS = (0.299, 0.587, 0.114)
 
@@ -35,7 +37,7 @@ def channels_first(picture: np.ndarray) -> np.ndarray:
     return picture.transpose(2, 0, 1)
 
 
-def resize(picture: np.ndarray, size: tuple[int, int] = (INPUT_SIZE, INPUT_SIZE), method: str = "nearest") -> np.ndarray:
+def resize(picture: np.ndarray, size: tuple[int, int] = INPUT_SHAPE, method: str = "nearest") -> np.ndarray:
     """Whole levels at the new (height, width). The cubic kernel overshoots, so it is clipped after each axis."""
     height, width = size
     if picture.shape[:2] == size:

@@ -58,7 +58,7 @@ def read_ingested_photos(spark: SparkSession, output: str) -> Ingested:
 def ingest_manifests(spark: SparkSession, folder: str, output: str, classes: Sequence[str] = CLASSES) -> Ingested:
     """Check every line of every ``train.csv`` and ``test.csv`` in the subfolders of ``folder``.
 
-    Good lines become typed rows under ``status=ok``. The others keep their raw ``text`` under the status of their fault.
+    Good lines become typed rows under ``status=ok``. The others keep their raw ``text`` under their fault's status.
     """
     checked = check_manifest_lines(lines_in_folder(FileFolder(spark, folder), is_delivered_manifest()), classes)
     with VersionedFolder(spark, output).publish() as path:

@@ -13,30 +13,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visionframe.defaults import CLASSES
+from visionframe.functions.scores import smoothed_cross_entropy
 from visionframe.functions.vectors import is_finite_vector
 from visionframe.models.linear import LinearHead, log_probabilities, summed_loss
+from visionframe.models.updates import Learner
 from visionframe.operators.descent import WorkingSet, weighted_targets, working_set
 from visionframe.operators.evaluation import evaluate
+from visionframe.operators.keys import lookup, stack
 from visionframe.operators.metrics import accuracy
+from visionframe.operators.minibatch import Regimen, deal_into_shards, train_epochs
+from visionframe.operators.sampling import stratified_split
 from visionframe.operators.scoring import score_features
 from visionframe.operators.stages import matrix_of
-from visionframe.runtime import small_frame
+from visionframe.runtime import pinned, small_frame
 
 # Newton's method needs very few passes, but each task's result has the square of this many values.
 MAX_NEWTON_PARAMETERS = 2_100
 MAX_NEWTON_PASSES = 200
 
+_HEAD_SCHEMA = "weight array<double>, bias array<double>, width int"
+
 
 def distinct_vectors(features: DataFrame) -> DataFrame:
     """One vector per picture and model; repeated rows are copies."""
     return features.dropDuplicates(["image_id", "model"])
 
 
-def feature_examples(features: DataFrame, labels: DataFrame, widths: Mapping[str, int]) -> DataFrame:
-    """``labels`` joined to the vectors of the models in ``widths`` that have exactly that many finite features."""
+def usable_vectors(features: DataFrame, widths: Mapping[str, int]) -> DataFrame:
+    """The distinct vectors of the models in ``widths`` that have exactly that many features, all finite."""
     width = F.coalesce(*(F.when(F.col("model") == model, count) for model, count in widths.items()))
-    usable = features.where(F.col("model").isin(*widths) & is_finite_vector(F.col("features"), width))
-    return distinct_vectors(usable).join(labels, "image_id")
+    return distinct_vectors(features.where(F.col("model").isin(*widths) & is_finite_vector(F.col("features"), width)))
+
+
+def feature_examples(features: DataFrame, labels: DataFrame, widths: Mapping[str, int]) -> DataFrame:
+    """``labels`` joined to the usable vectors of their ids."""
+    return usable_vectors(features, widths).join(labels, "image_id")
+
+
+def head_history(
+    vectors: DataFrame, lines: DataFrame, learner: Learner, regimen: Regimen, classes: Sequence[str] = CLASSES
+) -> DataFrame:
+    """Split the lines that have a vector, train a head in mini-batches, and report on each ``split`` and ``epoch``.
+
+    Training rows are scored before their batch's update, validation rows with the epoch's final weights.
+    """
+    split = stratified_split(pinned(lookup(lines, vectors.select("image_id"), "inner")), seed=regimen.seed)
+    sharded, n = deal_into_shards(split, regimen)
+    examples, training = pinned(lookup(sharded, vectors, "inner")), F.col("split") == "train"
+    train = examples.where(training).select("line_no", "label", "shard", "features")
+    with train_epochs(train, n, {"head": learner}, range(regimen.epochs), regimen) as stretch:
+        rows = [
+            (run, epoch, it.model.weight.ravel(), it.model.bias, it.model.weight.shape[1])
+            for epoch, learners in stretch.learners.items()
+            for run, it in learners.items()
+        ]
+        heads = small_frame(vectors.sparkSession, rows, f"model string, epoch int, {_HEAD_SCHEMA}")
+        valid = score_features(examples.where(~training).withColumn("model", F.lit("head")), heads)
+        both = stack([stretch.scores.withColumn("split", F.lit("train")), valid])
+        scores = pinned(both.select("split", "epoch", "label", "logits").hint("rebalance"))
+    loss = partial(smoothed_cross_entropy, smoothing=regimen.smoothing)
+    return evaluate(scores, ["split", "epoch"], loss=loss, classes=classes)
 
 
 def compare_backbones(
@@ -65,8 +101,7 @@ def compare_backbones(
         for model, fit in fits.items()
         if fit.n
     ]
-    schema = "model string, n_train bigint, objective double, weight array<double>, bias array<double>, width int"
-    heads = small_frame(features.sparkSession, rows, schema)
+    heads = small_frame(features.sparkSession, rows, f"model string, n_train bigint, objective double, {_HEAD_SCHEMA}")
     report = evaluate(score_features(valid, heads), ["model"], metrics=[accuracy()], classes=classes)
     return heads.join(report, "model", "left").select(
         "model",

@@ -47,7 +47,7 @@ def transform_pictures(images: DataFrame, *steps: Step, keep_all: bool = False)
     return map_pictures(images, lambda each: [picture_row(apply_steps(each, steps))], PICTURE_SCHEMA, otherwise=nulls)
 
 
-def resize(images: DataFrame, size: tuple[int, int] = (INPUT_SIZE, INPUT_SIZE), method: str = "nearest") -> DataFrame:
+def resize(images: DataFrame, size: tuple[int, int] = pixels.INPUT_SHAPE, method: str = "nearest") -> DataFrame:
     """Give every picture the same (height, width), whatever its aspect ratio."""
     _check_method(method)
     return transform_pictures(images, partial(pixels.resize, size=size, method=method))
@@ -56,7 +56,9 @@ def resize(images: DataFrame, size: tuple[int, int] = (INPUT_SIZE, INPUT_SIZE),
 def resize_shorter_side(images: DataFrame, side: int = INPUT_SIZE, method: str = "bilinear") -> DataFrame:
     """Give every picture's shorter side the same length, keeping aspect ratio and orientation."""
     _check_method(method)
-    return transform_pictures(images, lambda each: pixels.resize(each, pixels.size_with_shorter_side(each, side), method))
+    return transform_pictures(
+        images, lambda picture: pixels.resize(picture, pixels.size_with_shorter_side(picture, side), method)
+    )
 
 
 def shrink_to_input(images: DataFrame) -> DataFrame:
@@ -151,7 +153,7 @@ def box_filtered(picture: np.ndarray) -> np.ndarray:
 def _filtered(picture: np.ndarray, kernel: np.ndarray, border: str) -> np.ndarray:
     height, width = picture.shape[:2]
     padded = np.pad(picture, [*((side // 2, (side - 1) // 2) for side in kernel.shape), (0, 0)], mode=border)
-    return sum(tap * padded[row : row + height, column : column + width] for (row, column), tap in np.ndenumerate(kernel))
+    return sum(tap * padded[top : top + height, left : left + width] for (top, left), tap in np.ndenumerate(kernel))
 
 
 def _filtered_both_ways(picture: np.ndarray, taps: np.ndarray, border: str) -> np.ndarray:

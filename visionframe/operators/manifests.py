@@ -43,6 +43,11 @@ def label_counts(manifest: DataFrame, classes: Sequence[str] = CLASSES) -> DataF
     return lines.groupBy("image_id", "label").agg(F.count("*").alias("copies"))
 
 
+def labelled_examples(by_id: DataFrame, manifest: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
+    """Each row once for every label that the manifest gives its id, with ``label`` and ``copies`` instead of the id."""
+    return by_id.join(label_counts(manifest, classes), "image_id").drop("image_id")
+
+
 def class_distribution(manifest: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """One row per class, absent ones too: the sum of its indicator, the lines that decode to it and their share."""
     per_class = [

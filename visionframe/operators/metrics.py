@@ -76,7 +76,7 @@ def confusion(classes: Sequence[str] = CLASSES) -> Aggregates:
 def loss_quantiles(
     loss: Loss, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001, classes: Sequence[str] = CLASSES
 ) -> Aggregates:
-    """Sketched percentiles of the rows' losses, each off by at most ``rank_error`` of the rows, and the exact maximum."""
+    """Sketched percentiles of the rows' losses, off by at most ``rank_error`` of the rows, and the exact maximum."""
     value = loss(F.col("scores"), F.col("label"), len(classes))
     sketch = F.percentile_approx(value, [percent / 100 for percent in percents], round(1 / rank_error))
     return {**{f"p{percent}": sketch[index] for index, percent in enumerate(percents)}, "max_loss": F.max(value)}

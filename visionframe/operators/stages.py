@@ -38,7 +38,8 @@ def map_rows(df: DataFrame, step: RowStep, reads: Sequence[str], writes: str, dr
 
     def assemble(batch: pa.RecordBatch, sources: list[int], rows: list[tuple]) -> pa.RecordBatch:
         new = [pa.array(values, field.type) for values, field in zip(zip(*rows, strict=True), fields, strict=True)]
-        return pa.RecordBatch.from_arrays([*(batch[name].take(sources) for name in carried), *new], carried + fields.names)
+        repeated = [batch[name].take(sources) for name in carried]
+        return pa.RecordBatch.from_arrays(repeated + new, carried + fields.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -61,7 +61,8 @@ WITH trials AS (
     FROM {LABELLED_LINES} JOIN {_AVERAGED} a USING (image_id) JOIN {_AVERAGED} b USING (image_id)
     WHERE a.model = 'densenet' AND b.model = 'resnet'
 ), blends AS (
-    SELECT *, list_transform(pa, lambda v, k: densenet_pct / 100 * v + (1 - densenet_pct / 100) * pb[k]) AS p FROM trials
+    SELECT *, list_transform(pa, lambda v, k: densenet_pct / 100 * v + (1 - densenet_pct / 100) * pb[k]) AS p
+    FROM trials
 )
 SELECT densenet_pct, n, log_loss, combined_auc, combined_auc IS NOT NULL
     AND row_number() OVER (ORDER BY round(combined_auc, 9) DESC NULLS LAST, densenet_pct) = 1 AS is_best

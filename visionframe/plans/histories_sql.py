@@ -78,7 +78,8 @@ _FIELD = '("(?:[^"]|"")*"|[^,"]*),'
 
 CSV_LINES = f"""
 WITH raw AS (
-    SELECT path, modified_at, generate_subscripts(parts, 1) AS line_no, regexp_replace(unnest(parts), '\\r$', '') AS text
+    SELECT path, modified_at, generate_subscripts(parts, 1) AS line_no,
+        regexp_replace(unnest(parts), '\\r$', '') AS text
     FROM (SELECT *, string_split(content, chr(10)) AS parts FROM csv_files)
 ), parsed AS (
     SELECT *, CASE WHEN regexp_full_match(text || ',', '(?:{_FIELD})+') THEN list_transform(

@@ -12,8 +12,8 @@ FROM {LABELLED_LINES}
 
 CLASS_DISTRIBUTION = f"""
 SELECT k::INT AS label, {CLASS_NAMES}[k + 1] AS class_name,
-    (SELECT coalesce([sum(healthy), sum(multiple_diseases), sum(rust), sum(scab)][k + 1], 0) FROM train_manifest)::BIGINT
-        AS indicator_sum,
+    (SELECT coalesce([sum(healthy), sum(multiple_diseases), sum(rust), sum(scab)][k + 1], 0)
+        FROM train_manifest)::BIGINT AS indicator_sum,
     coalesce(lines, 0) AS n, n / nullif((SELECT count(*) FROM train_manifest), 0) AS share
 FROM range(4) classes(k)
 LEFT JOIN (SELECT label AS k, count(*) AS lines FROM {LABELLED_LINES} GROUP BY label) USING (k)

@@ -14,7 +14,7 @@ from visionframe.operators.auc import roc_aucs
 from visionframe.operators.evaluation import evaluate, flag_best
 from visionframe.operators.heads import distinct_vectors
 from visionframe.operators.keys import lookup
-from visionframe.operators.manifests import label_counts, labelled_lines
+from visionframe.operators.manifests import labelled_examples, labelled_lines
 from visionframe.operators.metrics import accuracy, confusion
 from visionframe.runtime import pinned, work_folder
 from visionframe.sources import checkpoints
@@ -38,14 +38,14 @@ def batch_score_features(spark: SparkSession, tables: str) -> DataFrame:
 def validate_checkpoint(spark: SparkSession, tables: str) -> DataFrame:
     """Each model's smoothed loss, accuracy, ROC AUCs and confusion matrix on the labelled pictures."""
     networks = checkpoints.restore_networks(_final(spark, tables))
-    scores = pinned(scoring.score_pictures(labelled_frames(spark, tables), networks))
+    scores = pinned(scoring.score_pictures(_labelled_frames(spark, tables), networks))
     return evaluate(scores, ["model"], loss=smoothed_cross_entropy, metrics=[accuracy(), roc_aucs, confusion()])
 
 
 def checkpoint_selection(spark: SparkSession, tables: str) -> DataFrame:
     """Every saved head evaluated on the labelled feature vectors, with each model's best epoch marked."""
-    labels = label_counts(read_table(spark, tables, "train_manifest"))
-    examples = distinct_vectors(read_table(spark, tables, "leaf_features")).join(labels, "image_id").drop("image_id")
+    vectors = distinct_vectors(read_table(spark, tables, "leaf_features"))
+    examples = labelled_examples(vectors, read_table(spark, tables, "train_manifest"))
     scores = pinned(scoring.score_features(examples, scoring.linear_heads(read_table(spark, tables, "checkpoints"))))
     report = evaluate(scores, ["model", "epoch"], metrics=[accuracy(), roc_aucs])
     return flag_best(report.select("model", "epoch", "n", "loss", "accuracy", "combined_auc"), ["model"], "epoch")
@@ -76,13 +76,11 @@ def saliency_maps(spark: SparkSession, tables: str, output: str | None = None) -
 
 def class_saliency(spark: SparkSession, tables: str) -> DataFrame:
     """Where in the picture the main model looks for each class, averaged over all labelled pictures."""
-    return saliency.class_saliency(labelled_frames(spark, tables), _main_network(spark, tables))
+    return saliency.class_saliency(_labelled_frames(spark, tables), _main_network(spark, tables))
 
 
-def labelled_frames(spark: SparkSession, tables: str) -> DataFrame:
-    """Each frame once for every label that the manifest gives it, with the number of such lines as ``copies``."""
-    labels = label_counts(read_table(spark, tables, "train_manifest"))
-    return read_frames(spark, tables).join(labels, "image_id").drop("image_id")
+def _labelled_frames(spark: SparkSession, tables: str) -> DataFrame:
+    return labelled_examples(read_frames(spark, tables), read_table(spark, tables, "train_manifest"))
 
 
 def _final(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries that train on the stored features and frames. Each epoch here is one update over all examples."""
+"""Queries that train on the stored features and frames. Unless stated, an epoch is one update over all examples."""
 
 from __future__ import annotations
 
@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visionframe.defaults import CLASSES, EPOCHS, FEATURE_WIDTHS, LABEL_SMOOTHING, MAIN_MODEL, SAVE_EVERY, SECOND_MODEL
 from visionframe.jobs.resumable_head import train_resumably
+from visionframe.jobs.train import KEEP_BEST
 from visionframe.models.convnet import FilterBank
 from visionframe.models.linear import LinearHead
 from visionframe.models.schedules import ConstantRate, OneCycle, Schedule, WarmupCosine
 from visionframe.models.updates import Adam, Learner, Momentum, Optimizer
 from visionframe.operators.descent import descend, sweep_rates, working_set
-from visionframe.operators.heads import compare_backbones, feature_examples
+from visionframe.operators.heads import compare_backbones, feature_examples, head_history, usable_vectors
 from visionframe.operators.images import shrink_to_input
-from visionframe.operators.manifests import label_counts, labelled_lines, with_an_id
+from visionframe.operators.manifests import label_counts, labelled_examples, labelled_lines, with_an_id
+from visionframe.operators.minibatch import Regimen
 from visionframe.operators.sampling import systematic_split
-from visionframe.plans.scoring import labelled_frames
 from visionframe.runtime import small_frame, work_folder
 from visionframe.sources.checkpoints import checkpoint_rows, checkpoint_store, restore_network
-from visionframe.sources.tables import read_table
+from visionframe.sources.tables import read_frames, read_table
 
 
 def train_head_sgd(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,6 +56,17 @@ def train_resume(spark: SparkSession, tables: str, output: str | None = None, st
     return attempt(None)
 
 
+def fit_history(spark: SparkSession, tables: str, regimen: Regimen = KEEP_BEST) -> DataFrame:
+    """Train a head on the main backbone's stored features in mini-batches, and give every epoch's metrics.
+
+    This tries a training recipe on a stratified split without touching a pixel.
+    """
+    widths = {MAIN_MODEL: FEATURE_WIDTHS[MAIN_MODEL]}
+    vectors = usable_vectors(read_table(spark, tables, "leaf_features"), widths).drop("model")
+    lines = labelled_lines(read_table(spark, tables, "train_manifest"))
+    return head_history(vectors, lines, _new_head(regimen.optimizer), regimen)
+
+
 def backbone_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """The best regularised head of each backbone, and how it does on the same held-out lines."""
     lines = systematic_split(with_an_id(labelled_lines(read_table(spark, tables, "train_manifest"))))
@@ -71,11 +83,13 @@ def finetune_network(
     start = restore_network(read_table(spark, tables, "checkpoints"), model, start_epoch)
     store = checkpoint_store(spark, output or work_folder(spark, "checkpoints"))
     rates = ConstantRate().rates(EPOCHS)[:-1]
+    frames = labelled_examples(read_frames(spark, tables), read_table(spark, tables, "train_manifest"))
     rows = []
-    with working_set(shrink_to_input(labelled_frames(spark, tables)).dropna(subset="rgb")) as examples:
+    with working_set(shrink_to_input(frames).dropna(subset="rgb")) as examples:
         for step in descend(examples, Learner.start(start, Momentum()), rates, LABEL_SMOOTHING):
             now = step.learner.model
-            rows.append((step.number, step.n, step.loss, _distance(now.conv, start.conv), _distance(now.head, start.head)))
+            moved = _distance(now.conv, start.conv), _distance(now.head, start.head)
+            rows.append((step.number, step.n, step.loss, *moved))
             if (step.number + 1) % SAVE_EVERY == 0:
                 store.upsert(checkpoint_rows(spark, {(model, step.number): now}))
     return small_frame(spark, rows, "epoch int, n bigint, loss double, conv_change double, fc_change double")
