@@ -43,8 +43,8 @@ def test_a_hot_group_spans_several_slices(skewed):
 @pytest.mark.parametrize("wide", [False, True])
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookup_equals_a_plain_join_even_if_not_all_repeated_ids_are_salted(skewed, monkeypatch, how, wide):
-    monkeypatch.setattr(keys, "SALTED_IDS", 3)
-    monkeypatch.setattr(keys, "LINES_PER_SALT", 4)
+    monkeypatch.setattr(keys, "SALTED_KEYS", 3)
+    monkeypatch.setattr(keys, "ROWS_PER_SALT", 4)
     lines = skewed.select(F.col("id").alias("line_no"), F.col("group").alias("image_id"))
     by_id = lines.where("image_id != '5'").groupBy("image_id").agg(F.max("line_no").alias("last"))
     expected = lines.join(by_id, "image_id", how).select("line_no", "image_id", "last")
@@ -59,9 +59,10 @@ def test_lookup_spreads_the_lines_of_one_id(spark, image_id):
     assert max(tasks.values()) < 3000 / 3
 
 
-@pytest.mark.parametrize("pushed", [0, 256])
-def test_having_keys_is_the_same_as_a_predicate_and_as_a_join(skewed, monkeypatch, pushed):
-    monkeypatch.setattr(keys, "MAX_PUSHED_KEYS", pushed)
+@pytest.mark.parametrize("exceeded", [[], ["MAX_PUSHED_KEYS"], ["MAX_PUSHED_KEYS", "MAX_BROADCAST_BYTES"]])
+def test_having_keys_is_the_same_as_predicate_broadcast_and_salted_join(skewed, monkeypatch, exceeded):
+    for limit in exceeded:
+        monkeypatch.setattr(keys, limit, 0)
     wanted = skewed.where(F.col("group").isin("hot", "7"))
     assert_same_rows(keys.having_keys(wanted.select("group"))(skewed), wanted)
 

@@ -27,6 +27,10 @@ _KERNELS = {
 }
 RESIZE_METHODS = ("nearest", *_KERNELS)
 
+# The C library hands picture-sized buffers back to the system after every use, until it has once freed a larger one.
+# Freeing one now spares each picture those page faults, which otherwise take as long as all the arithmetic.
+np.empty(24 << 20, np.uint8)
+
 
 def to_levels(values: np.ndarray) -> np.ndarray:
     """The nearest levels in 0..255."""
@@ -44,7 +48,7 @@ def resize(picture: np.ndarray, size: tuple[int, int] = INPUT_SHAPE, method: str
         return picture
     if method == "nearest":
         rows, columns = ((2 * np.arange(new) + 1) * old // (2 * new) for old, new in zip(picture.shape[:2], size))
-        return picture.take(columns, axis=1).take(rows, axis=0)
+        return picture[rows].take(columns, axis=1) if height < len(picture) else picture.take(columns, axis=1)[rows]
     if method == "bicubic":
         picture = to_levels(resample(picture, (len(picture), width), method))
     return to_levels(resample(picture, (height, width), method))
@@ -52,12 +56,13 @@ def resize(picture: np.ndarray, size: tuple[int, int] = INPUT_SHAPE, method: str
 
 def resample(picture: np.ndarray, size: tuple[int, int], method: str = "bilinear") -> np.ndarray:
     """Unrounded levels at the new (height, width). The kernel widens when shrinking, so nothing aliases."""
-    (old_height, old_width), (height, width) = picture.shape[:2], size
-    if width != old_width:
-        picture = _resampling_weights(old_width, width, method) @ picture.astype(np.float64)
-    if height != old_height:
-        picture = _resampling_weights(old_height, height, method) @ picture.reshape(old_height, -1)
-    return picture.reshape(height, width, 3)
+    for new in reversed(size):
+        picture = picture.swapaxes(0, 1)
+        if new != len(picture):
+            lines = picture.reshape(len(picture), -1)
+            bands = [weights @ lines[reach] for reach, weights in _weight_bands(len(lines), new, method)]
+            picture = np.concatenate(bands).reshape(new, -1, 3)
+    return picture
 
 
 def size_with_shorter_side(picture: np.ndarray, side: int = INPUT_SIZE) -> tuple[int, int]:
@@ -66,10 +71,11 @@ def size_with_shorter_side(picture: np.ndarray, side: int = INPUT_SIZE) -> tuple
     return side * height // min(height, width), side * width // min(height, width)
 
 
-def normalize(picture: np.ndarray) -> np.ndarray:
+def normalize(picture: np.ndarray, dtype: type = np.float64) -> np.ndarray:
     """Levels standardised by the channel statistics that the networks were trained with."""
-    scale, offset = _row_statistics(picture.shape[1])
-    tensor = picture * scale
+    scale, offset = _row_statistics(picture.shape[1], dtype)
+    tensor = picture.astype(dtype)
+    tensor *= scale
     tensor -= offset
     return tensor
 
@@ -78,11 +84,9 @@ def augment(picture: np.ndarray, draw: Mapping[str, Any]) -> np.ndarray:
     """Apply a draw from :mod:`visionframe.functions.draws`: turn and flip, then change brightness and contrast."""
     if draw["angle"] is not None:
         picture = _turn_and_flip(picture, math.radians(draw["angle"]), draw["hflip"], draw["vflip"])
-    if draw["brightness"] is None:
-        return picture
-    if draw["brightness_first"]:
-        return _with_contrast(_remapped(picture, _LEVELS * draw["brightness"]), draw["contrast"])
-    return _remapped(_with_contrast(picture, draw["contrast"]), _LEVELS * draw["brightness"])
+    if draw["brightness"] is not None:
+        picture = _recolour(picture, draw["brightness"], draw["contrast"], draw["brightness_first"])
+    return picture
 
 
 def with_border(picture: np.ndarray, margin: int) -> np.ndarray:
@@ -109,25 +113,31 @@ def _turn_and_flip(picture: np.ndarray, angle: float, hflip: bool, vflip: bool)
     return pixels_at(picture, np.floor(height / 2 + x * sin + y * cos), np.floor(width / 2 + x * cos - y * sin))
 
 
-def _with_contrast(picture: np.ndarray, factor: float) -> np.ndarray:
-    grey = (picture.sum(axis=0, dtype=np.uint32) @ GREY_WEIGHTS).mean() / len(picture)
-    return _remapped(picture, grey + factor * (_LEVELS - grey))
-
-
-def _remapped(picture: np.ndarray, new_levels: np.ndarray) -> np.ndarray:
-    return np.frombuffer(picture.tobytes().translate(to_levels(new_levels)), np.uint8).reshape(picture.shape)
+def _recolour(picture: np.ndarray, brightness: float, contrast: float, brightness_first: bool) -> np.ndarray:
+    """Both steps map levels to levels, so they are worked out for the 256 levels and applied as one look-up."""
+    before, after = (brightness, 1.0) if brightness_first else (1.0, brightness)
+    unsaturated = picture if before <= 1 else picture.clip(0, round(255 / before))
+    grey = before * (unsaturated.sum(axis=0, dtype=np.uint32) @ GREY_WEIGHTS).mean() / len(picture)
+    contrasted = grey + contrast * ((before * _LEVELS).clip(0, 255) - grey)
+    table = to_levels(after * contrasted.clip(0, 255))
+    return np.frombuffer(picture.tobytes().translate(table), np.uint8).reshape(picture.shape)
 
 
-@lru_cache(maxsize=64)
-def _resampling_weights(old: int, new: int, method: str) -> np.ndarray:
+@lru_cache(maxsize=512)
+def _weight_bands(old: int, new: int, method: str) -> list[tuple[slice, np.ndarray]]:
+    """The resampling matrix is zero away from its diagonal, so it is kept as blocks and the lines that they reach."""
     ratio = old / new
     distances = np.arange(old) + 0.5 - (np.arange(new)[:, None] + 0.5) * ratio
     weights = _KERNELS[method](np.abs(distances) / max(ratio, 1))
-    return weights / weights.sum(axis=1, keepdims=True)
+    bands = []
+    for block in np.array_split(weights / weights.sum(axis=1, keepdims=True), math.ceil(min(old, new) / 12)):
+        first, last = np.flatnonzero(block.any(axis=0))[[0, -1]]
+        bands.append((slice(first, last + 1), block[:, first : last + 1].copy()))
+    return bands
 
 
-@lru_cache(maxsize=64)
-def _row_statistics(width: int) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=512)
+def _row_statistics(width: int, dtype: type) -> np.ndarray:
     """Scale and offset for a whole row of pixels; NumPy is several times slower along an axis of length 3."""
     stds = np.tile(CHANNEL_STDS, (width, 1))
-    return 1 / (255 * stds), CHANNEL_MEANS / stds
+    return np.array([1 / (255 * stds), CHANNEL_MEANS / stds], dtype)

@@ -51,7 +51,8 @@ def read_ingested_photos(spark: SparkSession, output: str) -> Ingested:
     """What :func:`ingest_photos` has written, or all that the streaming ingest has appended."""
     paths = [version.path for version in VersionedFolder(spark, output).live()]
     photos = spark.read.schema(_PHOTO_SCHEMA).option("recursiveFileLookup", True).parquet(*paths)
-    decoded = F.col("reason").isNull()
+    # Spark infers no partitions across several versions, but it does skip files by their path.
+    decoded = F.col("_metadata.file_path").rlike("/decoded=true/[^/]+$")
     return Ingested(photos.where(decoded).drop("reason"), photos.where(~decoded).drop(*FRAME_COLUMNS))
 
 

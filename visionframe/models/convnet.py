@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from visionframe.functions.pixels import normalize, with_border
+from visionframe.functions.pixels import augment, normalize, with_border
 from visionframe.models.linear import LinearHead, logit_errors
 
 KERNEL = 5
@@ -27,6 +28,11 @@ def network_input(picture: np.ndarray) -> np.ndarray:
     return patches_of(normalize(picture))
 
 
+def augmented_input(picture: np.ndarray, draw: Mapping[str, Any]) -> np.ndarray:
+    """The network input of a random augmentation. Single precision is twice as fast, and ample beside that noise."""
+    return patches_of(normalize(augment(picture, draw), np.float32))
+
+
 @dataclass(frozen=True, eq=False)
 class FilterBank:
     """``weight`` has one row per filter, laid out like a patch: by row, column and channel."""
@@ -35,15 +41,15 @@ class FilterBank:
     bias: np.ndarray
 
     def maps(self, patches: np.ndarray) -> np.ndarray:
-        """The response of each filter at each place."""
-        responses = self.weight @ patches.T
-        responses += self.bias[:, None]
+        """The response of each filter at each place, in the precision of the patches."""
+        responses = self.weight.astype(patches.dtype) @ patches.T
+        responses += self.bias.astype(patches.dtype)[:, None]
         return responses
 
     def embed(self, patches: np.ndarray) -> np.ndarray:
         """The features that the head sees."""
         responses = self.maps(patches)
-        return np.maximum(responses, 0, out=responses).mean(axis=1)
+        return np.maximum(responses, 0, out=responses).mean(axis=1, dtype=np.float64)
 
 
 @dataclass(frozen=True, eq=False)
@@ -94,9 +100,9 @@ class ConvNetwork:
         features, weight_gradient, bias_gradient = [], np.zeros_like(self.conv.weight), np.zeros_like(self.conv.bias)
         for patches, target in zip(inputs, targets, strict=True):
             maps = self.conv.maps(patches)
-            slopes = (maps > 0) * (1 / len(patches))
-            features.append(np.vecdot(maps, slopes))
-            errors = logit_errors(self.head.logits(features[-1]), target) @ self.head.weight
+            slopes = (maps > 0).astype(maps.dtype)
+            features.append(np.vecdot(maps, slopes) / len(patches))
+            errors = logit_errors(self.head.logits(features[-1]), target) @ self.head.weight / len(patches)
             weight_gradient += errors[:, None] * (slopes @ patches)
             bias_gradient += errors * slopes.sum(axis=1)
         logits, head_gradient = self.head.logits_and_gradient(np.array(features), targets)

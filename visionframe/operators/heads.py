@@ -23,7 +23,7 @@ from visionframe.operators.keys import lookup, stack
 from visionframe.operators.metrics import accuracy
 from visionframe.operators.minibatch import Regimen, deal_into_shards, train_epochs
 from visionframe.operators.sampling import stratified_split
-from visionframe.operators.scoring import score_features
+from visionframe.operators.scoring import HEAD_SCHEMA, score_features
 from visionframe.operators.stages import matrix_of
 from visionframe.runtime import pinned, small_frame
 
@@ -31,8 +31,6 @@ from visionframe.runtime import pinned, small_frame
 MAX_NEWTON_PARAMETERS = 2_100
 MAX_NEWTON_PASSES = 200
 
-_HEAD_SCHEMA = "weight array<double>, bias array<double>, width int"
-
 
 def distinct_vectors(features: DataFrame) -> DataFrame:
     """One vector per picture and model; repeated rows are copies."""
@@ -67,8 +65,8 @@ def head_history(
             for epoch, learners in stretch.learners.items()
             for run, it in learners.items()
         ]
-        heads = small_frame(vectors.sparkSession, rows, f"model string, epoch int, {_HEAD_SCHEMA}")
-        valid = score_features(examples.where(~training).withColumn("model", F.lit("head")), heads)
+        heads = small_frame(vectors.sparkSession, rows, f"model string, epoch int, {HEAD_SCHEMA}")
+        valid = score_features(examples.where(~training).withColumn("model", F.lit("head")), F.broadcast(heads))
         both = stack([stretch.scores.withColumn("split", F.lit("train")), valid])
         scores = pinned(both.select("split", "epoch", "label", "logits").hint("rebalance"))
     loss = partial(smoothed_cross_entropy, smoothing=regimen.smoothing)
@@ -101,8 +99,8 @@ def compare_backbones(
         for model, fit in fits.items()
         if fit.n
     ]
-    heads = small_frame(features.sparkSession, rows, f"model string, n_train bigint, objective double, {_HEAD_SCHEMA}")
-    report = evaluate(score_features(valid, heads), ["model"], metrics=[accuracy()], classes=classes)
+    heads = small_frame(features.sparkSession, rows, f"model string, n_train bigint, objective double, {HEAD_SCHEMA}")
+    report = evaluate(score_features(valid, F.broadcast(heads)), ["model"], metrics=[accuracy()], classes=classes)
     return heads.join(report, "model", "left").select(
         "model",
         "n_train",

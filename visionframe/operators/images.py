@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,6 +25,7 @@ BOX_SIDE = 6
 BOX_DIVISOR = 25
 
 _PLANES_SCHEMA = "height int, width int, vals array<float>"
+_FIGURES_SCHEMA = "level_sum bigint, mean_r double, mean_g double, mean_b double, diagonal array<int>"
 
 
 def apply_steps(picture: np.ndarray, steps: Sequence[Step]) -> np.ndarray:
@@ -47,18 +48,20 @@ def transform_pictures(images: DataFrame, *steps: Step, keep_all: bool = False)
     return map_pictures(images, lambda each: [picture_row(apply_steps(each, steps))], PICTURE_SCHEMA, otherwise=nulls)
 
 
-def resize(images: DataFrame, size: tuple[int, int] = pixels.INPUT_SHAPE, method: str = "nearest") -> DataFrame:
-    """Give every picture the same (height, width), whatever its aspect ratio."""
-    _check_method(method)
-    return transform_pictures(images, partial(pixels.resize, size=size, method=method))
+def resize(images: DataFrame, size: tuple[int, int] | int = pixels.INPUT_SHAPE, method: str = "nearest") -> DataFrame:
+    """Give every picture the same (height, width) or, for a single number, the same shorter side without distortion.
 
+    The figures of :func:`describe` stand beside each result, so that a stored table can be checked without its pixels.
+    """
+    if method not in pixels.RESIZE_METHODS:
+        raise ValueError(f"Unknown resize method {method!r}; choose from {pixels.RESIZE_METHODS}.")
 
-def resize_shorter_side(images: DataFrame, side: int = INPUT_SIZE, method: str = "bilinear") -> DataFrame:
-    """Give every picture's shorter side the same length, keeping aspect ratio and orientation."""
-    _check_method(method)
-    return transform_pictures(
-        images, lambda picture: pixels.resize(picture, pixels.size_with_shorter_side(picture, side), method)
-    )
+    def resized(picture: np.ndarray) -> Iterator[tuple]:
+        shape = pixels.size_with_shorter_side(picture, size) if isinstance(size, int) else size
+        result = pixels.resize(picture, shape, method)
+        yield *picture_row(result), *_figures(result)
+
+    return map_pictures(images, resized, f"{PICTURE_SCHEMA}, {_FIGURES_SCHEMA}")
 
 
 def shrink_to_input(images: DataFrame) -> DataFrame:
@@ -78,17 +81,10 @@ def normalize(images: DataFrame) -> DataFrame:
     return map_pictures(images, lambda picture: [_planes_row(pixels.normalize(picture))], _PLANES_SCHEMA)
 
 
-def describe(images: DataFrame, samples: int = INPUT_SIZE) -> DataFrame:
-    """Replace the pixels by figures to check a table with: their sum, channel means and samples of the diagonal."""
-
-    def figures(picture: np.ndarray) -> Iterator[tuple]:
-        height, width = picture.shape[:2]
-        sums = picture.sum(axis=0, dtype=np.int64).sum(axis=0)
-        diagonal = picture[np.arange(samples) * height // samples, np.arange(samples) * width // samples]
-        yield height, width, sums.sum(), *(sums / (height * width)), diagonal.ravel().astype(np.int32)
-
-    means = "mean_r double, mean_g double, mean_b double"
-    return map_pictures(images, figures, f"height int, width int, level_sum bigint, {means}, diagonal array<int>")
+def describe(images: DataFrame) -> DataFrame:
+    """Replace the pixels by a few figures: their sum, the channel means and evenly spaced pixels of the diagonal."""
+    writes = f"height int, width int, {_FIGURES_SCHEMA}"
+    return map_pictures(images, lambda picture: [(*picture.shape[:2], *_figures(picture))], writes)
 
 
 def variants(images: DataFrame, steps: Mapping[str, Step]) -> DataFrame:
@@ -164,6 +160,9 @@ def _planes_row(values: np.ndarray) -> tuple[int, int, np.ndarray]:
     return *values.shape[:2], pixels.channels_first(values).astype(np.float32, order="C").ravel()
 
 
-def _check_method(method: str) -> None:
-    if method not in pixels.RESIZE_METHODS:
-        raise ValueError(f"Unknown resize method {method!r}; choose from {pixels.RESIZE_METHODS}.")
+def _figures(picture: np.ndarray) -> tuple:
+    height, width = picture.shape[:2]
+    sums = picture.sum(axis=0, dtype=np.uint32).sum(axis=0, dtype=np.int64)
+    steps = np.arange(INPUT_SIZE)
+    diagonal = picture[steps * height // INPUT_SIZE, steps * width // INPUT_SIZE]
+    return sums.sum(), *(sums / (height * width)), diagonal.ravel().astype(np.int32)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from visionframe.functions.vectors import ceil_div
 from visionframe.runtime import task_count
 
-LINES_PER_SALT = 64
-SALTED_IDS = 10_000
+ROWS_PER_SALT = 64
+SALTED_KEYS = 10_000
 MAX_NAMES = 10_000
 MAX_PUSHED_KEYS = 256
+MAX_BROADCAST_BYTES = 64 << 20
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -26,47 +27,59 @@ def latest(log: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     return newest.select(*log.columns)
 
 
-def lookup(lines: DataFrame, by_id: DataFrame, how: str = "left", *, wide: bool = False) -> DataFrame:
-    """Give each manifest line (``line_no``, ``image_id``) the row of ``by_id`` that has its id.
+def salted_join(
+    many: DataFrame, one: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str], *, wide: bool = False
+) -> DataFrame:
+    """Join rows that may repeat a key very often to a table with one row per key.
 
-    The lines of an often repeated id are dealt over several salts and its row is copied to each. Only the list of the
-    ``SALTED_IDS`` most repeated ids is broadcast; any other id holds too small a share to matter and joins unsalted.
+    The rows of a frequent key are dealt over several salts by a hash of ``spread_by``, and its partner is copied to
+    each. Only the list of the ``SALTED_KEYS`` most frequent keys is broadcast; any other key holds too small a share to
+    matter and joins unsalted. Rows with a null key match nothing and are dealt out as well.
 
-    Set ``wide`` if ``by_id`` carries pixels. They are then never broadcast, and the result keeps enough partitions
-    for the costly stage that follows, however few bytes it has.
+    Set ``wide`` if ``one`` carries pixels. They are then never broadcast, and the result keeps enough partitions for
+    the costly stage that follows, however few bytes it has.
     """
-    tasks = task_count(lines.sparkSession)
+    keys, tasks = list(keys), task_count(many.sparkSession)
     most_salts = F.lit(4 * tasks)
-    repeated = F.broadcast(
-        lines.groupBy("image_id")
+    frequent = F.broadcast(
+        many.dropna(subset=keys)
+        .groupBy(*keys)
         .count()
-        .where(F.col("image_id").isNotNull() & (F.col("count") > LINES_PER_SALT))
-        .orderBy(F.desc("count"), "image_id")
-        .limit(SALTED_IDS)
-        .select("image_id", F.least(ceil_div(F.col("count"), LINES_PER_SALT), most_salts).alias("_salts"))
+        .where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), *keys)
+        .limit(SALTED_KEYS)
+        .select(*keys, F.least(ceil_div(F.col("count"), ROWS_PER_SALT), most_salts).alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
-    line_salt = F.pmod(F.xxhash64("line_no"), F.when(F.col("image_id").isNull(), most_salts).otherwise(salts))
-    left = lines.join(repeated, "image_id", "left").withColumn("_salt", line_salt)
-    right = by_id.join(repeated, "image_id", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    keys = ["image_id", "_salt"]
+    own_salts = F.coalesce(*(F.when(F.col(key).isNull(), most_salts) for key in keys), salts)
+    left = many.join(frequent, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), own_salts))
+    right = one.join(frequent, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     if wide:
-        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys).hint("merge")
-    added = [name for name in by_id.columns if name != "image_id"]
-    return left.join(right, keys, how).select(*lines.columns, *added)
+        left, right = left.repartition(tasks, *keys, "_salt"), right.repartition(tasks, *keys, "_salt").hint("merge")
+    added = [name for name in one.columns if name not in keys]
+    return left.join(right, [*keys, "_salt"], how).select(*many.columns, *added)
+
+
+def lookup(lines: DataFrame, by_id: DataFrame, how: str = "left", *, wide: bool = False) -> DataFrame:
+    """Give each manifest line (``line_no``, ``image_id``) the row of ``by_id`` that has its id, by a salted join."""
+    return salted_join(lines, by_id, ["image_id"], how, ["line_no"], wide=wide)
 
 
 def having_keys(keys: DataFrame) -> RowFilter:
     """A filter that keeps the rows of any table whose values in the columns of ``keys`` occur there.
 
-    A few values of one column become a predicate, with which Parquet skips row groups. Otherwise it is a semi join.
+    The keys are measured first. A few values of one column become a predicate, with which Parquet skips row groups;
+    more are broadcast while they are small; beyond that the join is salted.
     """
-    distinct = keys.distinct()
-    if len(keys.columns) == 1:
-        values = [value for (value,) in distinct.limit(MAX_PUSHED_KEYS + 1).collect()]
-        if len(values) <= MAX_PUSHED_KEYS:
-            return lambda table: table.where(F.col(*keys.columns).isin(values))
-    return lambda table: table.join(distinct, keys.columns, "left_semi").select(*table.columns)
+    distinct, columns = keys.distinct(), keys.columns
+    row_bytes = F.octet_length(F.concat_ws("", *columns)) + 32 * len(columns)
+    [(count, size)] = distinct.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).collect()
+    if len(columns) == 1 and count <= MAX_PUSHED_KEYS:
+        values = [value for (value,) in distinct.collect()]
+        return lambda table: table.where(F.col(*columns).isin(values))
+    if size <= MAX_BROADCAST_BYTES:
+        return lambda table: table.join(F.broadcast(distinct), columns, "left_semi").select(*table.columns)
+    return lambda table: salted_join(table, distinct, columns, "left_semi", table.columns)
 
 
 def stack(parts: Sequence[DataFrame]) -> DataFrame:

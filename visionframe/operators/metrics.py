@@ -73,10 +73,7 @@ def confusion(classes: Sequence[str] = CLASSES) -> Aggregates:
     return {"confusion": F.array(*(count_of(cell == index) for index in range(len(classes) ** 2)))}
 
 
-def loss_quantiles(
-    loss: Loss, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001, classes: Sequence[str] = CLASSES
-) -> Aggregates:
-    """Sketched percentiles of the rows' losses, off by at most ``rank_error`` of the rows, and the exact maximum."""
-    value = loss(F.col("scores"), F.col("label"), len(classes))
-    sketch = F.percentile_approx(value, [percent / 100 for percent in percents], round(1 / rank_error))
-    return {**{f"p{percent}": sketch[index] for index, percent in enumerate(percents)}, "max_loss": F.max(value)}
+def percentiles(column: str, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001) -> Aggregates:
+    """Sketched percentiles of a column over the rows, off by at most ``rank_error`` of them, and the exact maximum."""
+    sketch = F.percentile_approx(column, [percent / 100 for percent in percents], round(1 / rank_error))
+    return {**{f"p{percent}": sketch[index] for index, percent in enumerate(percents)}, f"max_{column}": F.max(column)}

@@ -15,6 +15,8 @@ from visionframe.runtime import pinned, task_count
 
 SLICE = "_slice"
 
+_SLICES_PER_TASK = 8
+
 
 def range_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add a slice number that rises with ``order`` and gives each slice about the same number of rows.
@@ -36,7 +38,8 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], by: Sequence[str]
 
 def number_randomly(df: DataFrame, draw: Column, tie_break: str, by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`number_rows`, in the order of a uniform draw, whose even spread makes sampling unnecessary."""
-    drawn = df.withColumn("_draw", draw).withColumn(SLICE, F.floor(F.col("_draw") * task_count(df.sparkSession)))
+    slices = _SLICES_PER_TASK * task_count(df.sparkSession)
+    drawn = df.withColumn("_draw", draw).withColumn(SLICE, F.floor(F.col("_draw") * slices))
     return number_sliced_rows(drawn, ["_draw", tie_break], by).drop("_draw", SLICE)
 
 

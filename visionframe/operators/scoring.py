@@ -17,7 +17,7 @@ from visionframe.functions.labels import class_name
 from visionframe.functions.pixels import Step
 from visionframe.functions.scores import softmax
 from visionframe.functions.vectors import argmax, as_columns, is_finite_vector
-from visionframe.models.convnet import STRIDE, ConvNetwork, FilterBank, NetworkGroup, network_input
+from visionframe.models.convnet import STRIDE, ConvNetwork, FilterBank, NetworkGroup, augmented_input, network_input
 from visionframe.operators.augment import view_draws
 from visionframe.operators.images import apply_steps
 from visionframe.operators.stages import has_picture, map_pictures, picture_layout, pictures_in
@@ -32,6 +32,7 @@ ModelLoader = Callable[[], Callable[[np.ndarray], np.ndarray]]
 
 STANDARD_STEPS = (pixels.resize, pixels.normalize, pixels.channels_first)
 
+HEAD_SCHEMA = "weight array<double>, bias array<double>, width int"
 _SCORES = "model string, epoch int, logits array<double>"
 
 
@@ -68,7 +69,7 @@ def score_views(
     def score(picture: np.ndarray, draws: list[dict]) -> Iterator[tuple]:
         resized = pixels.resize(picture)
         for index, (draw, (checkpoint, network)) in enumerate(zip(draws, scorers, strict=True)):
-            features = network.conv.embed(network_input(pixels.augment(resized, draw)))
+            features = network.conv.embed(augmented_input(resized, draw))
             yield *checkpoint, network.head.logits(features), index, draw
 
     drawn = images.withColumn("draws", view_draws(key, len(scorers), seed))
@@ -114,27 +115,10 @@ def score_with_model(
     return images.where(has_picture(images)).mapInArrow(score, schema)
 
 
-def linear_heads(checkpoints: DataFrame) -> DataFrame:
-    """One row per checkpoint: its feature head's ``weight``, row by row, its ``bias`` and its ``width``."""
-
-    def of(param: str, column: str) -> Column:
-        return F.first(F.when(F.col("param") == param, F.col(column)), ignorenulls=True)
-
-    return (
-        checkpoints.where(F.col("param").isin("head.weight", "head.bias"))
-        .groupBy("model", "epoch")
-        .agg(
-            of("head.weight", "vals").alias("weight"),
-            of("head.bias", "vals").alias("bias"),
-            F.get(of("head.weight", "shape"), 1).alias("width"),
-        )
-    )
-
-
 def score_features(features: DataFrame, heads: DataFrame) -> DataFrame:
     """One row per feature vector and head of its ``model``; ``logits`` is null if the vector does not fit the head.
 
-    The join carries no hint: Spark broadcasts the heads while they are small, and splits a dominant model otherwise.
+    ``heads`` has a ``model`` and the columns of ``HEAD_SCHEMA``: the weight row by row, the bias, the feature count.
     """
     width = F.col("width")
 

@@ -82,7 +82,8 @@ def label_smoothing_loss(spark: SparkSession, tables: str) -> DataFrame:
 
 def loss_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame:
     """The median and the tail of each pass's losses, which show whether a few examples drive the mean."""
-    return evaluate(_scores(spark, tables), PASS, loss=None, metrics=[metrics.loss_quantiles(scores.cross_entropy)])
+    losses = _scores(spark, tables).withColumn("loss", scores.cross_entropy(F.col("logits"), F.col("label")))
+    return evaluate(losses, PASS, loss=None, metrics=[metrics.percentiles("loss")])
 
 
 def roc_auc_per_class(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visionframe.defaults import INPUT_SIZE
 from visionframe.operators import augment, images, manifests, tensors
 from visionframe.operators.tensors import Pool
 from visionframe.runtime import on_all_cores, scratch_folder, work_folder
@@ -46,24 +47,23 @@ def image_store_upsert(spark: SparkSession, tables: str, output: str | None = No
 
 def image_resize(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The corpus at the networks' input size, by nearest pixel, with a digest of each result."""
-    resized = images.resize(_frames_with_source_size(spark, tables))
+    resized = images.resize(_frames_with_source_size(spark, tables)).withColumn("sha256", F.sha2("rgb", 256))
     stored = publish_wide(resized, output or work_folder(spark, "resized"))
-    digested = stored.withColumn("sha256", F.sha2("rgb", 256))
-    return images.describe(digested).select("image_id", *_SOURCE_SIZE, "level_sum", "sha256")
+    return stored.select("image_id", *_SOURCE_SIZE, "level_sum", "sha256")
 
 
 def image_resize_bicubic(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The corpus at the networks' input size, resampled smoothly."""
     resized = images.resize(_frames_with_source_size(spark, tables), method="bicubic")
     stored = publish_wide(resized, output or work_folder(spark, "resized"))
-    return images.describe(stored).select("image_id", *_SOURCE_SIZE, *_FIGURES)
+    return stored.select("image_id", *_SOURCE_SIZE, *_FIGURES)
 
 
 def image_resize_shortest_side(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The corpus with each picture's shorter side at the networks' input size, undistorted."""
-    resized = images.resize_shorter_side(read_frames(spark, tables))
+    resized = images.resize(read_frames(spark, tables), INPUT_SIZE, method="bilinear")
     stored = publish_wide(resized, output or work_folder(spark, "resized"))
-    return images.describe(stored).select("image_id", "height", "width", *_FIGURES)
+    return stored.select("image_id", "height", "width", *_FIGURES)
 
 
 def image_normalize(spark: SparkSession, tables: str) -> DataFrame:

@@ -32,7 +32,7 @@ def batch_score(spark: SparkSession, tables: str) -> DataFrame:
 def batch_score_features(spark: SparkSession, tables: str) -> DataFrame:
     """The logits and top class of every stored feature vector under its model's final head; no pixels are touched."""
     vectors = distinct_vectors(read_table(spark, tables, "leaf_features"))
-    return _with_logit_columns(scoring.score_features(vectors, scoring.linear_heads(_final(spark, tables))))
+    return _with_logit_columns(scoring.score_features(vectors, checkpoints.restore_heads(_final(spark, tables))))
 
 
 def validate_checkpoint(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,7 +46,8 @@ def checkpoint_selection(spark: SparkSession, tables: str) -> DataFrame:
     """Every saved head evaluated on the labelled feature vectors, with each model's best epoch marked."""
     vectors = distinct_vectors(read_table(spark, tables, "leaf_features"))
     examples = labelled_examples(vectors, read_table(spark, tables, "train_manifest"))
-    scores = pinned(scoring.score_features(examples, scoring.linear_heads(read_table(spark, tables, "checkpoints"))))
+    heads = checkpoints.restore_heads(read_table(spark, tables, "checkpoints"))
+    scores = pinned(scoring.score_features(examples, heads))
     report = evaluate(scores, ["model", "epoch"], metrics=[accuracy(), roc_aucs])
     return flag_best(report.select("model", "epoch", "n", "loss", "accuracy", "combined_auc"), ["model"], "epoch")
 

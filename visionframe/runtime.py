@@ -91,6 +91,13 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """Unless the session says otherwise, list many paths in :func:`task_count` tasks instead of one for each path."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, task_count(spark))
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a file scan that is too small to keep every core busy. A larger scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

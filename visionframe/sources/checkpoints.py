@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from visionframe.defaults import CLASSES
@@ -26,7 +26,8 @@ NETWORK_LAYOUT: Layout = {
     "fc.weight": ("classes", "filters"),
     "fc.bias": ("classes",),
 }
-FULL_LAYOUT: Layout = {**NETWORK_LAYOUT, "head.weight": ("classes", "features"), "head.bias": ("classes",)}
+HEAD_LAYOUT: Layout = {"head.weight": ("classes", "features"), "head.bias": ("classes",)}
+FULL_LAYOUT: Layout = {**NETWORK_LAYOUT, **HEAD_LAYOUT}
 
 # Restored weights travel with every task, so a restore is measured first and refused if it is not model-sized.
 MAX_PARAMS = 100_000
@@ -94,6 +95,25 @@ def restore_network(
     return restore_networks(checkpoints, [(model, epoch)], n_classes)[model, epoch]
 
 
+def restore_heads(checkpoints: DataFrame, n_classes: int = len(CLASSES)) -> DataFrame:
+    """One row per checkpoint with its feature head, for ``score_features``. They are broadcast if they are small."""
+
+    def of(param: str, column: str) -> Column:
+        return F.first(F.when(F.col("param") == param, F.col(column)), ignorenulls=True)
+
+    size = sum(verify(checkpoints, HEAD_LAYOUT, n_classes).values())
+    heads = (
+        checkpoints.where(F.col("param").isin(*HEAD_LAYOUT))
+        .groupBy("model", "epoch")
+        .agg(
+            of("head.weight", "vals").alias("weight"),
+            of("head.bias", "vals").alias("bias"),
+            F.get(of("head.weight", "shape"), 1).alias("width"),
+        )
+    )
+    return F.broadcast(heads) if size <= MAX_VALUES else heads
+
+
 def verify(checkpoints: DataFrame, layout: Layout, n_classes: int | None) -> dict[tuple[str, int], int]:
     """Check that every checkpoint has each param of the layout once, in its shape and filled with finite values.
 

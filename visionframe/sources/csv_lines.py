@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from visionframe.functions.csv import csv_fields
 from visionframe.operators.ordering import rows_before
-from visionframe.sources.folders import FileFolder
+from visionframe.runtime import pinned
+from visionframe.sources.folders import FileFolder, in_fewer_tasks
 
 
 def lines_in_folder(folder: FileFolder, wanted: Column) -> DataFrame:
     """The lines of the files whose ``path`` meets ``wanted``. A large file is read and numbered block by block."""
     scanned = folder.scan(folder.spark.read.format("text").option("lineSep", "\n")).where(wanted)
     block = ["path", "block_start"]
-    rows = scanned.select(*block, "modified_at", "value", F.monotonically_increasing_id().alias("row"))
+    row = F.monotonically_increasing_id().alias("row")
+    rows = pinned(in_fewer_tasks(scanned).select(*block, "modified_at", "value", row))
     first_line = F.first("first_line").over(Window.partitionBy("path").orderBy("block_start"))
     lines_before = F.coalesce(F.sum("lines").over(rows_before(["path"], ["block_start"])), F.lit(0))
     blocks = (

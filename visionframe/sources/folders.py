@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from visionframe.functions.paths import original_name, percent_unescaped, safe_name
-from visionframe.runtime import ship_package
+from visionframe.runtime import limit_listing_tasks, ship_package
 from visionframe.sources.filesystem import URI_HEAD, Location, TaskFolder
 
 # A folder that holds this file names its other files by ``safe_name``.
@@ -19,6 +19,9 @@ SAFE_NAMES_MARKER = "_SAFE_NAMES"
 
 _LISTING = pa.schema([("path", pa.string()), ("n_bytes", pa.int64())])
 
+# Spark puts at most 32 small files into a task, which would leave every output file with as few rows.
+_SCAN_TASKS_MERGED = 8
+
 
 class FileFolder:
     """A folder whose files are known by their ``path`` relative to it."""
@@ -43,6 +46,7 @@ class FileFolder:
 
         Like every Spark file source, this gives no rows for empty files, or for names that start with ``.`` or ``_``.
         """
+        limit_listing_tasks(self.spark)
         rows = reader.option("recursiveFileLookup", True).load(f"{self.uri}/{subfolder}")
         absolute = percent_unescaped(F.regexp_replace("_metadata.file_path", URI_HEAD, ""))
         name = F.substr(absolute, F.length(F.regexp_replace(F.lit(self.uri), URI_HEAD, "")) + 2)
@@ -83,6 +87,12 @@ class FileFolder:
         named.mapInArrow(partial(_write_files, self.uri), "name string").write.format("noop").mode("append").save()
 
 
+def in_fewer_tasks(scan: DataFrame) -> DataFrame:
+    """Merge the tiny tasks of a scan of small files, without a shuffle and without leaving cores idle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.coalesce(max(cores, scan.rdd.getNumPartitions() // _SCAN_TASKS_MERGED))
+
+
 def _open_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass files on, and replace each folder, a row without a size, by what it holds."""
     root = TaskFolder(uri)

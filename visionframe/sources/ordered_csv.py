@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from visionframe.functions.vectors import floor_div
 from visionframe.operators.ordering import SLICE, number_sliced_rows
+from visionframe.runtime import limit_listing_tasks, task_count
 from visionframe.sources.filesystem import Location
 
 LINES_KEPT_TOGETHER = 100_000
@@ -34,7 +35,9 @@ def write_ordered_csv(
     so that no task has to write all of it.
     """
     stretch = floor_div(F.col(order), LINES_KEPT_TOGETHER)
-    ordered = df.repartitionByRange(*partition_by, stretch).sortWithinPartitions(*partition_by, order)
+    # Many small files take time out of all proportion to their bytes, so Spark must not merge their tasks by size.
+    tasks = [task_count(df.sparkSession)] if partition_by else []
+    ordered = df.repartitionByRange(*tasks, *partition_by, stretch).sortWithinPartitions(*partition_by, order)
     ordered.select(*partition_by, *columns).write.partitionBy(*partition_by).csv(folder, header=header, **_DIALECT)
 
 
@@ -43,6 +46,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None, *, header: bool
 
     A single file is split between tasks at line ends, so only in a folder of parts may a quoted field span lines.
     """
+    limit_listing_tasks(spark)
     in_parts = Location(spark, path).is_folder()
     options = {"header": header, "multiLine": in_parts, "mode": "FAILFAST", "nullValue": _NULL_MARKER, **_DIALECT}
     return spark.read.options(enforceSchema=not header, **options).csv(path, schema)

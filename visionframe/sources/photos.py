@@ -14,15 +14,12 @@ from visionframe.functions.paths import PHOTO_FOLDER, is_photo_path, photo_id
 from visionframe.functions.pictures import FRAME_COLUMNS
 from visionframe.operators.keys import stack
 from visionframe.sources.filesystem import Location
-from visionframe.sources.folders import FileFolder
+from visionframe.sources.folders import FileFolder, in_fewer_tasks
 from visionframe.sources.pictures import write_wide
 
 _IMAGE_SCHEMA = "image struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"
 _IMAGE_FIELDS = ("height", "width", "nChannels", "data")
 
-# Spark puts at most 32 small files into a task, which would leave every output file with as few rows.
-_SCAN_TASKS_MERGED = 8
-
 
 def read_photos(folder: FileFolder) -> DataFrame:
     """One row for every photo in the folder."""
@@ -53,12 +50,6 @@ def skipped_photos(folder: FileFolder) -> DataFrame:
     )
 
 
-def in_fewer_tasks(photos: DataFrame) -> DataFrame:
-    """Merge the tiny tasks of a photo scan, without a shuffle and without leaving cores idle."""
-    cores = photos.sparkSession.sparkContext.defaultParallelism
-    return photos.coalesce(max(cores, photos.rdd.getNumPartitions() // _SCAN_TASKS_MERGED))
-
-
 def create_photo_folder(files: DataFrame, root: str) -> FileFolder:
     """Lay out the photos of a table of files (``path``, ``content``) as a data folder."""
     folder = FileFolder.create(files.sparkSession, root)

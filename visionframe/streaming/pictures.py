@@ -12,8 +12,8 @@ from visionframe.jobs.ingest import read_ingested_photos, write_photos
 from visionframe.operators.keys import stack
 from visionframe.operators.scoring import Networks, diagnose, score_pictures
 from visionframe.runtime import ship_package
-from visionframe.sources.folders import FileFolder
-from visionframe.sources.photos import decode_photos, in_fewer_tasks, skipped_photos
+from visionframe.sources.folders import FileFolder, in_fewer_tasks
+from visionframe.sources.photos import decode_photos, skipped_photos
 from visionframe.sources.versions import VersionedFolder
 from visionframe.streaming.runner import FILES_PER_BATCH, start
 
@@ -27,15 +27,21 @@ def start_photo_ingest(
     repeats after a stop is skipped. As with every file stream, a photo must appear in the folder complete.
     """
     folder, versions = FileFolder(spark, data), VersionedFolder(spark, output)
+    look_for_skipped = True
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        nonlocal look_for_skipped
         tag = f"batch{batch_id}"
         if any(version.tag == tag for version in versions.versions()):
             return
-        known = read_ingested_photos(spark, output).quarantined
-        skipped = skipped_photos(folder).join(known, "image_id", "left_anti")
+        parts = [in_fewer_tasks(batch)]
+        if look_for_skipped:
+            known = read_ingested_photos(spark, output).quarantined
+            parts.append(skipped_photos(folder).join(known, "image_id", "left_anti"))
         with versions.publish(tag) as path:
-            write_photos(stack([in_fewer_tasks(batch), skipped]), path)
+            write_photos(stack(parts), path)
+        # A run that only catches up takes no files that land after its start, so one look is enough.
+        look_for_skipped = interval is not None
 
     ship_package(spark)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
