@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import awkward as made_up
-from visionframe.runtime import build_session
+from visionframe.runtime import build_session, session_setting
 from visionframe.sources.tables import SCHEMAS
 
 
@@ -34,12 +35,10 @@ def scattered(spark: SparkSession) -> Iterator[None]:
         "spark.sql.shuffle.partitions": "5",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
     }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changed:
+        for name, value in settings.items():
+            changed.enter_context(session_setting(spark, name, value))
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
 """Streams end up equal to the batch result, whatever the order of arrival and wherever they are stopped."""
 
+import os
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -19,8 +21,8 @@ from visionframe.streaming import live_tables, pictures
 from visionframe.streaming.runner import watch_table
 
 BATCH_RESULTS = {
-    live_tables.PassMetrics: lambda *source: evaluation.evaluation_report(*source),
-    live_tables.EpochLosses: lambda *source: histories.epoch_loss(*source),
+    live_tables.PassMetrics: evaluation.evaluation_report,
+    live_tables.EpochLosses: histories.epoch_loss,
     live_tables.Blends: lambda *source: ensembles.ensemble_blend(*source).where("blend = 'equal'"),
     live_tables.BestEpochs: lambda *source: (
         histories.best_epoch(*source).where("metric = 'Combined ROC_AUC'").toDF("run", "_", "best_epoch", "best_auc")
@@ -29,11 +31,12 @@ BATCH_RESULTS = {
 
 
 def deliveries(tables, name, folder):
-    """Let a table arrive in random order, two files at a time, pausing after each delivery."""
+    """Let a table arrive in random order and under ever older dates, pausing after every two files."""
     rows = pq.read_table(table_path(tables, name))
     folder.mkdir()
     for index, part in enumerate(np.array_split(np.random.default_rng(0).permutation(len(rows)), 4)):
         pq.write_table(rows.take(part), folder / f"{index}.parquet")
+        os.utime(folder / f"{index}.parquet", (0, made_up.at(-100_000 * index).timestamp()))
         if index % 2:
             yield
 

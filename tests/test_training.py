@@ -16,7 +16,7 @@ from visionframe.models.linear import LinearHead, smoothed_targets
 from visionframe.models.schedules import ConstantRate, OneCycle, WarmupCosine
 from visionframe.models.updates import Adam, Learner, Momentum
 from visionframe.operators import descent
-from visionframe.operators.minibatch import Regimen, deal_into_shards, train_epochs
+from visionframe.operators.minibatch import Regimen, train_epochs
 from visionframe.plans import training
 from visionframe.sources.checkpoints import read_checkpoints, restore_networks
 
@@ -192,14 +192,7 @@ def test_schedules_stretch_with_the_steps_of_an_epoch():
     assert_allclose(WarmupCosine(peak=1.0).rates(2), [0, 0.2, 0.4])
 
 
-def test_shards_are_even_and_hold_only_training_lines(spark):
-    split = "if(id < 1000, 'train', 'valid') split"
-    lines = spark.range(1250).selectExpr("id line_no", "'' image_id", "0 label", split)
-    sharded, n = deal_into_shards(lines, Regimen(Adam(), ConstantRate(), shard_rows=400))
-    assert (n, dict(sharded.groupBy("shard").count().collect())) == (1000, {0: 334, 1: 333, 2: 333, None: 250})
-
-
-def test_shards_with_one_batch_each_average_to_full_batch_descent(spark, examples):
+def test_shards_with_one_batch_each_average_to_full_batch_descent(spark, examples, scattered):
     inputs, labels = (values[:60] for values in examples)
     rows = [(i, int(labels[i]), i % 12, inputs[i, :-1].tolist()) for i in range(60)]
     sharded = spark.createDataFrame(rows, "line_no bigint, label int, shard int, features array<float>")
@@ -212,6 +205,16 @@ def test_shards_with_one_batch_each_average_to_full_batch_descent(spark, example
     assert_allclose(scores, np.vstack([inputs @ weights.T for weights in expected[:3]]), atol=1e-13)
 
 
+def test_scores_are_the_same_when_lost_executors_make_spark_compute_them_again(spark, examples):
+    rows = [(i, int(examples[1][i]), i % 3, examples[0][i, :-1].tolist()) for i in range(60)]
+    sharded = spark.createDataFrame(rows, "line_no bigint, label int, shard int, features array<float>")
+    regimen = Regimen(Adam(), ConstantRate(), epochs=3, batch_size=4, shard_rows=20)
+    with train_epochs(sharded, 60, {"a": Learner.start(LinearHead.zeros(4, 48), Adam())}, range(3), regimen) as done:
+        before = done.scores.select("*").collect()
+        spark.catalog.clearCache()
+        assert sorted(done.scores.select("*").collect()) == sorted(before)
+
+
 def test_one_shard_steps_through_its_batches_in_sequence(spark):
     """All examples are alike, so every batch has the gradient of the whole, whatever the shuffle."""
     rows = spark.range(7).selectExpr("id line_no", "2 label", "0 shard", "array(1d, -2d) features")

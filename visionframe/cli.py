@@ -12,8 +12,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from visionframe import defaults
+from visionframe.functions.pixels import RESIZE_METHODS
 from visionframe.jobs import experiment, ingest, predict, prepare, train
 from visionframe.jobs.data_folder import DataFolder, open_data_folder
+from visionframe.jobs.recipes import ADAM, KEEP_BEST, Recipe
 from visionframe.models.onnx import OnnxModel
 from visionframe.operators.scoring import Networks, score_with_model
 from visionframe.plans import ensembles, evaluation, histories, images, manifests, scoring, training
@@ -26,7 +28,7 @@ from visionframe.sources.versions import VersionedFolder
 from visionframe.streaming import live_tables, pictures
 from visionframe.streaming.runner import FILES_PER_BATCH, watch_table
 
-RECIPES = {"adam": train.ADAM, "keep-best": train.KEEP_BEST}
+RECIPES = {"adam": ADAM, "keep-best": KEEP_BEST}
 LIVE_TABLES = {
     "pass-metrics": live_tables.PassMetrics,
     "epoch-losses": live_tables.EpochLosses,
@@ -156,10 +158,10 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _data(spark: SparkSession, args: Arguments) -> AbstractContextManager[DataFolder]:
-    return open_data_folder(spark, args.data, args.classes, args.ingested)
+    return open_data_folder(spark, args.data, args.classes, args.ingested, args.resize)
 
 
-def _recipe(args: Arguments) -> train.Recipe:
+def _recipe(args: Arguments) -> Recipe:
     return replace(RECIPES[args.recipe], epochs=args.epochs, batch_size=args.batch_size, shard_rows=args.shard_rows)
 
 
@@ -193,6 +195,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder with train.csv, test.csv and images/"},
     "--ingested": {"help": "output of ingest-photos or watch-photos, to use instead of decoding images/"},
     "--classes": {"nargs": "+", "default": defaults.CLASSES, "help": "indicator columns in label order"},
+    "--resize": {"choices": RESIZE_METHODS, "default": "nearest", "help": "how photos are brought to the input size"},
     "--folder": {"required": True, "help": "folder to read"},
     "--pictures": {"required": True, "help": "Parquet table of frames or pictures"},
     "--onnx": {"required": True, "help": "model file that all executors can read"},
@@ -210,7 +213,7 @@ _OPTIONS = {
     "--recipe": {"choices": RECIPES, "default": "keep-best", "help": "optimiser, schedule, loss and tracked metrics"},
     "--epochs": {"type": int, "default": defaults.EPOCHS, "help": "passes over the training photos"},
     "--batch-size": {"type": int, "default": defaults.BATCH_SIZE, "help": "pictures in a batch"},
-    "--shard-rows": {"type": int, "default": train.Recipe.shard_rows, "help": "most examples that one task trains on"},
+    "--shard-rows": {"type": int, "default": Recipe.shard_rows, "help": "most examples that one task trains on"},
     "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "most files in a micro-batch"},
     "--interval": {"help": "how often to look, such as '1 minute'; if left out, catch up and stop"},
 }
@@ -230,7 +233,7 @@ def _parser() -> argparse.ArgumentParser:
         purpose = "folder to write to" + ("; if left out, the first rows are printed" if prints else "")
         command.add_argument("--output", required=not prints, help=purpose)
 
-    data = ("--data", "--ingested", "--classes")
+    data = ("--data", "--ingested", "--classes", "--resize")
     recipe = ("--checkpoints", "--start-epoch", "--recipe", "--epochs", "--batch-size", "--shard-rows")
     watching = ("--files-per-batch", "--interval")
     add(_audit, *data, prints=True)

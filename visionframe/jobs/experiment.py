@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from visionframe.defaults import FINAL_EPOCH
 from visionframe.jobs.data_folder import DataFolder
 from visionframe.jobs.predict import predict
-from visionframe.jobs.train import KEEP_BEST, Recipe, train_classifier
+from visionframe.jobs.recipes import KEEP_BEST, Recipe
+from visionframe.jobs.train import train_classifier
 from visionframe.sources.checkpoints import restore_networks
 
 

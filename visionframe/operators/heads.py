@@ -21,8 +21,8 @@ from visionframe.operators.descent import WorkingSet, weighted_targets, working_
 from visionframe.operators.evaluation import evaluate
 from visionframe.operators.keys import lookup, stack
 from visionframe.operators.metrics import accuracy
-from visionframe.operators.minibatch import Regimen, deal_into_shards, train_epochs
-from visionframe.operators.sampling import stratified_split
+from visionframe.operators.minibatch import Regimen, train_epochs
+from visionframe.operators.sampling import sharded_split
 from visionframe.operators.scoring import HEAD_SCHEMA, score_features
 from visionframe.operators.stages import matrix_of
 from visionframe.runtime import pinned, small_frame
@@ -55,9 +55,8 @@ def head_history(
 
     Training rows are scored before their batch's update, validation rows with the epoch's final weights.
     """
-    split = stratified_split(pinned(lookup(lines, vectors.select("image_id"), "inner")), seed=regimen.seed)
-    sharded, n = deal_into_shards(split, regimen)
-    examples, training = pinned(lookup(sharded, vectors, "inner")), F.col("split") == "train"
+    sharded, n = sharded_split(pinned(lookup(lines, vectors, "inner")), regimen.shard_rows, seed=regimen.seed)
+    examples, training = pinned(sharded), F.col("split") == "train"
     train = examples.where(training).select("line_no", "label", "shard", "features")
     with train_epochs(train, n, {"head": learner}, range(regimen.epochs), regimen) as stretch:
         rows = [
@@ -68,7 +67,7 @@ def head_history(
         heads = small_frame(vectors.sparkSession, rows, f"model string, epoch int, {HEAD_SCHEMA}")
         valid = score_features(examples.where(~training).withColumn("model", F.lit("head")), F.broadcast(heads))
         both = stack([stretch.scores.withColumn("split", F.lit("train")), valid])
-        scores = pinned(both.select("split", "epoch", "label", "logits").hint("rebalance"))
+        scores = pinned(both.select("split", "epoch", "label", "logits"))
     loss = partial(smoothed_cross_entropy, smoothing=regimen.smoothing)
     return evaluate(scores, ["split", "epoch"], loss=loss, classes=classes)
 

@@ -53,8 +53,7 @@ def resize(images: DataFrame, size: tuple[int, int] | int = pixels.INPUT_SHAPE,
 
     The figures of :func:`describe` stand beside each result, so that a stored table can be checked without its pixels.
     """
-    if method not in pixels.RESIZE_METHODS:
-        raise ValueError(f"Unknown resize method {method!r}; choose from {pixels.RESIZE_METHODS}.")
+    _check_method(method)
 
     def resized(picture: np.ndarray) -> Iterator[tuple]:
         shape = pixels.size_with_shorter_side(picture, size) if isinstance(size, int) else size
@@ -64,14 +63,16 @@ def resize(images: DataFrame, size: tuple[int, int] | int = pixels.INPUT_SHAPE,
     return map_pictures(images, resized, f"{PICTURE_SCHEMA}, {_FIGURES_SCHEMA}")
 
 
-def shrink_to_input(images: DataFrame) -> DataFrame:
+def shrink_to_input(images: DataFrame, method: str = "nearest") -> DataFrame:
     """Hold each picture in the fewest bytes that still give the same network input, before it is shuffled or cached.
 
-    Large pictures are resized now. Small ones are only enlarged by the stage that uses them. All rows are kept.
+    Later stages resize by nearest pixel, so with that method small pictures are left for them. All rows are kept.
     """
+    _check_method(method)
 
     def shrink(picture: np.ndarray) -> np.ndarray:
-        return pixels.resize(picture) if picture.size > 3 * INPUT_SIZE**2 else picture
+        can_wait = method == "nearest" and picture.size <= 3 * INPUT_SIZE**2
+        return picture if can_wait else pixels.resize(picture, method=method)
 
     return transform_pictures(images, shrink, keep_all=True)
 
@@ -146,6 +147,11 @@ def box_filtered(picture: np.ndarray) -> np.ndarray:
     return pixels.to_levels(_filtered_both_ways(picture, np.ones(BOX_SIDE), "reflect") / BOX_DIVISOR)
 
 
+def _check_method(method: str) -> None:
+    if method not in pixels.RESIZE_METHODS:
+        raise ValueError(f"Unknown resize method {method!r}; choose from {pixels.RESIZE_METHODS}.")
+
+
 def _filtered(picture: np.ndarray, kernel: np.ndarray, border: str) -> np.ndarray:
     height, width = picture.shape[:2]
     padded = np.pad(picture, [*((side // 2, (side - 1) // 2) for side in kernel.shape), (0, 0)], mode=border)

@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from visionframe.defaults import CLASSES, EPOCHS, FEATURE_WIDTHS, LABEL_SMOOTHING, MAIN_MODEL, SAVE_EVERY, SECOND_MODEL
+from visionframe.jobs.recipes import KEEP_BEST
 from visionframe.jobs.resumable_head import train_resumably
-from visionframe.jobs.train import KEEP_BEST
 from visionframe.models.convnet import FilterBank
 from visionframe.models.linear import LinearHead
 from visionframe.models.schedules import ConstantRate, OneCycle, Schedule, WarmupCosine

@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from visionframe.sources.filesystem import Location
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -86,9 +88,29 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting for the length of the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage should have: the configured shuffle width, and at least one for each core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """The tasks of a stage that Spark must not merge: the configured shuffle width, and at least one for each core.
+
+    A single machine that has configured no width gets just one for each core, not the 200 that are Spark's default.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_WIDTH, None) is None:
+        return context.defaultParallelism
+    return max(int(spark.conf.get(SHUFFLE_WIDTH)), context.defaultParallelism)
 
 
 def limit_listing_tasks(spark: SparkSession) -> None:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -41,6 +41,14 @@ class FileFolder:
             raise FileExistsError(f"{root} already holds files that this library did not write.")
         return cls(spark, root)
 
+    def name_of(self, path: Column) -> Column:
+        """The name under which a path is stored here."""
+        return safe_name(path) if self.safe_names else path
+
+    def path_of(self, name: Column) -> Column:
+        """The inverse of :meth:`name_of`."""
+        return original_name(name) if self.safe_names else name
+
     def scan(self, reader: DataFrameReader | DataStreamReader, subfolder: str = "") -> DataFrame:
         """Load the files at any depth, adding ``path``, ``n_bytes``, ``modified_at`` and the row's ``block_start``.
 
@@ -52,7 +60,7 @@ class FileFolder:
         name = F.substr(absolute, F.length(F.regexp_replace(F.lit(self.uri), URI_HEAD, "")) + 2)
         return rows.withColumns(
             {
-                "path": original_name(name) if self.safe_names else name,
+                "path": self.path_of(name),
                 "n_bytes": F.col("_metadata.file_size"),
                 "modified_at": F.col("_metadata.file_modification_time"),
                 "block_start": F.col("_metadata.file_block_start"),
@@ -73,7 +81,7 @@ class FileFolder:
         entries = spread.mapInArrow(partial(_open_folders, self.uri, True), start.schema)
         name = F.col("path")
         return entries.where(F.col("n_bytes").isNotNull()).select(
-            (original_name(name) if self.safe_names else name).alias("path"),
+            self.path_of(name).alias("path"),
             "n_bytes",
             name.rlike(r"(?<![^/])(\.|_[^/=]*+(?!=))").alias("hidden"),
         )

@@ -31,8 +31,8 @@ def write_ordered_csv(
 ) -> None:
     """Write ``columns`` in the order of the integer column ``order``, in one subfolder per value of ``partition_by``.
 
-    A subfolder holds a single file unless it is very long. It is then cut into parts whose names sort in line order,
-    so that no task has to write all of it.
+    A subfolder holds a single file unless ``order`` reaches ``LINES_KEPT_TOGETHER``. It may then be cut into parts
+    whose names sort in line order, so that no task has to write all of it.
     """
     stretch = floor_div(F.col(order), LINES_KEPT_TOGETHER)
     # Many small files take time out of all proportion to their bytes, so Spark must not merge their tasks by size.

@@ -13,31 +13,39 @@ from pyspark.sql.streaming import DataStreamReader
 from visionframe.functions.paths import PHOTO_FOLDER, is_photo_path, photo_id
 from visionframe.functions.pictures import FRAME_COLUMNS
 from visionframe.operators.keys import stack
-from visionframe.sources.filesystem import Location
+from visionframe.operators.stages import map_rows
+from visionframe.sources.filesystem import Location, TaskFolder
 from visionframe.sources.folders import FileFolder, in_fewer_tasks
 from visionframe.sources.pictures import write_wide
 
 _IMAGE_SCHEMA = "image struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"
 _IMAGE_FIELDS = ("height", "width", "nChannels", "data")
 
+# The markers that start a JPEG file, start its pixel data, and end it.
+_JPEG_START, _JPEG_SCAN, _JPEG_END = b"\xff\xd8", b"\xff\xda", b"\xff\xd9"
+
 
 def read_photos(folder: FileFolder) -> DataFrame:
     """One row for every photo in the folder."""
-    return stack([in_fewer_tasks(decode_photos(folder, folder.spark.read)), skipped_photos(folder)])
+    return stack([checked_photos(folder, scan_photos(folder, folder.spark.read)), skipped_photos(folder)])
+
 
+def scan_photos(folder: FileFolder, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    """What Spark's image source makes of the photos, as a table or as a stream."""
+    return folder.scan(reader.format("image").schema(_IMAGE_SCHEMA), PHOTO_FOLDER).where(is_photo_path(F.col("path")))
 
-def decode_photos(folder: FileFolder, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-    """The photos that Spark's file sources see, as a table or as a stream."""
-    files = folder.scan(reader.format("image").schema(_IMAGE_SCHEMA), PHOTO_FOLDER).where(is_photo_path(F.col("path")))
-    decoded = F.col("image.height") > 0
+
+def checked_photos(folder: FileFolder, scanned: DataFrame) -> DataFrame:
+    """One row for every photo in a table or a micro-batch from :func:`scan_photos`."""
+    reason = F.when(F.col("image.height") <= 0, "not_a_picture").when(F.col("cut_off"), "cut_off")
     fields = zip(FRAME_COLUMNS, _IMAGE_FIELDS, strict=True)
-    return files.select(
+    return _with_cut_off(folder, in_fewer_tasks(scanned)).select(
         photo_id(F.col("path")).alias("image_id"),
         "n_bytes",
         "modified_at",
-        decoded.alias("decoded"),
-        F.when(~decoded, "not_a_picture").alias("reason"),
-        *(F.when(decoded, F.col("image")[field]).alias(name) for name, field in fields),
+        reason.isNull().alias("decoded"),
+        reason.alias("reason"),
+        *(F.when(reason.isNull(), F.col("image")[field]).alias(name) for name, field in fields),
     )
 
 
@@ -66,3 +74,16 @@ def decode_file_table(files: DataFrame, scratch: str) -> DataFrame:
     photos = write_wide(read_photos(create_photo_folder(files, f"{scratch}/files")), f"{scratch}/decoded")
     times = files.where(is_photo_path(F.col("path"))).select(photo_id(F.col("path")).alias("image_id"), "modified_at")
     return photos.drop("modified_at").join(times, "image_id", "left").select(*photos.columns)
+
+
+def _with_cut_off(folder: FileFolder, files: DataFrame) -> DataFrame:
+    """The decoder fills the rest of a truncated JPEG with mid-grey, so a picture that ends so has its file checked."""
+    uri = folder.uri
+
+    def check(name: str | None) -> list[tuple[bool]]:
+        content = TaskFolder(uri).read(name) if name else b""
+        return [(content.startswith(_JPEG_START) and content.rfind(_JPEG_END) < content.rfind(_JPEG_SCAN),)]
+
+    ends_in_grey = F.hex(F.substring("image.data", -3, 3)).rlike("^(80)+$")
+    suspects = files.withColumn("suspect", F.when(ends_in_grey, folder.name_of(F.col("path"))))
+    return map_rows(suspects, check, ["suspect"], "cut_off boolean")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visionframe.functions.pictures import is_sound_frame
-from visionframe.runtime import pinned
+from visionframe.runtime import pinned, session_setting
 from visionframe.sources.keyed_table import KeyedTable
 from visionframe.sources.tables import SCHEMAS, write_and_read
 from visionframe.sources.versions import VersionedFolder
@@ -27,7 +27,9 @@ WIDE_ROW_OPTIONS = {
 
 def write_wide(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write picture-sized rows to a new folder, and return that table."""
-    return write_and_read(rows, path, partition_by, WIDE_ROW_OPTIONS)
+    # With a file open for each partition, a task need not first sort its pixels by partition, and spill them.
+    with session_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", 8):
+        return write_and_read(rows, path, partition_by, WIDE_ROW_OPTIONS)
 
 
 def publish_wide(rows: DataFrame, output: str) -> DataFrame:

@@ -17,7 +17,7 @@ from visionframe.defaults import CLASSES, MAIN_MODEL, SECOND_MODEL
 from visionframe.operators import ensemble, history, metrics
 from visionframe.operators.evaluation import PASS, evaluate
 from visionframe.operators.keys import having_keys, latest
-from visionframe.runtime import cached, small_frame
+from visionframe.runtime import SHUFFLE_WIDTH, cached, session_setting, small_frame
 from visionframe.sources.keyed_table import KeyedTable
 from visionframe.sources.tables import SCHEMAS
 from visionframe.streaming.runner import start
@@ -68,7 +68,9 @@ class PassMetrics(LiveTable):
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         changed_passes = self.summarise(stream).writeStream.outputMode("update")
-        return start(changed_passes.foreachBatch(lambda rows, _: self.table.upsert(rows)), self.output, interval)
+        # Every state partition writes files in every batch, and this state is too small to need more than one a core.
+        with session_setting(self.spark, SHUFFLE_WIDTH, self.spark.sparkContext.defaultParallelism):
+            return start(changed_passes.foreachBatch(lambda rows, _: self.table.upsert(rows)), self.output, interval)
 
 
 class RevisableTable(LiveTable):

@@ -11,11 +11,10 @@ from visionframe.defaults import CLASSES
 from visionframe.jobs.ingest import read_ingested_photos, write_photos
 from visionframe.operators.keys import stack
 from visionframe.operators.scoring import Networks, diagnose, score_pictures
-from visionframe.runtime import ship_package
-from visionframe.sources.folders import FileFolder, in_fewer_tasks
-from visionframe.sources.photos import decode_photos, skipped_photos
+from visionframe.sources.folders import FileFolder
+from visionframe.sources.photos import checked_photos, scan_photos, skipped_photos
 from visionframe.sources.versions import VersionedFolder
-from visionframe.streaming.runner import FILES_PER_BATCH, start
+from visionframe.streaming.runner import FILES_PER_BATCH, file_watcher, start
 
 
 def start_photo_ingest(
@@ -34,7 +33,7 @@ def start_photo_ingest(
         tag = f"batch{batch_id}"
         if any(version.tag == tag for version in versions.versions()):
             return
-        parts = [in_fewer_tasks(batch)]
+        parts = [checked_photos(folder, batch)]
         if look_for_skipped:
             known = read_ingested_photos(spark, output).quarantined
             parts.append(skipped_photos(folder).join(known, "image_id", "left_anti"))
@@ -43,9 +42,8 @@ def start_photo_ingest(
         # A run that only catches up takes no files that land after its start, so one look is enough.
         look_for_skipped = interval is not None
 
-    ship_package(spark)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return start(decode_photos(folder, reader).writeStream.foreachBatch(append), output, interval)
+    photos = scan_photos(folder, file_watcher(spark, files_per_batch))
+    return start(photos.writeStream.foreachBatch(append), output, interval)
 
 
 def start_diagnosis(

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from visionframe.sources.tables import SCHEMAS
 
 FILES_PER_BATCH = 1_000
 
 
+def file_watcher(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader for which no file is too old. By default Spark ignores those dated a week before the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of the Parquet files that land in ``folder``, which have the schema of the standard table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return file_watcher(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
 
 
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
