@@ -8,9 +8,12 @@ import pytest
 
 from tests.support import awkward as made_up
 from visionframe.cli import QUERIES, main
+from visionframe.jobs.ingest import read_ingested_photos
 from visionframe.models.convnet import ConvNetwork, FilterBank
 from visionframe.models.linear import LinearHead
 from visionframe.sources.checkpoints import checkpoint_rows, checkpoint_store
+from visionframe.sources.histories import history_store
+from visionframe.streaming.pictures import read_diagnoses
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +69,48 @@ def test_ingested_photos_can_be_prepared(trees, tmp_path, capsys):
     assert {"|train|   16|", "|valid|    4|", "| test|    6|"} <= set(capsys.readouterr().out.splitlines())
 
 
+def test_fetched_photos_can_be_watched_into_a_table(spark, trees, tmp_path):
+    urls = [(name, Path(trees[1], f"images/{name}.jpg").as_uri()) for name in ("t1", "t2", "lost")]
+    spark.createDataFrame(urls, "image_id string, url string").write.parquet(f"{tmp_path}/urls")
+    main(["fetch", "--urls", f"{tmp_path}/urls", "--schemes", "file", "--output", f"{tmp_path}/store"])
+    main(["watch-photos", "--data", f"{tmp_path}/store", "--output", f"{tmp_path}/photos"])
+    stored = read_ingested_photos(spark, f"{tmp_path}/photos").accepted
+    assert sorted(stored.select("image_id", "width").collect()) == [("t1", 9), ("t2", 9)]
+
+
+def test_csv_files_are_ingested_and_merged(spark, tmp_path, capsys):
+    files = {"monday/test.csv": "image_id\na\nb,c\n", "results/VGG_valid_results.csv": "Epoch,Loss\n0,0.5\n"}
+    for path, content in files.items():
+        (tmp_path / "in" / path).parent.mkdir(parents=True)
+        (tmp_path / "in" / path).write_text(content)
+    main(["ingest-manifests", "--folder", f"{tmp_path}/in", "--output", f"{tmp_path}/lines"])
+    assert last_line(capsys) == "1 rows stored, 1 quarantined"
+    main(["ingest-results", "--folder", f"{tmp_path}/in", "--store", f"{tmp_path}/store", "--output", f"{tmp_path}/v"])
+    merged = history_store(spark, f"{tmp_path}/store").read().collect()
+    assert merged == [("VGG", "valid", 0, "Loss", 0.5, "results/VGG_valid_results.csv")]
+
+
+def test_frames_and_logs_can_be_watched(spark, pretrained, tmp_path, capsys):
+    rows = {
+        "leaf_images": [("a", made_up.at(0), 1, 1, 1, b"x")],
+        "train_steps": [("run", 7, 0, 16, 0.25, 0.125, made_up.at(0))],
+    }
+    for name, content in rows.items():
+        (tmp_path / name).mkdir()
+        made_up.write_table(tmp_path / name, name, content)
+    network = ["--checkpoints", pretrained, "--networks", "vgg@29"]
+    main(["watch-frames", "--folder", f"{tmp_path}/leaf_images", *network, "--output", f"{tmp_path}/diagnoses"])
+    assert read_diagnoses(spark, f"{tmp_path}/diagnoses").collect() == [("a", "vgg", 29, "healthy", *[0.25] * 4)]
+    main(["watch-logs", "epoch-losses", "--folder", f"{tmp_path}/train_steps", "--output", f"{tmp_path}/losses"])
+    assert "|run|    0|    16|0.25|        7|  0.125|" in capsys.readouterr().out
+
+
+def test_the_example_in_the_readme_runs(spark, sample, capsys):
+    example = (Path(__file__).parents[1] / "README.md").read_text().split("```python")[1].split("```")[0]
+    exec(example.replace('"tables"', repr(sample)), {})
+    assert {"densenet", "resnet", "top_logit"} <= set(capsys.readouterr().out.replace("|", " ").split())
+
+
 def test_a_mistake_ends_with_a_message_instead_of_a_traceback(trees, awkward, tmp_path, capsys):
     unknown = ["--checkpoints", f"{awkward}/checkpoints.parquet", "--model", "x"]
     with pytest.raises(SystemExit) as stop:

@@ -15,7 +15,7 @@ from visionframe.functions.scores import softmax
 from visionframe.functions.vectors import as_columns, elements, is_finite_vector
 from visionframe.operators.keys import distinct_names, latest, lookup, stack
 
-VIEW_KEY = ("model", "image_id", "view_no")
+VIEW_KEY = ("image_id", "model", "view_no")
 
 
 def current_views(log: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:

@@ -13,6 +13,7 @@ from visionframe.operators import saliency, scoring
 from visionframe.operators.auc import roc_aucs
 from visionframe.operators.evaluation import evaluate, flag_best
 from visionframe.operators.heads import distinct_vectors
+from visionframe.operators.images import shrink_to_input
 from visionframe.operators.keys import lookup
 from visionframe.operators.manifests import labelled_examples, labelled_lines
 from visionframe.operators.metrics import accuracy, confusion
@@ -36,9 +37,13 @@ def batch_score_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def validate_checkpoint(spark: SparkSession, tables: str) -> DataFrame:
-    """Each model's smoothed loss, accuracy, ROC AUCs and confusion matrix on the labelled pictures."""
+    """Each model's smoothed loss, accuracy, ROC AUCs and confusion matrix on the labelled pictures.
+
+    Frames are scored where they lie and only their logits meet the labels, which is cheaper than shuffling pixels.
+    """
     networks = checkpoints.restore_networks(_final(spark, tables))
-    scores = pinned(scoring.score_pictures(_labelled_frames(spark, tables), networks))
+    logits = pinned(scoring.score_pictures(read_frames(spark, tables), networks))
+    scores = labelled_examples(logits, read_table(spark, tables, "train_manifest"))
     return evaluate(scores, ["model"], loss=smoothed_cross_entropy, metrics=[accuracy(), roc_aucs, confusion()])
 
 
@@ -77,11 +82,9 @@ def saliency_maps(spark: SparkSession, tables: str, output: str | None = None) -
 
 def class_saliency(spark: SparkSession, tables: str) -> DataFrame:
     """Where in the picture the main model looks for each class, averaged over all labelled pictures."""
-    return saliency.class_saliency(_labelled_frames(spark, tables), _main_network(spark, tables))
-
-
-def _labelled_frames(spark: SparkSession, tables: str) -> DataFrame:
-    return labelled_examples(read_frames(spark, tables), read_table(spark, tables, "train_manifest"))
+    pictures = shrink_to_input(read_frames(spark, tables))
+    examples = labelled_examples(pictures, read_table(spark, tables, "train_manifest"))
+    return saliency.class_saliency(examples, _main_network(spark, tables))
 
 
 def _final(spark: SparkSession, tables: str) -> DataFrame:

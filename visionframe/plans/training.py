@@ -83,9 +83,9 @@ def finetune_network(
     start = restore_network(read_table(spark, tables, "checkpoints"), model, start_epoch)
     store = checkpoint_store(spark, output or work_folder(spark, "checkpoints"))
     rates = ConstantRate().rates(EPOCHS)[:-1]
-    frames = labelled_examples(read_frames(spark, tables), read_table(spark, tables, "train_manifest"))
+    pictures = shrink_to_input(read_frames(spark, tables)).dropna(subset="rgb")
     rows = []
-    with working_set(shrink_to_input(frames).dropna(subset="rgb")) as examples:
+    with working_set(labelled_examples(pictures, read_table(spark, tables, "train_manifest"))) as examples:
         for step in descend(examples, Learner.start(start, Momentum()), rates, LABEL_SMOOTHING):
             now = step.learner.model
             moved = _distance(now.conv, start.conv), _distance(now.head, start.head)

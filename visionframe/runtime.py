@@ -22,22 +22,29 @@ from visionframe.sources.filesystem import Location
 
 SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
-SESSION_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# These give way to whatever the cluster or the caller has configured.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A decoded camera photo has some 10 MB, and a task holds several copies of each batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works on any session that the caller builds."""
-    builder = SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for setting, value in RECOMMENDED_SETTINGS.items():
+        _set_if_unset(spark, setting, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -115,9 +122,7 @@ def task_count(spark: SparkSession) -> int:
 
 def limit_listing_tasks(spark: SparkSession) -> None:
     """Unless the session says otherwise, list many paths in :func:`task_count` tasks instead of one for each path."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, task_count(spark))
+    _set_if_unset(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark))
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
@@ -148,6 +153,11 @@ def ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(context)
 
 
+def _set_if_unset(spark: SparkSession, name: str, value: str | int) -> None:
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
 def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversable]]:
     for entry in folder.iterdir():
         if entry.is_dir():

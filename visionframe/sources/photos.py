@@ -6,6 +6,8 @@ or the ``reason`` why not. The content, not the suffix, decides between JPEG and
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -13,11 +15,14 @@ from pyspark.sql.streaming import DataStreamReader
 from visionframe.functions.paths import PHOTO_FOLDER, is_photo_path, photo_id
 from visionframe.functions.pictures import FRAME_COLUMNS
 from visionframe.operators.keys import stack
-from visionframe.operators.stages import map_rows
+from visionframe.operators.stages import map_rows, picture_layout
 from visionframe.sources.filesystem import Location, TaskFolder
 from visionframe.sources.folders import FileFolder, in_fewer_tasks
 from visionframe.sources.pictures import write_wide
 
+# Takes a table of frames and gives smaller frames or pictures, keeping all rows and all other columns.
+Shrink = Callable[[DataFrame], DataFrame]
+
 _IMAGE_SCHEMA = "image struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"
 _IMAGE_FIELDS = ("height", "width", "nChannels", "data")
 
@@ -25,9 +30,9 @@ _IMAGE_FIELDS = ("height", "width", "nChannels", "data")
 _JPEG_START, _JPEG_SCAN, _JPEG_END = b"\xff\xd8", b"\xff\xda", b"\xff\xd9"
 
 
-def read_photos(folder: FileFolder) -> DataFrame:
-    """One row for every photo in the folder."""
-    return stack([checked_photos(folder, scan_photos(folder, folder.spark.read)), skipped_photos(folder)])
+def read_photos(folder: FileFolder, shrink: Shrink | None = None) -> DataFrame:
+    """One row for every photo in the folder. ``shrink`` is applied to the frames as soon as they are decoded."""
+    return stack([checked_photos(folder, scan_photos(folder, folder.spark.read), shrink), skipped_photos(folder)])
 
 
 def scan_photos(folder: FileFolder, reader: DataFrameReader | DataStreamReader) -> DataFrame:
@@ -35,17 +40,31 @@ def scan_photos(folder: FileFolder, reader: DataFrameReader | DataStreamReader)
     return folder.scan(reader.format("image").schema(_IMAGE_SCHEMA), PHOTO_FOLDER).where(is_photo_path(F.col("path")))
 
 
-def checked_photos(folder: FileFolder, scanned: DataFrame) -> DataFrame:
-    """One row for every photo in a table or a micro-batch from :func:`scan_photos`."""
-    reason = F.when(F.col("image.height") <= 0, "not_a_picture").when(F.col("cut_off"), "cut_off")
+def checked_photos(folder: FileFolder, scanned: DataFrame, shrink: Shrink | None = None) -> DataFrame:
+    """One row for every photo in a table or a micro-batch from :func:`scan_photos`.
+
+    The decoder fills the rest of a truncated JPEG with mid-grey, so the file of a picture that ends so is inspected.
+    """
+    is_picture = F.col("image.height") > 0
+    ends_in_grey = F.hex(F.substring("image.data", -3, 3)).rlike("^(80)+$")
     fields = zip(FRAME_COLUMNS, _IMAGE_FIELDS, strict=True)
-    return _with_cut_off(folder, in_fewer_tasks(scanned)).select(
+    frames = in_fewer_tasks(scanned).select(
         photo_id(F.col("path")).alias("image_id"),
         "n_bytes",
         "modified_at",
+        F.when(ends_in_grey, folder.name_of(F.col("path"))).alias("suspect"),
+        *(F.when(is_picture, F.col("image")[field]).alias(name) for name, field in fields),
+    )
+    pictures, uri = shrink(frames) if shrink else frames, folder.uri
+    checked = map_rows(pictures, lambda name: [(_is_cut_off(uri, name),)], ["suspect"], "cut_off boolean")
+    reason = F.when(F.col("height").isNull(), "not_a_picture").when(F.col("cut_off"), "cut_off")
+    return checked.select(
+        "image_id",
+        "n_bytes",
+        "modified_at",
         reason.isNull().alias("decoded"),
         reason.alias("reason"),
-        *(F.when(reason.isNull(), F.col("image")[field]).alias(name) for name, field in fields),
+        *(F.when(reason.isNull(), F.col(name)).alias(name) for name in picture_layout(checked.columns)[0]),
     )
 
 
@@ -76,14 +95,6 @@ def decode_file_table(files: DataFrame, scratch: str) -> DataFrame:
     return photos.drop("modified_at").join(times, "image_id", "left").select(*photos.columns)
 
 
-def _with_cut_off(folder: FileFolder, files: DataFrame) -> DataFrame:
-    """The decoder fills the rest of a truncated JPEG with mid-grey, so a picture that ends so has its file checked."""
-    uri = folder.uri
-
-    def check(name: str | None) -> list[tuple[bool]]:
-        content = TaskFolder(uri).read(name) if name else b""
-        return [(content.startswith(_JPEG_START) and content.rfind(_JPEG_END) < content.rfind(_JPEG_SCAN),)]
-
-    ends_in_grey = F.hex(F.substring("image.data", -3, 3)).rlike("^(80)+$")
-    suspects = files.withColumn("suspect", F.when(ends_in_grey, folder.name_of(F.col("path"))))
-    return map_rows(suspects, check, ["suspect"], "cut_off boolean")
+def _is_cut_off(uri: str, name: str | None) -> bool:
+    content = TaskFolder(uri).read(name) if name else b""
+    return content.startswith(_JPEG_START) and content.rfind(_JPEG_END) < content.rfind(_JPEG_SCAN)

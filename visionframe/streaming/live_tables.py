@@ -97,7 +97,7 @@ class RevisableTable(LiveTable):
         """Bring log and summary up to date with some relevant rows."""
         log = KeyedTable(self.spark, f"{self.output}/log", SCHEMAS[self.source], self.log_keys, newest_by=self.time)
         with cached(batch):
-            log.upsert(latest(batch, self.log_keys, self.time).sortWithinPartitions(self.scope))
+            log.upsert(latest(batch, self.log_keys, self.time))
             touched = having_keys(batch.select(self.scope))
             self.table.sync(self.summarise(touched(log.read())), touched)
 
