@@ -9,11 +9,11 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tests.support import naive
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, executed_plan, run_sql
 from visionframe.functions.scores import smoothed_cross_entropy
-from visionframe.operators import auc, metrics
+from visionframe.operators import auc, metrics, ordering
 from visionframe.operators.evaluation import auc_on_both_scales, evaluate, judge
-from visionframe.plans import evaluation
+from visionframe.plans import evaluation, evaluation_sql
 
 KNOWN_SCORES = [
     (0, [2, 0, 0, 0]),
@@ -84,7 +84,9 @@ def test_two_metrics_with_one_name_are_refused(known):
         evaluate(known, metrics=[metrics.accuracy(), metrics.accuracy()])
 
 
-def test_copies_count_like_repeated_rows(known):
+@pytest.mark.parametrize("large_from", [0, 100], ids=["sliced", "whole"])
+def test_copies_count_like_repeated_rows(known, monkeypatch, large_from):
+    monkeypatch.setattr(ordering, "LARGE_GROUP_ROWS", (large_from, large_from))
     weighted = known.withColumn("copies", F.array_max("logits").cast("int"))
     repeated = weighted.select("label", "logits", F.explode(F.sequence(F.lit(1), "copies")))
     assert_same_rows(evaluate(weighted), evaluate(repeated))
@@ -96,7 +98,9 @@ def test_other_classes(spark):
     assert (report.n, report.oak_auc, report.elm_auc, report.confusion) == (3, 0.5, 0.75, [1, 0, 1, 1])
 
 
-def test_exact_auc_across_slices_equals_the_count_of_all_pairs(spark, scattered):
+@pytest.mark.parametrize("large_from", [0, 700], ids=["sliced", "whole"])
+def test_exact_auc_equals_the_count_of_all_pairs(spark, scattered, monkeypatch, large_from):
+    monkeypatch.setattr(ordering, "LARGE_GROUP_ROWS", (large_from, large_from))
     scored, labels, logits = drawn_scores(spark, 700)
     rows = auc.class_aucs(judge(scored), ["kind"]).collect()
     assert len(rows) == 4 * len(DISTRIBUTIONS)
@@ -105,6 +109,14 @@ def test_exact_auc_across_slices_equals_the_count_of_all_pairs(spark, scattered)
         assert row.auc == pytest.approx(expected, abs=1e-12)
 
 
+@pytest.mark.parametrize("large_from", [0, 100], ids=["all passes", "the hot pass"])
+def test_slicing_passes_does_not_change_the_report(spark, awkward, scattered, monkeypatch, large_from):
+    monkeypatch.setattr(ordering, "LARGE_GROUP_ROWS", (large_from, large_from))
+    report = evaluation.evaluation_report(spark, awkward)
+    assert "rangepartitioning" in executed_plan(report)
+    assert_same_rows(report, run_sql(evaluation_sql.EVALUATION_REPORT, awkward))
+
+
 def assert_estimates_hold(estimated, exact, by):
     estimated, exact = (df.toPandas().set_index(by).sort_index() for df in (estimated, exact))
     pd.testing.assert_frame_equal(estimated, exact[estimated.columns], rtol=0, atol=0.01)

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from visionframe.operators import keys
-from visionframe.operators.ordering import SLICE, number_rows, range_slices, rows_before, with_earlier_max
+from visionframe.operators.ordering import (
+    SLICE,
+    in_large_group,
+    number_rows,
+    range_slices,
+    rows_before,
+    with_earlier_max,
+)
 
 pytestmark = pytest.mark.usefixtures("scattered")
 
@@ -35,6 +42,12 @@ def test_earlier_max_equals_that_of_a_plain_window(skewed):
     assert_same_rows(with_earlier_max(skewed, "value", ["id"], ["group"]), expected)
 
 
+def test_only_groups_with_many_rows_and_a_large_share_are_large(spark):
+    rows = spark.range(900_000).selectExpr("if(id % 3 = 0, NULL, id % 100) AS group")
+    assert rows.where(in_large_group(rows, ["group"])).distinct().collect() == [(None,)]
+    assert rows.where(in_large_group(rows.limit(900), ["group"])).isEmpty()
+
+
 def test_a_hot_group_spans_several_slices(skewed):
     sliced = range_slices(skewed, ["group", "id"]).collect()
     assert len({row[SLICE] for row in sliced if row.group == "hot"}) >= 3

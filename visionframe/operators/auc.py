@@ -11,33 +11,32 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visionframe.defaults import CLASSES, short_name
 from visionframe.functions.vectors import total
-from visionframe.operators.metrics import count_of
-from visionframe.operators.ordering import SLICE, range_slices, rows_before
+from visionframe.operators.ordering import SLICE, in_large_group, range_slices
 from visionframe.runtime import ship_package
 
 
 def class_aucs(judged: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group and ``class_index``: ``n_pos``, ``n_neg`` and the exact ``auc``, null if either count is 0.
 
-    Equal scores collapse before the shuffle. The distinct scores are cut into slices of even size, whatever their
-    distribution and however large one group is; wins are counted within each slice, and then between slices.
+    The groups are counted first. Those that fit a task are shuffled once, as they are, and ranked there. In a large
+    group equal scores collapse before the shuffle, and the distinct scores are cut into slices of even size, whatever
+    their distribution; pairs are counted within each slice, and then between slices.
     """
-    keys = [*by, "class_index"]
-    positive = F.col("label") == F.col("class_index")
-    ties = (
-        judged.select(*by, "label", "copies", F.posexplode("scores").alias("class_index", "score"))
-        .groupBy(*keys, "score")
-        .agg(count_of(positive).alias("n_pos"), count_of(~positive).alias("n_neg"))
-    )
+    keys, rows = [*by, "class_index"], judged.select(*by, "label", "copies", "scores")
+    large = in_large_group(rows, by)
+
+    small_cases = _cases(rows.where(~large).repartition(*by or [1]), by)
+    ties = _totals(_cases(rows.where(large), by), [*keys, "score"])
+    slices = _pooled(range_slices(ties, [*keys, "score"]), [*keys, SLICE], "score")
+    groups = _pooled(small_cases, keys, "score").unionByName(_pooled(slices, keys, SLICE))
+
     pairs = F.col("n_pos").cast("double") * F.col("n_neg")
-    sliced = range_slices(ties, [*keys, "score"]).withColumn("wins", pairs / 2)
-    groups = _pool_wins(_pool_wins(sliced, [*keys, SLICE], "score"), keys, SLICE)
-    return groups.select(*keys, "n_pos", "n_neg", F.try_divide("wins", pairs).alias("auc"))
+    return groups.select(*keys, "n_pos", "n_neg", F.try_divide(pairs + F.col("lead"), 2 * pairs).alias("auc"))
 
 
 def roc_aucs(judged: DataFrame, by: Sequence[str], classes: Sequence[str] = CLASSES) -> DataFrame:
@@ -79,11 +78,26 @@ def mean_auc(classes: Sequence[str] = CLASSES) -> Column:
     return total(map(F.col, auc_columns(classes))) / len(classes)
 
 
-def _pool_wins(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Merge stretches of ascending scores: a positive also beats every negative of the stretches before its own."""
-    negatives_below = F.coalesce(F.sum("n_neg").over(rows_before(keys, [order])), F.lit(0))
-    counted = parts.withColumn("wins", F.col("wins") + F.col("n_pos").cast("double") * negatives_below)
-    return counted.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_pos", "n_neg", "wins")))
+def _cases(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per example and class. ``lead`` is the pairs that positives have won minus those they have lost."""
+    positives = F.when(F.col("label") == F.col("class_index"), F.col("copies")).otherwise(0)
+    cases = rows.select(*by, "label", "copies", F.posexplode("scores").alias("class_index", "score"))
+    return cases.withColumns({"n_pos": positives, "n_neg": F.col("copies") - positives, "lead": F.lit(0.0)})
+
+
+def _pooled(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Merge parts in ascending ``order``: a part's positives beat the negatives below it, and the other way about.
+
+    The frame includes the part itself and all that tie with it, whose wins and losses cancel out.
+    """
+    so_far = Window.partitionBy(*keys).orderBy(order)
+    won = F.col("n_pos").cast("double") * F.sum("n_neg").over(so_far)
+    lost = F.col("n_neg").cast("double") * F.sum("n_pos").over(so_far)
+    return _totals(parts.withColumn("lead", F.col("lead") + won - lost), keys)
+
+
+def _totals(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_pos", "n_neg", "lead")))
 
 
 def _win_share(positives: pd.Series, negatives: pd.Series) -> pd.Series:

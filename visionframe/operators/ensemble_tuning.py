@@ -50,7 +50,7 @@ def search_weights(
 ) -> DataFrame:
     """Evaluate every blend that gives ``first`` one of the percentages (``first_pct``) and ``second`` the rest."""
     both, members = _side_by_side(averaged, ["image_id"], "model", [first, second])
-    trials = both.join(labels, "image_id").withColumn("first_pct", F.explode(F.lit(list(percentages))))
+    trials = pinned(both.join(labels, "image_id")).withColumn("first_pct", F.explode(F.lit(list(percentages))))
     share = F.col("first_pct") / 100
     per_class = zip(*(elements(member, len(classes)) for member in members), strict=True)
     blends = trials.withColumn("probabilities", F.array(*(share * a + (1 - share) * b for a, b in per_class)))
@@ -65,7 +65,7 @@ def rank_pairs(averaged: DataFrame, labels: DataFrame, classes: Sequence[str] =
     candidate, so the work grows in step with the pictures and nothing is joined to itself.
     """
     members = F.sort_array(F.collect_list(F.struct("model", "probabilities")))
-    pictures = averaged.groupBy("image_id").agg(members.alias("members")).join(labels, "image_id")
+    pictures = pinned(averaged.groupBy("image_id").agg(members.alias("members")).join(labels, "image_id"))
     later_members = F.slice("members", F.col("index") + 2, F.size("members"))
     blends = (
         pictures.select("*", F.posexplode("members").alias("index", "a"))

@@ -15,7 +15,26 @@ from visionframe.runtime import pinned, task_count
 
 SLICE = "_slice"
 
+# A group is large if it has more rows than an even slice of its table, taken as at least and at most these.
+LARGE_GROUP_ROWS = (5_000, 200_000)
+
 _SLICES_PER_TASK = 8
+_LISTED_GROUPS = 10_000
+
+
+def in_large_group(df: DataFrame, by: Sequence[str]) -> Column:
+    """Count the groups, and give the condition that a row's group is large enough to be worth slicing.
+
+    Only the hashes of the largest groups are collected; any other holds too small a share to hold up a task.
+    """
+    fewest, most = LARGE_GROUP_ROWS
+    group = F.xxhash64(F.lit(0), *by)
+    sizes = df.groupBy(group.alias("group")).count().rollup("group").agg(F.sum("count").alias("rows"))
+    largest = dict(sizes.where(F.col("rows") > fewest).orderBy(F.desc("rows")).limit(_LISTED_GROUPS).collect())
+    total = largest.pop(None, 0)
+    even_slice = total / (_SLICES_PER_TASK * task_count(df.sparkSession))
+    large = {key: rows for key, rows in largest.items() if rows > min(even_slice, most)}
+    return F.lit(True) if large and sum(large.values()) == total else group.isin(list(large))
 
 
 def range_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

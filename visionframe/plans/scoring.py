@@ -42,8 +42,8 @@ def validate_checkpoint(spark: SparkSession, tables: str) -> DataFrame:
     Frames are scored where they lie and only their logits meet the labels, which is cheaper than shuffling pixels.
     """
     networks = checkpoints.restore_networks(_final(spark, tables))
-    logits = pinned(scoring.score_pictures(read_frames(spark, tables), networks))
-    scores = labelled_examples(logits, read_table(spark, tables, "train_manifest"))
+    logits = scoring.score_pictures(read_frames(spark, tables), networks)
+    scores = pinned(labelled_examples(logits, read_table(spark, tables, "train_manifest")))
     return evaluate(scores, ["model"], loss=smoothed_cross_entropy, metrics=[accuracy(), roc_aucs, confusion()])
 
 
