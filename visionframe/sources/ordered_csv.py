@@ -16,8 +16,8 @@ LINES_KEPT_TOGETHER = 100_000
 
 # RFC 4180 quoting, with white space left alone. A null is an empty cell and an empty text is "".
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# The reader tells "" from an empty cell only if its marker for null is something else than the empty text.
-_NULL_MARKER = "\x00null"
+# By default the reader would take "" for null as well, and a NUL character for an escape.
+_READING = {**_DIALECT, "nullValue": "\x00null", "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
 
 
 def write_ordered_csv(
@@ -48,8 +48,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None, *, header: bool
     """
     limit_listing_tasks(spark)
     in_parts = Location(spark, path).is_folder()
-    options = {"header": header, "multiLine": in_parts, "mode": "FAILFAST", "nullValue": _NULL_MARKER, **_DIALECT}
-    return spark.read.options(enforceSchema=not header, **options).csv(path, schema)
+    return spark.read.options(header=header, enforceSchema=not header, multiLine=in_parts, **_READING).csv(path, schema)
 
 
 def with_line_position(scan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
