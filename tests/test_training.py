@@ -242,6 +242,30 @@ def test_a_frozen_network_learns_the_same_alone_as_beside_another(spark, awkward
     assert not np.array_equal(together["whole"].conv.weight, stored.conv.weight)
 
 
+def test_an_own_image_model_gets_its_own_inputs_in_both_kinds_of_training(spark):
+    class ColourModel(LinearHead):
+        @staticmethod
+        def encode(tensor):
+            return tensor.mean(axis=(0, 1))
+
+        def with_parameters(self, parameters):
+            return ColourModel(parameters[:6].reshape(2, 3), parameters[6:])
+
+        def logits_and_gradient(self, inputs, targets):
+            return super().logits_and_gradient(np.array(list(inputs)), targets)
+
+    rows = [(i, i % 2, i // 8, 1, 1, 1, bytes([(250, 0, 0), (0, 0, 250)][i % 2])) for i in range(16)]
+    schema = "line_no bigint, label int, shard int, copies int, height int, width int, rgb binary"
+    red_and_blue, learner = spark.createDataFrame(rows, schema), Learner.start(ColourModel.zeros(2, 3), Momentum())
+    regimen = Regimen(Momentum(), ConstantRate(), epochs=1, batch_size=4, shard_rows=8)
+    with train_epochs(red_and_blue, 16, {"own": learner}, range(1), regimen) as done:
+        in_batches = done.learners[0]["own"].model
+    with descent.working_set(red_and_blue) as held:
+        [step] = descent.descend(held, learner, [0.1])
+    for model in (in_batches, step.learner.model):
+        assert model.weight[0, 0] > 0 > model.weight[0, 2]
+
+
 def test_mini_batch_head_learns_the_held_out_classes(spark, large_sample):
     history = training.fit_history(spark, large_sample)
     first, *_, last = history.where(F.col("split") == "valid").orderBy("epoch").collect()

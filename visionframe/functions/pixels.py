@@ -89,6 +89,11 @@ def augment(picture: np.ndarray, draw: Mapping[str, Any]) -> np.ndarray:
     return picture
 
 
+def augmented_tensor(picture: np.ndarray, draw: Mapping[str, Any]) -> np.ndarray:
+    """Augmented and normalised. Single precision halves a network's time, and is ample beside the random changes."""
+    return normalize(augment(picture, draw), np.float32)
+
+
 def with_border(picture: np.ndarray, margin: int) -> np.ndarray:
     """The picture inside a margin of zeros."""
     height, width, channels = picture.shape

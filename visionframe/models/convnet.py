@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Any
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from visionframe.functions.pixels import augment, normalize, with_border
+from visionframe.functions.pixels import normalize, with_border
 from visionframe.models.linear import LinearHead, logit_errors
 
 KERNEL = 5
@@ -28,11 +27,6 @@ def network_input(picture: np.ndarray) -> np.ndarray:
     return patches_of(normalize(picture))
 
 
-def augmented_input(picture: np.ndarray, draw: Mapping[str, Any]) -> np.ndarray:
-    """The network input of a random augmentation. Single precision is twice as fast, and ample beside that noise."""
-    return patches_of(normalize(augment(picture, draw), np.float32))
-
-
 @dataclass(frozen=True, eq=False)
 class FilterBank:
     """``weight`` has one row per filter, laid out like a patch: by row, column and channel."""
@@ -60,6 +54,8 @@ class ConvNetwork:
     head: LinearHead
     frozen: bool = False
 
+    encode = staticmethod(patches_of)
+
     @classmethod
     def from_params(cls, params: Mapping[str, np.ndarray]) -> ConvNetwork:
         filters = np.moveaxis(params["conv.weight"], 1, -1)
@@ -93,6 +89,10 @@ class ConvNetwork:
         conv = self.conv if self.frozen else FilterBank(weight.reshape(self.conv.weight.shape), bias)
         return replace(self, conv=conv, head=self.head.with_parameters(head))
 
+    def features(self, tensor: np.ndarray) -> np.ndarray:
+        """What the head sees of a normalised picture."""
+        return self.conv.embed(patches_of(tensor))
+
     def logits_and_gradient(self, inputs: Iterable[np.ndarray], targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``inputs`` gives each example's patches. They are used one at a time, so it may be a generator."""
         if self.frozen:
@@ -130,9 +130,6 @@ class NetworkGroup:
         self._places = np.split(places.ravel(), np.cumsum([len(network.conv.bias) for network in networks])[:-1])
         self._heads = [network.head for network in networks]
 
-    def embeddings(self, patches: np.ndarray) -> list[np.ndarray]:
-        features = self._bank.embed(patches)
-        return [features[places] for places in self._places]
-
     def logits(self, patches: np.ndarray) -> list[np.ndarray]:
-        return [head.logits(features) for head, features in zip(self._heads, self.embeddings(patches), strict=True)]
+        features = self._bank.embed(patches)
+        return [head.logits(features[places]) for head, places in zip(self._heads, self._places, strict=True)]

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from visionframe.defaults import CLASSES, short_name
 from visionframe.functions.vectors import total
-from visionframe.operators.ordering import SLICE, in_large_group, range_slices
-from visionframe.runtime import ship_package
+from visionframe.operators.keys import stack
+from visionframe.operators.ordering import SLICE, range_slices, split_by_group_size
+from visionframe.runtime import ship_package, task_count
 
 
 def class_aucs(judged: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -27,16 +28,11 @@ def class_aucs(judged: DataFrame, by: Sequence[str]) -> DataFrame:
     group equal scores collapse before the shuffle, and the distinct scores are cut into slices of even size, whatever
     their distribution; pairs are counted within each slice, and then between slices.
     """
-    keys, rows = [*by, "class_index"], judged.select(*by, "label", "copies", "scores")
-    large = in_large_group(rows, by)
-
-    small_cases = _cases(rows.where(~large).repartition(*by or [1]), by)
-    ties = _totals(_cases(rows.where(large), by), [*keys, "score"])
-    slices = _pooled(range_slices(ties, [*keys, "score"]), [*keys, SLICE], "score")
-    groups = _pooled(small_cases, keys, "score").unionByName(_pooled(slices, keys, SLICE))
-
+    parts = split_by_group_size(judged.select(*by, "label", "copies", "scores"), by)
+    counted = {"small": _counted_whole, "large": _counted_in_slices}
+    groups = stack([counted[size](rows, by) for size, rows in parts.items()])
     pairs = F.col("n_pos").cast("double") * F.col("n_neg")
-    return groups.select(*keys, "n_pos", "n_neg", F.try_divide(pairs + F.col("lead"), 2 * pairs).alias("auc"))
+    return groups.withColumn("auc", F.try_divide(pairs + F.col("lead"), 2 * pairs)).drop("lead")
 
 
 def roc_aucs(judged: DataFrame, by: Sequence[str], classes: Sequence[str] = CLASSES) -> DataFrame:
@@ -78,6 +74,20 @@ def mean_auc(classes: Sequence[str] = CLASSES) -> Column:
     return total(map(F.col, auc_columns(classes))) / len(classes)
 
 
+def _counted_whole(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Shuffle each example once, before it becomes one case for every class."""
+    grouped = rows.repartition(*by) if by else rows
+    return _pooled(_cases(grouped, by), [*by, "class_index"], "score")
+
+
+def _counted_in_slices(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    keys = [*by, "class_index"]
+    ties = _totals(_cases(rows, by), [*keys, "score"])
+    # Hashing would send several slices to some tasks and none to others.
+    sliced = range_slices(ties, [*keys, "score"]).repartitionById(task_count(rows.sparkSession), F.col(SLICE))
+    return _pooled(_pooled(sliced, [*keys, SLICE], "score"), keys, SLICE)
+
+
 def _cases(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per example and class. ``lead`` is the pairs that positives have won minus those they have lost."""
     positives = F.when(F.col("label") == F.col("class_index"), F.col("copies")).otherwise(0)

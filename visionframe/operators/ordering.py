@@ -22,8 +22,8 @@ _SLICES_PER_TASK = 8
 _LISTED_GROUPS = 10_000
 
 
-def in_large_group(df: DataFrame, by: Sequence[str]) -> Column:
-    """Count the groups, and give the condition that a row's group is large enough to be worth slicing.
+def split_by_group_size(df: DataFrame, by: Sequence[str]) -> dict[str, DataFrame]:
+    """Count the groups, and give the rows of the ``small`` ones and of the ``large`` ones, as far as there are any.
 
     Only the hashes of the largest groups are collected; any other holds too small a share to hold up a task.
     """
@@ -34,7 +34,12 @@ def in_large_group(df: DataFrame, by: Sequence[str]) -> Column:
     total = largest.pop(None, 0)
     even_slice = total / (_SLICES_PER_TASK * task_count(df.sparkSession))
     large = {key: rows for key, rows in largest.items() if rows > min(even_slice, most)}
-    return F.lit(True) if large and sum(large.values()) == total else group.isin(list(large))
+    if not large:
+        return {"small": df}
+    if sum(large.values()) == total:
+        return {"large": df}
+    is_large = group.isin(list(large))
+    return {"small": df.where(~is_large), "large": df.where(is_large)}
 
 
 def range_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

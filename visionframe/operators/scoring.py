@@ -17,7 +17,7 @@ from visionframe.functions.labels import class_name
 from visionframe.functions.pixels import Step
 from visionframe.functions.scores import softmax
 from visionframe.functions.vectors import argmax, as_columns, is_finite_vector
-from visionframe.models.convnet import STRIDE, ConvNetwork, FilterBank, NetworkGroup, augmented_input, network_input
+from visionframe.models.convnet import STRIDE, ConvNetwork, FilterBank, NetworkGroup, network_input
 from visionframe.operators.augment import view_draws
 from visionframe.operators.images import apply_steps
 from visionframe.operators.stages import has_picture, map_pictures, picture_layout, pictures_in
@@ -69,7 +69,7 @@ def score_views(
     def score(picture: np.ndarray, draws: list[dict]) -> Iterator[tuple]:
         resized = pixels.resize(picture)
         for index, (draw, (checkpoint, network)) in enumerate(zip(draws, scorers, strict=True)):
-            features = network.conv.embed(augmented_input(resized, draw))
+            features = network.features(pixels.augmented_tensor(resized, draw))
             yield *checkpoint, network.head.logits(features), index, draw
 
     drawn = images.withColumn("draws", view_draws(key, len(scorers), seed))
