@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import awkward as made_up
+from tests.support.onnx_files import channel_mean_model
 from visionframe.cli import QUERIES, main
 from visionframe.jobs.ingest import read_ingested_photos
 from visionframe.models.convnet import ConvNetwork, FilterBank
@@ -57,6 +58,20 @@ def test_train_and_then_predict_with_the_result(trees, pretrained, tmp_path, cap
     assert verdicts == [("t23", False), ("t20", True), ("lost", ""), ("t21", False)]
 
 
+def test_compare_prints_one_line_for_each_run(trees, pretrained, tmp_path, capsys):
+    main(["compare", *trees, "--checkpoints", pretrained, "--epochs", "1", "--output", str(tmp_path)])
+    assert {"vgg_whole", "vgg_half", "oak_auc"} <= set(capsys.readouterr().out.replace("|", " ").split())
+
+
+def test_score_applies_an_onnx_model_to_normalised_pictures(spark, awkward, tmp_path, capsys):
+    pytest.importorskip("onnxruntime")
+    (tmp_path / "means.onnx").write_bytes(channel_mean_model())
+    frames = f"{awkward}/leaf_images.parquet"
+    main(["score", "--pictures", frames, "--onnx", f"{tmp_path}/means.onnx", "--output", f"{tmp_path}/scores"])
+    flat = spark.read.parquet(last_line(capsys)).where("image_id = 'flat'").first()
+    assert flat.logits == pytest.approx([1.3070, -0.2850, -1.6302], abs=5e-3)
+
+
 def test_audit_prints_its_findings(trees, capsys):
     main(["audit", *trees])
     assert "|    test|      3|no_file|    lost|" in capsys.readouterr().out

@@ -7,6 +7,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from tests.support import naive
+from tests.support.onnx_files import channel_mean_model
 from visionframe.defaults import FEATURE_WIDTHS
 from visionframe.functions import pixels
 from visionframe.models.convnet import ConvNetwork
@@ -121,21 +122,6 @@ def test_own_model_gets_own_preparation_in_batches(spark, awkward, pictures):
     assert max(value[3] for value in scores.values()) == 4
 
 
-def channel_mean_model():
-    """An ONNX file whose graph is one GlobalAveragePool and one Flatten, with the field numbers of onnx.proto."""
-
-    def field(number, *parts):
-        body = b"".join(parts)
-        return bytes([number << 3 | 2, len(body)]) + body
-
-    floats = field(2, field(1, b"\x08\x01"))
-    pool = field(1, field(1, b"x"), field(2, b"p"), field(4, b"GlobalAveragePool"))
-    flatten = field(1, field(1, b"p"), field(2, b"y"), field(4, b"Flatten"))
-    ends = field(11, field(1, b"x"), floats), field(12, field(1, b"y"), floats)
-    graph = field(7, pool, flatten, field(2, b"g"), *ends)
-    return b"\x08\x08" + graph + field(8, b"\x10\x0d")
-
-
 def test_onnx_model(spark, awkward, pictures, tmp_path):
     pytest.importorskip("onnxruntime")
     path = tmp_path / "channel means.onnx"
