@@ -1,18 +1,27 @@
-"""CSV output whose line order means something, written and read in parallel."""
+"""CSV output whose line order means something, written and read in parallel.
+
+At every size, such an output is a folder of one or more parts whose names sort in line order.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visionframe.functions.vectors import floor_div
+from visionframe.operators.keys import salted_join
 from visionframe.operators.ordering import SLICE, number_sliced_rows
 from visionframe.runtime import limit_listing_tasks, task_count
 from visionframe.sources.filesystem import Location
 
-LINES_KEPT_TOGETHER = 100_000
+# Parts are cut at multiples of this in the order column.
+PART_LINES = 100_000
+
+# A folder's name holds 255 bytes, and escaping can triple those of a value.
+_LONGEST_VALUE = 80
+_LONG_NAMES = "_long_names"
 
 # RFC 4180 quoting, with white space left alone. A null is an empty cell and an empty text is "".
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -31,24 +40,40 @@ def write_ordered_csv(
 ) -> None:
     """Write ``columns`` in the order of the integer column ``order``, in one subfolder per value of ``partition_by``.
 
-    A subfolder holds a single file unless ``order`` reaches ``LINES_KEPT_TOGETHER``. It may then be cut into parts
-    whose names sort in line order, so that no task has to write all of it.
+    A value that is too long for a folder's name is shortened there, and :func:`with_full_names` gives it back.
     """
-    stretch = floor_div(F.col(order), LINES_KEPT_TOGETHER)
+    stretch = floor_div(F.col(order), PART_LINES)
+    named = df.withColumns({name: _folder_name(F.col(name)) for name in partition_by})
     # Many small files take time out of all proportion to their bytes, so Spark must not merge their tasks by size.
     tasks = [task_count(df.sparkSession)] if partition_by else []
-    ordered = df.repartitionByRange(*tasks, *partition_by, stretch).sortWithinPartitions(*partition_by, order)
+    ordered = named.repartitionByRange(*tasks, *partition_by, stretch).sortWithinPartitions(*partition_by, order)
     ordered.select(*partition_by, *columns).write.partitionBy(*partition_by).csv(folder, header=header, **_DIALECT)
+    if partition_by:
+        values = df.select(F.explode(F.array(*partition_by)).alias("full"))
+        shortened = values.where(F.octet_length("full") > _LONGEST_VALUE)
+        if shortened.count():
+            shortened.distinct().write.parquet(f"{folder}/{_LONG_NAMES}/names")
+
 
+def with_full_names(lines: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
+    """Undo what the folders' names did to their values: long ones were shortened, and empty ones are read as null."""
+    spark, columns, table = lines.sparkSession, lines.columns, f"{folder}/{_LONG_NAMES}/names"
+    for name in partition_by if Location(spark, table).exists() else ():
+        names = spark.read.parquet(table).withColumn(name, _folder_name(F.col("full")))
+        joined = salted_join(lines, names, [name], "left", columns)
+        lines = joined.withColumn(name, F.coalesce("full", name)).select(*columns)
+    return lines.fillna("", subset=list(partition_by))
 
-def read_csv(spark: SparkSession, path: str, schema: str | None, *, header: bool = True) -> DataFrame:
-    """Read a CSV file or a folder of parts, failing on a line that does not fit ``schema``.
+
+def read_csv(spark: SparkSession, path: str, schema: str | None, *, header: bool = True, **options: str) -> DataFrame:
+    """Read a CSV file or a folder of parts. Unless ``options`` say otherwise, a line that does not fit is an error.
 
     A single file is split between tasks at line ends, so only in a folder of parts may a quoted field span lines.
     """
     limit_listing_tasks(spark)
     in_parts = Location(spark, path).is_folder()
-    return spark.read.options(header=header, enforceSchema=not header, multiLine=in_parts, **_READING).csv(path, schema)
+    reader = spark.read.options(header=header, enforceSchema=not header, multiLine=in_parts, **_READING | options)
+    return reader.csv(path, schema)
 
 
 def with_line_position(scan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -57,3 +82,10 @@ def with_line_position(scan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     block = F.struct(F.length(name).alias("name_length"), name, F.col("_metadata.file_block_start"))
     blocks = scan.withColumns({SLICE: block, "_row": F.monotonically_increasing_id()})
     return number_sliced_rows(blocks, ["_row"], by).select(*scan.columns, "position")
+
+
+def _folder_name(value: Column) -> Column:
+    """A shortened name is one byte longer than any that stays as it is, so the two kinds cannot meet."""
+    start = F.rpad(F.regexp_replace(value, r"[^\w-]", ""), _LONGEST_VALUE - 64, "-")
+    shortened = F.concat(start, F.lit("~"), F.sha2(value, 256))
+    return F.when(F.octet_length(value) > _LONGEST_VALUE, shortened).otherwise(value)
