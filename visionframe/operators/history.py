@@ -40,14 +40,14 @@ def is_validation(*metrics: str) -> Column:
     return (F.col("split") == "valid") & F.col("metric").isin(*metrics)
 
 
-def epoch_summaries(steps: DataFrame) -> DataFrame:
+def epoch_summaries(steps: DataFrame, by: Sequence[str] = ("run", "epoch")) -> DataFrame:
     """One row per run and epoch: the mean ``loss`` weighted by batch size, and the last step with its rate.
 
     A step without rows or without a finite loss is counted in ``n_skipped`` and adds nothing to the mean.
     """
     good = F.coalesce((F.col("batch_rows") > 0) & is_finite(F.col("loss")), F.lit(False))
     rows = F.when(good, F.col("batch_rows"))
-    return steps.groupBy("run", "epoch").agg(
+    return steps.groupBy(*by).agg(
         F.count_if(good).alias("n_batches"),
         F.count_if(~good).alias("n_skipped"),
         F.coalesce(F.sum(rows), F.lit(0)).alias("n_rows"),

@@ -1,7 +1,8 @@
 """Summaries that stay current while the logs of training and scoring stream in.
 
 No row is ever too late, so there are no watermarks: whatever the order of arrival, a table ends up equal to the batch
-result, because the batch operators compute it. Writes are idempotent, so a batch that is repeated does no harm.
+result. What has to be remembered lies in Spark's state store, so a batch costs only what it holds. Writes are
+idempotent, so a batch that is repeated does no harm.
 """
 
 from __future__ import annotations
@@ -14,17 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from visionframe.defaults import CLASSES, MAIN_MODEL, SECOND_MODEL
+from visionframe.functions.scores import softmax
+from visionframe.functions.vectors import elements, floor_div, is_finite, is_finite_vector
 from visionframe.operators import ensemble, history, metrics
 from visionframe.operators.evaluation import PASS, evaluate
-from visionframe.operators.keys import having_keys, latest
-from visionframe.runtime import SHUFFLE_WIDTH, cached, session_setting, small_frame
+from visionframe.runtime import SHUFFLE_WIDTH, session_setting, small_frame, task_count
 from visionframe.sources.keyed_table import KeyedTable
 from visionframe.sources.tables import SCHEMAS
 from visionframe.streaming.runner import start
 
 
 class LiveTable(ABC):
-    """A summary of the standard table ``source``, with one row per ``keys``, kept in ``<output>/table``."""
+    """A summary of the standard table ``source``, upserted by ``keys`` into ``<output>/table``."""
 
     source: str
     keys: Sequence[str]
@@ -32,106 +34,139 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output
-        columns = self.summarise(small_frame(spark, [], SCHEMAS[self.source])).dtypes
+        columns = self.to_stored(self.aggregate(small_frame(spark, [], SCHEMAS[self.source]))).dtypes
         self.table = KeyedTable(spark, f"{output}/table", ", ".join(f"`{c}` {kind}" for c, kind in columns), self.keys)
 
     def read(self) -> DataFrame:
         """The summary as of the last finished batch."""
         return self.table.read()
 
-    @abstractmethod
-    def summarise(self, rows: DataFrame) -> DataFrame:
-        """The summary of some rows of the source."""
+    def follow(
+        self, stream: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start keeping the table current from a stream of the source's rows.
+
+        Spark fixes the number of ``state_partitions`` at the first start, so choose it for the size that the table will
+        reach. By default it is the session's shuffle width.
+        """
+        changes = self.aggregate(stream).writeStream.outputMode("update")
+        writer = changes.foreachBatch(lambda changed, _: self.table.upsert(self.to_stored(changed)))
+        with session_setting(self.spark, SHUFFLE_WIDTH, state_partitions or task_count(self.spark)):
+            return start(writer, self.output, interval)
 
     @abstractmethod
-    def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start keeping the table current from a stream of the source's rows."""
+    def aggregate(self, rows: DataFrame) -> DataFrame:
+        """The streaming aggregate, by ``keys``, that the state store keeps."""
 
+    def to_stored(self, changed: DataFrame) -> DataFrame:
+        """The table's rows for some rows of the aggregate; at least one for each."""
+        return changed
 
-class PassMetrics(LiveTable):
-    """Loss, accuracy, macro F1 and the confusion matrix of every pass.
 
-    Scores only ever add up, so a few sums per pass in Spark's state store are all that needs to be remembered.
-    """
+class PassMetrics(LiveTable):
+    """Loss, accuracy, macro F1 and the confusion matrix of every pass. Scores only ever add up."""
 
-    source = "epoch_scores"
-    keys = PASS
+    source, keys = "epoch_scores", PASS
 
     def __init__(self, spark: SparkSession, output: str, classes: Sequence[str] = CLASSES) -> None:
         self.classes = classes
         super().__init__(spark, output)
 
-    def summarise(self, rows: DataFrame) -> DataFrame:
+    def aggregate(self, rows: DataFrame) -> DataFrame:
         macro = {"f1_macro": metrics.average_f1(self.classes)["f1_macro"]}
         chosen = [metrics.accuracy(), macro, metrics.confusion(self.classes)]
         return evaluate(rows, PASS, metrics=chosen, classes=self.classes)
 
-    def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        changed_passes = self.summarise(stream).writeStream.outputMode("update")
-        # Every state partition writes files in every batch, and this state is too small to need more than one a core.
-        with session_setting(self.spark, SHUFFLE_WIDTH, self.spark.sparkContext.defaultParallelism):
-            return start(changed_passes.foreachBatch(lambda rows, _: self.table.upsert(rows)), self.output, interval)
-
 
 class RevisableTable(LiveTable):
-    """A summary of a log in which a row with a later ``time`` replaces the earlier one of its ``log_keys``.
+    """A summary of a log in which a row with a later ``time`` replaces the one with its ``owner`` and ``counter``.
 
-    A correction can lower a maximum or remove a whole row, which Spark's streaming aggregates cannot take back. The
-    log is therefore kept as a table, in ``<output>/log``. Each batch summarises again just the values of ``scope``
-    that it touches, as an ordinary distributed query, and writes only the summary rows that differ.
+    A correction can lower a maximum or remove a row, so sums are not enough. The state holds the latest row for each
+    value of the counter, in blocks of ``block_size`` values. A block has a fixed size however often it is corrected,
+    and a long run has many, spread over all tasks. The table holds each block's summary; reading it adds these up.
     """
 
-    log_keys: Sequence[str]
+    owner: Sequence[str]
+    counter: str
     time: str
-    scope: str
+    block_size = 32
+
+    @property
+    def keys(self) -> Sequence[str]:
+        return *self.owner, "block"
 
     def relevant(self, rows: DataFrame) -> DataFrame:
-        """The rows that are worth logging."""
+        """The rows and columns that are worth remembering."""
         return rows
 
-    def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        writer = self.relevant(stream).writeStream.foreachBatch(lambda rows, _: self.absorb(rows))
-        return start(writer, self.output, interval)
+    def aggregate(self, rows: DataFrame) -> DataFrame:
+        rows, slot = self.relevant(rows), F.pmod(self.counter, F.lit(self.block_size))
+        entry = F.struct(self.time, *(name for name in rows.columns if name not in (*self.owner, self.time)))
+        block = floor_div(F.col(self.counter) - slot, self.block_size)
+        slotted = rows.select(*self.owner, block.alias("block"), slot.alias("slot"), entry.alias("entry"))
+        latest = (F.max(F.when(F.col("slot") == index, F.col("entry"))) for index in range(self.block_size))
+        return slotted.groupBy(*self.keys).agg(F.array(*latest).alias("entries"))
 
-    def absorb(self, batch: DataFrame) -> None:
-        """Bring log and summary up to date with some relevant rows."""
-        log = KeyedTable(self.spark, f"{self.output}/log", SCHEMAS[self.source], self.log_keys, newest_by=self.time)
-        with cached(batch):
-            log.upsert(latest(batch, self.log_keys, self.time))
-            touched = having_keys(batch.select(self.scope))
-            self.table.sync(self.summarise(touched(log.read())), touched)
+    def to_stored(self, changed: DataFrame) -> DataFrame:
+        return self.summarise_blocks(changed.select(*self.keys, F.inline(F.array_compact("entries"))))
+
+    @abstractmethod
+    def summarise_blocks(self, current: DataFrame) -> DataFrame:
+        """The summaries of the blocks whose current rows these are."""
 
 
 class EpochLosses(RevisableTable):
     """The weighted training loss and the latest learning rate of every epoch."""
 
-    source, log_keys, time = "train_steps", history.STEP_KEY, "logged_at"
-    scope, keys = "run", ("run", "epoch")
+    source, owner, counter, time = "train_steps", ("run",), "step", "logged_at"
 
-    def summarise(self, rows: DataFrame) -> DataFrame:
-        return history.epoch_summaries(rows).drop("n_batches", "n_skipped")
+    def summarise_blocks(self, current: DataFrame) -> DataFrame:
+        return history.epoch_summaries(current, [*self.keys, "epoch"]).drop("n_batches", "n_skipped")
+
+    def read(self) -> DataFrame:
+        return (
+            self.table.read()
+            .groupBy("run", "epoch")
+            .agg(
+                F.sum("n_rows").alias("n_rows"),
+                F.try_divide(F.sum(F.col("n_rows") * F.col("loss")), F.sum("n_rows")).alias("loss"),
+                F.max("last_step").alias("last_step"),
+                F.max_by("last_lr", "last_step").alias("last_lr"),
+            )
+        )
 
 
 class BestEpochs(RevisableTable):
-    """The registry of each run's best epoch by validation AUC."""
+    """The registry of each run's best epoch by validation AUC; the earliest wins a tie."""
 
-    source, log_keys, time = "run_history", history.HISTORY_KEY, "logged_at"
-    scope, keys = "run", ("run",)
+    source, owner, counter, time = "run_history", ("run",), "epoch", "logged_at"
 
     def relevant(self, rows: DataFrame) -> DataFrame:
-        return rows.where(history.is_validation(history.SELECTION_METRIC))
+        return rows.where(history.is_validation(history.SELECTION_METRIC)).drop("split", "metric")
+
+    def summarise_blocks(self, current: DataFrame) -> DataFrame:
+        counts = is_finite(F.col("value"))
+        alone = {"n_epochs": F.lit(1), "best_epoch": F.col("epoch"), "best_auc": F.col("value")}
+        return self._best(current.withColumns({name: F.when(counts, value) for name, value in alone.items()}), self.keys)
+
+    def read(self) -> DataFrame:
+        return self._best(self.table.read().dropna(subset="best_auc"), self.owner)
 
-    def summarise(self, rows: DataFrame) -> DataFrame:
-        best = history.best_epochs(history.current_history(rows))
-        renamed = best.withColumnsRenamed({"epoch": "best_epoch", "value": "best_auc"})
-        return renamed.select("run", F.col("n_epochs").cast("int"), "best_epoch", "best_auc")
+    @staticmethod
+    def _best(candidates: DataFrame, by: Sequence[str]) -> DataFrame:
+        auc = F.col("best_auc")
+        return candidates.groupBy(*by).agg(
+            F.sum("n_epochs").cast("int").alias("n_epochs"),
+            F.min_by("best_epoch", F.when(auc.isNotNull(), F.struct(-auc, "best_epoch"))).alias("best_epoch"),
+            F.max(auc).alias("best_auc"),
+        )
 
 
 class Blends(RevisableTable):
     """Each picture's blended class probabilities; by default the two leading models count equally."""
 
-    source, log_keys, time = "view_scores", ensemble.VIEW_KEY, "scored_at"
-    scope, keys = "image_id", ("image_id",)
+    source, owner, counter, time = "view_scores", ("image_id", "model"), "view_no", "scored_at"
+    block_size = 8
 
     def __init__(
         self,
@@ -147,7 +182,18 @@ class Blends(RevisableTable):
     def relevant(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("model").isin(*self.weights))
 
-    def summarise(self, rows: DataFrame) -> DataFrame:
-        averaged = ensemble.average_views(ensemble.current_views(rows, self.classes), classes=self.classes)
+    def summarise_blocks(self, current: DataFrame) -> DataFrame:
+        logits, count = F.col("logits"), len(self.classes)
+        alone = {"n_views": F.lit(1), "probabilities": softmax(logits, count)}
+        sound = {name: F.when(is_finite_vector(logits, count), value) for name, value in alone.items()}
+        return self._averaged(current.withColumns(sound), self.keys)
+
+    def read(self) -> DataFrame:
+        averaged = self._averaged(self.table.read().dropna(subset="n_views"), self.owner)
         blended = ensemble.blend_models(averaged, {"live": self.weights}, classes=self.classes)
         return ensemble.with_class_columns(blended.drop("blend"), self.classes)
+
+    def _averaged(self, parts: DataFrame, by: Sequence[str]) -> DataFrame:
+        views = F.col("n_views")
+        means = (F.sum(views * share) / F.sum(views) for share in elements(F.col("probabilities"), len(self.classes)))
+        return parts.groupBy(*by).agg(F.sum(views).cast("int").alias("n_views"), F.array(*means).alias("probabilities"))
