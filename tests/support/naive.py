@@ -66,8 +66,8 @@ def normalized(picture: np.ndarray) -> np.ndarray:
     return np.stack([(picture[:, :, channel] / 255 - MEANS[channel]) / STDS[channel] for channel in range(3)])
 
 
-def nearest(picture: np.ndarray) -> np.ndarray:
-    rows, columns = ([math.floor((i + 0.5) * side / 224) for i in range(224)] for side in picture.shape[:2])
+def nearest(picture: np.ndarray, size: int = 224) -> np.ndarray:
+    rows, columns = ([math.floor((i + 0.5) * side / size) for i in range(size)] for side in picture.shape[:2])
     return picture[np.ix_(rows, columns)]
 
 

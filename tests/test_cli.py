@@ -72,6 +72,28 @@ def test_score_applies_an_onnx_model_to_normalised_pictures(spark, awkward, tmp_
     assert flat.logits == pytest.approx([1.3070, -0.2850, -1.6302], abs=5e-3)
 
 
+def test_an_own_backbone_is_trained_validated_and_submitted(spark, trees, tmp_path, capsys):
+    pytest.importorskip("onnxruntime")
+    (tmp_path / "means.onnx").write_bytes(channel_mean_model())
+    backbone = ["--onnx", f"{tmp_path}/means.onnx", "--input-size", "31"]
+    main(["train-backbone", *trees, *backbone, "--epochs", "3", "--batch-size", "8", "--output", f"{tmp_path}/model"])
+    assert last_line(capsys).endswith("classifiers/000001-epoch2")
+
+    models = ["--models", f"own={tmp_path}/model/classifiers"]
+    main(["predict-models", *trees, *models, "--output", f"{tmp_path}/prediction"])
+    [file] = Path(last_line(capsys)).glob("*.csv")
+    assert [oak and float(oak) > 0.5 for oak, *_ in csv.reader(file.read_text().splitlines()[1:])] == [False, True, "", False]
+
+    main(["ingest-photos", *trees[:2], "--output", f"{tmp_path}/photos"])
+    pictures = ["--pictures", f"{tmp_path}/photos/000001-full/0"]
+    labelled = ["--manifest", f"{trees[1]}/train.csv", *trees[2:]]
+    main(["validate-models", *pictures, *labelled, *models, "--output", f"{tmp_path}/report"])
+    report = spark.read.parquet(last_line(capsys)).first()
+    assert (report.model, report.input_size, report.n, report.accuracy) == ("own", 31, 20, 1.0)
+    main(["extract-features", *pictures, "--models", f"m={tmp_path}/means.onnx@5", "--output", f"{tmp_path}/features"])
+    assert spark.read.parquet(last_line(capsys)).where("size(features) = 3").count() == 24
+
+
 def test_audit_prints_its_findings(trees, capsys):
     main(["audit", *trees])
     assert "|    test|      3|no_file|    lost|" in capsys.readouterr().out

@@ -5,9 +5,12 @@ from numpy.testing import assert_array_equal
 
 from tests.support.compare import assert_same_rows
 from visionframe.models.linear import LinearHead
+from visionframe.models.schedules import ConstantRate
 from visionframe.models.updates import Adam, Learner
 from visionframe.operators.descent import descend, working_set
+from visionframe.operators.minibatch import Regimen, plan_batches, take_steps
 from visionframe.plans import evaluation, histories, images, manifests
+from visionframe.runtime import pinned
 
 
 def lose_all_executors(spark):
@@ -40,3 +43,13 @@ def test_training_goes_on_with_the_same_examples(spark):
         for step, expected in zip(descend(rows, learner, [0.1] * 3), undisturbed, strict=True):
             assert_array_equal(step.learner.state, expected.learner.state)
             lose_all_executors(spark)
+
+
+def test_mini_batches_go_on_with_the_same_batches(spark, tmp_path):
+    examples = pinned(spark.range(600).selectExpr("id line_no", "int(id % 4) label", "array(rand(), rand()) features"))
+    regimen = Regimen(Adam(), ConstantRate(), epochs=1, batch_size=200)
+    learners, batches = {"a": Learner.start(LinearHead.zeros(4, 2), Adam())}, plan_batches(examples, 600, range(1), regimen)
+    undisturbed = list(take_steps(batches, 600, range(3), learners, regimen, str(tmp_path)))
+    for step, expected in zip(take_steps(batches, 600, range(3), learners, regimen, str(tmp_path)), undisturbed, strict=True):
+        assert_array_equal(step["a"].learner.state, expected["a"].learner.state)
+        lose_all_executors(spark)

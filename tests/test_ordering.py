@@ -82,7 +82,7 @@ def test_having_keys_is_the_same_as_predicate_broadcast_and_salted_join(skewed,
     assert_same_rows(keys.having_keys(wanted.select("group"))(skewed), wanted)
 
 
-def test_too_many_names_are_refused_rather_than_cut_off(skewed, monkeypatch):
-    monkeypatch.setattr(keys, "MAX_NAMES", 10)
-    with pytest.raises(ValueError, match="more than 10"):
-        keys.distinct_names(skewed, "id")
+def test_the_content_hash_notices_rows_but_not_their_order(spark):
+    rows = spark.range(100)
+    assert keys.content_hash(rows) == keys.content_hash(rows.repartition(7))
+    assert len({keys.content_hash(table) for table in (rows, rows.union(rows), spark.range(1, 101))}) == 3

@@ -12,6 +12,7 @@ from visionframe.defaults import FEATURE_WIDTHS
 from visionframe.functions import pixels
 from visionframe.models.convnet import ConvNetwork
 from visionframe.models.onnx import OnnxModel
+from visionframe.operators import scoring as operators
 from visionframe.operators.scoring import score_with_model
 from visionframe.plans import scoring
 from visionframe.sources.tables import read_frames
@@ -65,6 +66,14 @@ def test_validation_counts_repeated_lines(spark, awkward, logits, examples):
         assert row.confusion == np.bincount(4 * labels + scores.argmax(axis=1), minlength=16).tolist()
 
 
+def test_validation_scores_only_labelled_frames(spark, sample, monkeypatch):
+    scored, score = [], operators.score_pictures
+    monkeypatch.setattr(operators, "score_pictures", lambda frames, nets: scored.append(frames) or score(frames, nets))
+    scoring.validate_checkpoint(spark, sample)
+    stored, labelled = ({row["image_id"] for row in naive.table(sample, name)} for name in ("leaf_images", "train_manifest"))
+    assert {row.image_id for row in scored[0].select("image_id").collect()} == stored & labelled < stored
+
+
 def test_pooled_features(spark, awkward, weights, inputs):
     features = dict(scoring.image_features(spark, awkward).collect())
     assert features.keys() == inputs.keys()
@@ -118,6 +127,8 @@ def test_own_model_gets_own_preparation_in_batches(spark, awkward, pictures):
 
     steps = [np.flipud, lambda picture: picture[0, 0] / 2]
     scores = dict(score_with_model(read_frames(spark, awkward).coalesce(1), load_model, steps, batch_size=4).collect())
+    assert len(scores) == len(naive.table(awkward, "leaf_images")) > len(pictures)
+    scores = {key: value for key, value in scores.items() if value is not None}
     assert {key: value[:3] for key, value in scores.items()} == {k: list(p[-1, 0] / 2) for k, p in pictures.items()}
     assert max(value[3] for value in scores.values()) == 4
 
@@ -130,4 +141,5 @@ def test_onnx_model(spark, awkward, pictures, tmp_path):
     path.write_bytes(channel_mean_model())
     steps = [partial(pixels.resize, size=(1, 1)), pixels.channels_first]
     scores = dict(score_with_model(read_frames(spark, awkward), OnnxModel.at(spark, str(path)), steps).collect())
-    assert scores == {key: list(p[p.shape[0] // 2, p.shape[1] // 2]) for key, p in pictures.items()}
+    centres = {key: list(p[p.shape[0] // 2, p.shape[1] // 2]) for key, p in pictures.items()}
+    assert scores == dict.fromkeys(scores) | centres

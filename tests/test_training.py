@@ -10,15 +10,23 @@ from pyspark.sql import functions as F
 from tests.support import awkward as made_up
 from tests.support import naive
 from visionframe.defaults import FEATURE_WIDTHS
+from visionframe.jobs.rate_sweep import sweep_network
 from visionframe.jobs.resumable_head import train_resumably
 from visionframe.models.convnet import ConvNetwork, patches_of
 from visionframe.models.linear import LinearHead, smoothed_targets
-from visionframe.models.schedules import ConstantRate, OneCycle, WarmupCosine
+from visionframe.models.schedules import ConstantRate, OneCycle, RateSweep, WarmupCosine
 from visionframe.models.updates import Adam, Learner, Momentum
-from visionframe.operators import descent
+from visionframe.operators import descent, minibatch
+from visionframe.operators.heads import compare_backbones
+from visionframe.operators.manifests import labelled_lines
 from visionframe.operators.minibatch import Regimen, train_epochs
+from visionframe.operators.sampling import shuffled_batches
 from visionframe.plans import training
+from visionframe.runtime import small_frame
 from visionframe.sources.checkpoints import read_checkpoints, restore_networks
+from visionframe.sources.tables import SCHEMAS, read_frames, read_table
+
+FEATURES = SCHEMAS["leaf_features"]
 
 
 def design(tables, lines, model="densenet"):
@@ -111,14 +119,22 @@ def test_a_half_written_save_is_ignored(example_rows, tmp_path):
         return sorted(train_resumably(example_rows, learner, [0.01] * 5, str(tmp_path), save_every=2).collect())
 
     unbroken = run()
-    (tmp_path / "000003-run.committed").unlink()
-    for part in (tmp_path / "000003-run").rglob("*.parquet"):
+    next(tmp_path.glob("000003-*.committed")).unlink()
+    for part in tmp_path.glob("000003-*/*/*.parquet"):
         part.write_bytes(b"cut off on purpose")
     resumed = run()
     assert [row.attempt for row in resumed] == [1, 1, 1, 1, 2]
     assert [row[2:] for row in resumed] == [row[2:] for row in unbroken]
 
 
+def test_a_save_from_other_examples_or_rates_is_not_resumed(example_rows, tmp_path):
+    def last(rows, rate):
+        return max(train_resumably(rows, Learner.start(LinearHead.zeros(4, 48), Adam()), [rate], str(tmp_path)).collect())
+
+    first, faster, fewer = last(example_rows, 0.01), last(example_rows, 0.02), last(example_rows.where("label > 0"), 0.02)
+    assert faster.weight_norm == pytest.approx(2 * first.weight_norm) and fewer.n < first.n
+
+
 @pytest.mark.parametrize("folder", ["awkward", "sample"])
 def test_backbone_heads_are_optimal_and_judged_on_held_out_lines(spark, request, folder, scattered):
     tables = request.getfixturevalue(folder)
@@ -192,48 +208,89 @@ def test_schedules_stretch_with_the_steps_of_an_epoch():
     assert_allclose(WarmupCosine(peak=1.0).rates(2), [0, 0.2, 0.4])
 
 
-def test_shards_with_one_batch_each_average_to_full_batch_descent(spark, examples, scattered):
-    inputs, labels = (values[:60] for values in examples)
-    rows = [(i, int(labels[i]), i % 12, inputs[i, :-1].tolist()) for i in range(60)]
-    sharded = spark.createDataFrame(rows, "line_no bigint, label int, shard int, features array<float>")
-    regimen = Regimen(Momentum(), ConstantRate(0.05), smoothing=0.1, epochs=3, batch_size=5, shard_rows=5)
-    expected = [np.zeros((4, 49)), *(weights for _, weights in momentum_run((inputs, labels), [0.05] * 3))]
-    learners = {"a": Learner.start(LinearHead.zeros(4, 48), Momentum())}
-    with train_epochs(sharded, 60, learners, range(3), regimen) as done:
-        assert_allclose(done.learners[2]["a"].model.weight, expected[3][:, :-1], atol=1e-14)
-        scores = [row.logits for row in done.scores.orderBy("epoch", "line_no").collect()]
-    assert_allclose(scores, np.vstack([inputs @ weights.T for weights in expected[:3]]), atol=1e-13)
-
-
-def test_scores_are_the_same_when_lost_executors_make_spark_compute_them_again(spark, examples):
-    rows = [(i, int(examples[1][i]), i % 3, examples[0][i, :-1].tolist()) for i in range(60)]
-    sharded = spark.createDataFrame(rows, "line_no bigint, label int, shard int, features array<float>")
-    regimen = Regimen(Adam(), ConstantRate(), epochs=3, batch_size=4, shard_rows=20)
-    with train_epochs(sharded, 60, {"a": Learner.start(LinearHead.zeros(4, 48), Adam())}, range(3), regimen) as done:
-        before = done.scores.select("*").collect()
-        spark.catalog.clearCache()
-        assert sorted(done.scores.select("*").collect()) == sorted(before)
-
+def sequential_run(inputs, labels, batches, rates, is_adam):
+    """The weights before each batch, and at the end."""
+    weights = m = v = np.zeros((4, inputs.shape[1]))
+    for t, (batch, rate) in enumerate(zip(batches, rates, strict=True)):
+        yield weights
+        g = naive.head_gradient(weights, inputs[batch], labels[batch], 0.1) + (1e-3 if is_adam else 1e-4) * weights
+        m, v = (0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g) if is_adam else (0.8 * m + g, v)
+        move = m / (1 - 0.9 ** (t + 1)) / (np.sqrt(v / (1 - 0.999 ** (t + 1))) + 1e-8) if is_adam else m
+        weights = weights - rate * move
+    yield weights
+
+
+@pytest.mark.parametrize("optimizer", [Adam(), Momentum()], ids=["adam", "momentum"])
+@pytest.mark.parametrize(("partitions", "partitions_per_leg"), [(1, 8_192), (7, 12)])
+def test_mini_batches_equal_a_sequential_run(spark, monkeypatch, optimizer, partitions, partitions_per_leg):
+    monkeypatch.setattr(minibatch, "PARTITIONS_PER_LEG", partitions_per_leg)
+    random = np.random.default_rng(0)
+    labels = random.integers(4, size=700)
+    inputs = np.column_stack([random.normal(size=(700, 4)) + np.eye(4)[labels], np.ones(700)])
+    table = small_frame(spark, zip(range(700), labels, inputs[:, :-1]), "line_no long, label int, features array<double>")
+    order = shuffled_batches(table, range(3), 300).toPandas().groupby(["epoch", "batch_id"]).line_no.agg(list)
+    assert list(map(len, order)) == [300, 300, 100] * 3 and set(order[0, 0]) != set(order[1, 0])
+    expected = list(sequential_run(inputs, labels, order, OneCycle(0.1).rates(9)[:-1], optimizer == Adam()))
+
+    regimen = Regimen(optimizer, OneCycle(0.1), smoothing=0.1, epochs=3, batch_size=300)
+    learners = {"a": Learner.start(LinearHead.zeros(4, 4), optimizer)}
+    with train_epochs(table.repartition(partitions), 700, learners, range(3), regimen) as done:
+        scores = {(row.epoch, row.line_no): row.logits for row in done.scores.collect()}
+    for epoch in range(3):
+        head = done.learners[epoch]["a"].model
+        assert_allclose(np.column_stack([head.weight, head.bias]), expected[3 * epoch + 3], atol=1e-12)
+    assert len(scores) == 3 * 700
+    for ((epoch, _), batch), weights in zip(order.items(), expected, strict=False):
+        assert_allclose([scores[epoch, line] for line in batch], inputs[batch] @ weights.T, atol=1e-12)
+
+
+def test_the_network_sweep_follows_from_its_draws(spark, awkward, tmp_path):
+    pictures, start = naive.pictures(awkward), ConvNetwork.from_params(naive.params(awkward, "resnet", 29))
+    learner = Learner.start(start.with_new_head(4, frozen=False), Momentum())
+    lines, before = labelled_lines(read_table(spark, awkward, "train_manifest")), learner.state
+    rows = sweep_network(lines, read_frames(spark, awkward), learner, str(tmp_path), RateSweep(steps=12)).collect()
+    assert_array_equal(learner.state, before)
 
-def test_one_shard_steps_through_its_batches_in_sequence(spark):
-    """All examples are alike, so every batch has the gradient of the whole, whatever the shuffle."""
-    rows = spark.range(7).selectExpr("id line_no", "2 label", "0 shard", "array(1d, -2d) features")
-    regimen = Regimen(Momentum(), OneCycle(0.3), smoothing=0.1, epochs=4, batch_size=3)
-    _, expected = list(momentum_run((np.array([[1.0, -2.0, 1.0]]), np.array([2])), OneCycle(0.3).rates(12)[:-1]))[-1]
-    with train_epochs(rows, 7, {"a": Learner.start(LinearHead.zeros(4, 2), Momentum())}, range(4), regimen) as done:
-        assert_allclose(done.learners[3]["a"].model.weight, expected[:, :-1], atol=1e-14)
+    ids = {line_no: image_id for line_no, image_id, _ in naive.lines(awkward) if image_id in pictures}
+    n = len(ids)
+    batches = [[row for row in rows if row.step == step] for step in range(max(row.step for row in rows) + 1)]
+    first_epoch = [row.line_no for batch in batches[: math.ceil(0.8 * n / 20)] for row in batch]
+    assert len(first_epoch) == len(set(first_epoch)) == n - math.ceil(n / 5) and len(batches[0]) == 20
+    curve = []
+    for step, batch in enumerate(batches):
+        tensors = [naive.normalized(naive.augmented(naive.nearest(pictures[ids[r.line_no]]), r)) for r in batch]
+        labels, rate = np.array([row.label for row in batch]), 0.0008 * 125_000 ** (step / 11)
+        loss = naive.losses(np.array([naive.logits(learner.model.to_params(), x) for x in tensors]), labels, 0.1).mean()
+        curve.append((step, rate, loss, 0.05 * loss + 0.95 * curve[-1][3] if step else loss))
+        assert batch[0][-3:] == pytest.approx(curve[-1][1:], rel=1e-8)
+        patches = (patches_of(planes.transpose(1, 2, 0)) for planes in tensors)
+        _, gradient = learner.model.logits_and_gradient(patches, smoothed_targets(labels, 4, 0.1))
+        learner = learner.updated(gradient / len(batch), rate, step)
+    assert_allclose(spark.read.csv(f"{tmp_path}/000001-full", header=True, inferSchema=True).collect(), curve, rtol=1e-8)
+
+
+def test_a_wide_backbone_is_fitted_within_its_bound(spark):
+    random = np.random.default_rng(0)
+    labels = np.arange(200) % 4
+    inputs = np.maximum(random.normal(size=(200, 2_208)) + 0.1 * random.normal(size=(4, 2_208))[labels], 0)
+    features = small_frame(spark, [(str(i), "wide", row) for i, row in enumerate(inputs.astype("f4"))], FEATURES)
+    lines = small_frame(spark, [(str(i), y, "train") for i, y in enumerate(labels)], "image_id string, label int, split string")
+    [row] = compare_backbones(features, lines, {"wide": 2_208}).collect()
+    weights = np.column_stack([np.reshape(row.weights[:-4], (4, -1)), row.weights[-4:]])
+    gradient = naive.head_gradient(weights, np.column_stack([inputs, np.ones(200)]), labels, 0.0) + 0.001 * weights
+    assert np.sum(gradient**2) / (2 * 0.001) <= 0.001
 
 
 def test_a_frozen_network_learns_the_same_alone_as_beside_another(spark, awkward):
     pictures = list(naive.pictures(awkward).values())[:12]
-    rows = [(i, i % 4, i % 2, *picture.shape[:2], picture.tobytes()) for i, picture in enumerate(pictures)]
-    sharded = spark.createDataFrame(rows, "line_no bigint, label int, shard int, height int, width int, rgb binary")
-    regimen = Regimen(Momentum(), ConstantRate(), epochs=2, batch_size=2, shard_rows=6)
+    rows = [(i, i % 4, *picture.shape[:2], picture.tobytes()) for i, picture in enumerate(pictures)]
+    table = spark.createDataFrame(rows, "line_no bigint, label int, height int, width int, rgb binary")
+    regimen = Regimen(Momentum(), ConstantRate(), epochs=2, batch_size=2)
     stored = ConvNetwork.from_params(naive.params(awkward, "vgg", 9))
     half, whole = (Learner.start(stored.with_new_head(4, frozen=frozen), Momentum()) for frozen in (True, False))
 
     def trained(learners, partitions):
-        with train_epochs(sharded.repartition(partitions), 12, learners, range(2), regimen) as done:
+        with train_epochs(table.repartition(partitions), 12, learners, range(2), regimen) as done:
             return {run: learner.model for run, learner in done.learners[1].items()}
 
     alone, together = trained({"half": half}, 1), trained({"half": half, "whole": whole}, 5)
@@ -254,10 +311,10 @@ def test_an_own_image_model_gets_its_own_inputs_in_both_kinds_of_training(spark)
         def logits_and_gradient(self, inputs, targets):
             return super().logits_and_gradient(np.array(list(inputs)), targets)
 
-    rows = [(i, i % 2, i // 8, 1, 1, 1, bytes([(250, 0, 0), (0, 0, 250)][i % 2])) for i in range(16)]
-    schema = "line_no bigint, label int, shard int, copies int, height int, width int, rgb binary"
+    rows = [(i, i % 2, 1, 1, 1, bytes([(250, 0, 0), (0, 0, 250)][i % 2])) for i in range(16)]
+    schema = "line_no bigint, label int, copies int, height int, width int, rgb binary"
     red_and_blue, learner = spark.createDataFrame(rows, schema), Learner.start(ColourModel.zeros(2, 3), Momentum())
-    regimen = Regimen(Momentum(), ConstantRate(), epochs=1, batch_size=4, shard_rows=8)
+    regimen = Regimen(Momentum(), ConstantRate(), epochs=1, batch_size=4)
     with train_epochs(red_and_blue, 16, {"own": learner}, range(1), regimen) as done:
         in_batches = done.learners[0]["own"].model
     with descent.working_set(red_and_blue) as held:

@@ -5,24 +5,28 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from visionframe import defaults
-from visionframe.functions.pixels import RESIZE_METHODS
-from visionframe.jobs import experiment, ingest, predict, prepare, train
+from visionframe.functions import pixels
+from visionframe.jobs import experiment, ingest, own_models, predict, prepare, train
 from visionframe.jobs.data_folder import DataFolder, open_data_folder
-from visionframe.jobs.recipes import ADAM, KEEP_BEST, Recipe
+from visionframe.jobs.recipes import ADAM, KEEP_BEST, TRANSFER, Recipe
+from visionframe.models.classifier import open_model
 from visionframe.models.onnx import OnnxModel
-from visionframe.operators.scoring import Networks, score_with_model
+from visionframe.operators.scoring import Models, Networks, by_name, score_with_model
 from visionframe.plans import ensembles, evaluation, histories, images, manifests, scoring, training
 from visionframe.runtime import build_session, on_all_cores
 from visionframe.sources.checkpoints import read_checkpoints, restore_networks
 from visionframe.sources.fetch import FetchPolicy, fetch_photos
 from visionframe.sources.histories import history_store, merge_results
+from visionframe.sources.manifests import read_manifest
 from visionframe.sources.pictures import publish_wide
 from visionframe.sources.versions import VersionedFolder
 from visionframe.streaming import live_tables, pictures
@@ -88,10 +92,33 @@ def _compare(spark: SparkSession, args: Arguments) -> None:
 
 def _predict(spark: SparkSession, args: Arguments) -> None:
     """Write a submission for the unlabelled photos from one network or a blend of several."""
-    networks = _networks(spark, args)
+    _submit(spark, args, by_name(_networks(spark, args)))
+
+
+def _predict_models(spark: SparkSession, args: Arguments) -> None:
+    """Write a submission for the unlabelled photos from your own ONNX files or saved classifiers."""
+    _submit(spark, args, _models(spark, args))
+
+
+def _validate_models(spark: SparkSession, args: Arguments) -> None:
+    """Evaluate your own ONNX files or saved classifiers on the labelled pictures of a table."""
+    manifest = read_manifest(spark, args.manifest, args.classes).where("fault IS NULL")
+    _deliver(own_models.validate_models(manifest, _pictures(spark, args), _models(spark, args), args.classes), args.output)
+
+
+def _extract_features(spark: SparkSession, args: Arguments) -> None:
+    """Write the features that your own ONNX backbones give every picture of a table."""
+    own_models.extract_features(_pictures(spark, args), _models(spark, args), args.output)
+    print(VersionedFolder(spark, args.output).current())
+
+
+def _train_backbone(spark: SparkSession, args: Arguments) -> None:
+    """Train a classifier on the labelled photos, on top of your own frozen ONNX backbone."""
+    backbone = OnnxModel.at(spark, args.onnx, args.input_size)
     with _data(spark, args) as data:
-        predict.predict(data, networks, args.output, args.weights, args.views)
-    print(f"{VersionedFolder(spark, args.output).current()}/submission")
+        history = own_models.train_on_backbone(data, backbone, args.output, _adjusted(TRANSFER, args))
+    history.where(history["epoch"] == args.epochs - 1).drop("weights", "confusion").show()
+    print(VersionedFolder(spark, f"{args.output}/classifiers").current())
 
 
 def _experiment(spark: SparkSession, args: Arguments) -> None:
@@ -105,8 +132,9 @@ def _experiment(spark: SparkSession, args: Arguments) -> None:
 
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Score a Parquet table of frames or pictures with an ONNX model."""
-    table = on_all_cores(spark.read.parquet(args.pictures))
-    _deliver(score_with_model(table, OnnxModel.at(spark, args.onnx), batch_size=args.batch_size), args.output)
+    model, batch_size = OnnxModel.at(spark, args.onnx), args.batch_size or defaults.BATCH_SIZE
+    steps = [partial(pixels.to_square, side=args.input_size), pixels.normalize, pixels.channels_first]
+    _deliver(score_with_model(_pictures(spark, args), model, steps, batch_size), args.output)
 
 
 def _fetch(spark: SparkSession, args: Arguments) -> None:
@@ -148,7 +176,8 @@ def _watch_frames(spark: SparkSession, args: Arguments) -> None:
 def _watch_logs(spark: SparkSession, args: Arguments) -> None:
     """Keep a summary current as the Parquet files of a log land in a folder."""
     table = LIVE_TABLES[args.summary](spark, args.output)
-    table.follow(watch_table(spark, args.folder, table.source, args.files_per_batch), args.interval).awaitTermination()
+    rows = watch_table(spark, args.folder, table.source, args.files_per_batch)
+    table.follow(rows, args.interval, args.state_partitions).awaitTermination()
     table.read().show()
 
 
@@ -162,7 +191,25 @@ def _data(spark: SparkSession, args: Arguments) -> AbstractContextManager[DataFo
 
 
 def _recipe(args: Arguments) -> Recipe:
-    return replace(RECIPES[args.recipe], epochs=args.epochs, batch_size=args.batch_size, shard_rows=args.shard_rows)
+    return _adjusted(RECIPES[args.recipe], args)
+
+
+def _adjusted(recipe: Recipe, args: Arguments) -> Recipe:
+    return replace(recipe, epochs=args.epochs, batch_size=args.batch_size or recipe.batch_size)
+
+
+def _pictures(spark: SparkSession, args: Arguments) -> DataFrame:
+    return on_all_cores(spark.read.parquet(args.pictures))
+
+
+def _models(spark: SparkSession, args: Arguments) -> Models:
+    return {name: open_model(spark, path, size) for name, path, size in args.models}
+
+
+def _submit(spark: SparkSession, args: Arguments, models: Models) -> None:
+    with _data(spark, args) as data:
+        predict.predict(data, models, args.output, args.weights, args.views)
+    print(f"{VersionedFolder(spark, args.output).current()}/submission")
 
 
 def _networks(spark: SparkSession, args: Arguments) -> Networks:
@@ -188,6 +235,12 @@ def _checkpoint_key(text: str) -> tuple[str, int]:
     return model, int(epoch)
 
 
+def _model_file(text: str) -> tuple[str, str, int | None]:
+    if not (parts := re.fullmatch(r"([^=]+)=(.+?)(?:@(\d+))?", text)):
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=PATH[@SIZE]")
+    return parts[1], parts[2], parts[3] and int(parts[3])
+
+
 _OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of %(choices)s"},
     "summary": {"choices": LIVE_TABLES},
@@ -195,25 +248,28 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder with train.csv, test.csv and images/"},
     "--ingested": {"help": "output of ingest-photos or watch-photos, to use instead of decoding images/"},
     "--classes": {"nargs": "+", "default": defaults.CLASSES, "help": "indicator columns in label order"},
-    "--resize": {"choices": RESIZE_METHODS, "default": "nearest", "help": "how photos are brought to the input size"},
+    "--resize": {"choices": pixels.RESIZE_METHODS, "default": "nearest", "help": "how photos get the input size"},
     "--folder": {"required": True, "help": "folder to read"},
     "--pictures": {"required": True, "help": "Parquet table of frames or pictures"},
     "--onnx": {"required": True, "help": "model file that all executors can read"},
+    "--models": {"required": True, "nargs": "+", "type": _model_file, "metavar": "NAME=PATH[@SIZE]"},
+    "--input-size": {"type": int, "default": defaults.INPUT_SIZE, "help": "side of the square that the model takes"},
+    "--manifest": {"required": True, "help": "labelled manifest as CSV"},
     "--urls": {"required": True, "help": "Parquet table of image_id and url"},
     "--seconds": {"type": float, "default": FetchPolicy.seconds, "help": "time limit of each download"},
     "--schemes": {"nargs": "+", "default": FetchPolicy.schemes, "help": "URL schemes that may be fetched"},
     "--store": {"help": "history store to merge into"},
     "--checkpoints": {"required": True, "help": "checkpoint store or Parquet table"},
     "--networks": {"required": True, "nargs": "+", "type": _checkpoint_key, "metavar": "MODEL@EPOCH"},
-    "--weights": {"nargs": "+", "type": float, "help": "blend weight of each network; equal if left out"},
+    "--weights": {"nargs": "+", "type": float, "help": "blend weight of each model; equal if left out"},
     "--views": {"type": int, "default": defaults.TEST_VIEWS, "help": "random views of each unlabelled photo"},
     "--model": {"default": defaults.MAIN_MODEL, "help": "stored model to start from"},
     "--frozen": {"action": argparse.BooleanOptionalAction, "default": True, "help": "train the head only"},
     "--start-epoch": {"type": int, "default": defaults.FINAL_EPOCH, "help": "stored epoch to start from"},
     "--recipe": {"choices": RECIPES, "default": "keep-best", "help": "optimiser, schedule, loss and tracked metrics"},
     "--epochs": {"type": int, "default": defaults.EPOCHS, "help": "passes over the training photos"},
-    "--batch-size": {"type": int, "default": defaults.BATCH_SIZE, "help": "pictures in a batch"},
-    "--shard-rows": {"type": int, "default": Recipe.shard_rows, "help": "most examples that one task trains on"},
+    "--batch-size": {"type": int, "help": "pictures in a batch; if left out, as the recipe or the job has it"},
+    "--state-partitions": {"type": int, "help": "fixed at the first start; if left out, the shuffle width"},
     "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "most files in a micro-batch"},
     "--interval": {"help": "how often to look, such as '1 minute'; if left out, catch up and stop"},
 }
@@ -234,7 +290,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=not prints, help=purpose)
 
     data = ("--data", "--ingested", "--classes", "--resize")
-    recipe = ("--checkpoints", "--start-epoch", "--recipe", "--epochs", "--batch-size", "--shard-rows")
+    recipe = ("--checkpoints", "--start-epoch", "--recipe", "--epochs", "--batch-size")
     watching = ("--files-per-batch", "--interval")
     add(_audit, *data, prints=True)
     add(_prepare, *data, "--views")
@@ -242,13 +298,17 @@ def _parser() -> argparse.ArgumentParser:
     add(_compare, *data, *recipe)
     add(_predict, *data, "--checkpoints", "--networks", "--weights", "--views")
     add(_experiment, *data, *recipe, "--model", "--frozen")
-    add(_score, "--pictures", "--onnx", "--batch-size", prints=True)
+    add(_train_backbone, *data, "--onnx", "--input-size", "--epochs", "--batch-size")
+    add(_predict_models, *data, "--models", "--weights", "--views")
+    add(_validate_models, "--manifest", "--pictures", "--models", "--classes", prints=True)
+    add(_extract_features, "--pictures", "--models")
+    add(_score, "--pictures", "--onnx", "--input-size", "--batch-size", prints=True)
     add(_fetch, "--urls", "--seconds", "--schemes")
     add(_ingest_photos, "--data")
     add(_ingest_manifests, "--folder", "--classes")
     add(_ingest_results, "--folder", "--store")
     add(_watch_photos, "--data", *watching)
     add(_watch_frames, "--folder", "--checkpoints", "--networks", "--classes", *watching)
-    add(_watch_logs, "summary", "--folder", *watching)
+    add(_watch_logs, "summary", "--folder", "--state-partitions", *watching)
     add(_query, "name", "--tables", prints=True)
     return parser

@@ -58,3 +58,14 @@ def safe_name(path: Column) -> Column:
 def original_name(name: Column) -> Column:
     """The inverse of :func:`safe_name`."""
     return F.url_decode(F.regexp_replace(name, r",/,|\+", ""))
+
+
+def with_time(time: Column, path: Column) -> Column:
+    """A path that also carries a time, for a copy of a file whose own time would be lost."""
+    return F.concat(path, F.lit("_"), F.unix_micros(time).cast("string"))
+
+
+def time_and_rest(path: Column) -> tuple[Column, Column]:
+    """The inverse of :func:`with_time`."""
+    micros = F.substring_index(path, "_", -1)
+    return F.timestamp_micros(micros.cast("bigint")), F.left(path, F.length(path) - F.length(micros) - 1)

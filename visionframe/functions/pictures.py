@@ -1,7 +1,8 @@
 """The layouts in which pictures are held, and checks that a row keeps to its layout.
 
 A *frame* is what decoders give: grey, B,G,R or B,G,R,alpha bytes. A *picture* has three bytes R,G,B for each pixel.
-Both run in rows from the top left. A *tensor* holds the normalised R, G and B planes as floats.
+Both run in rows from the top left. A *stored* picture is just the address of such bytes in a file, from which a task
+reads them. A *tensor* holds the normalised R, G and B planes as floats.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from visionframe.functions.vectors import elements, is_finite_vector
 FRAME_COLUMNS = ("height", "width", "n_channels", "pixels")
 PICTURE_COLUMNS = ("height", "width", "rgb")
 PICTURE_SCHEMA = "height int, width int, rgb binary"
+STORED_COLUMNS = ("height", "width", "rgb_offset", "rgb_file")
 
 
 def is_sound_frame() -> Column:

@@ -54,6 +54,17 @@ def resize(picture: np.ndarray, size: tuple[int, int] = INPUT_SHAPE, method: str
     return to_levels(resample(picture, (height, width), method))
 
 
+def to_square(picture: np.ndarray, side: int) -> np.ndarray:
+    """The picture at a model's input size, by nearest pixel."""
+    return resize(picture, (side, side))
+
+
+def shrunk(picture: np.ndarray, side: int = INPUT_SIZE, method: str = "nearest") -> np.ndarray:
+    """The fewest bytes from which :func:`to_square` gives the picture as ``method`` would resize it."""
+    can_wait = method == "nearest" and picture.size <= 3 * side**2
+    return picture if can_wait else resize(picture, (side, side), method)
+
+
 def resample(picture: np.ndarray, size: tuple[int, int], method: str = "bilinear") -> np.ndarray:
     """Unrounded levels at the new (height, width). The kernel widens when shrinking, so nothing aliases."""
     for new in reversed(size):
@@ -94,6 +105,16 @@ def augmented_tensor(picture: np.ndarray, draw: Mapping[str, Any]) -> np.ndarray
     return normalize(augment(picture, draw), np.float32)
 
 
+def exact_tensor(picture: np.ndarray, draw: Mapping[str, Any]) -> np.ndarray:
+    """Like :func:`augmented_tensor` for a training draw, but in double precision and without rounding any level."""
+    levels = _turn_and_flip(picture, math.radians(draw["angle"]), draw["hflip"], draw["vflip"]).astype(np.float64)
+    for brighten in (draw["brightness_first"], not draw["brightness_first"]):
+        factor = draw["brightness"] if brighten else draw["contrast"]
+        pivot = 0.0 if brighten else (levels.reshape(-1, 3) @ GREY_WEIGHTS).mean()
+        levels = (pivot + factor * (levels - pivot)).clip(0, 255)
+    return normalize(levels)
+
+
 def with_border(picture: np.ndarray, margin: int) -> np.ndarray:
     """The picture inside a margin of zeros."""
     height, width, channels = picture.shape

@@ -5,7 +5,7 @@ Each job reads its files once, and publishes good and bad rows together as one v
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from visionframe.runtime import cached
 from visionframe.sources.csv_lines import lines_in_folder
 from visionframe.sources.folders import FileFolder
 from visionframe.sources.manifests import check_manifest_lines, is_delivered_manifest
-from visionframe.sources.photos import read_photos
+from visionframe.sources.photos import photo_files, read_photos
 from visionframe.sources.pictures import write_wide
 from visionframe.sources.results import check_result_lines, is_result_file, result_values
 from visionframe.sources.tables import write_and_read
@@ -38,18 +38,20 @@ class Ingested(NamedTuple):
 
 def ingest_photos(spark: SparkSession, data: str, output: str) -> Ingested:
     """Decode the photos of a data folder into frames, under ``decoded=true``, and list the other files beside them."""
+    folder = FileFolder(spark, data)
     with VersionedFolder(spark, output).publish() as path:
-        write_photos(read_photos(FileFolder(spark, data)), path)
+        write_photos(read_photos(folder, photo_files(folder)), path)
     return read_ingested_photos(spark, output)
 
 
-def write_photos(photos: DataFrame, path: str) -> None:
-    write_wide(photos, path, partition_by=["decoded"])
+def write_photos(chunks: Iterable[DataFrame], path: str) -> None:
+    for number, photos in enumerate(chunks):
+        write_wide(photos, f"{path}/{number}", partition_by=["decoded"])
 
 
-def read_ingested_photos(spark: SparkSession, output: str) -> Ingested:
-    """What :func:`ingest_photos` has written, or all that the streaming ingest has appended."""
-    paths = [version.path for version in VersionedFolder(spark, output).live()]
+def read_ingested_photos(spark: SparkSession, output: str, tag: str | None = None) -> Ingested:
+    """What :func:`ingest_photos` has written, or what the streaming ingest has appended, if wanted under one ``tag``."""
+    paths = [version.path for version in VersionedFolder(spark, output).live() if tag in (None, version.tag)]
     photos = spark.read.schema(_PHOTO_SCHEMA).option("recursiveFileLookup", True).parquet(*paths)
     # Spark infers no partitions across several versions, but it does skip files by their path.
     decoded = F.col("_metadata.file_path").rlike("/decoded=true/[^/]+$")

@@ -1,4 +1,4 @@
-"""From a data folder and trained networks to a submission.
+"""From a data folder and trained models to a submission.
 
 Each version of the output folder holds the ``submission`` as CSV, the same ``predictions`` as a table with the draws of
 their views, the raw scores of all ``views``, and the lines ``set_aside`` for lack of a decodable photo.
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from visionframe.defaults import SEED, TEST_VIEWS
 from visionframe.jobs.data_folder import DataFolder
+from visionframe.models.classifier import require_logits
 from visionframe.operators.ensemble import average_views, blend_models, with_class_columns
 from visionframe.operators.manifests import with_an_id
-from visionframe.operators.scoring import Networks, score_views
+from visionframe.operators.scoring import Models, score_views
+from visionframe.runtime import spread
 from visionframe.sources.submissions import write_submission
 from visionframe.sources.tables import write_and_read
 from visionframe.sources.versions import VersionedFolder
@@ -23,35 +25,37 @@ from visionframe.sources.versions import VersionedFolder
 
 def predict(
     data: DataFolder,
-    networks: Networks,
+    models: Models,
     output: str,
     weights: Sequence[float] | None = None,
     views: int = TEST_VIEWS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Average each network over ``views`` random views of every unlabelled photo, blend them, and write the result.
+    """Average each model over ``views`` random views of every unlabelled photo, blend them, and write the result.
 
-    ``weights`` has one entry for each network; by default they are equal. Returns the stored predictions, one per line
-    with an id. A line without a decodable photo has no views and null probabilities.
+    ``weights`` has one entry for each model; by default they are equal. Every model sees the photos at its own input
+    size. Returns the stored predictions, one per line with an id. A line that is set aside has no views and null
+    probabilities.
     """
-    shares = [1.0] * len(networks) if weights is None else weights
-    if len(shares) != len(networks) or min(shares) <= 0:
-        raise ValueError(f"Give one positive weight for each of the {len(networks)} networks, not {weights}.")
-    blend = {f"{model}@{epoch}": share for (model, epoch), share in zip(networks, shares, strict=True)}
+    shares = [1.0] * len(models) if weights is None else weights
+    if len(shares) != len(models) or min(shares) <= 0:
+        raise ValueError(f"Give one positive weight for each of the {len(models)} models, not {weights}.")
+    require_logits(models, len(data.classes))
+    blend = dict(zip(models, shares, strict=True))
 
-    usable, set_aside = data.sort_out(data.test_manifest)
+    usable, set_aside = data.sort_out(data.test_manifest, sorted({model.input_size for model in models.values()}))
     with VersionedFolder(data.spark, output).publish() as path:
         set_aside.write.parquet(f"{path}/set_aside")
-        scores = write_and_read(score_views(data.with_pictures(usable), networks, views, seed=seed), f"{path}/views")
-        lines = with_an_id(data.test_manifest).join(_per_line(scores, blend, data.classes), "line_no", "left")
+        scores = write_and_read(score_views(spread(usable), models, views, seed=seed), f"{path}/views")
+        named = with_an_id(data.test_manifest).drop("fault")
+        lines = named.join(_per_line(scores, blend, data.classes), "line_no", "left")
         predictions = write_and_read(lines.fillna({"n_views": 0}), f"{path}/predictions")
         write_submission(predictions, f"{path}/submission", data.classes)
     return predictions
 
 
 def _per_line(scores: DataFrame, blend: dict[str, float], classes: Sequence[str]) -> DataFrame:
-    members = scores.withColumn("model", F.concat_ws("@", "model", "epoch"))
-    averaged = average_views(members, ["line_no", "model"], classes)
+    averaged = average_views(scores, ["line_no", "model"], classes)
     blended = blend_models(averaged, {"all": blend}, ["line_no"], classes)
     draws = F.sort_array(F.collect_list(F.struct("view_no", "draw.angle", "draw.hflip", "draw.vflip")))
     drawn = scores.groupBy("line_no").agg(*(draws[field].alias(f"{field}s") for field in ("angle", "hflip", "vflip")))

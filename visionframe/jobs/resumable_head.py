@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from visionframe.defaults import SAVE_EVERY
 from visionframe.models.updates import Learner
 from visionframe.operators.descent import descend, working_set
+from visionframe.operators.keys import content_hash
 from visionframe.runtime import small_frame
 from visionframe.sources.progress import Progress
 
@@ -32,10 +34,13 @@ def train_resumably(
 
     Weights, moments and history are saved every ``save_every`` epochs and at the end, so the result is that of an
     unbroken run. ``stop_after`` ends this attempt after that epoch and, like any other stop, loses what was not saved.
-    Returns the saved history, in which ``attempt`` tells which start of the job each epoch is from.
+    Returns the saved history, in which ``attempt`` tells which start of the job each epoch is from. Saves that
+    were made with other examples, rates, settings or starting weights are ignored.
     """
     spark = examples.sparkSession
-    progress = Progress(spark, output)
+    settings = repr((content_hash(examples), learner.optimizer, smoothing, len(rates))).encode()
+    tag = hashlib.sha256(settings + np.append(rates, learner.state).tobytes()).hexdigest()[:16]
+    progress = Progress(spark, output, tag)
     first_epoch, learners = progress.resume({_RUN: learner})
     attempt = 1 + (progress.table("history", _HISTORY_SCHEMA).agg(F.max("attempt")).first()[0] or 0)
     remaining = rates[first_epoch : None if stop_after is None else stop_after + 1]

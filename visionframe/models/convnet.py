@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from visionframe.defaults import INPUT_SIZE
 from visionframe.functions.pixels import normalize, with_border
 from visionframe.models.linear import LinearHead, logit_errors
 
@@ -53,6 +54,7 @@ class ConvNetwork:
     conv: FilterBank
     head: LinearHead
     frozen: bool = False
+    input_size: int = INPUT_SIZE
 
     encode = staticmethod(patches_of)
 
@@ -62,6 +64,9 @@ class ConvNetwork:
         conv = FilterBank(filters.reshape(len(filters), -1), params["conv.bias"])
         return cls(conv, LinearHead(params["fc.weight"], params["fc.bias"]))
 
+    def with_params(self, params: Mapping[str, np.ndarray]) -> ConvNetwork:
+        return replace(self.from_params(params), frozen=self.frozen, input_size=self.input_size)
+
     def to_params(self) -> dict[str, np.ndarray]:
         return {
             "conv.weight": np.moveaxis(self.conv.weight.reshape(-1, KERNEL, KERNEL, 3), -1, 1),
@@ -72,7 +77,7 @@ class ConvNetwork:
 
     def with_new_head(self, n_classes: int, *, frozen: bool) -> ConvNetwork:
         """The start of transfer learning: these filters under a head of zeros."""
-        return ConvNetwork(self.conv, LinearHead.zeros(n_classes, len(self.conv.bias)), frozen)
+        return replace(self, head=LinearHead.zeros(n_classes, len(self.conv.bias)), frozen=frozen)
 
     @property
     def n_classes(self) -> int:
@@ -93,6 +98,15 @@ class ConvNetwork:
         """What the head sees of a normalised picture."""
         return self.conv.embed(patches_of(tensor))
 
+    def outputs(self, tensor: np.ndarray) -> np.ndarray:
+        """The logits of a normalised picture."""
+        return self.head.logits(self.features(tensor))
+
+    @staticmethod
+    def together(networks: Sequence[ConvNetwork]) -> Callable[[np.ndarray], list[np.ndarray]]:
+        """The outputs of several networks for one picture."""
+        return NetworkGroup(networks).outputs
+
     def logits_and_gradient(self, inputs: Iterable[np.ndarray], targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``inputs`` gives each example's patches. They are used one at a time, so it may be a generator."""
         if self.frozen:
@@ -130,6 +144,6 @@ class NetworkGroup:
         self._places = np.split(places.ravel(), np.cumsum([len(network.conv.bias) for network in networks])[:-1])
         self._heads = [network.head for network in networks]
 
-    def logits(self, patches: np.ndarray) -> list[np.ndarray]:
-        features = self._bank.embed(patches)
+    def outputs(self, tensor: np.ndarray) -> list[np.ndarray]:
+        features = self._bank.embed(patches_of(tensor))
         return [head.logits(features[places]) for head, places in zip(self._heads, self._places, strict=True)]

@@ -5,47 +5,51 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
-from typing import Any
 
 import numpy as np
 from pyspark.sql import SparkSession
 
-from visionframe.sources.filesystem import Location, TaskFolder
+from visionframe.defaults import INPUT_SIZE
+from visionframe.functions.pixels import channels_first
+from visionframe.sources.filesystem import Location, read_file
 
 
 @dataclass(frozen=True)
 class OnnxModel:
-    """A model loader for :func:`visionframe.operators.scoring.score_with_model`.
+    """A :class:`visionframe.models.classifier.PictureModel`, and a model loader for ``score_with_model``.
 
-    The graph takes one float batch and gives the logits as its first output. Every Python worker reads the file from
-    shared storage itself, once, so the model's size is no burden on the tasks' closures.
+    The graph takes one batch of float pictures, channels first, and its first output counts. Every Python worker reads
+    the file from shared storage itself, once, so the model's size is no burden on the tasks' closures.
     """
 
     uri: str
     modified_at: int
+    input_size: int = INPUT_SIZE
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str) -> OnnxModel:
+    def at(cls, spark: SparkSession, path: str, input_size: int = INPUT_SIZE) -> OnnxModel:
         file = Location(spark, path)
         if not file.exists():
             raise FileNotFoundError(f"There is no model file {path}.")
-        return cls(file.uri, file.modified_at())
+        return cls(file.uri, file.modified_at(), input_size)
 
     def __call__(self) -> Callable[[np.ndarray], np.ndarray]:
-        session = _open_session(self)
-        name = session.get_inputs()[0].name
-        return lambda batch: session.run(None, {name: batch.astype(np.float32, copy=False)})[0]
+        return _load(self.uri, self.modified_at)
 
+    def outputs(self, tensor: np.ndarray) -> np.ndarray:
+        return self()(channels_first(tensor)[None]).ravel().astype(np.float64)
 
-@lru_cache(maxsize=2)
-def _open_session(model: OnnxModel) -> Any:
+
+@lru_cache(maxsize=16)
+def _load(uri: str, modified_at: int) -> Callable[[np.ndarray], np.ndarray]:
     try:
         import onnxruntime
     except ImportError as error:
-        raise ImportError("Scoring an ONNX model needs the onnxruntime package on every worker.") from error
+        raise ImportError("Scoring an ONNX model needs the onnxruntime package on every node.") from error
 
-    folder, _, name = model.uri.rpartition("/")
     options = onnxruntime.SessionOptions()
     # Spark already runs one task on each core.
     options.intra_op_num_threads = 1
-    return onnxruntime.InferenceSession(TaskFolder(folder).read(name), options, providers=["CPUExecutionProvider"])
+    session = onnxruntime.InferenceSession(read_file(uri), options, providers=["CPUExecutionProvider"])
+    name = session.get_inputs()[0].name
+    return lambda batch: session.run(None, {name: np.ascontiguousarray(batch, np.float32)})[0]

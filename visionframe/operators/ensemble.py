@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from visionframe.defaults import CLASSES
 from visionframe.functions.scores import softmax
 from visionframe.functions.vectors import as_columns, elements, is_finite_vector
-from visionframe.operators.keys import distinct_names, latest, lookup, stack
+from visionframe.operators.keys import latest, lookup, stack
+from visionframe.runtime import task_count
 
 VIEW_KEY = ("image_id", "model", "view_no")
 
@@ -60,7 +61,8 @@ def with_class_columns(predictions: DataFrame, classes: Sequence[str] = CLASSES)
 def align_views(lines: DataFrame, log: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """One row per manifest line and model of the log: its ``n_views``, maybe 0, and the ``logits`` of the first.
 
-    The lines are joined once, to all of an id's models, and only then multiplied.
+    The lines are joined once, to all of an id's models, and only then multiplied: they are dealt into even shares,
+    and each share meets its own copy of the table of models.
     """
     summary = F.struct(F.count("*").cast("int").alias("n_views"), F.min_by("logits", "view_no").alias("logits"))
     by_id = (
@@ -70,13 +72,15 @@ def align_views(lines: DataFrame, log: DataFrame, classes: Sequence[str] = CLASS
         .groupBy("image_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("model", "summary"))).alias("summaries"))
     )
-    models = F.lit(distinct_names(log, "model")).cast("array<string>")
+    shares = task_count(log.sparkSession)
+    models = log.select("model").distinct().withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
     own = F.try_element_at("summaries", "model")
     return (
         lookup(lines, by_id)
-        .withColumn("model", F.explode(models))
+        .withColumn("_share", F.pmod(F.hash("line_no"), F.lit(shares)))
+        .join(models, "_share")
         .withColumns({"n_views": F.coalesce(own["n_views"], F.lit(0)), "logits": own["logits"]})
-        .drop("summaries")
+        .drop("summaries", "_share")
     )
 
 

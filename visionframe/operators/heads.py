@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -15,21 +16,20 @@ from pyspark.sql import functions as F
 from visionframe.defaults import CLASSES
 from visionframe.functions.scores import smoothed_cross_entropy
 from visionframe.functions.vectors import is_finite_vector
-from visionframe.models.linear import LinearHead, log_probabilities, summed_loss
+from visionframe.models.linear import LinearHead, summed_loss
 from visionframe.models.updates import Learner
 from visionframe.operators.descent import WorkingSet, weighted_targets, working_set
 from visionframe.operators.evaluation import evaluate
 from visionframe.operators.keys import lookup, stack
 from visionframe.operators.metrics import accuracy
 from visionframe.operators.minibatch import Regimen, train_epochs
-from visionframe.operators.sampling import sharded_split
+from visionframe.operators.sampling import stratified_split
 from visionframe.operators.scoring import HEAD_SCHEMA, score_features
 from visionframe.operators.stages import matrix_of
 from visionframe.runtime import pinned, small_frame
 
-# Newton's method needs very few passes, but each task's result has the square of this many values.
-MAX_NEWTON_PARAMETERS = 2_100
-MAX_NEWTON_PASSES = 200
+REMEMBERED_MOVES = 40
+MAX_PASSES = 1_000
 
 
 def distinct_vectors(features: DataFrame) -> DataFrame:
@@ -55,10 +55,10 @@ def head_history(
 
     Training rows are scored before their batch's update, validation rows with the epoch's final weights.
     """
-    sharded, n = sharded_split(pinned(lookup(lines, vectors, "inner")), regimen.shard_rows, seed=regimen.seed)
-    examples, training = pinned(sharded), F.col("split") == "train"
-    train = examples.where(training).select("line_no", "label", "shard", "features")
-    with train_epochs(train, n, {"head": learner}, range(regimen.epochs), regimen) as stretch:
+    examples = pinned(stratified_split(pinned(lookup(lines, vectors, "inner")), seed=regimen.seed))
+    training = F.col("split") == "train"
+    train = examples.where(training).select("line_no", "label", "features")
+    with train_epochs(train, train.count(), {"head": learner}, range(regimen.epochs), regimen) as stretch:
         rows = [
             (run, epoch, it.model.weight.ravel(), it.model.bias, it.model.weight.shape[1])
             for epoch, learners in stretch.learners.items()
@@ -83,20 +83,18 @@ def compare_backbones(
     """Fit a head to each backbone on the lines of ``split`` train, and evaluate it on those of ``split`` valid.
 
     The ``objective``, mean cross-entropy plus ``penalty`` times the sum of all squared ``weights``, ends at most
-    ``tolerance`` above its minimum. All heads are fitted together, so they share each pass over the examples.
+    ``tolerance`` above its minimum. All heads are fitted together, so they share each pass over the examples, and a
+    task returns only sums of the size of the heads, whatever their width.
     """
-    if len(classes) * (max(widths.values()) + 1) > MAX_NEWTON_PARAMETERS:
-        raise ValueError("These features are too wide for an exact fit; train their heads with descend instead.")
     labels = lines.groupBy("image_id", "label", "split").agg(F.count("*").alias("copies"))
     train, valid = (feature_examples(features, labels.where(F.col("split") == s), widths) for s in ("train", "valid"))
-    fits = {model: _NewtonFit(LinearHead.zeros(len(classes), width), penalty) for model, width in widths.items()}
     with working_set(train.select("model", "label", "copies", "features")) as examples:
+        fits = _start_fits(examples, widths, len(classes), penalty)
         _converge(examples, fits, tolerance)
 
     rows = [
         (model, fit.n, fit.objective, fit.best.weight.ravel(), fit.best.bias, widths[model])
         for model, fit in fits.items()
-        if fit.n
     ]
     heads = small_frame(features.sparkSession, rows, f"model string, n_train bigint, objective double, {HEAD_SCHEMA}")
     report = evaluate(score_features(valid, F.broadcast(heads)), ["model"], metrics=[accuracy()], classes=classes)
@@ -112,71 +110,104 @@ def compare_backbones(
 
 
 @dataclass
-class _NewtonFit:
-    """One head's search. ``trial`` is what the next pass evaluates; a step that does not help is halved."""
+class _HeadFit:
+    """One head's search by L-BFGS. ``trial`` is what the next pass evaluates; a step that does not help is halved.
+
+    The search starts from the curvature that the features' ``means`` and ``variances`` imply, so their scales and
+    offsets cost no passes.
+    """
 
     trial: LinearHead
     penalty: float
+    n: int
+    means: np.ndarray
+    variances: np.ndarray
     best: LinearHead | None = None
-    n: int = 0
+    gradient: np.ndarray | None = None
     objective: float = np.inf
-    gap: float = np.inf
+    moves: deque = field(default_factory=lambda: deque(maxlen=REMEMBERED_MOVES))
 
     @property
-    def length(self) -> int:
-        return 2 + self.trial.parameters.size * (1 + self.trial.parameters.size)
+    def gap(self) -> float:
+        """The penalty makes the objective strongly convex, so the gradient bounds how far it is above its minimum."""
+        return np.inf if self.best is None else self.gradient @ self.gradient / (4 * self.penalty)
 
     def take(self, totals: np.ndarray) -> None:
-        self.n = round(totals[0])
-        if not self.n:
-            self.gap = 0.0
-            return
         point = self.trial.parameters
-        loss, gradient, curvature = np.split(totals[1:] / self.n, [1, 1 + point.size])
-        objective = loss[0] + self.penalty * point @ point
-        if objective > self.objective:
-            self.trial = self.trial.with_parameters((point + self.best.parameters) / 2)
-            return
-        gradient = gradient + 2 * self.penalty * point
-        curvature = curvature.reshape(point.size, -1) + 2 * self.penalty * np.eye(point.size)
-        # The penalty makes the objective strongly convex, so the gradient bounds the distance from the minimum.
-        self.best, self.objective, self.gap = self.trial, objective, gradient @ gradient / (4 * self.penalty)
-        self.trial = self.trial.with_parameters(point - np.linalg.solve(curvature, gradient))
-
-
-def _converge(examples: WorkingSet, fits: Mapping[str, _NewtonFit], tolerance: float) -> None:
-    for _ in range(MAX_NEWTON_PASSES):
+        objective = totals[0] / self.n + self.penalty * point @ point
+        gradient = totals[1:] / self.n + 2 * self.penalty * point
+        if self.best is not None:
+            if not objective <= self.objective:
+                self.trial = self.trial.with_parameters((point + self.best.parameters) / 2)
+                return
+            self.moves.append((point - self.best.parameters, gradient - self.gradient))
+        self.best, self.objective, self.gradient = self.trial, objective, gradient
+        self.trial = self.trial.with_parameters(point - self._direction())
+
+    def _direction(self) -> np.ndarray:
+        """The two-loop recursion of Nocedal (1980)."""
+        direction, shares = self.gradient.copy(), []
+        for move, change in reversed(self.moves):
+            shares.append(move @ direction / (move @ change))
+            direction -= shares[-1] * change
+        direction = self._standardised(direction)
+        if self.moves:
+            move, change = self.moves[-1]
+            direction *= move @ change / (change @ self._standardised(change))
+        for (move, change), share in zip(self.moves, reversed(shares), strict=True):
+            direction += (share - change @ direction / (move @ change)) * move
+        return direction
+
+    def _standardised(self, gradient: np.ndarray) -> np.ndarray:
+        """The step that this gradient would give if the features had mean 0 and variance 1."""
+        slope = self.trial.with_parameters(gradient)
+        spreads = self.variances + 2 * self.penalty * (1 + self.means**2)
+        weight = (slope.weight - np.outer(slope.bias, self.means)) / spreads
+        return np.append(weight, slope.bias - weight @ self.means)
+
+
+def _start_fits(examples: WorkingSet, widths: Mapping[str, int], n_classes: int, penalty: float) -> dict[str, _HeadFit]:
+    """A search for each model that has examples."""
+    fits, lengths = {}, {model: 1 + 2 * width for model, width in widths.items()}
+    for model, totals in _totals(examples, dict.fromkeys(widths, _moments), lengths).items():
+        if n := round(totals[0]):
+            means, squares = totals[1:].reshape(2, -1) / n
+            start = LinearHead.zeros(n_classes, widths[model])
+            fits[model] = _HeadFit(start, penalty, n, means, np.maximum(squares - means**2, 0))
+    return fits
+
+
+def _converge(examples: WorkingSet, fits: Mapping[str, _HeadFit], tolerance: float) -> None:
+    for _ in range(MAX_PASSES):
         unfinished = {model: fit for model, fit in fits.items() if fit.gap > tolerance}
         if not unfinished:
             return
-        ends = np.cumsum([fit.length for fit in unfinished.values()])
-        trials = {model: fit.trial for model, fit in unfinished.items()}
-        totals = examples.total(partial(_all_derivatives, trials), ends[-1])
-        for fit, own in zip(unfinished.values(), np.split(totals, ends[:-1]), strict=True):
-            fit.take(own)
-    raise RuntimeError(f"The heads did not converge in {MAX_NEWTON_PASSES} passes.")
+        trials = {model: partial(_loss_and_gradient, fit.trial) for model, fit in unfinished.items()}
+        lengths = {model: 1 + fit.trial.parameters.size for model, fit in unfinished.items()}
+        for model, totals in _totals(examples, trials, lengths).items():
+            fits[model].take(totals)
+    raise RuntimeError(f"The heads did not converge in {MAX_PASSES} passes.")
+
+
+def _totals(
+    examples: WorkingSet, contributions: Mapping[str, Callable], lengths: Mapping[str, int]
+) -> dict[str, np.ndarray]:
+    """In one pass, the sum of each model's contribution over its own examples."""
 
+    def of_all(batch: pa.RecordBatch) -> np.ndarray:
+        own = {model: batch.filter(pc.equal(batch["model"], model)) for model in lengths}
+        return np.concatenate([contributions[m](rows) if len(rows) else np.zeros(lengths[m]) for m, rows in own.items()])
 
-def _all_derivatives(heads: Mapping[str, LinearHead], batch: pa.RecordBatch) -> np.ndarray:
-    parts = [_derivatives(head, batch.filter(pc.equal(batch["model"], model))) for model, head in heads.items()]
-    return np.concatenate(parts)
+    ends = np.cumsum(list(lengths.values()))
+    return dict(zip(lengths, np.split(examples.total(of_all, ends[-1]), ends[:-1]), strict=True))
 
 
-def _derivatives(head: LinearHead, batch: pa.RecordBatch) -> np.ndarray:
-    """The number of examples, their summed loss, its gradient and its second derivatives."""
-    size = head.parameters.size
-    if not len(batch):
-        return np.zeros(2 + size + size * size)
+def _moments(batch: pa.RecordBatch) -> np.ndarray:
     features, copies = matrix_of(batch["features"]), batch["copies"].to_numpy()
+    return np.concatenate([[copies.sum()], copies @ features, copies @ features**2])
+
+
+def _loss_and_gradient(head: LinearHead, batch: pa.RecordBatch) -> np.ndarray:
     targets = weighted_targets(batch, head.n_classes)
-    logits, gradient = head.logits_and_gradient(features, targets)
-    shares = np.exp(log_probabilities(logits))
-
-    extended = np.column_stack([features, np.ones(len(features))])
-    numbered = head.with_parameters(np.arange(size))
-    places = np.column_stack([numbered.weight, numbered.bias])
-    curvature = np.empty((size, size))
-    for a, b in zip(*np.triu_indices(head.n_classes), strict=True):
-        block = (extended.T * (copies * shares[:, a] * ((a == b) - shares[:, b]))) @ extended
-        curvature[np.ix_(places[a], places[b])] = curvature[np.ix_(places[b], places[a])] = block
-    return np.concatenate([[copies.sum(), summed_loss(logits, targets)], gradient, curvature.ravel()])
+    logits, gradient = head.logits_and_gradient(matrix_of(batch["features"]), targets)
+    return np.append(summed_loss(logits, targets), gradient)

@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from visionframe.defaults import INPUT_SIZE
 from visionframe.functions import pixels
 from visionframe.functions.pictures import PICTURE_SCHEMA
 from visionframe.functions.pixels import Step
@@ -53,7 +52,7 @@ def resize(images: DataFrame, size: tuple[int, int] | int = pixels.INPUT_SHAPE,
 
     The figures of :func:`describe` stand beside each result, so that a stored table can be checked without its pixels.
     """
-    _check_method(method)
+    check_resize_method(method)
 
     def resized(picture: np.ndarray) -> Iterator[tuple]:
         shape = pixels.size_with_shorter_side(picture, size) if isinstance(size, int) else size
@@ -68,13 +67,8 @@ def shrink_to_input(images: DataFrame, method: str = "nearest") -> DataFrame:
 
     Later stages resize by nearest pixel, so with that method small pictures are left for them. All rows are kept.
     """
-    _check_method(method)
-
-    def shrink(picture: np.ndarray) -> np.ndarray:
-        can_wait = method == "nearest" and picture.size <= 3 * INPUT_SIZE**2
-        return picture if can_wait else pixels.resize(picture, method=method)
-
-    return transform_pictures(images, shrink, keep_all=True)
+    check_resize_method(method)
+    return transform_pictures(images, partial(pixels.shrunk, method=method), keep_all=True)
 
 
 def normalize(images: DataFrame) -> DataFrame:
@@ -147,7 +141,7 @@ def box_filtered(picture: np.ndarray) -> np.ndarray:
     return pixels.to_levels(_filtered_both_ways(picture, np.ones(BOX_SIDE), "reflect") / BOX_DIVISOR)
 
 
-def _check_method(method: str) -> None:
+def check_resize_method(method: str) -> None:
     if method not in pixels.RESIZE_METHODS:
         raise ValueError(f"Unknown resize method {method!r}; choose from {pixels.RESIZE_METHODS}.")
 

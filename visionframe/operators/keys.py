@@ -13,7 +13,6 @@ from visionframe.runtime import task_count
 
 ROWS_PER_SALT = 64
 SALTED_KEYS = 10_000
-MAX_NAMES = 10_000
 MAX_PUSHED_KEYS = 256
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -65,21 +64,22 @@ def lookup(lines: DataFrame, by_id: DataFrame, how: str = "left", *, wide: bool
     return salted_join(lines, by_id, ["image_id"], how, ["line_no"], wide=wide)
 
 
-def having_keys(keys: DataFrame) -> RowFilter:
+def having_keys(keys: DataFrame, how: str = "left_semi") -> RowFilter:
     """A filter that keeps the rows of any table whose values in the columns of ``keys`` occur there.
 
     The keys are measured first. A few values of one column become a predicate, with which Parquet skips row groups;
-    more are broadcast while they are small; beyond that the join is salted.
+    more are broadcast while they are small; beyond that the join is salted. ``left_anti`` keeps the other rows.
     """
     distinct, columns = keys.distinct(), keys.columns
     row_bytes = F.octet_length(F.concat_ws("", *columns)) + 32 * len(columns)
     [(count, size)] = distinct.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).collect()
     if len(columns) == 1 and count <= MAX_PUSHED_KEYS:
         values = [value for (value,) in distinct.collect()]
-        return lambda table: table.where(F.col(*columns).isin(values))
+        occurs = F.col(*columns).isin(values)
+        return lambda table: table.where(occurs if how == "left_semi" else ~occurs.eqNullSafe(True))
     if size <= MAX_BROADCAST_BYTES:
-        return lambda table: table.join(F.broadcast(distinct), columns, "left_semi").select(*table.columns)
-    return lambda table: salted_join(table, distinct, columns, "left_semi", table.columns)
+        return lambda table: table.join(F.broadcast(distinct), columns, how).select(*table.columns)
+    return lambda table: salted_join(table, distinct, columns, how, table.columns)
 
 
 def stack(parts: Sequence[DataFrame]) -> DataFrame:
@@ -87,9 +87,7 @@ def stack(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def distinct_names(df: DataFrame, column: str) -> list[str]:
-    """The sorted values of a column that names things, such as models. Refuses a column with very many of them."""
-    names = [name for (name,) in df.select(column).distinct().limit(MAX_NAMES + 1).collect()]
-    if len(names) > MAX_NAMES:
-        raise ValueError(f"Column {column} has more than {MAX_NAMES} distinct values.")
-    return sorted(names)
+def content_hash(*tables: DataFrame) -> str:
+    """A value that changes if a row of the tables changes, comes or goes, but not with the order of the rows."""
+    hashes = stack([table.select(F.xxhash64(*table.columns).cast("decimal(20)").alias("hash")) for table in tables])
+    return "{}:{}".format(*hashes.agg(F.count("*"), F.sum("hash")).first())

@@ -15,7 +15,7 @@ from visionframe.defaults import CLASSES
 from visionframe.functions.labels import class_name, decoded_label, is_one_hot
 from visionframe.functions.paths import is_photo_path, photo_id, photo_path
 from visionframe.functions.pictures import FRAME_COLUMNS, is_sound_frame
-from visionframe.operators.keys import lookup, stack
+from visionframe.operators.keys import having_keys, lookup, stack
 
 
 def labelled_lines(manifest: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
@@ -33,6 +33,11 @@ def both_manifests(train: DataFrame, test: DataFrame) -> DataFrame:
     return stack([lines.select(F.lit(name).alias("manifest"), "*") for name, lines in named.items()])
 
 
+def named_by(by_id: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows whose ``image_id`` some line has. Apply it before a pixel stage, which no filter is pushed through."""
+    return having_keys(with_an_id(lines).select("image_id"))(by_id)
+
+
 def label_counts(manifest: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """One row per ``image_id`` and ``label``, with the number of such lines as ``copies``.
 

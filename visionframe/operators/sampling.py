@@ -32,29 +32,12 @@ def stratified_split(lines: DataFrame, share: Fraction = VALID_SHARE, seed: int
     ``sampleBy`` and ``randomSplit`` only come near the wanted sizes, which matters for a rare class. Here the lines
     of a label are ranked by a hash and the first ones fill its quota. Only one count per class is collected.
     """
-    quotas = valid_quotas(_class_sizes(lines), share)
-    return _filling_quotas(lines, quotas, seed).select(*lines.columns, "valid_quota", "split")
-
-
-def sharded_split(
-    lines: DataFrame, shard_rows: int, share: Fraction = VALID_SHARE, seed: int = SEED
-) -> tuple[DataFrame, int]:
-    """The ``split`` of :func:`stratified_split`, a ``shard`` for each training line, and the number of those lines.
-
-    They are dealt out class by class in their random order, so all shards have the same size and class proportions, to
-    within one line.
-    """
-    sizes = _class_sizes(lines)
-    quotas, offsets, n = valid_quotas(sizes, share), {}, 0
-    for label in sorted(sizes):
-        offsets[label] = n - quotas[label]
-        n += sizes[label] - quotas[label]
-    shard = F.when(F.col("split") == "train", (F.col("position") + _by_label(offsets)) % shard_count(n, shard_rows))
-    return _filling_quotas(lines, quotas, seed).select(*lines.columns, "split", shard.cast("int").alias("shard")), n
-
-
-def shard_count(n: int, shard_rows: int) -> int:
-    return max(1, math.ceil(n / shard_rows))
+    quotas = valid_quotas(dict(lines.groupBy("label").count().collect()), share)
+    listed = F.lit([quotas.get(label, 0) for label in range(max(quotas, default=0) + 1)])
+    quota = F.get(listed, F.col("label")).cast("bigint")
+    ranked = number_randomly(lines, uniform("split", F.col("line_no"), seed=seed), "line_no", by=["label"])
+    split = F.when(F.col("position") < quota, "valid").otherwise("train")
+    return ranked.select(*lines.columns, quota.alias("valid_quota"), split.alias("split"))
 
 
 def systematic_split(lines: DataFrame, every: int = 5) -> DataFrame:
@@ -90,10 +73,10 @@ def split_sizes(
 
 
 def shuffled_batches(
-    lines: DataFrame, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, seed: int = SEED
+    lines: DataFrame, epochs: range = range(EPOCHS), batch_size: int = BATCH_SIZE, seed: int = SEED
 ) -> DataFrame:
     """One row per ``epoch`` and line, with its place in that epoch's shuffle of all lines and its batch."""
-    repeated = lines.select(F.explode(F.lit(list(range(epochs)))).alias("epoch"), "*")
+    repeated = lines.select(F.explode(F.lit(list(epochs))).alias("epoch"), "*")
     draw = uniform("shuffle", F.col("epoch"), F.col("line_no"), seed=seed)
     return _in_batches(number_randomly(repeated, draw, "line_no", by=["epoch"]), repeated.columns, batch_size)
 
@@ -103,21 +86,6 @@ def ordered_batches(lines: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame
     return _in_batches(number_rows(lines, ["line_no"]), lines.columns, batch_size)
 
 
-def _class_sizes(lines: DataFrame) -> dict[int, int]:
-    return dict(lines.groupBy("label").count().collect())
-
-
-def _by_label(values: Mapping[int, int]) -> Column:
-    listed = [values.get(label, 0) for label in range(max(values, default=0) + 1)]
-    return F.get(F.lit(listed), F.col("label")).cast("bigint")
-
-
-def _filling_quotas(lines: DataFrame, quotas: Mapping[int, int], seed: int) -> DataFrame:
-    ranked = number_randomly(lines, uniform("split", F.col("line_no"), seed=seed), "line_no", by=["label"])
-    split = F.when(F.col("position") < F.col("valid_quota"), "valid").otherwise("train")
-    return ranked.withColumn("valid_quota", _by_label(quotas)).withColumn("split", split)
-
-
 def _in_batches(numbered: DataFrame, columns: list[str], batch_size: int) -> DataFrame:
     batch = floor_div(F.col("position"), batch_size)
     size = F.least(F.lit(batch_size), F.col("group_rows") - batch * batch_size)

@@ -17,15 +17,19 @@ from visionframe.functions.labels import class_name
 from visionframe.functions.pixels import Step
 from visionframe.functions.scores import softmax
 from visionframe.functions.vectors import argmax, as_columns, is_finite_vector
-from visionframe.models.convnet import STRIDE, ConvNetwork, FilterBank, NetworkGroup, network_input
+from visionframe.models.classifier import BackboneClassifier, PictureModel
+from visionframe.models.convnet import STRIDE, ConvNetwork, FilterBank, network_input
 from visionframe.operators.augment import view_draws
 from visionframe.operators.images import apply_steps
-from visionframe.operators.stages import has_picture, map_pictures, picture_layout, pictures_in
+from visionframe.operators.stages import map_pictures, picture_layout, pictures_in, without_broken_pictures
 from visionframe.operators.tensors import Pool
 from visionframe.runtime import ship_package
 
-# Networks by the model name and the epoch of their checkpoint.
-Networks = Mapping[tuple[str, int], ConvNetwork]
+# Networks by the model name and the epoch of their checkpoint. They are of one kind and one input size.
+Networks = Mapping[tuple[str, int], ConvNetwork | BackboneClassifier]
+
+# Any models by name.
+Models = Mapping[str, PictureModel]
 
 # Called once in each task; gives the function from a batch of prepared pictures to their logits.
 ModelLoader = Callable[[], Callable[[np.ndarray], np.ndarray]]
@@ -41,15 +45,37 @@ def score_pictures(images: DataFrame, networks: Networks) -> DataFrame:
 
     The logits are null for a frame that is not sound. Each picture is prepared once for all the networks.
     """
-    group, keys = NetworkGroup(list(networks.values())), list(networks)
+    keys, members = list(networks), list(networks.values())
+    outputs, size = members[0].together(members), members[0].input_size
 
     def score(picture: np.ndarray) -> Iterator[tuple]:
-        for key, logits in zip(keys, group.logits(network_input(pixels.resize(picture))), strict=True):
+        for key, logits in zip(keys, outputs(pixels.normalize(pixels.to_square(picture, size))), strict=True):
             yield *key, logits
 
     return map_pictures(images, score, _SCORES, otherwise=[(*key, None) for key in keys])
 
 
+def by_name(networks: Networks) -> dict[str, PictureModel]:
+    """Stored networks as models called ``<model>@<epoch>``."""
+    return {f"{model}@{epoch}": network for (model, epoch), network in networks.items()}
+
+
+def apply_models(images: DataFrame, models: Models) -> DataFrame:
+    """One row per picture and ``model``: its ``input_size``, and its ``outputs`` for the unaugmented picture.
+
+    The outputs are in single precision, and null for a frame that is not sound.
+    """
+    sizes = {name: model.input_size for name, model in models.items()}
+
+    def apply(picture: np.ndarray) -> Iterator[tuple]:
+        tensors = {size: pixels.normalize(pixels.to_square(picture, size), np.float32) for size in set(sizes.values())}
+        for name, size in sizes.items():
+            yield name, size, models[name].outputs(tensors[size])
+
+    nulls = [(*entry, None) for entry in sizes.items()]
+    return map_pictures(images, apply, "model string, input_size int, outputs array<double>", otherwise=nulls)
+
+
 def diagnose(scored: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Replace ``logits`` by the name of the top class and one probability column for each class."""
     logits = F.col("logits")
@@ -58,22 +84,25 @@ def diagnose(scored: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
 
 
 def score_views(
-    images: DataFrame, networks: Networks, views: int = TEST_VIEWS, key: str = "line_no", seed: int = SEED
+    images: DataFrame, models: Models, views: int = TEST_VIEWS, key: str = "line_no", seed: int = SEED
 ) -> DataFrame:
-    """Let each network score ``views`` random views of its own; ``view_no`` counts through all of a picture's views.
+    """Let each ``model`` score ``views`` random views of its own; ``view_no`` counts through all of a picture's views.
 
-    The views are made and scored in the same stage, so only their draws and logits ever leave it.
+    A row with an ``input_size`` has been shrunk for models of that size, and is scored by those alone. The views are
+    made and scored in the same stage, so only their draws and ``logits`` ever leave it.
     """
-    scorers = [entry for entry in networks.items() for _ in range(views)]
+    scorers = [entry for entry in models.items() for _ in range(views)]
 
-    def score(picture: np.ndarray, draws: list[dict]) -> Iterator[tuple]:
-        resized = pixels.resize(picture)
-        for index, (draw, (checkpoint, network)) in enumerate(zip(draws, scorers, strict=True)):
-            features = network.features(pixels.augmented_tensor(resized, draw))
-            yield *checkpoint, network.head.logits(features), index, draw
+    def score(picture: np.ndarray, draws: list[dict], shrunk_for: int | None = None) -> Iterator[tuple]:
+        for size in [shrunk_for] if shrunk_for else {model.input_size for model in models.values()}:
+            resized = pixels.to_square(picture, size)
+            for index, (draw, (name, model)) in enumerate(zip(draws, scorers, strict=True)):
+                if model.input_size == size:
+                    yield name, model.outputs(pixels.augmented_tensor(resized, draw)), index, draw
 
     drawn = images.withColumn("draws", view_draws(key, len(scorers), seed))
-    return map_pictures(drawn, score, f"{_SCORES}, view_no int, draw {DRAW_TYPE}", ["draws"], ["draws"])
+    reads = [name for name in ("draws", "input_size") if name in drawn.columns]
+    return map_pictures(drawn, score, f"model string, logits array<double>, view_no int, draw {DRAW_TYPE}", reads, reads)
 
 
 def pooled_features(images: DataFrame, filters: FilterBank, pool: Pool = Pool(8, 8, 8)) -> DataFrame:
@@ -95,7 +124,7 @@ def score_with_model(
     """Replace each picture by the ``logits`` of your own model, after your own preparation steps.
 
     The steps start from an RGB array and must give every picture the same shape. ``load_model`` must be picklable;
-    :class:`visionframe.models.onnx.OnnxModel` is one such loader.
+    :class:`visionframe.models.onnx.OnnxModel` is one such loader. The logits are null for a frame that is not sound.
     """
     carried = [field for field in images.schema if field.name not in picture_layout(images.columns)[0]]
     names = [field.name for field in carried]
@@ -105,14 +134,16 @@ def score_with_model(
         for batch in batches:
             logits = []
             for start in range(0, len(batch), batch_size):
-                prepared = [apply_steps(picture, steps) for picture in pictures_in(batch.slice(start, batch_size))]
-                logits.extend(np.asarray(predict(np.stack(prepared)), np.float64))
+                pictures = list(pictures_in(batch.slice(start, batch_size)))
+                prepared = [apply_steps(picture, steps) for picture in pictures if picture is not None]
+                scores = iter(np.asarray(predict(np.stack(prepared)), np.float64) if prepared else ())
+                logits.extend(None if picture is None else next(scores) for picture in pictures)
             columns = [*batch.select(names).columns, pa.array(logits, pa.list_(pa.float64()))]
             yield pa.RecordBatch.from_arrays(columns, [*names, "logits"])
 
     ship_package(images.sparkSession)
     schema = StructType([*carried, StructField("logits", ArrayType(DoubleType()))])
-    return images.where(has_picture(images)).mapInArrow(score, schema)
+    return without_broken_pictures(images).mapInArrow(score, schema)
 
 
 def score_features(features: DataFrame, heads: DataFrame) -> DataFrame:

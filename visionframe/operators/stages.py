@@ -6,6 +6,7 @@ Spark pushes neither filters nor column pruning through such a stage, so narrow
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from typing import Any
 
 import numpy as np
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from visionframe.functions.pictures import FRAME_COLUMNS, PICTURE_COLUMNS, is_sound_frame
+from visionframe.functions.pictures import FRAME_COLUMNS, PICTURE_COLUMNS, STORED_COLUMNS, is_sound_frame
 from visionframe.runtime import ship_package
+from visionframe.sources.filesystem import read_file
 
 # Takes the values of one input row, and gives a tuple of new values for each output row.
 RowStep = Callable[..., Iterable[tuple]]
@@ -78,27 +80,34 @@ def map_pictures(
         held, others = values[: len(columns)], values[len(columns) :]
         return otherwise if held[-1] is None else step(decode(*held), *others)
 
-    if otherwise:
-        rows = df.withColumn(columns[-1], F.when(has_picture(df), F.col(columns[-1])))
-    else:
-        rows = df.where(has_picture(df))
+    rows = without_broken_pictures(df) if otherwise else df.where(has_picture(df))
     return map_rows(rows, run, [*columns, *reads], writes, [*columns, *drops])
 
 
 def has_picture(df: DataFrame) -> Column:
     """Whether a row of a table of pictures or frames holds a usable one."""
-    return F.col("rgb").isNotNull() if "rgb" in df.columns else is_sound_frame()
+    columns, _ = picture_layout(df.columns)
+    return is_sound_frame() if columns == FRAME_COLUMNS else F.col(columns[-1]).isNotNull()
+
+
+def without_broken_pictures(df: DataFrame) -> DataFrame:
+    """All rows, with a null in place of pixels that cannot be used."""
+    held = picture_layout(df.columns)[0][-1]
+    return df.withColumn(held, F.when(has_picture(df), F.col(held)))
 
 
 def picture_layout(columns: Sequence[str]) -> tuple[Sequence[str], Callable[..., np.ndarray]]:
     """Which of a table's columns hold its pictures or frames, and the function that makes an RGB array of them."""
+    if "rgb_file" in columns:
+        return STORED_COLUMNS, _stored_array
     return (PICTURE_COLUMNS, _picture_array) if "rgb" in columns else (FRAME_COLUMNS, _frame_array)
 
 
-def pictures_in(batch: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
-    """The RGB array of each row."""
+def pictures_in(batch: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray | None]:
+    """The RGB array of each row, or None where its pixels are null."""
     columns, decode = picture_layout(batch.column_names)
-    return (decode(*map(_value, cells)) for cells in zip(*(batch[name] for name in columns), strict=True))
+    for cells in zip(*(batch[name] for name in columns), strict=True):
+        yield decode(*map(_value, cells)) if cells[-1].is_valid else None
 
 
 def matrix_of(vectors: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
@@ -116,6 +125,11 @@ def _picture_array(height: int, width: int, rgb: bytes) -> np.ndarray:
     return np.frombuffer(rgb, np.uint8).reshape(height, width, 3)
 
 
+@lru_cache(maxsize=1)
+def _stored_array(height: int, width: int, offset: int, file: str) -> np.ndarray:
+    return _picture_array(height, width, read_file(file, offset, 3 * height * width))
+
+
 def _value(cell: pa.Scalar) -> Any:
     if cell.is_valid and pa.types.is_list(cell.type) and pa.types.is_floating(cell.type.value_type):
         return cell.values.to_numpy()

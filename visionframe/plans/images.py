@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from visionframe.defaults import INPUT_SIZE
 from visionframe.operators import augment, images, manifests, tensors
 from visionframe.operators.tensors import Pool
-from visionframe.runtime import on_all_cores, scratch_folder, work_folder
-from visionframe.sources.photos import decode_file_table
-from visionframe.sources.pictures import frame_store, merge_photos, publish_wide
+from visionframe.runtime import on_all_cores, work_folder
+from visionframe.sources.frame_store import FrameStore
+from visionframe.sources.pictures import publish_wide
 from visionframe.sources.tables import read_frames, read_table
 
 POOLS = {"square": Pool(2, 2, stride=2), "overlap": Pool(3, 3, stride=2), "wide": Pool(2, 3, stride=1)}
@@ -35,12 +35,10 @@ def image_store_upsert(spark: SparkSession, tables: str, output: str | None = No
 
     Returns every id of the store afterwards, with the ``action`` taken: ``inserted``, ``replaced`` or ``kept``.
     """
-    store = frame_store(spark, output or work_folder(spark, "frame-store"))
+    store = FrameStore(spark, output or work_folder(spark, "frame-store"))
     if not store.exists():
         store.replace(read_table(spark, tables, "leaf_images"))
-    with scratch_folder(spark) as scratch:
-        files = on_all_cores(read_table(spark, tables, "image_files"))
-        actions = merge_photos(store, decode_file_table(files, scratch))
+    actions = store.merge_photos(on_all_cores(read_table(spark, tables, "image_files")))
     merged = store.read().join(actions, "image_id", "left").fillna({"action": "kept"})
     return merged.select("image_id", "action", "taken_at", "height", "width")
 

@@ -15,7 +15,7 @@ from visionframe.operators.evaluation import evaluate, flag_best
 from visionframe.operators.heads import distinct_vectors
 from visionframe.operators.images import shrink_to_input
 from visionframe.operators.keys import lookup
-from visionframe.operators.manifests import labelled_examples, labelled_lines
+from visionframe.operators.manifests import labelled_examples, labelled_lines, named_by
 from visionframe.operators.metrics import accuracy, confusion
 from visionframe.runtime import pinned, work_folder
 from visionframe.sources import checkpoints
@@ -39,11 +39,11 @@ def batch_score_features(spark: SparkSession, tables: str) -> DataFrame:
 def validate_checkpoint(spark: SparkSession, tables: str) -> DataFrame:
     """Each model's smoothed loss, accuracy, ROC AUCs and confusion matrix on the labelled pictures.
 
-    Frames are scored where they lie and only their logits meet the labels, which is cheaper than shuffling pixels.
+    Only labelled frames are scored, each once, and just their logits meet the labels.
     """
-    networks = checkpoints.restore_networks(_final(spark, tables))
-    logits = scoring.score_pictures(read_frames(spark, tables), networks)
-    scores = pinned(labelled_examples(logits, read_table(spark, tables, "train_manifest")))
+    networks, manifest = checkpoints.restore_networks(_final(spark, tables)), read_table(spark, tables, "train_manifest")
+    logits = scoring.score_pictures(named_by(read_frames(spark, tables), manifest), networks)
+    scores = pinned(labelled_examples(logits, manifest))
     return evaluate(scores, ["model"], loss=smoothed_cross_entropy, metrics=[accuracy(), roc_aucs, confusion()])
 
 
@@ -82,8 +82,8 @@ def saliency_maps(spark: SparkSession, tables: str, output: str | None = None) -
 
 def class_saliency(spark: SparkSession, tables: str) -> DataFrame:
     """Where in the picture the main model looks for each class, averaged over all labelled pictures."""
-    pictures = shrink_to_input(read_frames(spark, tables))
-    examples = labelled_examples(pictures, read_table(spark, tables, "train_manifest"))
+    manifest = read_table(spark, tables, "train_manifest")
+    examples = labelled_examples(shrink_to_input(named_by(read_frames(spark, tables), manifest)), manifest)
     return saliency.class_saliency(examples, _main_network(spark, tables))
 
 

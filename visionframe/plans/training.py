@@ -7,7 +7,17 @@ from collections import deque
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from visionframe.defaults import CLASSES, EPOCHS, FEATURE_WIDTHS, LABEL_SMOOTHING, MAIN_MODEL, SAVE_EVERY, SECOND_MODEL
+from visionframe.defaults import (
+    CLASSES,
+    EPOCHS,
+    FEATURE_WIDTHS,
+    FINAL_EPOCH,
+    LABEL_SMOOTHING,
+    MAIN_MODEL,
+    SAVE_EVERY,
+    SECOND_MODEL,
+)
+from visionframe.jobs.rate_sweep import sweep_network
 from visionframe.jobs.recipes import KEEP_BEST
 from visionframe.jobs.resumable_head import train_resumably
 from visionframe.models.convnet import FilterBank
@@ -17,7 +27,7 @@ from visionframe.models.updates import Adam, Learner, Momentum, Optimizer
 from visionframe.operators.descent import descend, sweep_rates, working_set
 from visionframe.operators.heads import compare_backbones, feature_examples, head_history, usable_vectors
 from visionframe.operators.images import shrink_to_input
-from visionframe.operators.manifests import label_counts, labelled_examples, labelled_lines, with_an_id
+from visionframe.operators.manifests import label_counts, labelled_examples, labelled_lines, named_by, with_an_id
 from visionframe.operators.minibatch import Regimen
 from visionframe.operators.sampling import systematic_split
 from visionframe.runtime import small_frame, work_folder
@@ -43,6 +53,16 @@ def lr_range_test(spark: SparkSession, tables: str) -> DataFrame:
     return small_frame(spark, rows, "step int, lr double, loss double, running_loss double")
 
 
+def network_rate_sweep(
+    spark: SparkSession, tables: str, output: str | None = None, model: str = SECOND_MODEL
+) -> DataFrame:
+    """The same search for fine-tuning all layers of a stored network under a new head, on augmented mini-batches."""
+    stored = restore_network(read_table(spark, tables, "checkpoints"), model, FINAL_EPOCH)
+    learner = Learner.start(stored.with_new_head(len(CLASSES), frozen=False), Momentum())
+    lines = labelled_lines(read_table(spark, tables, "train_manifest"))
+    return sweep_network(lines, read_frames(spark, tables), learner, output or work_folder(spark, "rate-sweep"))
+
+
 def train_resume(spark: SparkSession, tables: str, output: str | None = None, stop_after: int = 14) -> DataFrame:
     """A recovery drill: stop a training between two saves, start it again from ``output`` alone, give its history."""
     output = output or work_folder(spark, "resumed")
@@ -83,9 +103,10 @@ def finetune_network(
     start = restore_network(read_table(spark, tables, "checkpoints"), model, start_epoch)
     store = checkpoint_store(spark, output or work_folder(spark, "checkpoints"))
     rates = ConstantRate().rates(EPOCHS)[:-1]
-    pictures = shrink_to_input(read_frames(spark, tables)).dropna(subset="rgb")
+    manifest = read_table(spark, tables, "train_manifest")
+    pictures = shrink_to_input(named_by(read_frames(spark, tables), manifest)).dropna(subset="rgb")
     rows = []
-    with working_set(labelled_examples(pictures, read_table(spark, tables, "train_manifest"))) as examples:
+    with working_set(labelled_examples(pictures, manifest)) as examples:
         for step in descend(examples, Learner.start(start, Momentum()), rates, LABEL_SMOOTHING):
             now = step.learner.model
             moved = _distance(now.conv, start.conv), _distance(now.head, start.head)

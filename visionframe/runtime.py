@@ -131,6 +131,11 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Deal manifest lines evenly over :func:`task_count` tasks, for work that costs far more than their bytes suggest."""
+    return lines.repartition(task_count(lines.sparkSession), "line_no")
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of model-sized rows, such as weights or one line for each training step."""
     struct = StructType.fromDDL(schema)

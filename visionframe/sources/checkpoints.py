@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visionframe.defaults import CLASSES
@@ -30,7 +29,6 @@ HEAD_LAYOUT: Layout = {"head.weight": ("classes", "features"), "head.bias": ("cl
 FULL_LAYOUT: Layout = {**NETWORK_LAYOUT, **HEAD_LAYOUT}
 
 # Restored weights travel with every task, so a restore is measured first and refused if it is not model-sized.
-MAX_PARAMS = 100_000
 MAX_VALUES = 32_000_000
 
 
@@ -75,18 +73,23 @@ def restore_networks(
     if wanted is not None:
         asked = F.array(*((F.col("model") == model) & (F.col("epoch") == epoch) for model, epoch in wanted))
         checkpoints = checkpoints.where(F.array_contains(asked, True))
-    sizes = verify(checkpoints, NETWORK_LAYOUT, n_classes)
-    missing = [key for key in wanted or () if key not in sizes]
+    stored = restore_params(checkpoints, NETWORK_LAYOUT, n_classes)
+    missing = [key for key in wanted or () if key not in stored]
     if missing:
         raise CheckpointError(f"There is no checkpoint for the model and epoch {missing}.")
-    if sum(sizes.values()) > MAX_VALUES:
-        raise CheckpointError(f"These networks have more than {MAX_VALUES} weights together; restore fewer at a time.")
+    return {key: ConvNetwork.from_params(stored[key]) for key in wanted or sorted(stored)}
+
 
-    rows = _by_checkpoint(checkpoints.where(F.col("param").isin(*NETWORK_LAYOUT)).collect())
-    return {
-        key: ConvNetwork.from_params({param: np.reshape(row.vals, row.shape) for param, row in rows[key].items()})
-        for key in wanted or sorted(rows)
-    }
+def restore_params(
+    checkpoints: DataFrame, layout: Layout, n_classes: int | None
+) -> dict[tuple[str, int], dict[str, np.ndarray]]:
+    """The params of the layout as arrays, by model and epoch, once they have passed :func:`verify`."""
+    if verify(checkpoints, layout, n_classes) > MAX_VALUES:
+        raise CheckpointError(f"These networks have more than {MAX_VALUES} weights together; restore fewer at a time.")
+    restored = defaultdict(dict)
+    for row in checkpoints.where(F.col("param").isin(*layout)).collect():
+        restored[row.model, row.epoch][row.param] = np.reshape(row.vals, row.shape)
+    return dict(restored)
 
 
 def restore_network(
@@ -101,7 +104,7 @@ def restore_heads(checkpoints: DataFrame, n_classes: int = len(CLASSES)) -> Data
     def of(param: str, column: str) -> Column:
         return F.first(F.when(F.col("param") == param, F.col(column)), ignorenulls=True)
 
-    size = sum(verify(checkpoints, HEAD_LAYOUT, n_classes).values())
+    size = verify(checkpoints, HEAD_LAYOUT, n_classes)
     heads = (
         checkpoints.where(F.col("param").isin(*HEAD_LAYOUT))
         .groupBy("model", "epoch")
@@ -114,40 +117,34 @@ def restore_heads(checkpoints: DataFrame, n_classes: int = len(CLASSES)) -> Data
     return F.broadcast(heads) if size <= MAX_VALUES else heads
 
 
-def verify(checkpoints: DataFrame, layout: Layout, n_classes: int | None) -> dict[tuple[str, int], int]:
+def verify(checkpoints: DataFrame, layout: Layout, n_classes: int | None) -> int:
     """Check that every checkpoint has each param of the layout once, in its shape and filled with finite values.
 
-    Gives the number of those values in each checkpoint. Only shapes and counts are collected.
+    Gives the number of those values in all checkpoints together. Only that and one complaint are collected.
     """
-    size = F.size("vals")
-    finite = is_finite_vector(F.col("vals"), size)
-    outlines = checkpoints.select("model", "epoch", "param", "shape", size.alias("size"), finite.alias("finite"))
-    rows = outlines.limit(MAX_PARAMS + 1).collect()
-    if len(rows) > MAX_PARAMS:
-        raise CheckpointError(f"These checkpoints have more than {MAX_PARAMS} params; restore fewer at a time.")
-    return {key: _verified_size(key, params, layout, n_classes) for key, params in _by_checkpoint(rows).items()}
-
-
-def _by_checkpoint(rows: Iterable[Row]) -> dict[tuple[str, int], dict[str, Row]]:
-    checkpoints = defaultdict(dict)
-    for row in rows:
-        if checkpoints[row.model, row.epoch].setdefault(row.param, row) is not row:
-            raise CheckpointError(f"Checkpoint {row.model, row.epoch} has {row.param} twice.")
-    return checkpoints
-
-
-def _verified_size(key: tuple[str, int], params: Mapping[str, Row], layout: Layout, n_classes: int | None) -> int:
-    named = {} if n_classes is None else {"classes": n_classes}
+    size = F.aggregate("shape", F.lit(1.0), lambda product, side: product * side)
+    outlines = checkpoints.withColumns({"size": F.size("vals"), "is_full": is_finite_vector(F.col("vals"), size)})
+    named = {} if n_classes is None else {"classes": F.lit(n_classes)}
+    complaints = []
     for param, pattern in layout.items():
-        if param not in params:
-            raise CheckpointError(f"Checkpoint {key} lacks {param}.")
-        shape = params[param].shape or []
-        fits = len(shape) == len(pattern) and all(
-            size == (named.setdefault(wanted, size) if isinstance(wanted, str) else wanted)
-            for wanted, size in zip(pattern, shape, strict=True)
+        is_own = F.col("param") == param
+        shape = F.max(F.when(is_own, F.col("shape")))
+        sides = (
+            named.setdefault(side, F.get(shape, axis)) if isinstance(side, str) else F.lit(side)
+            for axis, side in enumerate(pattern)
+        )
+        expected = F.array(*sides)
+        misshapen = F.format_string(f"{param} has shape %s instead of %s", shape.cast("string"), expected.cast("string"))
+        complaints.append(
+            F.when(F.count_if(is_own) == 0, f"it lacks {param}")
+            .when(F.count_if(is_own) > 1, f"it has {param} twice")
+            .when(~shape.eqNullSafe(expected), misshapen)
+            .when(F.count_if(is_own & F.col("is_full")) == 0, f"{param} does not fill its shape with finite values")
         )
-        if not fits:
-            raise CheckpointError(f"In checkpoint {key}, {param} has shape {shape} instead of {pattern} with {named}.")
-        if params[param].size != math.prod(shape) or not params[param].finite:
-            raise CheckpointError(f"In checkpoint {key}, {param} does not fill its shape {shape} with finite values.")
-    return sum(params[param].size for param in layout)
+    values = F.sum(F.when(F.col("param").isin(*layout), F.col("size"))).alias("values")
+    checked = outlines.groupBy("model", "epoch").agg(F.coalesce(*complaints).alias("complaint"), values)
+    faulty = F.when(F.col("complaint").isNotNull(), F.struct("model", "epoch", "complaint"))
+    fault, total = checked.agg(F.min(faulty), F.sum("values")).first()
+    if fault:
+        raise CheckpointError(f"Checkpoint {fault.model, fault.epoch} is damaged: {fault.complaint}.")
+    return total or 0

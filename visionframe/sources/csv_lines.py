@@ -10,17 +10,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visionframe.functions.csv import csv_fields
+from visionframe.operators.keys import stack
 from visionframe.operators.ordering import rows_before
-from visionframe.runtime import pinned
-from visionframe.sources.folders import FileFolder, in_fewer_tasks
+from visionframe.runtime import pinned, small_frame
+from visionframe.sources.folders import FileFolder
+
+_RAW_LINES = "path string, block_start bigint, modified_at timestamp, value string, row bigint"
 
 
 def lines_in_folder(folder: FileFolder, wanted: Column) -> DataFrame:
     """The lines of the files whose ``path`` meets ``wanted``. A large file is read and numbered block by block."""
-    scanned = folder.scan(folder.spark.read.format("text").option("lineSep", "\n")).where(wanted)
-    block = ["path", "block_start"]
-    row = F.monotonically_increasing_id().alias("row")
-    rows = pinned(in_fewer_tasks(scanned).select(*block, "modified_at", "value", row))
+    chunks = folder.read(folder.spark.read.format("text").option("lineSep", "\n"), pinned(folder.listing().where(wanted)))
+    block, row = ["path", "block_start"], F.monotonically_increasing_id().alias("row")
+    parts = [pinned(chunk.select(*block, "modified_at", "value", row)) for chunk in chunks]
+    rows = stack(parts) if parts else small_frame(folder.spark, [], _RAW_LINES)
     first_line = F.first("first_line").over(Window.partitionBy("path").orderBy("block_start"))
     lines_before = F.coalesce(F.sum("lines").over(rows_before(["path"], ["block_start"])), F.lit(0))
     blocks = (

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import errno
+import os
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import lru_cache
 
+from pyarrow import NativeFile
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -66,21 +72,58 @@ class TaskFolder:
         self.filesystem, base = arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", head) + "/")
         self.root = base.rstrip("/") + uri[len(head) :].rstrip("/")
 
-    def entries(self, folder: str, recursive: bool) -> list[tuple[str, arrow_fs.FileInfo]]:
-        """What lies in a subfolder, with paths relative to the root."""
-        selector = arrow_fs.FileSelector(f"{self.root}/{folder}".rstrip("/"), recursive=recursive)
-        return [(info.path[len(self.root) + 1 :], info) for info in self.filesystem.get_file_info(selector)]
-
-    def read(self, name: str) -> bytes:
-        with self.filesystem.open_input_stream(f"{self.root}/{name}", compression=None) as stream:
-            return stream.read()
-
-    def write(self, name: str, content: bytes) -> None:
+    def names(self, folder: str) -> Iterator[str]:
+        """What lies directly in a subfolder, relative to the root. A mounted file system gives them one at a time."""
+        path = f"{self.root}/{folder}".rstrip("/")
+        if isinstance(self.filesystem, arrow_fs.LocalFileSystem):
+            entries = os.scandir(path)
+        else:
+            entries = self.filesystem.get_file_info(arrow_fs.FileSelector(path))
+        return (entry.path[len(self.root) + 1 :] for entry in entries)
+
+    def find(self, name: str, descend: bool = False) -> Iterator[tuple[str, int, int]]:
+        """The name, size and time in milliseconds of the file of that name, if there is one."""
+        try:
+            info = self.filesystem.get_file_info(f"{self.root}/{name}")
+        except OSError as error:
+            if error.errno == errno.ENAMETOOLONG:
+                return
+            raise
+        if info.is_file:
+            yield name, info.size, info.mtime_ns // 1_000_000
+        elif descend and info.type == arrow_fs.FileType.Directory:
+            for inner in self.names(name):
+                yield from self.walk(inner)
+
+    def walk(self, name: str) -> Iterator[tuple[str, int, int]]:
+        """Like :meth:`find`, but a folder gives all files below it."""
+        return self.find(name, descend=True)
+
+    def read(self, name: str, offset: int = 0, length: int | None = None) -> bytes:
+        with self.filesystem.open_input_file(f"{self.root}/{name}") as file:
+            return file.read_at(file.size() - offset if length is None else length, offset)
+
+    @contextmanager
+    def writing(self, name: str) -> Iterator[NativeFile]:
         """Write a file so that it appears whole or not at all, whichever attempt of a task gets there last."""
         target = f"{self.root}/{name}"
         parent = target.rpartition("/")[0]
         unfinished = f"{parent}/.{uuid.uuid4().hex}.part"
         self.filesystem.create_dir(parent)
-        with self.filesystem.open_output_stream(unfinished, compression=None) as stream:
-            stream.write(content)
+        stream = self.filesystem.open_output_stream(unfinished, compression=None)
+        try:
+            with stream:
+                yield stream
+        except Exception:
+            self.filesystem.delete_file(unfinished)
+            raise
         self.filesystem.move(unfinished, target)
+
+
+def read_file(uri: str, offset: int = 0, length: int | None = None) -> bytes:
+    """A file or a part of it, read without a session. Takes ``Location.uri``."""
+    folder, _, name = uri.rpartition("/")
+    return _open_folder(folder).read(name, offset, length)
+
+
+_open_folder = lru_cache(maxsize=8)(TaskFolder)

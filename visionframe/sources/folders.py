@@ -1,23 +1,35 @@
-"""Folders of loose files, such as photos or delivered CSV files, seen as tables."""
+"""Folders of loose files, such as photos or delivered CSV files, seen as tables.
+
+A *file table* has the ``path``, ``n_bytes`` and ``modified_at`` of some files of a folder. Tasks make one by listing the
+folder or by looking up given paths, and :meth:`FileFolder.read` then opens just those files.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from visionframe.functions.paths import original_name, percent_unescaped, safe_name
-from visionframe.runtime import limit_listing_tasks, ship_package
+from visionframe.functions.paths import original_name, percent_unescaped, safe_name, time_and_rest, with_time
+from visionframe.runtime import limit_listing_tasks, scratch_folder, ship_package, task_count
 from visionframe.sources.filesystem import URI_HEAD, Location, TaskFolder
 
 # A folder that holds this file names its other files by ``safe_name``.
 SAFE_NAMES_MARKER = "_SAFE_NAMES"
 
-_LISTING = pa.schema([("path", pa.string()), ("n_bytes", pa.int64())])
+# Spark keeps an entry in memory for every file of a scan, so files are read in chunks of at most this many.
+FILES_PER_SCAN = 200_000
+
+_FILES = pa.schema({"name": pa.string(), "n_bytes": pa.int64(), "millis": pa.int64()})
+_NAMES_AT_ONCE = 10_000
+
+# Spark's readers pass over names that start with a dot or an underscore, and cannot open those with a colon.
+_UNREADABLE_NAME = r"(?<![^/])[._]|:"
 
 # Spark puts at most 32 small files into a task, which would leave every output file with as few rows.
 _SCAN_TASKS_MERGED = 8
@@ -49,43 +61,53 @@ class FileFolder:
         """The inverse of :meth:`name_of`."""
         return original_name(name) if self.safe_names else name
 
-    def scan(self, reader: DataFrameReader | DataStreamReader, subfolder: str = "") -> DataFrame:
-        """Load the files at any depth, adding ``path``, ``n_bytes``, ``modified_at`` and the row's ``block_start``.
+    def listing(self, subfolder: str = "") -> DataFrame:
+        """The file table of everything in ``subfolder``, at any depth. No file is opened.
 
-        Like every Spark file source, this gives no rows for empty files, or for names that start with ``.`` or ``_``.
+        One task streams the names directly inside it; all others share the work of sizing and descending into them.
+        """
+        if not Location(self.spark, f"{self.uri}/{subfolder}").is_folder():
+            raise FileNotFoundError(f"There is no folder {self.uri}/{subfolder}.")
+        ship_package(self.spark)
+        top = self.spark.range(1, numPartitions=1).mapInArrow(partial(_top_names, self.uri, subfolder), "name string")
+        return self._file_table(top, TaskFolder.walk)
+
+    def look_up(self, paths: DataFrame) -> DataFrame:
+        """The file table of those ``paths`` that are files here. Nothing is listed, and no path leads outside."""
+        names = paths.select(self.name_of(F.col("path")).alias("name"))
+        return self._file_table(names.where(~F.col("name").rlike(r"(?<![^/])\.{0,2}(?![^/])|\x00")), TaskFolder.find)
+
+    def read(self, reader: DataFrameReader, files: DataFrame) -> Iterator[DataFrame]:
+        """Load a pinned file table in chunks, as :meth:`with_file_columns` describes. Empty files give no rows.
+
+        Store each chunk before taking the next: files whose names Spark will not read are read from temporary copies.
         """
         limit_listing_tasks(self.spark)
-        rows = reader.option("recursiveFileLookup", True).load(f"{self.uri}/{subfolder}")
-        absolute = percent_unescaped(F.regexp_replace("_metadata.file_path", URI_HEAD, ""))
+        named = files.where(F.col("n_bytes") > 0).withColumn("name", self.name_of(F.col("path")))
+        is_unreadable = F.col("name").rlike(_UNREADABLE_NAME)
+        readable, unreadable = named.agg(F.count_if(~is_unreadable), F.count_if(is_unreadable)).first()
+        names = named.where(~is_unreadable).select("name").coalesce(readable // FILES_PER_SCAN + 1)
+        for chunk in _chunks(names.toLocalIterator(), FILES_PER_SCAN):
+            literally = reader.options(recursiveFileLookup=True, __globPaths__=False)
+            yield in_fewer_tasks(self.with_file_columns(literally.load([f"{self.uri}/{name}" for (name,) in chunk])))
+        if unreadable:
+            yield from self._read_copies(reader, named.where(is_unreadable))
+
+    def with_file_columns(self, scan: DataFrame) -> DataFrame:
+        """Add the file table's columns, the full ``uri`` and the row's ``block_start`` to a scan of files here."""
+        uri = percent_unescaped(F.col("_metadata.file_path"))
+        absolute = F.regexp_replace(uri, URI_HEAD, "")
         name = F.substr(absolute, F.length(F.regexp_replace(F.lit(self.uri), URI_HEAD, "")) + 2)
-        return rows.withColumns(
+        return scan.withColumns(
             {
                 "path": self.path_of(name),
                 "n_bytes": F.col("_metadata.file_size"),
                 "modified_at": F.col("_metadata.file_modification_time"),
+                "uri": uri,
                 "block_start": F.col("_metadata.file_block_start"),
             }
         )
 
-    def listing(self, subfolder: str = "") -> DataFrame:
-        """``path`` and ``n_bytes`` of every file, and whether its name makes it ``hidden`` from :meth:`scan`.
-
-        No file is opened. The folders directly inside ``subfolder`` are walked in parallel.
-        """
-        ship_package(self.spark)
-        start = self.spark.range(1, numPartitions=1).select(
-            F.lit(subfolder).alias("path"), F.lit(None).cast("bigint").alias("n_bytes")
-        )
-        top = start.mapInArrow(partial(_open_folders, self.uri, False), start.schema)
-        spread = top.repartition(self.spark.sparkContext.defaultParallelism, "path")
-        entries = spread.mapInArrow(partial(_open_folders, self.uri, True), start.schema)
-        name = F.col("path")
-        return entries.where(F.col("n_bytes").isNotNull()).select(
-            self.path_of(name).alias("path"),
-            "n_bytes",
-            name.rlike(r"(?<![^/])(\.|_[^/=]*+(?!=))").alias("hidden"),
-        )
-
     def write(self, files: DataFrame) -> None:
         """Store each row's ``content`` under its ``path``. The tasks write the files themselves."""
         if not self.safe_names:
@@ -94,6 +116,34 @@ class FileFolder:
         named = files.select(safe_name(F.col("path")).alias("name"), F.col("content").cast("binary"))
         named.mapInArrow(partial(_write_files, self.uri), "name string").write.format("noop").mode("append").save()
 
+    def _file_table(self, names: DataFrame, files_at: Callable) -> DataFrame:
+        ship_package(self.spark)
+        spread = names.repartition(task_count(self.spark), "name").distinct()
+        found = spread.mapInArrow(partial(_describe_files, self.uri, files_at), from_arrow_schema(_FILES))
+        if self.safe_names:
+            # No safe name is unreadable, so these are the marker, checksums and unfinished files.
+            found = found.where(~F.col("name").rlike(_UNREADABLE_NAME))
+        modified_at = F.timestamp_millis("millis").alias("modified_at")
+        return found.select(self.path_of(F.col("name")).alias("path"), "n_bytes", modified_at)
+
+    def _read_copies(self, reader: DataFrameReader, named: DataFrame) -> Iterator[DataFrame]:
+        wanted = named.select("path", "modified_at", "name")
+        contents = wanted.mapInArrow(partial(_read_files, self.uri), f"{wanted.schema.toDDL()}, content binary")
+        return read_contents(reader, contents)
+
+
+def read_contents(reader: DataFrameReader, files: DataFrame) -> Iterator[DataFrame]:
+    """Like :meth:`FileFolder.read`, for files held in a table as ``path``, ``modified_at`` and ``content``.
+
+    They pass through a scratch folder, under names that carry their times, so that nothing has to be joined back.
+    """
+    with scratch_folder(files.sparkSession) as scratch:
+        copies = FileFolder.create(files.sparkSession, scratch)
+        copies.write(files.withColumn("path", with_time(F.col("modified_at"), F.col("path"))))
+        modified_at, path = time_and_rest(F.col("path"))
+        for chunk in copies.read(reader, copies.listing()):
+            yield chunk.withColumns({"modified_at": modified_at, "path": path})
+
 
 def in_fewer_tasks(scan: DataFrame) -> DataFrame:
     """Merge the tiny tasks of a scan of small files, without a shuffle and without leaving cores idle."""
@@ -101,19 +151,35 @@ def in_fewer_tasks(scan: DataFrame) -> DataFrame:
     return scan.coalesce(max(cores, scan.rdd.getNumPartitions() // _SCAN_TASKS_MERGED))
 
 
-def _open_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass files on, and replace each folder, a row without a size, by what it holds."""
+def _chunks(items: Iterable, size: int) -> Iterator[list]:
+    remaining = iter(items)
+    return iter(lambda: list(islice(remaining, size)), [])
+
+
+def _top_names(uri: str, subfolder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _ in batches:
+        for names in _chunks(TaskFolder(uri).names(subfolder), _NAMES_AT_ONCE):
+            yield pa.record_batch({"name": names})
+
+
+def _describe_files(uri: str, files_at: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    root = TaskFolder(uri)
+    files = (file for batch in batches for name in batch["name"].to_pylist() for file in files_at(root, name))
+    for chunk in _chunks(files, _NAMES_AT_ONCE):
+        yield pa.record_batch(list(map(list, zip(*chunk, strict=True))), _FILES)
+
+
+def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     root = TaskFolder(uri)
     for batch in batches:
-        yield batch.filter(batch["n_bytes"].is_valid()).cast(_LISTING)
-        for folder in batch.filter(batch["n_bytes"].is_null())["path"].to_pylist():
-            entries = [{"path": path, "n_bytes": info.size} for path, info in root.entries(folder, recursive)]
-            yield from pa.Table.from_pylist(entries, _LISTING).to_batches(max_chunksize=100_000)
+        for index, name in enumerate(batch["name"].to_pylist()):
+            yield batch.take([index]).append_column("content", pa.array([root.read(name)], pa.binary()))
 
 
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     root = TaskFolder(uri)
     for batch in batches:
         for name, content in zip(batch["name"], batch["content"], strict=True):
-            root.write(name.as_py(), content.as_py())
+            with root.writing(name.as_py()) as file:
+                file.write(content.as_py())
         yield batch.select(["name"])

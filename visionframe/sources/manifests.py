@@ -1,4 +1,4 @@
-"""Manifests as CSV files: trusted ones that a job reads directly, and deliveries that are checked line by line."""
+"""Manifests as CSV files: those that a job reads directly, and deliveries that are checked line by line."""
 
 from __future__ import annotations
 
@@ -11,27 +11,36 @@ from pyspark.sql import functions as F
 
 from visionframe.defaults import CLASSES
 from visionframe.functions.csv import named_field
+from visionframe.runtime import pinned
 from visionframe.sources.ordered_csv import read_csv, with_line_position, write_ordered_csv
 
 TRAIN_FILE = "train.csv"
 TEST_FILE = "test.csv"
 
+_RAW_LINE = "_raw_line"
+
 
 def read_manifest(spark: SparkSession, path: str, classes: Sequence[str] = ()) -> DataFrame:
     """A manifest with the indicator columns ``classes``, which are none for an unlabelled one.
 
     Columns are found by name and get declared types; a missing one is an error. Lines are numbered from 1 unless the
-    file has its own ``line_no`` column.
+    file has its own ``line_no`` column. A line with the wrong number of cells has the ``fault`` ``bad_line``, and one
+    with a cell that is not of its type has ``bad_value`` and a null there.
     """
     types = {"line_no": "bigint", "image_id": "string", **dict.fromkeys(classes, "int")}
     header = read_csv(spark, path, None).columns
     missing = [name for name in ("image_id", *classes) if name not in header]
     if missing:
         raise ValueError(f"The manifest {path} lacks the columns {missing}.")
-    lines = read_csv(spark, path, ", ".join(f"`{name}` {types.get(name, 'string')}" for name in header))
+    schema = ", ".join(f"`{name}` string" for name in (*header, _RAW_LINE))
+    cells = read_csv(spark, path, schema, mode="PERMISSIVE", columnNameOfCorruptRecord=_RAW_LINE)
     if "line_no" not in header:
-        lines = with_line_position(lines.select("image_id", *classes)).withColumn("line_no", F.col("position") + 1)
-    return lines.select(*types)
+        cells = with_line_position(cells).withColumn("line_no", (F.col("position") + 1).cast("string"))
+    typed = {name: F.col(name).try_cast(kind) for name, kind in types.items()}
+    mistyped = reduce(operator.or_, ((F.col(name) != "") & value.isNull() for name, value in typed.items()))
+    fault = F.when(F.col(_RAW_LINE).isNotNull(), "bad_line").when(mistyped, "bad_value")
+    # Spark notices a short or long line only if it parses all columns, so they are all read once.
+    return pinned(cells).select(*(value.alias(name) for name, value in typed.items()), fault.alias("fault"))
 
 
 def write_manifest(manifest: DataFrame, path: str) -> None:

@@ -6,74 +6,85 @@ or the ``reason`` why not. The content, not the suffix, decides between JPEG and
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from visionframe.functions.paths import PHOTO_FOLDER, is_photo_path, photo_id
+from visionframe.functions.paths import PHOTO_FOLDER, is_photo_path, photo_id, photo_path
 from visionframe.functions.pictures import FRAME_COLUMNS
 from visionframe.operators.keys import stack
 from visionframe.operators.stages import map_rows, picture_layout
-from visionframe.sources.filesystem import Location, TaskFolder
-from visionframe.sources.folders import FileFolder, in_fewer_tasks
-from visionframe.sources.pictures import write_wide
+from visionframe.runtime import pinned
+from visionframe.sources.filesystem import Location, read_file
+from visionframe.sources.folders import FileFolder, read_contents
 
 # Takes a table of frames and gives smaller frames or pictures, keeping all rows and all other columns.
 Shrink = Callable[[DataFrame], DataFrame]
 
-_IMAGE_SCHEMA = "image struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"
+_IMAGE_TYPE = "struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"
 _IMAGE_FIELDS = ("height", "width", "nChannels", "data")
 
 # The markers that start a JPEG file, start its pixel data, and end it.
 _JPEG_START, _JPEG_SCAN, _JPEG_END = b"\xff\xd8", b"\xff\xda", b"\xff\xd9"
 
 
-def read_photos(folder: FileFolder, shrink: Shrink | None = None) -> DataFrame:
-    """One row for every photo in the folder. ``shrink`` is applied to the frames as soon as they are decoded."""
-    return stack([checked_photos(folder, scan_photos(folder, folder.spark.read), shrink), skipped_photos(folder)])
+def photo_files(folder: FileFolder, lines: DataFrame | None = None) -> DataFrame:
+    """The file table of the photos whose ``image_id`` is in ``lines``, or of all photos if no lines are given."""
+    if lines is None:
+        return folder.listing(PHOTO_FOLDER).where(is_photo_path(F.col("path")))
+    return folder.look_up(lines.select(photo_path(F.col("image_id")).alias("path")))
 
 
-def scan_photos(folder: FileFolder, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-    """What Spark's image source makes of the photos, as a table or as a stream."""
-    return folder.scan(reader.format("image").schema(_IMAGE_SCHEMA), PHOTO_FOLDER).where(is_photo_path(F.col("path")))
+def read_photos(folder: FileFolder, files: DataFrame, shrink: Shrink | None = None) -> Iterator[DataFrame]:
+    """The photos of a file table, in one or more chunks. Store each before taking the next.
+
+    No other file is opened. ``shrink`` is applied to the frames as soon as they are decoded.
+    """
+    files = pinned(files)
+    return _with_empty_files(folder.read(image_reader(folder.spark.read), files), files, shrink)
+
+
+def decode_file_table(files: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`read_photos`, for photos held in a table as ``path``, ``modified_at`` and ``content``."""
+    photos = files.where(is_photo_path(F.col("path")))
+    sized = photos.withColumn("n_bytes", F.length("content").cast("bigint"))
+    return _with_empty_files(read_contents(image_reader(files.sparkSession.read), photos), sized, None)
 
 
-def checked_photos(folder: FileFolder, scanned: DataFrame, shrink: Shrink | None = None) -> DataFrame:
-    """One row for every photo in a table or a micro-batch from :func:`scan_photos`.
+def image_reader(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
+    return reader.format("image").schema(f"image {_IMAGE_TYPE}")
+
+
+def checked_photos(scanned: DataFrame, shrink: Shrink | None = None) -> DataFrame:
+    """One row for every photo in a table or a micro-batch from the image source, with its file columns.
 
     The decoder fills the rest of a truncated JPEG with mid-grey, so the file of a picture that ends so is inspected.
     """
     is_picture = F.col("image.height") > 0
     ends_in_grey = F.hex(F.substring("image.data", -3, 3)).rlike("^(80)+$")
     fields = zip(FRAME_COLUMNS, _IMAGE_FIELDS, strict=True)
-    frames = in_fewer_tasks(scanned).select(
+    frames = scanned.select(
         photo_id(F.col("path")).alias("image_id"),
         "n_bytes",
         "modified_at",
-        F.when(ends_in_grey, folder.name_of(F.col("path"))).alias("suspect"),
+        F.when(ends_in_grey, F.col("uri")).alias("suspect"),
         *(F.when(is_picture, F.col("image")[field]).alias(name) for name, field in fields),
     )
-    pictures, uri = shrink(frames) if shrink else frames, folder.uri
-    checked = map_rows(pictures, lambda name: [(_is_cut_off(uri, name),)], ["suspect"], "cut_off boolean")
-    reason = F.when(F.col("height").isNull(), "not_a_picture").when(F.col("cut_off"), "cut_off")
+    pictures = shrink(frames) if shrink else frames
+    checked = map_rows(pictures, lambda uri: [(_is_cut_off(uri),)], ["suspect"], "cut_off boolean", ["suspect"])
+    reason = (
+        F.when(F.col("n_bytes") == 0, "empty_file")
+        .when(F.col("height").isNull(), "not_a_picture")
+        .when(F.col("cut_off"), "cut_off")
+    )
+    held = picture_layout(checked.columns)[0]
     return checked.select(
-        "image_id",
-        "n_bytes",
-        "modified_at",
+        *(name for name in checked.columns if name not in (*held, "cut_off")),
         reason.isNull().alias("decoded"),
         reason.alias("reason"),
-        *(F.when(reason.isNull(), F.col(name)).alias(name) for name in picture_layout(checked.columns)[0]),
-    )
-
-
-def skipped_photos(folder: FileFolder) -> DataFrame:
-    """The photos that Spark's file sources pass over in silence: empty files, and those with hidden names."""
-    reason = F.when(F.col("n_bytes") == 0, "empty_file").when(F.col("hidden"), "hidden_name")
-    files = folder.listing(PHOTO_FOLDER).where(is_photo_path(F.col("path")) & reason.isNotNull())
-    return files.select(
-        photo_id(F.col("path")).alias("image_id"), "n_bytes", F.lit(False).alias("decoded"), reason.alias("reason")
+        *(F.when(reason.isNull(), F.col(name)).alias(name) for name in held),
     )
 
 
@@ -85,16 +96,16 @@ def create_photo_folder(files: DataFrame, root: str) -> FileFolder:
     return folder
 
 
-def decode_file_table(files: DataFrame, scratch: str) -> DataFrame:
-    """Like :func:`read_photos`, for photos held in a table as ``path``, ``modified_at`` and ``content``.
-
-    Spark decodes only files, so they pass through ``scratch``, a new shared folder that must outlive the result.
-    """
-    photos = write_wide(read_photos(create_photo_folder(files, f"{scratch}/files")), f"{scratch}/decoded")
-    times = files.where(is_photo_path(F.col("path"))).select(photo_id(F.col("path")).alias("image_id"), "modified_at")
-    return photos.drop("modified_at").join(times, "image_id", "left").select(*photos.columns)
+def _with_empty_files(scans: Iterator[DataFrame], files: DataFrame, shrink: Shrink | None) -> Iterator[DataFrame]:
+    """Spark's readers give no row for an empty file, so those join the first chunk."""
+    no_image = F.lit(None).cast(_IMAGE_TYPE).alias("image")
+    empty = files.where(F.col("n_bytes") == 0).select("path", "n_bytes", "modified_at", no_image, F.lit("").alias("uri"))
+    first = next(scans, None)
+    yield checked_photos(empty if first is None else stack([first, empty.hint("rebalance")]), shrink)
+    for scan in scans:
+        yield checked_photos(scan, shrink)
 
 
-def _is_cut_off(uri: str, name: str | None) -> bool:
-    content = TaskFolder(uri).read(name) if name else b""
+def _is_cut_off(uri: str | None) -> bool:
+    content = read_file(uri) if uri else b""
     return content.startswith(_JPEG_START) and content.rfind(_JPEG_END) < content.rfind(_JPEG_SCAN)

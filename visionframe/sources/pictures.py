@@ -1,18 +1,34 @@
-"""Parquet tables whose rows are pictures."""
+"""Storing pictures: as Parquet tables to scan, or as plain files from which tasks pick single ones."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from visionframe.functions.pictures import is_sound_frame
-from visionframe.runtime import pinned, session_setting
-from visionframe.sources.keyed_table import KeyedTable
-from visionframe.sources.tables import SCHEMAS, write_and_read
+from visionframe.defaults import INPUT_SIZE
+from visionframe.functions.pixels import shrunk
+from visionframe.operators.images import check_resize_method, picture_row
+from visionframe.operators.stages import picture_layout, pictures_in, without_broken_pictures
+from visionframe.runtime import session_setting, ship_package
+from visionframe.sources.filesystem import TaskFolder
+from visionframe.sources.tables import write_and_read
 from visionframe.sources.versions import VersionedFolder
 
+_ADDRESSES = pa.schema(
+    {
+        "input_size": pa.int32(),
+        "height": pa.int32(),
+        "width": pa.int32(),
+        "rgb_offset": pa.int64(),
+        "rgb_file": pa.string(),
+    }
+)
 _BULKY_COLUMNS = ("pixels", "rgb", "saliency.list.element")
 
 # Spark reads up to 4096 rows of a row group at once, which for pictures is gigabytes. Short row groups keep every
@@ -38,23 +54,34 @@ def publish_wide(rows: DataFrame, output: str) -> DataFrame:
         return write_wide(rows, path)
 
 
-def frame_store(spark: SparkSession, root: str) -> KeyedTable:
-    """The table of decoded frames by id. Rewriting it is costly, so it is compacted only on request."""
-    schema = SCHEMAS["leaf_images"]
-    return KeyedTable(spark, root, schema, ["image_id"], compact_after=None, write_options=WIDE_ROW_OPTIONS)
+def store_pictures(
+    images: DataFrame, folder: str, input_sizes: Sequence[int] = (INPUT_SIZE,), method: str = "nearest"
+) -> DataFrame:
+    """Write each picture, shrunk for each ``input_size``, to files in a shared folder, and give rows of addresses.
 
+    All rows and all other columns are kept; the address is null for a frame that is not sound. Pin the result: a task's
+    file appears when the task ends, and every evaluation writes new ones. ``folder`` is a ``Location.uri``.
+    """
+    check_resize_method(method)
+    carried = [field for field in images.schema if field.name not in picture_layout(images.columns)[0]]
+    names = [field.name for field in carried]
 
-def merge_photos(store: KeyedTable, photos: DataFrame) -> DataFrame:
-    """Add decoded photos whose id is new, and let them replace frames that are older or not sound.
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = f"{uuid.uuid4().hex}.rgb"
+        with TaskFolder(folder).writing(name) as file:
 
-    Returns the ``action``, ``inserted`` or ``replaced``, of each id that changed. The decision is made on ids and
-    times alone, and only the winning photos are written, so merging the same photos again writes no rows.
-    """
-    candidates = photos.where("decoded").withColumnRenamed("modified_at", "taken_at")
-    stored = store.read().select("image_id", F.col("taken_at").alias("stored_at"), is_sound_frame().alias("sound"))
-    outdated = ~F.col("sound") | (F.col("taken_at") > F.col("stored_at"))
-    action = F.when(F.col("sound").isNull(), "inserted").when(outdated, "replaced")
-    decided = candidates.select("image_id", "taken_at").join(stored, "image_id", "left")
-    actions = pinned(decided.select("image_id", action.alias("action")).dropna())
-    store.upsert(candidates.join(actions, "image_id", "left_semi"))
-    return actions
+            def address(picture: np.ndarray | None, size: int) -> tuple:
+                if picture is None:
+                    return size, None, None, None, None
+                offset, (height, width, rgb) = file.tell(), picture_row(shrunk(picture, size, method))
+                file.write(rgb)
+                return size, height, width, offset, f"{folder}/{name}"
+
+            for batch in filter(len, batches):
+                rows = [address(picture, size) for picture in pictures_in(batch) for size in input_sizes]
+                added = pa.record_batch(list(map(list, zip(*rows, strict=True))), _ADDRESSES)
+                repeated = batch.select(names).take(np.arange(len(batch)).repeat(len(input_sizes)))
+                yield pa.record_batch(repeated.columns + added.columns, names + _ADDRESSES.names)
+
+    ship_package(images.sparkSession)
+    return without_broken_pictures(images).mapInArrow(store, StructType([*carried, *from_arrow_schema(_ADDRESSES)]))

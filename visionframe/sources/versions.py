@@ -35,6 +35,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._last_number = 0
 
     def versions(self) -> list[Version]:
         """The committed versions, oldest first."""
@@ -55,9 +56,12 @@ class VersionedFolder:
 
     @contextmanager
     def publish(self, tag: str = FULL) -> Iterator[str]:
-        """Give the block an unused path to write to, and commit it if the block ends without an error."""
-        number = max((int(entry[1]) for entry in self._entries()), default=0) + 1
-        path = f"{self.root}/{number:06d}-{tag}"
+        """Give the block an unused path to write to, and commit it if the block ends without an error.
+
+        The folder is listed only the first time, so a stream that keeps this object pays nothing for earlier versions.
+        """
+        self._last_number = (self._last_number or max((int(entry[1]) for entry in self._entries()), default=0)) + 1
+        path = f"{self.root}/{self._last_number:06d}-{tag}"
         yield path
         Location(self.spark, path + _COMMITTED).write(b"")
 

@@ -2,47 +2,68 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from visionframe.defaults import CLASSES
+from visionframe.functions.paths import PHOTO_FOLDER, is_photo_path, photo_path
 from visionframe.jobs.ingest import read_ingested_photos, write_photos
 from visionframe.operators.keys import stack
 from visionframe.operators.scoring import Networks, diagnose, score_pictures
-from visionframe.sources.folders import FileFolder
-from visionframe.sources.photos import checked_photos, scan_photos, skipped_photos
+from visionframe.runtime import limit_listing_tasks, pinned
+from visionframe.sources.folders import FileFolder, in_fewer_tasks
+from visionframe.sources.photos import checked_photos, image_reader, photo_files, read_photos
 from visionframe.sources.versions import VersionedFolder
 from visionframe.streaming.runner import FILES_PER_BATCH, file_watcher, start
 
+_SWEEP = "sweep"
+_HIDDEN_FROM_STREAMS = r"(?<![^/])(\.|_[^/=]*+(?!=))"
+
 
 def start_photo_ingest(
-    spark: SparkSession, data: str, output: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
+    spark: SparkSession,
+    data: str,
+    output: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
+    sweep_seconds: float = 3600,
 ) -> StreamingQuery:
     """Watch a data folder and append its photos to ``output``; read them with ``read_ingested_photos``.
 
-    A batch's frames and quarantined files are committed together under the batch's number, so a batch that Spark
-    repeats after a stop is skipped. As with every file stream, a photo must appear in the folder complete.
+    A batch opens only its own files. Its frames and quarantined files are committed together under its number, so a
+    batch that Spark repeats after a stop is skipped. As with every file stream, a photo must appear complete.
+
+    File streams pass over empty files and names that start with ``.`` or ``_``. A sweep of the folder takes those in
+    at every start, and after a batch if the last sweep was more than ``sweep_seconds`` ago.
     """
     folder, versions = FileFolder(spark, data), VersionedFolder(spark, output)
-    look_for_skipped = True
+    last_batch = next((version.tag for version in reversed(versions.versions()) if version.tag != _SWEEP), None)
+
+    def sweep() -> float:
+        is_passed_over = (F.col("n_bytes") == 0) | folder.name_of(F.col("path")).rlike(_HIDDEN_FROM_STREAMS)
+        known = stack(read_ingested_photos(spark, output, _SWEEP)).select(photo_path(F.col("image_id")).alias("path"))
+        missed = pinned(photo_files(folder).where(is_passed_over).join(known, "path", "left_anti"))
+        if missed.count():
+            with versions.publish(_SWEEP) as path:
+                write_photos(read_photos(folder, missed), path)
+        return time.monotonic()
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        nonlocal look_for_skipped
-        tag = f"batch{batch_id}"
-        if any(version.tag == tag for version in versions.versions()):
-            return
-        parts = [checked_photos(folder, batch)]
-        if look_for_skipped:
-            known = read_ingested_photos(spark, output).quarantined
-            parts.append(skipped_photos(folder).join(known, "image_id", "left_anti"))
-        with versions.publish(tag) as path:
-            write_photos(stack(parts), path)
-        # A run that only catches up takes no files that land after its start, so one look is enough.
-        look_for_skipped = interval is not None
-
-    photos = scan_photos(folder, file_watcher(spark, files_per_batch))
+        nonlocal swept_at
+        if f"batch{batch_id}" != last_batch:
+            with versions.publish(f"batch{batch_id}") as path:
+                write_photos([checked_photos(in_fewer_tasks(batch))], path)
+        if time.monotonic() - swept_at > sweep_seconds:
+            swept_at = sweep()
+
+    swept_at = sweep()
+    limit_listing_tasks(spark)
+    reader = image_reader(file_watcher(spark, files_per_batch)).option("recursiveFileLookup", True)
+    photos = folder.with_file_columns(reader.load(f"{folder.uri}/{PHOTO_FOLDER}")).where(is_photo_path(F.col("path")))
     return start(photos.writeStream.foreachBatch(append), output, interval)
 
 
