@@ -10,6 +10,7 @@ from visionframe.jobs.data_folder import DataFolder
 from visionframe.jobs.predict import predict
 from visionframe.jobs.recipes import KEEP_BEST, Recipe
 from visionframe.jobs.train import train_classifier
+from visionframe.operators.scoring import by_name
 from visionframe.sources.checkpoints import restore_networks
 
 
@@ -32,6 +33,6 @@ def run_experiment(
     results = train_classifier(data, checkpoints, model, training, recipe, frozen=frozen, start_epoch=start_epoch)
     best = results.history().where("is_best").first().asDict()
     networks = restore_networks(results.best_checkpoints(), n_classes=len(data.classes))
-    predictions = predict(data, networks, f"{output}/prediction", seed=recipe.seed)
+    predictions = predict(data, by_name(networks), f"{output}/prediction", seed=recipe.seed)
     auc = F.lit(best.get("combined_auc")).cast("double")
     return predictions.withColumns({"best_epoch": F.lit(best["epoch"]), "valid_auc": auc})

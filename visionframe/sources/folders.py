@@ -108,13 +108,14 @@ class FileFolder:
             }
         )
 
-    def write(self, files: DataFrame) -> None:
-        """Store each row's ``content`` under its ``path``. The tasks write the files themselves."""
+    def write(self, files: DataFrame) -> DataFrame:
+        """Let tasks store each row's ``content`` under its ``path``. Gives the pinned ``path`` and ``n_bytes`` of each."""
         if not self.safe_names:
             raise PermissionError(f"{self.uri} was not opened with FileFolder.create.")
         ship_package(self.spark)
-        named = files.select(safe_name(F.col("path")).alias("name"), F.col("content").cast("binary"))
-        named.mapInArrow(partial(_write_files, self.uri), "name string").write.format("noop").mode("append").save()
+        named = files.select("path", safe_name(F.col("path")).alias("name"), F.col("content").cast("binary"))
+        sized = named.withColumn("n_bytes", F.length("content").cast("bigint"))
+        return pinned(sized.mapInArrow(partial(_write_files, self.uri), "path string, n_bytes bigint"))
 
     def _file_table(self, names: DataFrame, files_at: Callable) -> DataFrame:
         ship_package(self.spark)
@@ -139,9 +140,9 @@ def read_contents(reader: DataFrameReader, files: DataFrame) -> Iterator[DataFra
     """
     with scratch_folder(files.sparkSession) as scratch:
         copies = FileFolder.create(files.sparkSession, scratch)
-        copies.write(files.withColumn("path", with_time(F.col("modified_at"), F.col("path"))))
+        written = copies.write(files.withColumn("path", with_time(F.col("modified_at"), F.col("path"))))
         modified_at, path = time_and_rest(F.col("path"))
-        for chunk in copies.read(reader, copies.listing()):
+        for chunk in copies.read(reader, written):
             yield chunk.withColumns({"modified_at": modified_at, "path": path})
 
 
@@ -182,4 +183,4 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         for name, content in zip(batch["name"], batch["content"], strict=True):
             with root.writing(name.as_py()) as file:
                 file.write(content.as_py())
-        yield batch.select(["name"])
+        yield batch.select(["path", "n_bytes"])
