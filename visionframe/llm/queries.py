@@ -19,10 +19,11 @@ ROTATING_SCHEDULES = ((1.5, 1.0, 0.5), (2.0, 2.0, 2.0), (2.5, 3.0, 3.5))
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """How many words of each document a mix by :func:`rotating_schedules` takes, and when in training."""
+    """How many words of each document a mix by :func:`rotating_schedules` takes, in the order of first use."""
     schedules = rotating_schedules(read_corpus_table(spark, tables, "documents"))
     summary = mixing.plan_curriculum(_documents(spark, tables), schedules).summary()
-    return summary.withColumn("position", F.get("positions", 0)).drop("positions").orderBy(F.asc_nulls_last("position"))
+    first_use = summary.withColumn("position", F.get("positions", 0)).drop("positions")
+    return first_use.orderBy(F.asc_nulls_last("position"), "doc_id")
 
 
 def packed_sequences(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
