@@ -53,10 +53,12 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
         slot = np.searchsorted(first_position, position, side="right") - 1
         return pa.array(first_sequence[slot] + (position - first_position[slot]) // pieces_each[slot])
 
-    placed = number_rows(rows, ["length_class", "draw", "copy"]).withColumn("sequence_id", sequence_at("position"))
+    # Places are worked out on lengths alone, so whatever else the pieces carry is shuffled only once.
+    lengths = rows.select("piece.length", "length_class", "draw", "copy")
+    placed = number_rows(lengths, ["length_class", "draw", "copy"]).withColumn("sequence_id", sequence_at("position"))
     so_far = Window.partitionBy("sequence_id").orderBy(F.desc("position")).rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.sum("piece.length").over(so_far) - F.col("piece.length")
-    return placed.withColumn("offset", offset).select("piece.*", "sequence_id", "offset")
+    places = placed.select("copy", "sequence_id", (F.sum(length).over(so_far) - length).alias("offset"))
+    return rows.join(places, "copy").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
