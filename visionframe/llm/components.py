@@ -2,34 +2,47 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visionframe.runtime import pinned
+from visionframe.runtime import pinned, scratch_folder
+from visionframe.sources.tables import write_and_read
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """For undirected links between ids ``a`` and ``b``, each ``node`` that reaches a smaller id, and the smallest, ``root``.
+    """For undirected links of ids ``a`` and ``b``: each ``node`` that reaches a smaller id, and the smallest, ``root``.
 
     Every link points to its smaller end. Each step hangs a node's parents under the smallest of them and lets every
     link skip one node, until only stars are left; a path takes a logarithmic number of steps. Links are grouped by
     their larger end, so the centre of a large component is only ever a join key, whose partition Spark can split.
     """
-    child, parent, lowest, moved = map(F.col, ("child", "parent", "lowest", "moved"))
     edges = links.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent"), F.lit(True).alias("moved")
     )
-    while True:
-        distinct = edges.repartition("child").groupBy("child", "parent").agg(F.max("moved").alias("moved"))
-        state = pinned(distinct.withColumn("lowest", F.min(parent).over(Window.partitionBy(child))))
-        if not state.where(moved | (parent != lowest)).count():
-            return state.select(child.alias("node"), parent.alias("root"))
-        hung = state.select(
-            F.when(parent == lowest, child).otherwise(parent).alias("child"),
-            lowest.alias("parent"),
-            (parent != lowest).alias("moved"),
-        )
-        onward = state.where(parent == lowest).select(child.alias("parent"), lowest.alias("next"))
-        edges = hung.join(onward, "parent", "left").select(
-            child, F.coalesce("next", parent).alias("parent"), (moved | F.col("next").isNotNull()).alias("moved")
-        )
+    # A checkpoint would keep the size estimate of the join before it, and so square that number in every step.
+    with scratch_folder(links.sparkSession) as scratch:
+        for step in count():
+            state = write_and_read(_with_lowest_parent(edges), f"{scratch}/{step}")
+            if not state.where(F.col("moved") | (F.col("parent") != F.col("lowest"))).count():
+                return pinned(state.select(F.col("child").alias("node"), F.col("parent").alias("root")))
+            edges = _shortened(state)
+
+
+def _with_lowest_parent(edges: DataFrame) -> DataFrame:
+    distinct = edges.repartition("child").groupBy("child", "parent").agg(F.max("moved").alias("moved"))
+    return distinct.withColumn("lowest", F.min("parent").over(Window.partitionBy("child")))
+
+
+def _shortened(state: DataFrame) -> DataFrame:
+    child, parent, lowest, onward = map(F.col, ("child", "parent", "lowest", "onward"))
+    hung = state.select(
+        F.when(parent == lowest, child).otherwise(parent).alias("child"),
+        lowest.alias("parent"),
+        (parent != lowest).alias("moved"),
+    )
+    pointers = state.where(parent == lowest).select(child.alias("parent"), lowest.alias("onward"))
+    return hung.join(pointers, "parent", "left").select(
+        child, F.coalesce(onward, parent).alias("parent"), (F.col("moved") | onward.isNotNull()).alias("moved")
+    )
