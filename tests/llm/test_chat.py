@@ -13,7 +13,8 @@ from visionframe.llm.queries import chat_digests
 from visionframe.llm.tables import SCHEMAS
 from visionframe.runtime import small_frame
 
-FRAGMENTS = ["<", "|", ">", "\\", "\n", "a", "$1", "\U0001f600", "<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<|newline|>"]
+FRAGMENTS = ["<", "|", ">", "\\", "\n", "a", "$1", "\U0001f600"]
+FRAGMENTS += ["<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<|newline|>"]
 
 
 def table(spark, turns):

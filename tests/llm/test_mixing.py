@@ -37,7 +37,8 @@ def test_targets_are_capped_and_reshared_and_positions_follow_the_schedules(spar
     times = np.linspace(0, 1, 2001)
     for source, schedule in schedules.items():
         own = [row for row in rows if row.source == source]
-        assert [(row.source_size, row.target) for row in own] == [(sizes[source], pytest.approx(targets[source]))] * len(own)
+        [(source_size, target)] = {(row.source_size, row.target) for row in own}
+        assert source_size == sizes[source] and target == pytest.approx(targets[source])
         assert abs(sum(row.taken for row in own) - targets[source]) <= 15 / 2
         assert np.ptp([len(row.positions) for row in own]) <= 1
         demand = np.interp(times, np.linspace(0, 1, len(schedule)), schedule).cumsum()
@@ -63,7 +64,8 @@ def test_odd_rows(spark):
     assert [found[key] for key in (0, 1, 2, 8, 9)] == [(0, 0)] * 3 + [(2, 0), (200_000, 200_000)]
     assert len(found) == 9 and found[None][1] >= 2
     stream = plan.arrange(docs).collect()
-    assert Counter(row.doc_id for row in stream) == {key: taken // size for key, (size, taken) in found.items() if taken}
+    uses = {key: taken // size for key, (size, taken) in found.items() if taken}
+    assert Counter(row.doc_id for row in stream) == uses
     assert {row.size for row in stream} == {"clash"}
 
 

@@ -26,7 +26,8 @@ def by_every_run(docs, length):
             removed.update(range(start, start + length) if run in seen else ())
             seen.add(run)
         starts = [words[doc_id][i].start() for i in sorted(removed) if i - 1 not in removed]
-        spans = list(zip(starts, (words[doc_id][i].end() for i in sorted(removed) if i + 1 not in removed), strict=True))
+        ends = [words[doc_id][i].end() for i in sorted(removed) if i + 1 not in removed]
+        spans = list(zip(starts, ends, strict=True))
         for start, end in reversed(spans):
             text = text[:start] + text[end:]
         rows.append((doc_id, len(words[doc_id]), len(repeated), len(removed), spans, text))

@@ -16,14 +16,16 @@ LABELS = "doc_id long, toxic int"
 def remark(seed, is_toxic):
     """Made up for the test: both kinds hold the same words, and only a skip-gram tells them apart."""
     filler = prose(seed + 10_000, 1)
-    return f"{prose(seed, 20)} " + (f"you {filler} turnip" if is_toxic else f"turnip {filler} you") + f" {prose(-seed, 5)}"
+    middle = f"you {filler} turnip" if is_toxic else f"turnip {filler} you"
+    return f"{prose(seed, 20)} {middle} {prose(-seed, 5)}"
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, [remark(i, i % 4 == 0) for i in range(600)] + [None])
     labels = [(i, int(i % 4 == 0)) for i in range(602)] + [(0, 1), (None, 1), (1, None)]
-    return fit_toxicity(with_clashes(docs, ["label", "toxic"]), with_clashes(small_frame(spark, labels, LABELS), ["text"]))
+    labels = with_clashes(small_frame(spark, labels, LABELS), ["text"])
+    return fit_toxicity(with_clashes(docs, ["label", "toxic"]), labels)
 
 
 def test_two_steps_by_hand():

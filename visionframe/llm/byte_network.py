@@ -1,4 +1,4 @@
-"""A convolutional classifier of byte windows, after Kim, "Convolutional Neural Networks for Sentence Classification"."""
+"""A convolutional classifier of byte windows, after Kim's classifier of sentences (arXiv:1408.5882)."""
 
 from __future__ import annotations
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visionframe.functions.vectors import ceil_div, floor_div
-from visionframe.llm.text import let, text_or_empty
+from visionframe.llm.text import text_or_empty
 from visionframe.operators.keys import MAX_BROADCAST_BYTES, salted_join
 from visionframe.operators.ordering import number_rows
 from visionframe.runtime import pinned
@@ -36,7 +36,7 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
     ``turns_per_part`` turns; it then goes on in further parts, so that no task has to hold all of it.
 
     Turns are ordered by ``turn``, nulls last, and ties by role and text. Every row is a turn, repeated rows too. A null
-    role or text is empty, and the null ``conv_id`` is one conversation. Other columns are ignored. No rows give no rows.
+    role or text is empty, and the null ``conv_id`` is one conversation. Other columns are ignored. No rows give none.
     """
     turn = F.struct(
         F.col("turn").isNull().alias("is_unnumbered"),

@@ -89,7 +89,7 @@ class VectorIndex:
         probes = probes or self.probes_for(queries, k, target_recall)
         near = math.ceil(probes * _NEAR_SHARE)
         found = pinned(_ranked(self._scan(asked.withColumn("floor", F.lit(-math.inf)), range(near), k, test), k))
-        floors = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+        floors = found.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
         with_floors = asked.join(floors, "vec_id", "left").fillna({"floor": -math.inf})
         return _ranked(found.drop("rank").union(self._scan(with_floors, range(near, probes), k, test)), k)
 
@@ -196,7 +196,8 @@ def build_index(vectors: DataFrame, sample_rows: int = 65_536, shard_bytes: int
 def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("vector")
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector")).dropna(subset="vec_id")
-    return rows.where(is_finite_vector(vector, F.size(vector)) & ((F.array_max(vector) > 0) | (F.array_min(vector) < 0)))
+    is_zero = (F.array_min(vector) == 0) & (F.array_max(vector) == 0)
+    return rows.where(is_finite_vector(vector, F.size(vector)) & ~is_zero)
 
 
 def _sample(rows: DataFrame, size: int) -> pa.Table:

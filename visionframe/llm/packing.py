@@ -62,7 +62,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row for each sequence of packed pieces with ``ids``: all ``ids``, and the pieces' ``doc_ids`` and ``offsets``.
+    """One row per sequence of packed pieces with ``ids``: all ``ids``, and the pieces' ``doc_ids`` and ``offsets``.
 
     The offsets are where attention masks and position numbers start anew.
     """

@@ -7,7 +7,7 @@ that start at minimisers are kept, about one in 18 with the defaults.
 1. The suffixes are range-sorted by seed. One whose neighbours both have other seeds repeats nothing and is dropped.
 2. The others get their text, as far left and right as their runs reach, and are range-sorted by it.
 3. Each is compared with its neighbour, and the match is extended left and right. That shows which runs they share.
-4. A suffix that matches only to the right, or the end of a batch, can part equal runs. Their hashes bring them together.
+4. A suffix that matches only to the right, or the end of a batch, can part equal runs. Their hashes rejoin them.
 
 So every repeat is found. Ids are part of both sort keys, which spreads a passage with very many copies over many tasks.
 """

@@ -26,7 +26,7 @@ class Pattern:
 def choose_patterns(histogram: np.ndarray) -> list[Pattern]:
     """Patterns that use up exactly ``histogram[n]`` pieces of each length n; the last index is the capacity.
 
-    Repeats are fitted and rounded, and the pieces left over are packed by best fit. Where the histogram cannot be packed
+    Repeats are fitted and rounded, and the pieces left over are packed by best fit. If the histogram cannot be packed
     without gaps, those need short pieces for company, so the repeats are also tried at smaller ``ROUNDING_SHARES``.
     """
     lengths, pieces = full_patterns(histogram)
@@ -89,7 +89,9 @@ def best_fit(histogram: list[int]) -> list[Pattern]:
     return [Pattern(contents, repeats) for _, contents, repeats in by_room if contents]
 
 
-def _with_residuals(lengths: np.ndarray, pieces: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> list[Pattern]:
+def _with_residuals(
+    lengths: np.ndarray, pieces: np.ndarray, repeats: np.ndarray, histogram: np.ndarray
+) -> list[Pattern]:
     """The patterns, each repeated as far as the pieces last, and then whatever is left over."""
     left, patterns = histogram.tolist(), []
     for index in np.flatnonzero(repeats):

@@ -1,4 +1,4 @@
-"""Quality rules: signals within a text, and boilerplate lines that many documents of a host share. Spark expressions only."""
+"""Quality rules: signals within a text, and lines that many documents of a host share. Spark expressions only."""
 
 from __future__ import annotations
 
@@ -7,7 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visionframe.llm.text import DOCUMENT_KEY, WORD, array_sum, document_key, let, text_or_empty, with_findings, words_of
+from visionframe.llm.text import (
+    DOCUMENT_KEY,
+    WORD,
+    array_sum,
+    document_key,
+    let,
+    text_or_empty,
+    with_findings,
+    words_of,
+)
 from visionframe.operators.keys import salted_join
 from visionframe.runtime import pinned
 

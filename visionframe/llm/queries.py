@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visionframe.llm import chat, language, mixing, neighbours, packing, passages, quality, secret_scan, simhash, toxicity
+from visionframe.llm import (
+    chat,
+    language,
+    mixing,
+    neighbours,
+    packing,
+    passages,
+    quality,
+    secret_scan,
+    simhash,
+    toxicity,
+)
 from visionframe.llm.tables import read_corpus_table
 from visionframe.llm.tokens import tokenize_pieces
 from visionframe.runtime import on_all_cores
@@ -37,7 +48,7 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     held_out = _fold(4) == 2
     model = language.fit_languages(read_corpus_table(spark, tables, "documents").where(~held_out))
     guessed = _documents(spark, tables).withColumn("guess", model.predict(spark, F.col("text")))
-    return guessed.select("doc_id", held_out.alias("held_out"), F.col("guess.language").alias("lang_pred"), "guess.score")
+    return guessed.select("doc_id", held_out.alias("held_out"), "guess.*").withColumnRenamed("language", "lang_pred")
 
 
 def chat_digests(formatted: DataFrame) -> DataFrame:
@@ -80,7 +91,7 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
-    """The secrets in each document: counts and a digest of those of known shape, and all spans as ``kind:start:end``."""
+    """Each document's secrets: counts and a digest of those of known shape, and all spans as ``kind:start:end``."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

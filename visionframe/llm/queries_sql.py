@@ -3,7 +3,8 @@
 # The base signals and the boilerplate verdicts, with the default rules and each source as a host.
 QUALITY_VERDICTS = r"""
 WITH docs AS (
-    SELECT doc_id, source, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    SELECT doc_id, source, coalesce(text, '') AS text,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), windows AS (
     SELECT doc_id, start, word || ' ' || lead(word, 1) OVER reading || ' ' || lead(word, 2) OVER reading || ' '

@@ -89,7 +89,7 @@ def _infer_encoding(token: Column) -> Column:
 
 
 def _statistics(token: Column, code: Column) -> Column:
-    """Chi-squared of the ``symbols`` and of the ``classes``, and standard scores of ``runs`` and ``serial`` correlation."""
+    """Chi-squared of the ``symbols`` and ``classes``, and standard scores of ``runs`` and ``serial`` correlation."""
     n, size = F.length(token).cast("double"), F.length(code["alphabet"]).cast("double")
     shares = [code["second"] / size, (code["third"] - code["second"]) / size, 1 - code["third"] / size]
 

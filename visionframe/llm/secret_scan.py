@@ -42,7 +42,8 @@ def with_secrets(docs: DataFrame, false_discovery_rate: float = 0.1, min_bits: i
     tested = with_randomness(_matches(docs).withColumn("token", F.when(is_candidate, F.col("token"))))
     stratum = F.struct("encoding", F.floor(2 * F.log2(F.length("token"))).alias("length_band")).alias("stratum")
     p_random = F.when(F.col("bits") >= min_bits, F.col("p_random")).alias("p_random")
-    found = pinned(tested.select(DOCUMENT_KEY, "kind", "start", "end", stratum, p_random, F.xxhash64("token").alias("id")))
+    token_id = F.xxhash64("token").alias("id")
+    found = pinned(tested.select(DOCUMENT_KEY, "kind", "start", "end", stratum, p_random, token_id))
 
     # There is a row for each encoding and each of at most 62 length bands.
     marks = F.broadcast(_pass_marks(found, false_discovery_rate))

@@ -59,7 +59,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     signed = pinned(signed.select("doc_id", fingerprint(text_or_empty(), shingle_words).alias("fingerprint")))
     distinct = pinned(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     roots = smallest_reachable(close_pairs(distinct, max_distance))
-    groups = distinct.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
+    component_id = F.coalesce("root", "node").alias("component_id")
+    groups = distinct.join(roots, "node", "left").select("fingerprint", component_id)
     return salted_join(signed, groups, ["fingerprint"], "inner", ["doc_id"])
 
 

@@ -90,7 +90,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, spark: SparkSession, text: Column) -> Column:
-        """The probability that each whole text is toxic. Null and empty texts hold no feature and get the bias alone."""
+        """The probability that each whole text is toxic. Null and empty texts get that of the bias alone."""
         ship_package(spark)
         shared = spark.sparkContext.broadcast(self)
 
