@@ -82,7 +82,8 @@ def test_an_own_backbone_is_trained_validated_and_submitted(spark, trees, tmp_pa
     models = ["--models", f"own={tmp_path}/model/classifiers"]
     main(["predict-models", *trees, *models, "--output", f"{tmp_path}/prediction"])
     [file] = Path(last_line(capsys)).glob("*.csv")
-    assert [oak and float(oak) > 0.5 for oak, *_ in csv.reader(file.read_text().splitlines()[1:])] == [False, True, "", False]
+    _, *lines = csv.reader(file.read_text().splitlines())
+    assert [oak and float(oak) > 0.5 for oak, *_ in lines] == [False, True, "", False]
 
     main(["ingest-photos", *trees[:2], "--output", f"{tmp_path}/photos"])
     pictures = ["--pictures", f"{tmp_path}/photos/000001-full/0"]

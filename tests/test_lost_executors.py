@@ -1,5 +1,7 @@
 """Results stay the same when shuffle files and cached blocks vanish in mid-query, as they do with a lost executor."""
 
+from functools import partial
+
 import pytest
 from numpy.testing import assert_array_equal
 
@@ -48,8 +50,10 @@ def test_training_goes_on_with_the_same_examples(spark):
 def test_mini_batches_go_on_with_the_same_batches(spark, tmp_path):
     examples = pinned(spark.range(600).selectExpr("id line_no", "int(id % 4) label", "array(rand(), rand()) features"))
     regimen = Regimen(Adam(), ConstantRate(), epochs=1, batch_size=200)
-    learners, batches = {"a": Learner.start(LinearHead.zeros(4, 2), Adam())}, plan_batches(examples, 600, range(1), regimen)
-    undisturbed = list(take_steps(batches, 600, range(3), learners, regimen, str(tmp_path)))
-    for step, expected in zip(take_steps(batches, 600, range(3), learners, regimen, str(tmp_path)), undisturbed, strict=True):
+    learners = {"a": Learner.start(LinearHead.zeros(4, 2), Adam())}
+    batches = plan_batches(examples, 600, range(1), regimen)
+    run = partial(take_steps, batches, 600, range(3), learners, regimen, str(tmp_path))
+    undisturbed = list(run())
+    for step, expected in zip(run(), undisturbed, strict=True):
         assert_array_equal(step["a"].learner.state, expected["a"].learner.state)
         lose_all_executors(spark)

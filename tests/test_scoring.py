@@ -70,7 +70,8 @@ def test_validation_scores_only_labelled_frames(spark, sample, monkeypatch):
     scored, score = [], operators.score_pictures
     monkeypatch.setattr(operators, "score_pictures", lambda frames, nets: scored.append(frames) or score(frames, nets))
     scoring.validate_checkpoint(spark, sample)
-    stored, labelled = ({row["image_id"] for row in naive.table(sample, name)} for name in ("leaf_images", "train_manifest"))
+    tables = (naive.table(sample, name) for name in ("leaf_images", "train_manifest"))
+    stored, labelled = ({row["image_id"] for row in table} for table in tables)
     assert {row.image_id for row in scored[0].select("image_id").collect()} == stored & labelled < stored
 
 

@@ -129,9 +129,11 @@ def test_a_half_written_save_is_ignored(example_rows, tmp_path):
 
 def test_a_save_from_other_examples_or_rates_is_not_resumed(example_rows, tmp_path):
     def last(rows, rate):
-        return max(train_resumably(rows, Learner.start(LinearHead.zeros(4, 48), Adam()), [rate], str(tmp_path)).collect())
+        learner = Learner.start(LinearHead.zeros(4, 48), Adam())
+        return max(train_resumably(rows, learner, [rate], str(tmp_path)).collect())
 
-    first, faster, fewer = last(example_rows, 0.01), last(example_rows, 0.02), last(example_rows.where("label > 0"), 0.02)
+    first, faster = last(example_rows, 0.01), last(example_rows, 0.02)
+    fewer = last(example_rows.where("label > 0"), 0.02)
     assert faster.weight_norm == pytest.approx(2 * first.weight_norm) and fewer.n < first.n
 
 
@@ -227,7 +229,8 @@ def test_mini_batches_equal_a_sequential_run(spark, monkeypatch, optimizer, part
     random = np.random.default_rng(0)
     labels = random.integers(4, size=700)
     inputs = np.column_stack([random.normal(size=(700, 4)) + np.eye(4)[labels], np.ones(700)])
-    table = small_frame(spark, zip(range(700), labels, inputs[:, :-1]), "line_no long, label int, features array<double>")
+    rows = zip(range(700), labels, inputs[:, :-1], strict=True)
+    table = small_frame(spark, rows, "line_no long, label int, features array<double>")
     order = shuffled_batches(table, range(3), 300).toPandas().groupby(["epoch", "batch_id"]).line_no.agg(list)
     assert list(map(len, order)) == [300, 300, 100] * 3 and set(order[0, 0]) != set(order[1, 0])
     expected = list(sequential_run(inputs, labels, order, OneCycle(0.1).rates(9)[:-1], optimizer == Adam()))
@@ -266,7 +269,8 @@ def test_the_network_sweep_follows_from_its_draws(spark, awkward, tmp_path):
         patches = (patches_of(planes.transpose(1, 2, 0)) for planes in tensors)
         _, gradient = learner.model.logits_and_gradient(patches, smoothed_targets(labels, 4, 0.1))
         learner = learner.updated(gradient / len(batch), rate, step)
-    assert_allclose(spark.read.csv(f"{tmp_path}/000001-full", header=True, inferSchema=True).collect(), curve, rtol=1e-8)
+    written = spark.read.csv(f"{tmp_path}/000001-full", header=True, inferSchema=True)
+    assert_allclose(written.collect(), curve, rtol=1e-8)
 
 
 def test_a_wide_backbone_is_fitted_within_its_bound(spark):
@@ -274,7 +278,7 @@ def test_a_wide_backbone_is_fitted_within_its_bound(spark):
     labels = np.arange(200) % 4
     inputs = np.maximum(random.normal(size=(200, 2_208)) + 0.1 * random.normal(size=(4, 2_208))[labels], 0)
     features = small_frame(spark, [(str(i), "wide", row) for i, row in enumerate(inputs.astype("f4"))], FEATURES)
-    lines = small_frame(spark, [(str(i), y, "train") for i, y in enumerate(labels)], "image_id string, label int, split string")
+    lines = spark.range(200).selectExpr("string(id) image_id", "int(id % 4) label", "'train' split")
     [row] = compare_backbones(features, lines, {"wide": 2_208}).collect()
     weights = np.column_stack([np.reshape(row.weights[:-4], (4, -1)), row.weights[-4:]])
     gradient = naive.head_gradient(weights, np.column_stack([inputs, np.ones(200)]), labels, 0.0) + 0.001 * weights

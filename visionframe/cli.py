@@ -103,7 +103,8 @@ def _predict_models(spark: SparkSession, args: Arguments) -> None:
 def _validate_models(spark: SparkSession, args: Arguments) -> None:
     """Evaluate your own ONNX files or saved classifiers on the labelled pictures of a table."""
     manifest = read_manifest(spark, args.manifest, args.classes).where("fault IS NULL")
-    _deliver(own_models.validate_models(manifest, _pictures(spark, args), _models(spark, args), args.classes), args.output)
+    report = own_models.validate_models(manifest, _pictures(spark, args), _models(spark, args), args.classes)
+    _deliver(report, args.output)
 
 
 def _extract_features(spark: SparkSession, args: Arguments) -> None:

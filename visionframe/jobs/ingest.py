@@ -50,7 +50,7 @@ def write_photos(chunks: Iterable[DataFrame], path: str) -> None:
 
 
 def read_ingested_photos(spark: SparkSession, output: str, tag: str | None = None) -> Ingested:
-    """What :func:`ingest_photos` has written, or what the streaming ingest has appended, if wanted under one ``tag``."""
+    """What :func:`ingest_photos` has written or the streaming ingest has appended, if wanted under one ``tag``."""
     paths = [version.path for version in VersionedFolder(spark, output).live() if tag in (None, version.tag)]
     photos = spark.read.schema(_PHOTO_SCHEMA).option("recursiveFileLookup", True).parquet(*paths)
     # Spark infers no partitions across several versions, but it does skip files by their path.

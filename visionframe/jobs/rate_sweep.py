@@ -51,7 +51,8 @@ def sweep_network(
 
         batches, numbers = plan_batches(examples, n, range(epochs), regimen), range(sweep.steps if n else 0)
         steps = take_steps(batches, n, numbers, {"copy": learner}, regimen, scratch, augment=pixels.exact_tensor)
-        points = [(s.number, s.rate, s.loss, running) for s, running in until_divergence(each["copy"] for each in steps)]
+        made = until_divergence(by_run["copy"] for by_run in steps)
+        points = [(step.number, step.rate, step.loss, running) for step, running in made]
 
     curve = small_frame(spark, points, "step int, lr double, loss double, running_loss double")
     with VersionedFolder(spark, output).publish() as path:

@@ -196,7 +196,8 @@ def _totals(
 
     def of_all(batch: pa.RecordBatch) -> np.ndarray:
         own = {model: batch.filter(pc.equal(batch["model"], model)) for model in lengths}
-        return np.concatenate([contributions[m](rows) if len(rows) else np.zeros(lengths[m]) for m, rows in own.items()])
+        parts = [contributions[model](rows) if len(rows) else np.zeros(lengths[model]) for model, rows in own.items()]
+        return np.concatenate(parts)
 
     ends = np.cumsum(list(lengths.values()))
     return dict(zip(lengths, np.split(examples.total(of_all, ends[-1]), ends[:-1]), strict=True))

@@ -102,7 +102,8 @@ def score_views(
 
     drawn = images.withColumn("draws", view_draws(key, len(scorers), seed))
     reads = [name for name in ("draws", "input_size") if name in drawn.columns]
-    return map_pictures(drawn, score, f"model string, logits array<double>, view_no int, draw {DRAW_TYPE}", reads, reads)
+    writes = f"model string, logits array<double>, view_no int, draw {DRAW_TYPE}"
+    return map_pictures(drawn, score, writes, reads, reads)
 
 
 def pooled_features(images: DataFrame, filters: FilterBank, pool: Pool = Pool(8, 8, 8)) -> DataFrame:

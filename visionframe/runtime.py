@@ -132,7 +132,7 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Deal manifest lines evenly over :func:`task_count` tasks, for work that costs far more than their bytes suggest."""
+    """Deal manifest lines over :func:`task_count` tasks, for work that costs far more than their bytes suggest."""
     return lines.repartition(task_count(lines.sparkSession), "line_no")
 
 

@@ -134,7 +134,7 @@ def verify(checkpoints: DataFrame, layout: Layout, n_classes: int | None) -> int
             for axis, side in enumerate(pattern)
         )
         expected = F.array(*sides)
-        misshapen = F.format_string(f"{param} has shape %s instead of %s", shape.cast("string"), expected.cast("string"))
+        misshapen = F.format_string(f"{param} has shape %s, not %s", shape.cast("string"), expected.cast("string"))
         complaints.append(
             F.when(F.count_if(is_own) == 0, f"it lacks {param}")
             .when(F.count_if(is_own) > 1, f"it has {param} twice")

@@ -20,7 +20,8 @@ _RAW_LINES = "path string, block_start bigint, modified_at timestamp, value stri
 
 def lines_in_folder(folder: FileFolder, wanted: Column) -> DataFrame:
     """The lines of the files whose ``path`` meets ``wanted``. A large file is read and numbered block by block."""
-    chunks = folder.read(folder.spark.read.format("text").option("lineSep", "\n"), pinned(folder.listing().where(wanted)))
+    reader = folder.spark.read.format("text").option("lineSep", "\n")
+    chunks = folder.read(reader, pinned(folder.listing().where(wanted)))
     block, row = ["path", "block_start"], F.monotonically_increasing_id().alias("row")
     parts = [pinned(chunk.select(*block, "modified_at", "value", row)) for chunk in chunks]
     rows = stack(parts) if parts else small_frame(folder.spark, [], _RAW_LINES)

@@ -1,6 +1,6 @@
 """Folders of loose files, such as photos or delivered CSV files, seen as tables.
 
-A *file table* has the ``path``, ``n_bytes`` and ``modified_at`` of some files of a folder. Tasks make one by listing the
+A *file table* has the ``path``, ``n_bytes`` and ``modified_at`` of files of a folder. Tasks make one by listing the
 folder or by looking up given paths, and :meth:`FileFolder.read` then opens just those files.
 """
 
@@ -109,7 +109,7 @@ class FileFolder:
         )
 
     def write(self, files: DataFrame) -> DataFrame:
-        """Let tasks store each row's ``content`` under its ``path``. Gives the pinned ``path`` and ``n_bytes`` of each."""
+        """Let tasks store each row's ``content`` under its ``path``. Gives a pinned table of paths and ``n_bytes``."""
         if not self.safe_names:
             raise PermissionError(f"{self.uri} was not opened with FileFolder.create.")
         ship_package(self.spark)

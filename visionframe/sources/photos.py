@@ -99,7 +99,8 @@ def create_photo_folder(files: DataFrame, root: str) -> FileFolder:
 def _with_empty_files(scans: Iterator[DataFrame], files: DataFrame, shrink: Shrink | None) -> Iterator[DataFrame]:
     """Spark's readers give no row for an empty file, so those join the first chunk."""
     no_image = F.lit(None).cast(_IMAGE_TYPE).alias("image")
-    empty = files.where(F.col("n_bytes") == 0).select("path", "n_bytes", "modified_at", no_image, F.lit("").alias("uri"))
+    no_uri = F.lit(None).cast("string").alias("uri")
+    empty = files.where(F.col("n_bytes") == 0).select("path", "n_bytes", "modified_at", no_image, no_uri)
     first = next(scans, None)
     yield checked_photos(empty if first is None else stack([first, empty.hint("rebalance")]), shrink)
     for scan in scans:

@@ -147,7 +147,8 @@ class BestEpochs(RevisableTable):
     def summarise_blocks(self, current: DataFrame) -> DataFrame:
         counts = is_finite(F.col("value"))
         alone = {"n_epochs": F.lit(1), "best_epoch": F.col("epoch"), "best_auc": F.col("value")}
-        return self._best(current.withColumns({name: F.when(counts, value) for name, value in alone.items()}), self.keys)
+        counting = {name: F.when(counts, value) for name, value in alone.items()}
+        return self._best(current.withColumns(counting), self.keys)
 
     def read(self) -> DataFrame:
         return self._best(self.table.read().dropna(subset="best_auc"), self.owner)
