@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from visionframe.functions.paths import original_name, percent_unescaped, safe_name, time_and_rest, with_time
-from visionframe.runtime import limit_listing_tasks, scratch_folder, ship_package, task_count
+from visionframe.runtime import limit_listing_tasks, pinned, scratch_folder, ship_package, task_count
 from visionframe.sources.filesystem import URI_HEAD, Location, TaskFolder
 
 # A folder that holds this file names its other files by ``safe_name``.
