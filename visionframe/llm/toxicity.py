@@ -122,7 +122,7 @@ def fit_toxicity(
     """Fit a model to ``docs`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``toxic``: 0 for clean).
 
     It learns from a sample of whole texts, bounded by ``max_rows`` and ``max_bytes`` and half from each class where
-    there are enough; the bias is then corrected for the unequal sampling. Labels are sampled first, so no text is
+    there are enough. The bias starts at the odds among all labels. Labels are sampled first, so no text is
     shuffled to meet them. Rows with a null id, text or label are left out, repeated rows count once and other columns
     are ignored. Without any toxic example, every text scores 0.
     """
@@ -135,12 +135,11 @@ def fit_toxicity(
 
     rows = sample.collect()
     examples, classes = [_distinct(grams.of(row.text)) for row in rows], [row.label for row in rows]
-    prior = math.log((classes.count(1) + 1) / (classes.count(0) + 1))
+    clean, toxic = ((classes.count(y) + 1) / id_rates.get(y, 1.0) / text_rates.get(y, 1.0) for y in (0, 1))
+    prior = math.log(toxic / clean)
     fitted = optimizer.fit(examples, classes, 1 << grams.bits, prior)
     features = np.flatnonzero(fitted[:-1]).astype(np.int32)
-    clean_rate, toxic_rate = (id_rates.get(label, 1.0) * text_rates.get(label, 1.0) for label in (0, 1))
-    bias = prior + float(fitted[-1]) + math.log(clean_rate / toxic_rate)
-    return ToxicityModel(grams, features, fitted[features].astype(np.float32), bias)
+    return ToxicityModel(grams, features, fitted[features].astype(np.float32), prior + float(fitted[-1]))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
