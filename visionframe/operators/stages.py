@@ -6,7 +6,6 @@ Spark pushes neither filters nor column pruning through such a stage, so narrow
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
 from typing import Any
 
 import numpy as np
@@ -125,7 +124,6 @@ def _picture_array(height: int, width: int, rgb: bytes) -> np.ndarray:
     return np.frombuffer(rgb, np.uint8).reshape(height, width, 3)
 
 
-@lru_cache(maxsize=1)
 def _stored_array(height: int, width: int, offset: int, file: str) -> np.ndarray:
     return _picture_array(height, width, read_file(file, offset, 3 * height * width))
 

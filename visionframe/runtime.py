@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import tempfile
 import uuid
 import weakref
@@ -27,6 +28,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# This nearly halves the fixed cost of a Python task, but needs a short path for temporary files on every node.
+SINGLE_MACHINE_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 # These give way to whatever the cluster or the caller has configured.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,7 +43,8 @@ _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works on any session that the caller builds."""
-    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    local = SINGLE_MACHINE_SETTINGS if master and master.startswith("local[") and os.name == "posix" else {}
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **local, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for setting, value in RECOMMENDED_SETTINGS.items():
         _set_if_unset(spark, setting, value)
