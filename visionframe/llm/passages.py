@@ -5,11 +5,11 @@ Every run of ``min_words`` words has a *minimiser*: the place in it where the ha
 that start at minimisers are kept, about one in 18 with the defaults.
 
 1. The suffixes are range-sorted by seed. One whose neighbours both have other seeds repeats nothing and is dropped.
-2. The others get their text, as far left and right as their runs reach, and are range-sorted by it.
+2. The others get their text, as far left and right as their runs reach, and their ties are sorted by it.
 3. Each is compared with its neighbour, and the match is extended left and right. That shows which runs they share.
 4. A suffix that matches only to the right, or the end of a batch, can part equal runs. Their hashes rejoin them.
 
-So every repeat is found. Ids are part of both sort keys, which spreads a passage with very many copies over many tasks.
+So every repeat is found. Ids are part of the ranges, which spreads a passage with very many copies over many tasks.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ from visionframe.llm.text import WORD
 from visionframe.runtime import pinned, ship_package, task_count
 
 _SEEDS = pa.schema({"seed": pa.int64(), "doc_id": pa.int64(), "place": pa.int32()})
-_SUFFIXES = pa.schema({"after": pa.binary(), "before": pa.binary(), "doc_id": pa.int64(), "place": pa.int32()})
+_SUFFIXES = pa.schema([*_SEEDS, ("range", pa.int32()), ("after", pa.binary()), ("before", pa.binary())])
+_SUFFIX_ORDER = ("seed", "after", "before", "doc_id", "place")
 # A stretch of words that is repeated. With a ``run_hash``, it is a run whose copies may lie in other batches.
 _MATCHES = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "is_later": pa.bool_(), "run_hash": pa.int64()}
@@ -68,20 +69,18 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, seed_words: i
         raise ValueError("seed_words must be between 1 and min_words.")
     ship_package(docs.sparkSession)
     finder, tasks = _Finder(min_words, seed_words), task_count(docs.sparkSession)
-
-    def range_sorted(rows: DataFrame) -> DataFrame:
-        return rows.repartitionByRange(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
-
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     seeds = pinned(texts.mapInArrow(finder.seeds, from_arrow_schema(_SEEDS)))
-    tied = range_sorted(seeds).mapInArrow(_tied_seeds, seeds.schema)
-    places = tied.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    by_seed = seeds.repartitionByRange(tasks, *seeds.columns).sortWithinPartitions(*seeds.columns)
+    tied = by_seed.mapInArrow(_tied_seeds, seeds.schema).withColumn("range", F.spark_partition_id())
+    places = tied.groupBy("doc_id").agg(F.collect_list(F.struct("place", "range")).alias("places"))
 
     # Both joins read this one shuffle of the texts.
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
     by_id = texts.repartition(tasks, "doc_id").withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
     suffixes = by_id.join(places, "doc_id").mapInArrow(finder.suffixes, from_arrow_schema(_SUFFIXES))
-    matches = _settled(range_sorted(suffixes).mapInArrow(finder.matches, from_arrow_schema(_MATCHES)))
+    in_order = suffixes.repartitionById(tasks, F.col("range")).sortWithinPartitions(*_SUFFIX_ORDER)
+    matches = _settled(in_order.mapInArrow(finder.matches, from_arrow_schema(_MATCHES)))
     by_document = matches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "is_later")).alias("matches"))
     return by_id.join(by_document, "doc_id", "left").mapInArrow(_cut_texts, from_arrow_schema(_RESULT))
 
@@ -120,10 +119,12 @@ class _Finder:
     def suffixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
             for doc_id, text, tied in zip(batch["doc_id"].to_pylist(), batch["text"], batch["places"], strict=True):
-                words, wanted = _words(text), set(tied.values.to_numpy().tolist())
-                for _, place, first, end in np.stack(self.minimisers(words), axis=1).tolist():
-                    if place in wanted:
-                        yield b" ".join(words[place:end]), b" ".join(words[first:place][::-1]), doc_id, place
+                words = _words(text)
+                ranges = dict(zip(*(field.to_numpy().tolist() for field in tied.values.flatten()), strict=True))
+                for seed, place, first, end in np.stack(self.minimisers(words), axis=1).tolist():
+                    if place in ranges:
+                        after, before = b" ".join(words[place:end]), b" ".join(words[first:place][::-1])
+                        yield seed, doc_id, place, ranges[place], after, before
 
         for batch in batches:
             for some in batched(rows(batch), _SUFFIXES_AT_ONCE):
