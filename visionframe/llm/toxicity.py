@@ -64,7 +64,7 @@ class Ftrl:
 
         An example lists the distinct features that it holds.
         """
-        state = np.zeros((size + 1, 2))
+        state = np.zeros((size + 1, 2), np.float32)
         shuffler = np.random.default_rng(SEED)
         for _ in range(self.epochs):
             for index in shuffler.permutation(len(examples)):
@@ -74,7 +74,9 @@ class Ftrl:
                 gradient = _sigmoid(prior + weights.sum()) - labels[index]
                 state[held, 1] = grown = n + gradient**2
                 state[held, 0] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights
-        return self._weights(*state.T)
+        fitted, is_active = np.zeros(size + 1, np.float32), np.abs(state[:, 0]) > self.l1
+        fitted[is_active] = self._weights(*state[is_active].T)
+        return fitted
 
     def _weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return (z.clip(-self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
@@ -133,13 +135,15 @@ def fit_toxicity(
     if 1 not in text_rates:
         return ToxicityModel(grams, np.empty(0, np.int32), np.empty(0, np.float32), -math.inf)
 
-    rows = sample.collect()
-    examples, classes = [_distinct(grams.of(row.text)) for row in rows], [row.label for row in rows]
+    examples, classes = [], []
+    for row in sample.toLocalIterator():
+        examples.append(_distinct(grams.of(row.text)))
+        classes.append(row.label)
     clean, toxic = ((classes.count(y) + 1) / id_rates.get(y, 1.0) / text_rates.get(y, 1.0) for y in (0, 1))
     prior = math.log(toxic / clean)
     fitted = optimizer.fit(examples, classes, 1 << grams.bits, prior)
     features = np.flatnonzero(fitted[:-1]).astype(np.int32)
-    return ToxicityModel(grams, features, fitted[features].astype(np.float32), prior + float(fitted[-1]))
+    return ToxicityModel(grams, features, fitted[features], prior + float(fitted[-1]))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
