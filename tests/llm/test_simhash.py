@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -56,10 +57,21 @@ def test_odd_rows(spark):
     docs += [(copy, "copied many times over") for copy in range(100, 300)]
     table = small_frame(spark, [*docs, (None, "no id")], "doc_id long, text string")
     table = with_clashes(table, ["fingerprint", "component_id", "row", "copy"])
-    rows = sorted((key, value % (1 << 64), root) for key, value, root in near_duplicate_groups(table).collect())
-    assert rows == by_all_pairs(docs)
+    rows = Counter((key, value % (1 << 64), root) for key, value, root in near_duplicate_groups(table).collect())
+    assert rows == Counter([*by_all_pairs(docs), (None, bit_by_bit("no id"), None)])
     kept = drop_near_duplicates(table)
-    assert kept.columns == table.columns and sorted(row.doc_id for row in kept.collect()) == [0, 3, 4, 5, 10, 100]
+    assert kept.columns == table.columns
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([0, 3, 4, 5, 10, 100, None])
+
+
+def test_reused_and_missing_ids_neither_merge_nor_lose_groups(spark):
+    a, b, c, d, e = (prose(seed, 30) for seed in range(5))
+    docs = [(1, a), (5, a), (5, b), (9, b), (5, c), (None, c), (None, d), (None, d), (None, e)]
+    table = small_frame(spark, docs, "doc_id long, text string")
+    found = Counter((value % (1 << 64), root) for _, value, root in near_duplicate_groups(table).collect())
+    firsts = {a: 1, b: 5, c: 5, d: None, e: None}
+    assert found == Counter((bit_by_bit(text), firsts[text]) for _, text in docs)
+    assert Counter((text, key) for key, text in drop_near_duplicates(table).collect()) == Counter(firsts.items())
 
 
 def test_query(spark, sample):

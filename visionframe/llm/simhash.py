@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from visionframe.functions.vectors import total
 from visionframe.llm.components import smallest_reachable
-from visionframe.llm.text import text_or_empty
+from visionframe.llm.text import DOCUMENT_KEY, document_key, text_or_empty
 from visionframe.operators.keys import salted_join
 from visionframe.runtime import pinned, ship_package, small_frame
 
@@ -52,25 +52,28 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Fingerprints link at ``max_distance`` differing bits or fewer. Null and empty texts have fingerprint 0 and link
     like any other. Repeated rows give repeated results; rows that share an id but not a text are each linked by their
-    own text. Rows without an id are left out, other columns are ignored, and no rows give no rows.
+    own text. Rows without an id link too, and a group of only such rows has a null ``component_id``. Other columns are
+    ignored, and no rows give no rows.
     """
-    ship_package(docs.sparkSession)
-    signed = docs.where(F.col("doc_id").isNotNull())
-    signed = pinned(signed.select("doc_id", fingerprint(text_or_empty(), shingle_words).alias("fingerprint")))
-    distinct = pinned(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    roots = smallest_reachable(close_pairs(distinct, max_distance))
-    component_id = F.coalesce("root", "node").alias("component_id")
-    groups = distinct.join(roots, "node", "left").select("fingerprint", component_id)
-    return salted_join(signed, groups, ["fingerprint"], "inner", ["doc_id"])
+    signed = pinned(_fingerprinted(docs, shingle_words))
+    members = pinned(_members(signed, max_distance))
+    smallest = members.groupBy("group").agg(F.min(f"first.{DOCUMENT_KEY}.doc_id").alias("component_id"))
+    groups = salted_join(members.drop("first"), smallest, ["group"], "inner", ["fingerprint"]).drop("group")
+    rows = signed.select(f"{DOCUMENT_KEY}.doc_id", "fingerprint")
+    return salted_join(rows, groups, ["fingerprint"], "inner", ["doc_id"])
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """One row of each group, with all its columns: that with the smallest ``doc_id`` and then the first text."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return rows.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
+    """Exactly one row of each group of :func:`near_duplicate_groups`, with all its columns.
+
+    It has the smallest ``doc_id``, with null last. Ties are broken by the rows' contents, so that reruns agree.
+    """
+    members = _members(_fingerprinted(docs, shingle_words), max_distance)
+    firsts = members.groupBy("group").agg(F.min("first")[DOCUMENT_KEY].alias(DOCUMENT_KEY))
+    # Numbering the copies of a row before the join lets each task drop its own before they are shuffled.
+    copies = Window.partitionBy(DOCUMENT_KEY).orderBy(F.col("row").dropFields("text").cast("string"))
+    rows = docs.select(document_key(), F.struct("*").alias("row")).withColumn("copy", F.row_number().over(copies))
+    return rows.where(F.col("copy") == 1).join(firsts, DOCUMENT_KEY).select("row.*")
 
 
 def close_pairs(distinct: DataFrame, max_distance: int) -> DataFrame:
@@ -98,6 +101,23 @@ def close_pairs(distinct: DataFrame, max_distance: int) -> DataFrame:
     return met.where(is_link & (first_shared == F.col("block"))).select("a", "b")
 
 
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    ship_package(docs.sparkSession)
+    return docs.select(document_key(), fingerprint(text_or_empty(), shingle_words).alias("fingerprint"))
+
+
+def _members(signed: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``first`` document and its ``group``, the smallest fingerprint it reaches.
+
+    Links join fingerprints and not ids, so an id that two texts share cannot merge their groups.
+    """
+    null_last = F.struct(F.col(f"{DOCUMENT_KEY}.doc_id").isNull().alias("has_no_id"), DOCUMENT_KEY)
+    distinct = pinned(signed.groupBy("fingerprint").agg(F.min(null_last).alias("first")))
+    nodes = distinct.withColumn("node", F.col("fingerprint"))
+    rooted = nodes.join(smallest_reachable(close_pairs(nodes, max_distance)), "node", "left")
+    return rooted.select("fingerprint", "first", F.coalesce("root", "node").alias("group"))
+
+
 def _simhash(text: bytes | None, shingle_words: int) -> int:
     words = (text or b"").lower().split()
     shingles = map(b" ".join, zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))), strict=False))
