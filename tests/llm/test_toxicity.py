@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.made_up import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import naive
 from visionframe.llm import queries
-from visionframe.llm.toxicity import Ftrl, Grams, drop_toxic, fit_toxicity
+from visionframe.llm.toxicity import Ftrl, Grams, drop_toxic, fit_toxicity, log_count_ratios
 from visionframe.runtime import small_frame
 
 LABELS = "doc_id long, toxic int"
@@ -38,6 +38,19 @@ def test_two_steps_by_hand():
     assert fitted.tolist() == pytest.approx([0, weight, weight])
 
 
+def test_one_step_with_values_by_hand():
+    # p = 1/2, so the value 4 gives z = -2, n = 4 and the weight 2 / 3; the value 0 gives nothing.
+    fitted = Ftrl(alpha=1, beta=1, l1=0, l2=0, epochs=1).fit([np.array([0, 1])], [1], size=2, values=np.array([0, 4]))
+    assert fitted.tolist() == pytest.approx([0, 4 * 2 / 3, 1 / 3])
+
+
+def test_log_count_ratios_by_hand():
+    # With one more each, the classes hold 5 and 3 grams. Feature 0 is in every example, and feature 3 in none.
+    examples = [np.array([0, 1]), np.array([0, 2]), np.array([0, 2])]
+    ratios = log_count_ratios(examples, [1, 0, 0], size=4, smoothing=8)
+    assert ratios.tolist() == pytest.approx(np.log([4 / 3 * 5 / 7, 4 / 3, 5 / 7, 1]), abs=1e-6)
+
+
 def test_grams_ignore_case_and_punctuation():
     grams = Grams()
     assert len(set(grams.of("a b c d"))) == 4 + 3 + 2

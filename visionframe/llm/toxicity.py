@@ -2,7 +2,8 @@
 
 The model is fitted by FTRL-proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013). Every
 feature has its own learning rate, and the L1 term leaves nearly all weights at exactly 0, so only a short list of
-weights is broadcast.
+weights is broadcast. A gram's value is the size of its log-count ratio (Wang and Manning, "Baselines and Bigrams",
+2012), so that the thousands of neutral grams of a long text do not explain away the few that make it toxic.
 """
 
 from __future__ import annotations
@@ -59,23 +60,32 @@ class Ftrl:
     l2: float = 0.01
     epochs: int = 8
 
-    def fit(self, examples: Sequence[np.ndarray], labels: Sequence[int], size: int, prior: float = 0.0) -> np.ndarray:
-        """The weights of ``size`` features, then what the bias adds to the log-odds ``prior``.
-
-        An example lists the distinct features that it holds.
+    def fit(
+        self,
+        examples: Sequence[np.ndarray],
+        labels: Sequence[int],
+        size: int,
+        prior: float = 0.0,
+        values: np.ndarray | float = 1.0,
+    ) -> np.ndarray:
+        """What each of ``size`` features, and then the bias, adds to the log-odds ``prior``.
+
+        An example lists the distinct features that it holds. These have the same ``values`` in every example.
         """
-        state = np.zeros((size + 1, 2), np.float32)
+        state = np.zeros((size + 1, 3), np.float32)
+        state[:size, 2], state[size, 2] = values, 1
         shuffler = np.random.default_rng(SEED)
         for _ in range(self.epochs):
             for index in shuffler.permutation(len(examples)):
                 held = np.append(examples[index], size)
-                z, n = state.take(held, axis=0).T
+                z, n, value = state.take(held, axis=0).T
                 weights = self._weights(z, n)
-                gradient = _sigmoid(prior + weights.sum()) - labels[index]
+                gradient = (_sigmoid(prior + (weights * value).sum()) - labels[index]) * value
                 state[held, 1] = grown = n + gradient**2
                 state[held, 0] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights
         fitted, is_active = np.zeros(size + 1, np.float32), np.abs(state[:, 0]) > self.l1
-        fitted[is_active] = self._weights(*state[is_active].T)
+        z, n, value = state[is_active].T
+        fitted[is_active] = self._weights(z, n) * value
         return fitted
 
     def _weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -141,7 +151,8 @@ def fit_toxicity(
         classes.append(row.label)
     clean, toxic = ((classes.count(y) + 1) / id_rates.get(y, 1.0) / text_rates.get(y, 1.0) for y in (0, 1))
     prior = math.log(toxic / clean)
-    fitted = optimizer.fit(examples, classes, 1 << grams.bits, prior)
+    size = 1 << grams.bits
+    fitted = optimizer.fit(examples, classes, size, prior, np.abs(log_count_ratios(examples, classes, size)))
     features = np.flatnonzero(fitted[:-1]).astype(np.int32)
     return ToxicityModel(grams, features, fitted[features], prior + float(fitted[-1]))
 
@@ -151,6 +162,22 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score(docs.sparkSession, F.col("text")) < threshold)
 
 
+def log_count_ratios(
+    examples: Sequence[np.ndarray], labels: Sequence[int], size: int, smoothing: float = 8.0
+) -> np.ndarray:
+    """For each feature, the log of how much more often toxic examples hold it than their share of all grams suggests.
+
+    Each feature starts with ``smoothing`` neutral occurrences, so a rare one stays close to 0.
+    """
+    counts = np.zeros((2, size), np.float32)
+    for held, label in zip(examples, labels, strict=True):
+        counts[label, held] += 1
+    totals = counts.sum(axis=1, keepdims=True) + 1
+    counts /= smoothing * totals / totals.sum()
+    clean, toxic = np.log1p(counts, out=counts)
+    return toxic - clean
+
+
 def _distinct(features: np.ndarray) -> np.ndarray:
     ordered = np.sort(features)
     return ordered[np.diff(ordered, prepend=-1) > 0]
