@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visionframe.llm.randomness import with_randomness
-from visionframe.llm.text import DOCUMENT_KEY, document_key, let, text_or_empty, with_findings
+from visionframe.llm.text import DOCUMENT_KEY, document_key, let, substrings, text_or_empty, with_findings
 from visionframe.runtime import pinned
 
 # The kinds of span, in the order that breaks ties. Matches of the last are only candidates for the tests.
@@ -60,19 +60,12 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", **settings:
     Overlapping spans get one placeholder. Texts without secrets, null ones too, stay as they are. A column called
     ``secrets`` is dropped.
     """
-
-    def progress(done: Column, at: Column) -> Column:
-        return F.struct(done.alias("done"), at.cast("int").alias("at"))
-
-    def cut(state: Column, span: Column) -> Column:
-        before = F.substring("text", state["at"] + 1, span["start"].cast("int") - state["at"])
-        added = F.when(span["start"] >= state["at"], F.concat(before, F.lit(placeholder))).otherwise("")
-        return progress(F.concat(state["done"], added), F.greatest(state["at"], span["end"]))
-
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substr("text", state["at"] + 1))
-
-    redacted = F.aggregate("secrets", progress(F.lit(""), F.lit(0)), cut, finish)
+    # With starts and ends sorted apart, clear text lies exactly where the n-th end comes before the next start.
+    starts = F.array_prepend(F.sort_array("secrets.end"), F.lit(0).cast("long"))
+    ends = F.array_append("secrets.start", F.length("text").cast("long"))
+    between = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    clear = F.filter(between, lambda span: span["start"] <= span["end"])
+    redacted = F.array_join(substrings(F.col("text"), clear), placeholder)
     text = F.when(F.size("secrets") > 0, redacted).otherwise(F.col("text"))
     return with_secrets(docs, **settings).withColumn("text", text).drop("secrets")
 
@@ -97,7 +90,8 @@ def _matches(docs: DataFrame) -> DataFrame:
 
         return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
-    rows = docs.select(document_key(), F.inline(F.concat(*(of_kind(*entry) for entry in PATTERNS.items()))))
+    of_all_kinds = F.concat(*(of_kind(*entry) for entry in PATTERNS.items()))
+    rows = docs.select(document_key(), "text").select(DOCUMENT_KEY, F.inline(of_all_kinds))
     end = F.sum("step").over(Window.partitionBy(DOCUMENT_KEY, "kind").orderBy("number"))
     placed = rows.repartition(DOCUMENT_KEY).distinct().withColumn("end", end)
     has_value = F.length(F.regexp_extract("token", PATTERNS["assign"], 2)) >= MIN_ASSIGNED_CHARS

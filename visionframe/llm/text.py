@@ -7,11 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visionframe.functions.vectors import floor_div
+
 # A word is a run of anything but ASCII white space, which is also what ``bytes.split`` gives.
 WORD = r"[^\x20\x09-\x0D]+"
 
 DOCUMENT_KEY = "_document"
 
+_BLOCK_CHARS = 1024
+
 
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
@@ -34,8 +38,27 @@ def array_sum(values: Column, kind: str = "long") -> Column:
     return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + value)
 
 
+def substrings(text: Column, spans: Column) -> Column:
+    """The text under each of ``spans``, whose ``start`` and exclusive ``end`` count code points from 0.
+
+    Spark finds a code point by walking from the start of a string, so spans are cut from short blocks of the text.
+    """
+
+    def cut(blocks: Column, span: Column) -> Column:
+        first, last = (floor_div(span[side], _BLOCK_CHARS).cast("int") for side in ("start", "end"))
+        around = F.array_join(F.transform(F.sequence(first, last), lambda number: F.get(blocks, number)), "")
+        skipped, length = span["start"] % _BLOCK_CHARS, span["end"] - span["start"]
+        return F.substring(around, skipped.cast("int") + 1, length.cast("int"))
+
+    in_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+    return let(in_blocks, lambda blocks: F.transform(spans, lambda span: cut(blocks, span)))
+
+
 def document_key() -> Column:
-    """Tells rows apart even where ``doc_id`` is null or reused: only rows equal in both id and text share a key."""
+    """Tells rows apart even where ``doc_id`` is null or reused: only rows equal in both id and text share a key.
+
+    Select it before a generator such as ``explode``. Beside one, the whole text is hashed for each row generated.
+    """
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias(DOCUMENT_KEY)
 
 
