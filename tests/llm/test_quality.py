@@ -41,6 +41,13 @@ def test_boilerplate_is_counted_by_host_and_document(spark, scattered):
     assert judged[0].clean_text == prose(0, 40) + "\n" and judged[4].clean_text == judged[4].text
 
 
+def test_a_text_of_very_many_lines(spark):
+    long = prose(0, 300_000).replace(" ", "\n")
+    rows = [(0, f"the menu\n{long}\nthe menu", "s"), *((i, "the menu", "s") for i in range(1, 6))]
+    judged = apply_quality_rules(small_frame(spark, rows, DOCS)).orderBy("doc_id").first()
+    assert (judged.n_words, judged.n_removed_lines, judged.kept, judged.clean_text == long) == (300_004, 2, True, True)
+
+
 def test_query_on_odd_rows(spark, tmp_path):
     texts = [*ODD_TEXTS, "la " * 6, prose(0, 100_000, vocabulary=12), *(prose(i, 60, vocabulary=3) for i in range(20))]
     texts += [f"{prose(i, i)}\nshared line" for i in range(70)]

@@ -81,7 +81,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
 def _boilerplate(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
     """For each document that has any, its ``_boilerplate``: the ``number`` of each line, from 0, and its ``words``."""
     numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")
-    split = docs.select(document_key(), F.xxhash64(host).alias("host"), numbered)
+    split = docs.select(document_key(), F.xxhash64(host).alias("host"), "text").select(DOCUMENT_KEY, "host", numbered)
     normal = F.regexp_replace(F.lower(F.array_join("line", " ")), "[0-9]+", "0")
     hashed = split.withColumn("line", words_of(F.col("line")))
     hashed = hashed.withColumns({"line": F.xxhash64("host", normal), "words": F.size("line")})
