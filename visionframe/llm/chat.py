@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visionframe.functions.vectors import ceil_div, floor_div
-from visionframe.llm.text import text_or_empty
+from visionframe.llm.text import let, substrings, text_or_empty
 from visionframe.operators.keys import MAX_BROADCAST_BYTES, salted_join
 from visionframe.operators.ordering import number_rows
 from visionframe.runtime import pinned
@@ -45,7 +45,7 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
         text_or_empty().alias("text"),
     )
     rows = _in_parts(turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn")), turns_per_part)
-    pieces = _pieces(_messages(F.sort_array(F.collect_list("turn"))), trained_role)
+    pieces = _pieces(let(F.sort_array(F.collect_list("turn")), _messages), trained_role)
     parts = rows.groupBy("conversation", "part", "n_parts").agg(pieces.alias("pieces"))
     formatted = F.array_join(F.transform("pieces", lambda p: F.concat(p["before"], p["text"], p["after"])), "")
     loss_spans = _loss_spans(F.col("pieces")).alias("loss_spans")
@@ -66,7 +66,7 @@ def parse_turns(formatted: Column) -> Column:
 
 def masked_texts(formatted: Column, loss_spans: Column) -> Column:
     """The texts under the loss mask, unescaped."""
-    return F.transform(loss_spans, lambda s: unescape(F.substring(formatted, s["start"] + 1, s["end"] - s["start"])))
+    return F.transform(substrings(formatted, loss_spans), unescape)
 
 
 def escape(text: Column) -> Column:
@@ -96,16 +96,23 @@ def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
 
 
 def _messages(turns: Column) -> Column:
-    """Fold sorted turns into messages: a ``role`` and the ``texts`` of its adjacent turns."""
+    """Fold sorted turns into messages: a ``role`` and the ``texts`` of its adjacent turns.
 
-    def add(messages: Column, turn: Column) -> Column:
-        last = F.try_element_at(messages, F.lit(-1))
-        longer = last.withField("texts", F.array_append(last["texts"], turn["text"]))
-        merged = F.array_append(F.slice(messages, 1, F.size(messages) - 1), longer)
-        begun = F.array_append(messages, F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts")))
-        return F.when(last["role"] == turn["role"], merged).otherwise(begun)
+    Spark copies the state of a fold at every step, so it holds only the places at which messages begin.
+    """
+
+    def add(firsts: Column, place: Column) -> Column:
+        goes_on = turns[place]["role"] == F.get(turns, place - 1)["role"]
+        return F.when(goes_on, firsts).otherwise(F.array_append(firsts, place))
+
+    def message(first: Column, end: Column) -> Column:
+        texts = F.transform(F.sequence(first, F.coalesce(end, F.size(turns)) - 1), lambda place: turns[place]["text"])
+        return F.struct(turns[first]["role"].alias("role"), texts.alias("texts"))
+
+    def finish(firsts: Column) -> Column:
+        return F.transform(firsts, lambda first, number: message(first, F.get(firsts, number + 1)))
 
-    return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
+    return F.aggregate(F.sequence(F.lit(0), F.size(turns) - 1), F.array().cast("array<int>"), add, finish)
 
 
 def _pieces(messages: Column, trained_role: str) -> Column:
