@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,13 @@ PATTERNS = {
 }
 MIN_ASSIGNED_CHARS = 8
 
+# Every span holds an assigned value, or a run of 16 token characters. These are spelt out because Java looks single
+# characters up in a table, but tests ranges one by one.
+_TOKEN_CHARS = ascii_letters + digits + "+/_-"
+_SIGN_OF_SPAN = (
+    rf"""[^{_TOKEN_CHARS}](?:[{_TOKEN_CHARS}]{{16}}|(?<=[:=])\x20*+["']?[.={_TOKEN_CHARS}]{{{MIN_ASSIGNED_CHARS}}})"""
+)
+
 # The p-values from which a candidate may count as random. Ordinary text is taken never to reach the first.
 PASS_MARKS = (0.05, 0.02, 0.01, 0.005, 0.002, 0.001, 0.0005)
 
@@ -74,6 +83,7 @@ def _matches(docs: DataFrame) -> DataFrame:
     """One row for each leftmost, non-overlapping match of each kind, with its ``token``, ``start`` and ``end``.
 
     Spark gives no offsets of matches, so they are summed from the lengths of the matches and of the gaps between them.
+    One pass first rules out the texts that cannot hold a span, which spares most of them the passes for each kind.
     """
     text = text_or_empty()
 
@@ -91,7 +101,8 @@ def _matches(docs: DataFrame) -> DataFrame:
         return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
     of_all_kinds = F.concat(*(of_kind(*entry) for entry in PATTERNS.items()))
-    rows = docs.select(document_key(), "text").select(DOCUMENT_KEY, F.inline(of_all_kinds))
+    suspects = docs.where(F.concat(F.lit(" "), text).rlike(_SIGN_OF_SPAN))
+    rows = suspects.select(document_key(), "text").select(DOCUMENT_KEY, F.inline(of_all_kinds))
     end = F.sum("step").over(Window.partitionBy(DOCUMENT_KEY, "kind").orderBy("number"))
     placed = rows.repartition(DOCUMENT_KEY).distinct().withColumn("end", end)
     has_value = F.length(F.regexp_extract("token", PATTERNS["assign"], 2)) >= MIN_ASSIGNED_CHARS
