@@ -95,7 +95,8 @@ class VectorIndex:
 
     def probes_for(self, queries: DataFrame, k: int, target_recall: float, sample_queries: int = 256) -> int:
         """How many lists hold ``target_recall`` of the true neighbours of a sample of the queries, by brute force."""
-        sample = _sample(self._distinct(queries), sample_queries)
+        # Drawn apart from the rows that the centres were fitted to, whose neighbours lie in unusually near lists.
+        sample = _sample(self._distinct(queries), sample_queries, "probes")
         if not sample.num_rows:
             return 1
         ids, vectors = sample["vec_id"].to_numpy(), matrix_of(sample["vector"])
@@ -175,7 +176,8 @@ def build_index(vectors: DataFrame, sample_rows: int = 65_536, shard_bytes: int
     usable = usable.where(F.size("vector") == dimensions)
 
     sphere = Sphere.random(dimensions, radius, np.random.default_rng(SEED))
-    sample = _sample(usable.where(uniform("vectors", F.col("vec_id")) < 2 * sample_rows / count), sample_rows)
+    drawn = usable.where(uniform("vectors", F.col("vec_id")) < 2 * sample_rows / count)
+    sample = _sample(drawn, sample_rows, "vectors")
     lists = min(math.isqrt(count), max(sample.num_rows // _SAMPLE_ROWS_PER_LIST, 1))
     centres = _cluster(sphere.of_rows(matrix_of(sample["vector"])), lists)
 
@@ -200,8 +202,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(is_finite_vector(vector, F.size(vector)) & ~is_zero)
 
 
-def _sample(rows: DataFrame, size: int) -> pa.Table:
-    return rows.orderBy(uniform("vectors", F.col("vec_id")), "vector").limit(size).toArrow()
+def _sample(rows: DataFrame, size: int, purpose: str) -> pa.Table:
+    return rows.orderBy(uniform(purpose, F.col("vec_id")), "vector").limit(size).toArrow()
 
 
 def _cluster(points: np.ndarray, count: int) -> np.ndarray:
