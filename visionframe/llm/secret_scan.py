@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
+import math
 from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visionframe.llm.randomness import with_randomness
+from visionframe.llm.randomness import ENCODINGS, with_randomness
 from visionframe.llm.text import DOCUMENT_KEY, document_key, let, substrings, text_or_empty, with_findings
+from visionframe.operators.ordering import rows_before
 from visionframe.runtime import pinned
 
-# The kinds of span, in the order that breaks ties. Matches of the last are only candidates for the tests.
 PATTERNS = {
     "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"AKIA[A-Z0-9]{12,}",
     "hex": r"[0-9a-f]{32,}",
-    "random": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}",
 }
+# The kinds of span, in the order that breaks ties.
+KINDS = (*PATTERNS, "random")
 MIN_ASSIGNED_CHARS = 8
 
-# Every span holds an assigned value, or a run of 16 token characters. These are spelt out because Java looks single
-# characters up in a table, but tests ranges one by one.
-_TOKEN_CHARS = ascii_letters + digits + "+/_-"
-_SIGN_OF_SPAN = (
-    rf"""[^{_TOKEN_CHARS}](?:[{_TOKEN_CHARS}]{{16}}|(?<=[:=])\x20*+["']?[.={_TOKEN_CHARS}]{{{MIN_ASSIGNED_CHARS}}})"""
-)
+# These are spelt out because Java looks single characters up in a table, but tests ranges one by one.
+_ALPHANUMERIC = ascii_letters + digits
+_TOKEN_CHARS = _ALPHANUMERIC + "+/_-"
+_MIN_ACCESS_CHARS = 16
+_MIN_TESTED_CHARS = 3
+_MAX_BITS_PER_CHAR = max(math.log2(len(encoding.alphabet)) for encoding in ENCODINGS)
 
 # The p-values from which a candidate may count as random. Ordinary text is taken never to reach the first.
 PASS_MARKS = (0.05, 0.02, 0.01, 0.005, 0.002, 0.001, 0.0005)
@@ -44,20 +46,25 @@ def with_secrets(docs: DataFrame, false_discovery_rate: float = 0.1, min_bits: i
     - ``random``: a string that can hold ``min_bits`` and passes the tests of :mod:`visionframe.llm.randomness`, at a
       mark that keeps the estimated share of ordinary strings among such spans within ``false_discovery_rate``
 
+    The strings tested are the maximal runs, of three characters or more, in each of three alphabets: letters and digits
+    alone, with ``+/``, and with ``-_``. So a key in a path or a name is also tested on its own, but not one that is
+    joined to a word with nothing between them. Overlapping strings that pass become one span.
+
     Null and empty texts have no spans. Rows equal in ``doc_id``, which may be null, and in ``text`` get the same spans.
     All other columns stay as they are. No rows give no rows.
     """
     is_candidate = F.col("kind") == "random"
-    tested = with_randomness(_matches(docs).withColumn("token", F.when(is_candidate, F.col("token"))))
+    shortest = max(math.ceil(min_bits / _MAX_BITS_PER_CHAR), _MIN_TESTED_CHARS)
+    tested = with_randomness(_matches(docs, shortest).withColumn("token", F.when(is_candidate, F.col("token"))))
     stratum = F.struct("encoding", F.floor(2 * F.log2(F.length("token"))).alias("length_band")).alias("stratum")
     p_random = F.when(F.col("bits") >= min_bits, F.col("p_random")).alias("p_random")
     token_id = F.xxhash64("token").alias("id")
-    found = pinned(tested.select(DOCUMENT_KEY, "kind", "start", "end", stratum, p_random, token_id))
+    found = pinned(_without_covered(tested.select(DOCUMENT_KEY, "kind", "start", "end", stratum, p_random, token_id)))
 
     # There is a row for each encoding and each of at most 62 length bands.
     marks = F.broadcast(_pass_marks(found, false_discovery_rate))
-    spans = found.join(marks, "stratum", "left").where(~is_candidate | (F.col("p_random") >= F.col("mark")))
-    order = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind")).alias("order")
+    spans = _merged(found.join(marks, "stratum", "left").where(~is_candidate | (F.col("p_random") >= F.col("mark"))))
+    order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("order")
     ordered = F.sort_array(F.collect_list(F.struct("start", order, "end", "kind")))
     secrets = spans.groupBy(DOCUMENT_KEY).agg(F.transform(ordered, lambda s: s.dropFields("order")).alias("secrets"))
     return with_findings(docs, secrets).withColumn("secrets", F.coalesce("secrets", F.array().cast(_SPANS)))
@@ -79,19 +86,40 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", **settings:
     return with_secrets(docs, **settings).withColumn("text", text).drop("secrets")
 
 
-def _matches(docs: DataFrame) -> DataFrame:
-    """One row for each leftmost, non-overlapping match of each kind, with its ``token``, ``start`` and ``end``.
+def _candidate_patterns(shortest: int) -> list[str]:
+    """Maximal runs of base62 and of both forms of base64. The latter need a sign of their own, so none match alike."""
+
+    def run(signs: str) -> str:
+        alphabet = f"[{_ALPHANUMERIC}{signs}]"
+        has_sign = f"(?=[{_ALPHANUMERIC}]*+[{signs}])" if signs else ""
+        return f"(?<!{alphabet}){has_sign}{alphabet}{{{shortest},}}"
+
+    return [run(signs) for signs in ("", "+/", "_-")]
+
+
+def _sign_of_span(shortest: int) -> str:
+    """Every span holds an assigned value, or a run of token characters as long as an access key id or a candidate."""
+    run = f"[{_TOKEN_CHARS}]{{{min(shortest, _MIN_ACCESS_CHARS)}}}"
+    return rf"""[^{_TOKEN_CHARS}](?:{run}|(?<=[:=])\x20*+["']?[.={_TOKEN_CHARS}]{{{MIN_ASSIGNED_CHARS}}})"""
+
+
+def _matches(docs: DataFrame, shortest: int) -> DataFrame:
+    """One row for each leftmost, non-overlapping match of each pattern: its ``kind``, ``token``, ``start`` and ``end``.
+
+    Those of kind ``random`` are only candidates for the tests, and have ``shortest`` characters or more.
 
     Spark gives no offsets of matches, so they are summed from the lengths of the matches and of the gaps between them.
     One pass first rules out the texts that cannot hold a span, which spares most of them the passes for each kind.
     """
     text = text_or_empty()
 
-    def of_kind(kind: str, pattern: str) -> Column:
+    def of_pattern(search: int, kind: str, pattern: str) -> Column:
+        origin = F.lit(search).alias("search"), F.lit(kind).alias("kind")
+
         def described(tokens: Column, gaps: Column) -> Column:
             def describe(token: Column, number: Column) -> Column:
                 step = (F.length(gaps[number]) + F.length(token)).alias("step")
-                return F.struct(F.lit(kind).alias("kind"), number.alias("number"), token.alias("token"), step)
+                return F.struct(*origin, number.alias("number"), token.alias("token"), step)
 
             return F.transform(tokens, describe)
 
@@ -100,15 +128,32 @@ def _matches(docs: DataFrame) -> DataFrame:
 
         return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
-    of_all_kinds = F.concat(*(of_kind(*entry) for entry in PATTERNS.items()))
-    suspects = docs.where(F.concat(F.lit(" "), text).rlike(_SIGN_OF_SPAN))
+    patterns = [*PATTERNS.items(), *(("random", pattern) for pattern in _candidate_patterns(shortest))]
+    of_all_kinds = F.concat(*(of_pattern(search, *entry) for search, entry in enumerate(patterns)))
+    suspects = docs.where(F.concat(F.lit(" "), text).rlike(_sign_of_span(shortest)))
     rows = suspects.select(document_key(), "text").select(DOCUMENT_KEY, F.inline(of_all_kinds))
-    end = F.sum("step").over(Window.partitionBy(DOCUMENT_KEY, "kind").orderBy("number"))
+    end = F.sum("step").over(Window.partitionBy(DOCUMENT_KEY, "search").orderBy("number"))
     placed = rows.repartition(DOCUMENT_KEY).distinct().withColumn("end", end)
     has_value = F.length(F.regexp_extract("token", PATTERNS["assign"], 2)) >= MIN_ASSIGNED_CHARS
     return placed.withColumn("start", F.col("end") - F.length("token")).where((F.col("kind") != "assign") | has_value)
 
 
+def _without_covered(found: DataFrame) -> DataFrame:
+    """Drop the parts of strings that pass every mark. They add to no span, so they must not count as discoveries."""
+    earlier = rows_before([DOCUMENT_KEY, "kind"], ["start", F.desc("end")])
+    reach = F.max(F.when(F.col("p_random") >= PASS_MARKS[0], F.col("end"))).over(earlier)
+    return found.withColumn("reach", F.coalesce(reach, F.lit(0))).where(F.col("end") > F.col("reach")).drop("reach")
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join the overlapping spans of each kind in each document."""
+    by, order = [DOCUMENT_KEY, "kind"], ["start", "end"]
+    reach = F.coalesce(F.max("end").over(rows_before(by, order)), F.lit(0))
+    opened = spans.repartition(DOCUMENT_KEY).withColumn("opening", F.when(F.col("start") >= reach, F.col("start")))
+    joined = opened.withColumn("start", F.max("opening").over(Window.partitionBy(*by).orderBy(*order)))
+    return joined.groupBy(*by, "start").agg(F.max("end").alias("end"))
+
+
 def _pass_marks(found: DataFrame, false_discovery_rate: float) -> DataFrame:
     """The lowest pass ``mark`` of each stratum at which the estimated false discovery rate holds.
 
