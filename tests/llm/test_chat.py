@@ -47,9 +47,8 @@ def test_odd_turns_round_trip(spark, scattered, turns_per_part):
     ]
     turns += turns[:20] + [(50, 0, "assistant", prose(0, 100_000))]
     chats = format_chats(with_clashes(table(spark, turns), ["part", "count", "pieces"]), turns_per_part=turns_per_part)
-    read = chats.select(
-        "conv_id", "part", parse_turns(F.col("formatted")), masked_texts(F.col("formatted"), F.col("loss_spans"))
-    )
+    parsed = parse_turns(F.col("formatted"), F.col("continued_role"))
+    read = chats.select("conv_id", "part", parsed, masked_texts(F.col("formatted"), F.col("loss_spans")))
     parts, digests = read.orderBy("part").collect(), {row.conv_id: row for row in chat_digests(chats).collect()}
     assert max(len(part[2]) for part in parts) <= turns_per_part and digests.keys() == {turn[0] for turn in turns}
     for conv_id, digest in digests.items():
@@ -62,5 +61,14 @@ def test_odd_turns_round_trip(spark, scattered, turns_per_part):
         assert digest[1:5] == (len(own), turns_sha256, len(masked), loss_sha256)
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 3])
+def test_cuts_do_not_change_the_formatted_text(spark, turns_per_part):
+    roles = ["user"] * 3 + ["assistant"] * 7 + [None] * 3 + ["a\n<|b"] * 3
+    turns = table(spark, [(None, turn, role, f"text {turn}") for turn, role in enumerate(roles)])
+    whole, cut = format_chats(turns), format_chats(turns, turns_per_part=turns_per_part)
+    assert chat_digests(cut).collect() == chat_digests(whole).collect()
+    assert "".join(row.formatted for row in cut.orderBy("part").collect()) == whole.first().formatted
+
+
 def test_no_turns(spark):
     assert chat_digests(format_chats(table(spark, []))).collect() == []

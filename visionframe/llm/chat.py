@@ -33,7 +33,9 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
 
     Gives ``conv_id``, ``part``, ``n_parts``, the ``formatted`` text and its ``loss_spans``: the ``start`` and ``end``,
     in code points, of each text of ``trained_role``. A conversation is one part, numbered 0, unless it has more than
-    ``turns_per_part`` turns; it then goes on in further parts, so that no task has to hold all of it.
+    ``turns_per_part`` turns; it then goes on in further parts, so that no task has to hold all of it. The parts
+    joined in order are the same text wherever they were cut. A part that begins inside a message has that message's
+    role as its ``continued_role``, which is otherwise null.
 
     Turns are ordered by ``turn``, nulls last, and ties by role and text. Every row is a turn, repeated rows too. A null
     role or text is empty, and the null ``conv_id`` is one conversation. Other columns are ignored. No rows give none.
@@ -45,15 +47,35 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
         text_or_empty().alias("text"),
     )
     rows = _in_parts(turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn")), turns_per_part)
-    pieces = _pieces(let(F.sort_array(F.collect_list("turn")), _messages), trained_role)
-    parts = rows.groupBy("conversation", "part", "n_parts").agg(pieces.alias("pieces"))
+    shift, role = F.col("shift"), F.col("turn.role")
+    grouped = rows.groupBy("conversation", "part", "n_parts").agg(
+        F.sort_array(F.collect_list(F.when(shift == 0, F.col("turn")))).alias("turns"),
+        F.first(F.when(shift == 1, role), ignorenulls=True).alias("role_before"),
+        F.first(F.when(shift == -1, role), ignorenulls=True).alias("role_after"),
+    )
+    edges = {
+        "continued_role": F.when(F.col("role_before") == F.element_at("turns", 1)["role"], F.col("role_before")),
+        "goes_on": F.col("role_after").eqNullSafe(F.element_at("turns", -1)["role"]),
+    }
+    continues, goes_on = F.col("continued_role").isNotNull(), F.col("goes_on")
+    pieces = let(let(F.col("turns"), _messages), lambda messages: _pieces(messages, trained_role, continues, goes_on))
+    parts = grouped.withColumns(edges).withColumn("pieces", pieces)
     formatted = F.array_join(F.transform("pieces", lambda p: F.concat(p["before"], p["text"], p["after"])), "")
     loss_spans = _loss_spans(F.col("pieces")).alias("loss_spans")
-    return parts.select("conversation.conv_id", "part", "n_parts", formatted.alias("formatted"), loss_spans)
+    return parts.select(
+        "conversation.conv_id", "part", "n_parts", formatted.alias("formatted"), loss_spans, "continued_role"
+    )
 
 
-def parse_turns(formatted: Column) -> Column:
-    """The ``role`` and ``text`` of each turn of a formatted text, as they were before formatting."""
+def parse_turns(formatted: Column, continued_role: Column | None = None) -> Column:
+    """The ``role`` and ``text`` of each turn of a formatted text, as they were before formatting.
+
+    A part that begins inside a message cannot be read without its ``continued_role``, and raises an error.
+    """
+    unknown = F.raise_error("A part that begins inside a message needs its continued_role.")
+    role = unknown if continued_role is None else F.coalesce(continued_role, unknown)
+    reopened = F.concat(_header(role), F.substr(formatted, F.lit(len(SEPARATOR) + 1)))
+    whole = F.when(formatted.startswith(SEPARATOR), reopened).otherwise(formatted)
 
     def turns_of(message: Column) -> Column:
         header = F.substring_index(message, "\n", 1)
@@ -61,7 +83,7 @@ def parse_turns(formatted: Column) -> Column:
         texts = F.split(F.substr(message, F.length(header) + 2), re.escape(SEPARATOR))
         return F.transform(texts, lambda text: F.struct(role.alias("role"), unescape(text).alias("text")))
 
-    return F.flatten(F.transform(F.array_remove(F.split(formatted, re.escape(END)), ""), turns_of))
+    return F.flatten(F.transform(F.array_remove(F.split(whole, re.escape(END)), ""), turns_of))
 
 
 def masked_texts(formatted: Column, loss_spans: Column) -> Column:
@@ -78,8 +100,11 @@ def unescape(text: Column) -> Column:
 
 
 def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part`` and ``n_parts``. Turns are counted on ids alone, and only long conversations are ranked."""
-    whole = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    """Add ``part`` and ``n_parts``. Turns are counted on ids alone, and only long conversations are ranked.
+
+    A turn beside a cut is copied to the part across it. ``shift`` is -1 or 1 for such a copy, and 0 for all other rows.
+    """
+    whole = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long"), "shift": F.lit(0)}
     long = pinned(rows.groupBy("conversation").count().where(F.col("count") > turns_per_part))
     if not (how_many := long.count()):
         return rows.withColumns(whole)
@@ -91,8 +116,11 @@ def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     to_rank = pinned(counted.where(F.col("count").isNotNull()).withColumn("copy", F.monotonically_increasing_id()))
     parts = {"part": floor_div(F.col("position"), turns_per_part), "n_parts": ceil_div(F.col("count"), turns_per_part)}
     ranked = number_rows(to_rank, ["turn", "copy"], ["conversation"]).withColumns(parts)
+    around = F.sequence(F.greatest(F.col("position") - 1, F.lit(0)), F.least(F.col("position") + 1, F.col("count") - 1))
+    shifts = F.array_distinct(F.transform(around, lambda position: floor_div(position, turns_per_part) - F.col("part")))
+    copied = ranked.withColumn("shift", F.explode(shifts)).withColumn("part", F.col("part") + F.col("shift"))
     short = counted.where(F.col("count").isNull()).drop("count").withColumns(whole)
-    return short.union(ranked.select(*short.columns))
+    return short.union(copied.select(*short.columns))
 
 
 def _messages(turns: Column) -> Column:
@@ -115,17 +143,24 @@ def _messages(turns: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.size(turns) - 1), F.array().cast("array<int>"), add, finish)
 
 
-def _pieces(messages: Column, trained_role: str) -> Column:
-    """Each escaped ``text`` with the control strings ``before`` and ``after`` it, and whether it ``is_trained`` on."""
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(START), F.replace(escape(role), F.lit("\n"), F.lit(LINE_BREAK_IN_ROLE)), F.lit("\n"))
+
+
+def _pieces(messages: Column, trained_role: str, continues: Column, goes_on: Column) -> Column:
+    """Each escaped ``text`` with the control strings ``before`` and ``after`` it, and whether it ``is_trained`` on.
+
+    The first message is not opened if it ``continues`` one of the part before, nor the last closed if it ``goes_on``.
+    """
 
-    def of_message(message: Column) -> Column:
-        role = F.replace(escape(message["role"]), F.lit("\n"), F.lit(LINE_BREAK_IN_ROLE))
+    def of_message(message: Column, number: Column) -> Column:
+        opens, closes = (number > 0) | ~continues, (number < F.size(messages) - 1) | ~goes_on
 
         def piece(text: Column, place: Column) -> Column:
             return F.struct(
-                F.when(place == 0, F.concat(F.lit(START), role, F.lit("\n"))).otherwise(SEPARATOR).alias("before"),
+                F.when(opens & (place == 0), _header(message["role"])).otherwise(SEPARATOR).alias("before"),
                 escape(text).alias("text"),
-                F.when(place == F.size(message["texts"]) - 1, END).otherwise("").alias("after"),
+                F.when(closes & (place == F.size(message["texts"]) - 1), END).otherwise("").alias("after"),
                 (message["role"] == trained_role).alias("is_trained"),
             )
 

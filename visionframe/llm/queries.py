@@ -56,7 +56,7 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
 
     A digest cannot be put together from parts, so only a conversation of several parts has its texts shuffled.
     """
-    turns = chat.parse_turns(F.col("formatted"))
+    turns = chat.parse_turns(F.col("formatted"), F.col("continued_role"))
     masked = F.array_join(chat.masked_texts(F.col("formatted"), F.col("loss_spans")), "")
     transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
 
