@@ -11,7 +11,7 @@ from tests.support.compare import executed_plan
 from visionframe.llm.chat import format_chats, masked_texts, parse_turns
 from visionframe.llm.queries import chat_digests
 from visionframe.llm.tables import SCHEMAS
-from visionframe.runtime import small_frame
+from visionframe.runtime import pinned, small_frame
 
 FRAGMENTS = ["<", "|", ">", "\\", "\n", "a", "$1", "\U0001f600"]
 FRAGMENTS += ["<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<|newline|>"]
@@ -70,5 +70,13 @@ def test_cuts_do_not_change_the_formatted_text(spark, turns_per_part):
     assert "".join(row.formatted for row in cut.orderBy("part").collect()) == whole.first().formatted
 
 
+def test_only_cut_conversations_are_streamed_and_none_is_gathered_in_one_row(spark, scattered):
+    turns = table(spark, [(1, turn, "assistant", f"é{turn}") for turn in range(40)] + [(2, 0, "user", "hi")])
+    whole, cut = chat_digests(format_chats(turns)), chat_digests(pinned(format_chats(turns, turns_per_part=2)))
+    assert sorted(cut.collect()) == sorted(whole.collect())
+    assert "collect_list" not in executed_plan(cut)
+    assert "MapInArrow" in executed_plan(cut) and "MapInArrow" not in executed_plan(whole)
+
+
 def test_no_turns(spark):
     assert chat_digests(format_chats(table(spark, []))).collect() == []

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from visionframe.llm import (
     chat,
@@ -54,25 +60,34 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def chat_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, and give counts and SHA-256 digests of their turns and of their loss masks.
 
-    A digest cannot be put together from parts, so only a conversation of several parts has its texts shuffled.
+    A digest cannot be put together from parts, and Spark's ``sha2`` needs a whole text in one row. So conversations of
+    several parts, and only those, are streamed through Python.
     """
     turns = chat.parse_turns(F.col("formatted"), F.col("continued_role"))
     masked = F.array_join(chat.masked_texts(F.col("formatted"), F.col("loss_spans")), "")
     transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-
-    def digest(text: Column) -> Column:
-        held = F.when(F.col("n_parts") == 1, F.sha2(text, 256)).otherwise(text).alias("held")
-        joined = F.array_join(F.sort_array(F.collect_list(F.struct("part", held)))["held"], "")
-        return F.when(F.max("n_parts") == 1, joined).otherwise(F.sha2(joined, 256))
-
-    parts = formatted.withColumns({"turns": turns, "masked": masked})
-    return parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        digest(F.array_join(transcript, "")).alias("turns_sha256"),
-        F.sum(F.length("masked")).alias("loss_chars"),
-        digest(F.col("masked")).alias("loss_sha256"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
+    parts = formatted.withColumns({"turns": turns, "masked": masked}).select(
+        "conv_id",
+        "part",
+        "n_parts",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(transcript, "").cast("binary").alias("transcript"),
+        F.length("masked").cast("long").alias("loss_chars"),
+        F.col("masked").cast("binary").alias("masked"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    is_cut = F.col("n_parts") > 1
+    digests = parts.where(~is_cut).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2("masked", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
+    if formatted.where(is_cut).isEmpty():
+        return digests
+    return digests.union(_streamed_digests(parts.where(is_cut), digests.schema))
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -140,6 +155,25 @@ def tokenizer_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def _streamed_digests(parts: DataFrame, schema: StructType) -> DataFrame:
+    """Hash each conversation part by part. Spark's sort can spill, so a task needs memory for one batch of parts."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch.slice(number, 1).to_pylist()[0] for batch in batches for number in range(batch.num_rows))
+        for conv_id, own in groupby(rows, key=lambda row: row["conv_id"]):
+            turns, loss = hashlib.sha256(), hashlib.sha256()
+            counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+            for part in own:
+                turns.update(part["transcript"])
+                loss.update(part["masked"])
+                counts = {name: count + part[name] for name, count in counts.items()}
+            row = {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **counts}
+            yield pa.RecordBatch.from_pylist([row], arrow_schema)
+
+    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest, schema)
+
+
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return on_all_cores(read_corpus_table(spark, tables, "documents"))
 
