@@ -20,6 +20,9 @@ QUERIES = [
     queries.nearest_neighbours,
     queries.near_duplicates,
     queries.quality_verdicts,
+    queries.source_divergence,
+    queries.benchmark_leaks,
+    queries.vector_codes,
     corpus_pipeline.run,
 ]
 

@@ -27,3 +27,27 @@ def contents_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The inverse of :func:`contents_of`; nothing is copied."""
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
+def list_array(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """``values`` cut into lists at ``bounds``, which run from 0 to their number."""
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+
+
+def distinct_rows(left: pa.Array | np.ndarray, right: pa.Array | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of one row for each distinct pair of values, and for every row the number of its pair.
+
+    NumPy columns hold integers whose ranges multiply to less than 2^63, and those on the right are not negative.
+    """
+    high, low = (c if isinstance(c, np.ndarray) else c.dictionary_encode().indices.to_numpy() for c in (left, right))
+    pairs = pa.array(high.astype(np.int64) * (int(low.max(initial=0)) + 1) + low).dictionary_encode()
+    kinds, examples = pairs.indices.to_numpy().astype(np.int64), np.empty(len(pairs.dictionary), np.int64)
+    examples[kinds] = np.arange(len(kinds))
+    return examples, kinds
+
+
+def sums_by(kinds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The sum of the integers of each kind, exactly; ``np.bincount`` would add them as floats."""
+    sums = np.zeros(kinds.max(initial=-1) + 1, np.int64)
+    np.add.at(sums, kinds, values)
+    return sums

@@ -15,19 +15,23 @@ from pyspark.sql.types import StructType
 
 from visionframe.llm import (
     chat,
+    decontamination,
+    divergence,
     language,
     mixing,
     neighbours,
     packing,
     passages,
     quality,
+    quantization,
     secret_scan,
     simhash,
     toxicity,
 )
 from visionframe.llm.tables import read_corpus_table
 from visionframe.llm.tokens import tokenize_pieces
-from visionframe.runtime import on_all_cores
+from visionframe.operators.keys import salted_join
+from visionframe.runtime import on_all_cores, pinned
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -143,6 +147,45 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return judged.select("doc_id", *signals, "base_failed", "kept", "n_removed_lines", "n_removed_words", "depleted")
 
 
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """For each language and source: all other sources by distance (``pair``), and its 50 typical terms (``term``)."""
+    shares = divergence.term_shares(_documents(spark, tables))
+    pairs, terms = (
+        rows.toDF("lang", "source", "item", "value", "rank").withColumn("part", F.lit(part))
+        for part, rows in (("pair", shares.source_distances()), ("term", shares.typical_terms()))
+    )
+    return pairs.union(terms).select("lang", "source", "part", "item", "value", "rank")
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document lie in 10-word windows of benchmark items, and a digest of those items' ids."""
+    leaks = decontamination.find_leaks(_documents(spark, tables), read_corpus_table(spark, tables, "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return leaks.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each vector's 8-byte code in hex and its error, the error of its whole label, and a digest of the codebooks.
+
+    The null label is a label like any other. A sum of errors beyond the range of a long is null.
+    """
+    vectors = read_corpus_table(spark, tables, "embeddings")
+    codebooks = quantization.fit_codebooks(vectors)
+    coded = pinned(codebooks.encode(vectors).select("vec_id", "code", "error", F.struct("label").alias("label")))
+    summed = F.when(F.count("error") == F.count("*"), F.try_sum("error")).alias("label_error")
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    return salted_join(coded, coded.groupBy("label").agg(summed), ["label"], "inner", ["vec_id"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
 def rotating_schedules(docs: DataFrame) -> DataFrame:
     """The ``ROTATING_SCHEDULES`` dealt in turn to the sources, in order of code points with null last."""
     turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
