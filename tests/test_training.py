@@ -223,9 +223,9 @@ def sequential_run(inputs, labels, batches, rates, is_adam):
 
 
 @pytest.mark.parametrize("optimizer", [Adam(), Momentum()], ids=["adam", "momentum"])
-@pytest.mark.parametrize(("partitions", "partitions_per_leg"), [(1, 8_192), (7, 12)])
-def test_mini_batches_equal_a_sequential_run(spark, monkeypatch, optimizer, partitions, partitions_per_leg):
-    monkeypatch.setattr(minibatch, "PARTITIONS_PER_LEG", partitions_per_leg)
+@pytest.mark.parametrize(("partitions", "steps_per_save"), [(1, 500), (7, 4)])
+def test_mini_batches_equal_a_sequential_run(spark, monkeypatch, optimizer, partitions, steps_per_save):
+    monkeypatch.setattr(minibatch, "STEPS_PER_SAVE", steps_per_save)
     random = np.random.default_rng(0)
     labels = random.integers(4, size=700)
     inputs = np.column_stack([random.normal(size=(700, 4)) + np.eye(4)[labels], np.ones(700)])

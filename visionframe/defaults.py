@@ -19,7 +19,7 @@ CHANNEL_STDS = (0.229, 0.224, 0.225)
 SEED = 23
 VALID_SHARE = Fraction(1, 5)
 BATCH_SIZE = 16
-# Every training step is a Spark job, so training takes larger batches than a single machine would.
+# Many tasks share each step, so training takes larger batches than a single machine would.
 TRAINING_BATCH_SIZE = 128
 EPOCHS = 30
 FINAL_EPOCH = EPOCHS - 1

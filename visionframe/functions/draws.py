@@ -11,53 +11,7 @@ from pyspark.sql import functions as F
 
 from visionframe.defaults import SEED
 
-# The ranges of the random augmentations: degrees of rotation, and the brightness and contrast factors.
-ANGLES = (-25.0, 25.0)
-BRIGHTNESS = (0.0, 1.25)
-CONTRAST = (0.75, 1.25)
-
-# One augmentation of one picture. A step whose fields are null is not applied.
-DRAW_TYPE = (
-    "struct<angle: double, hflip: boolean, vflip: boolean, "
-    "brightness: double, contrast: double, brightness_first: boolean>"
-)
-
 
 def uniform(purpose: str, *keys: Column, seed: int = SEED) -> Column:
     """A value in [0, 1) that is independent for each purpose and each combination of keys."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), *keys), 11) / 2.0**53
-
-
-def view_draw(*keys: Column, seed: int = SEED) -> Column:
-    """A test-time view: a rotation and two flips, with no change of colour."""
-    return _draw(*_geometry("view", keys, seed))
-
-
-def training_draw(*keys: Column, seed: int = SEED) -> Column:
-    """A training augmentation: a rotation, two flips, and brightness and contrast in a random order."""
-    return _draw(
-        *_geometry("training", keys, seed),
-        _within(BRIGHTNESS, uniform("brightness", *keys, seed=seed)),
-        _within(CONTRAST, uniform("contrast", *keys, seed=seed)),
-        uniform("colour order", *keys, seed=seed) < 0.5,
-    )
-
-
-def no_draw() -> Column:
-    """The draw that leaves a picture as it is."""
-    return _draw()
-
-
-def _geometry(purpose: str, keys: tuple[Column, ...], seed: int) -> list[Column]:
-    angle, hflip, vflip = (uniform(f"{purpose} {part}", *keys, seed=seed) for part in ("angle", "hflip", "vflip"))
-    return [_within(ANGLES, angle), hflip < 0.5, vflip < 0.5]
-
-
-def _within(bounds: tuple[float, float], share: Column) -> Column:
-    low, high = bounds
-    return share * (high - low) + low
-
-
-def _draw(*leading_fields: Column) -> Column:
-    unused = DRAW_TYPE.count(":") - len(leading_fields)
-    return F.struct(*leading_fields, *[F.lit(None)] * unused).cast(DRAW_TYPE)

@@ -91,23 +91,9 @@ def normalize(picture: np.ndarray, dtype: type = np.float64) -> np.ndarray:
     return tensor
 
 
-def augment(picture: np.ndarray, draw: Mapping[str, Any]) -> np.ndarray:
-    """Apply a draw from :mod:`visionframe.functions.draws`: turn and flip, then change brightness and contrast."""
-    if draw["angle"] is not None:
-        picture = _turn_and_flip(picture, math.radians(draw["angle"]), draw["hflip"], draw["vflip"])
-    if draw["brightness"] is not None:
-        picture = _recolour(picture, draw["brightness"], draw["contrast"], draw["brightness_first"])
-    return picture
-
-
-def augmented_tensor(picture: np.ndarray, draw: Mapping[str, Any]) -> np.ndarray:
-    """Augmented and normalised. Single precision halves a network's time, and is ample beside the random changes."""
-    return normalize(augment(picture, draw), np.float32)
-
-
 def exact_tensor(picture: np.ndarray, draw: Mapping[str, Any]) -> np.ndarray:
-    """Like :func:`augmented_tensor` for a training draw, but in double precision and without rounding any level."""
-    levels = _turn_and_flip(picture, math.radians(draw["angle"]), draw["hflip"], draw["vflip"]).astype(np.float64)
+    """The standard training augmentation of a draw, normalised in double precision and without rounding any level."""
+    levels = turn_and_flip(picture, draw["angle"], draw["hflip"], draw["vflip"]).astype(np.float64)
     for brighten in (draw["brightness_first"], not draw["brightness_first"]):
         factor = draw["brightness"] if brighten else draw["contrast"]
         pivot = 0.0 if brighten else (levels.reshape(-1, 3) @ GREY_WEIGHTS).mean()
@@ -130,16 +116,20 @@ def pixels_at(picture: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.
     return with_border(picture, 1).reshape(-1, 3).take(places.astype(np.intp), axis=0)
 
 
-def _turn_and_flip(picture: np.ndarray, angle: float, hflip: bool, vflip: bool) -> np.ndarray:
-    """Turn counter-clockwise about the centre, by nearest pixel. A flip only reverses the output's coordinates."""
+def flipped(picture: np.ndarray, hflip: bool = False, vflip: bool = False) -> np.ndarray:
+    return picture[:: -1 if vflip else 1, :: -1 if hflip else 1]
+
+
+def turn_and_flip(picture: np.ndarray, angle: float, hflip: bool = False, vflip: bool = False) -> np.ndarray:
+    """Turn by degrees counter-clockwise about the centre, by nearest pixel. A flip only reverses an output axis."""
     height, width = picture.shape[:2]
     x = (np.arange(width) + 0.5 - width / 2) * (-1 if hflip else 1)
     y = (np.arange(height)[:, None] + 0.5 - height / 2) * (-1 if vflip else 1)
-    cos, sin = math.cos(angle), math.sin(angle)
+    cos, sin = math.cos(math.radians(angle)), math.sin(math.radians(angle))
     return pixels_at(picture, np.floor(height / 2 + x * sin + y * cos), np.floor(width / 2 + x * cos - y * sin))
 
 
-def _recolour(picture: np.ndarray, brightness: float, contrast: float, brightness_first: bool) -> np.ndarray:
+def recolour(picture: np.ndarray, brightness: float, contrast: float, brightness_first: bool) -> np.ndarray:
     """Both steps map levels to levels, so they are worked out for the 256 levels and applied as one look-up."""
     before, after = (brightness, 1.0) if brightness_first else (1.0, brightness)
     unsaturated = picture if before <= 1 else picture.clip(0, round(255 / before))

@@ -54,11 +54,11 @@ def rounded(value: Column, decimals: int) -> Column:
     return F.floor(value * scale + 0.5) / scale
 
 
-def floor_div(numerator: Column, denominator: int) -> Column:
+def floor_div(numerator: Column, denominator: Column | int) -> Column:
     """Exact integer division of a count."""
     return F.call_function("div", numerator, F.lit(denominator))
 
 
-def ceil_div(numerator: Column, denominator: int) -> Column:
+def ceil_div(numerator: Column, denominator: Column | int) -> Column:
     """Exact integer division of a count, rounded up."""
     return floor_div(numerator + (denominator - 1), denominator)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visionframe.defaults import FINAL_EPOCH
@@ -10,8 +10,10 @@ from visionframe.jobs.data_folder import DataFolder
 from visionframe.jobs.predict import predict
 from visionframe.jobs.recipes import KEEP_BEST, Recipe
 from visionframe.jobs.train import train_classifier
+from visionframe.operators.manifests import both_manifests
 from visionframe.operators.scoring import by_name
 from visionframe.sources.checkpoints import restore_networks
+from visionframe.sources.versions import VersionedFolder
 
 
 def run_experiment(
@@ -27,12 +29,35 @@ def run_experiment(
     """Train into ``output/training`` and predict into ``output/prediction`` with the weights read back from there.
 
     Returns the predictions with the kept ``best_epoch`` and its ``valid_auc``, which is null if the recipe tracks none.
-    If the job is started again after a stop, a training that had finished is not repeated.
+    If the job is started again after a stop, a training that had finished is not repeated. The recipe's augmentation
+    applies to all three splits, and with its ``trace`` set, :func:`read_trace` shows what became of every example.
     """
     training = f"{output}/training"
     results = train_classifier(data, checkpoints, model, training, recipe, frozen=frozen, start_epoch=start_epoch)
     best = results.history().where("is_best").first().asDict()
     networks = restore_networks(results.best_checkpoints(), n_classes=len(data.classes))
-    predictions = predict(data, by_name(networks), f"{output}/prediction", seed=recipe.seed)
+    options = {"seed": recipe.seed, "augmentation": recipe.augmentation, "keep_features": recipe.trace}
+    predictions = predict(data, by_name(networks), f"{output}/prediction", **options)
+    if recipe.trace:
+        _write_trace(data, results.scores(), output)
     auc = F.lit(best.get("combined_auc")).cast("double")
     return predictions.withColumns({"best_epoch": F.lit(best["epoch"]), "valid_auc": auc})
+
+
+def read_trace(spark: SparkSession, output: str) -> DataFrame:
+    """One row per manifest line and ``pass_no``, which is an epoch or a test view, of a traced experiment.
+
+    It has the fields of the draw, the ``step`` of a training line, and the ``features`` and ``logits``: before the
+    batch's update in training, after the epoch in validation, and under the kept weights in testing.
+    """
+    return spark.read.parquet(VersionedFolder(spark, f"{output}/trace").current())
+
+
+def _write_trace(data: DataFolder, scores: DataFrame, output: str) -> None:
+    views = data.spark.read.parquet(f"{VersionedFolder(data.spark, f'{output}/prediction').current()}/views")
+    labelled = scores.join(data.train_manifest.select("line_no", "image_id"), "line_no")
+    unlabelled = views.withColumns({"split": F.lit("test"), "pass_no": F.col("view_no")})
+    passes = both_manifests(labelled.withColumnRenamed("epoch", "pass_no"), unlabelled)
+    identity = "manifest", "line_no", "pass_no", "image_id", "label", "split"
+    with VersionedFolder(data.spark, f"{output}/trace").publish() as path:
+        passes.select(*identity, "draw.*", "step", "features", "logits").write.parquet(path)

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visionframe.defaults import SEED, TEST_VIEWS
+from visionframe.defaults import BATCH_SIZE, SEED, TEST_VIEWS
+from visionframe.functions.steps import STANDARD_AUGMENTATION, Augmentation
 from visionframe.jobs.data_folder import DataFolder
 from visionframe.models.classifier import require_logits
 from visionframe.operators.ensemble import average_views, blend_models, with_class_columns
@@ -30,12 +31,16 @@ def predict(
     weights: Sequence[float] | None = None,
     views: int = TEST_VIEWS,
     seed: int = SEED,
+    *,
+    augmentation: Augmentation = STANDARD_AUGMENTATION,
+    batch_size: int = BATCH_SIZE,
+    keep_features: bool = False,
 ) -> DataFrame:
     """Average each model over ``views`` random views of every unlabelled photo, blend them, and write the result.
 
     ``weights`` has one entry for each model; by default they are equal. Every model sees the photos at its own input
     size. Returns the stored predictions, one per line with an id. A line that is set aside has no views and null
-    probabilities.
+    probabilities. ``keep_features`` stores what each model's head saw beside the scores of the views.
     """
     shares = [1.0] * len(models) if weights is None else weights
     if len(shares) != len(models) or min(shares) <= 0:
@@ -46,18 +51,21 @@ def predict(
     usable, set_aside = data.sort_out(data.test_manifest, sorted({model.input_size for model in models.values()}))
     with VersionedFolder(data.spark, output).publish() as path:
         set_aside.write.parquet(f"{path}/set_aside")
-        scores = write_and_read(score_views(spread(usable), models, views, seed=seed), f"{path}/views")
+        options = {"augmentation": augmentation, "batch_size": batch_size, "keep_features": keep_features}
+        scores = write_and_read(score_views(spread(usable), models, views, seed=seed, **options), f"{path}/views")
         named = with_an_id(data.test_manifest).drop("fault")
-        lines = named.join(_per_line(scores, blend, data.classes), "line_no", "left")
+        lines = named.join(_per_line(scores, blend, list(augmentation.drawn("test")), data.classes), "line_no", "left")
         predictions = write_and_read(lines.fillna({"n_views": 0}), f"{path}/predictions")
         write_submission(predictions, f"{path}/submission", data.classes)
     return predictions
 
 
-def _per_line(scores: DataFrame, blend: dict[str, float], classes: Sequence[str]) -> DataFrame:
+def _per_line(scores: DataFrame, blend: dict[str, float], fields: Sequence[str], classes: Sequence[str]) -> DataFrame:
+    """The blended probabilities, and each field of the draws as a list, such as ``angles``."""
     averaged = average_views(scores, ["line_no", "model"], classes)
-    blended = blend_models(averaged, {"all": blend}, ["line_no"], classes)
-    draws = F.sort_array(F.collect_list(F.struct("view_no", "draw.angle", "draw.hflip", "draw.vflip")))
-    drawn = scores.groupBy("line_no").agg(*(draws[field].alias(f"{field}s") for field in ("angle", "hflip", "vflip")))
-    joined = blended.join(drawn, "line_no").select("line_no", "n_views", "angles", "hflips", "vflips", "probabilities")
-    return with_class_columns(joined, classes)
+    lines = blend_models(averaged, {"all": blend}, ["line_no"], classes)
+    draws = F.sort_array(F.collect_list(F.struct("view_no", "draw")))["draw"]
+    if listed := [draws[field].alias(f"{field}s") for field in fields]:
+        lines = lines.join(scores.groupBy("line_no").agg(*listed), "line_no")
+    chosen = lines.select("line_no", "n_views", *(f"{field}s" for field in fields), "probabilities")
+    return with_class_columns(chosen, classes)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from visionframe.defaults import LABEL_SMOOTHING
 from visionframe.functions import pixels
 from visionframe.models.schedules import RateSweep
 from visionframe.models.updates import Learner
-from visionframe.operators.descent import until_divergence
+from visionframe.operators.descent import Step, until_divergence
 from visionframe.operators.keys import lookup
 from visionframe.operators.manifests import named_by
 from visionframe.operators.minibatch import Regimen, plan_batches, take_steps
@@ -22,6 +23,9 @@ from visionframe.sources.ordered_csv import write_ordered_csv
 from visionframe.sources.pictures import store_pictures
 from visionframe.sources.versions import VersionedFolder
 
+# The sweep is made in so many parts, and those after the one that diverges are never started.
+_PARTS = 4
+
 
 def sweep_network(
     lines: DataFrame,
@@ -49,9 +53,8 @@ def sweep_network(
         epochs = math.ceil(sweep.steps / math.ceil(max(n, 1) / batch_size))
         regimen = Regimen(learner.optimizer, sweep, smoothing, epochs, batch_size)
 
-        batches, numbers = plan_batches(examples, n, range(epochs), regimen), range(sweep.steps if n else 0)
-        steps = take_steps(batches, n, numbers, {"copy": learner}, regimen, scratch, augment=pixels.exact_tensor)
-        made = until_divergence(by_run["copy"] for by_run in steps)
+        batches = pinned(plan_batches(examples, n, range(epochs), regimen))
+        made = until_divergence(_steps(batches, n, range(sweep.steps if n else 0), learner, regimen, scratch))
         points = [(step.number, step.rate, step.loss, running) for step, running in made]
 
     curve = small_frame(spark, points, "step int, lr double, loss double, running_loss double")
@@ -59,3 +62,13 @@ def sweep_network(
         write_ordered_csv(curve, path, "step", curve.columns)
     members = batches.select(F.col("step").cast("int"), "line_no", "label", "draw.*")
     return members.join(F.broadcast(curve), "step")
+
+
+def _steps(
+    batches: DataFrame, n: int, numbers: range, learner: Learner, regimen: Regimen, scratch: str
+) -> Iterator[Step]:
+    length = max(math.ceil(len(numbers) / _PARTS), 1)
+    for part in (numbers[first : first + length] for first in range(0, len(numbers), length)):
+        for steps in take_steps(batches, n, part, {"copy": learner}, regimen, scratch, augment=pixels.exact_tensor):
+            learner = steps["copy"].learner
+            yield steps["copy"]

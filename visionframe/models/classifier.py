@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar, Protocol
 
 import numpy as np
 from pyspark.sql import SparkSession
 
-from visionframe.defaults import INPUT_SIZE
+from visionframe.defaults import BATCH_SIZE, INPUT_SIZE
+from visionframe.models.batching import Batcher
 from visionframe.models.linear import LinearHead
 from visionframe.models.onnx import OnnxModel
 from visionframe.sources.filesystem import Location, read_file
@@ -20,7 +21,10 @@ _BACKBONE_FILE, _HEAD_FILE = "backbone.onnx", "classifier.json"
 
 
 class PictureModel(Protocol):
-    """A stored network, an ONNX file, a saved classifier, or anything picklable of your own."""
+    """A stored network, an ONNX file, a saved classifier, or anything picklable of your own.
+
+    If it also has ``batch_outputs``, from a list of pictures to one row for each, jobs call that on whole batches.
+    """
 
     @property
     def input_size(self) -> int:
@@ -61,15 +65,19 @@ class BackboneClassifier:
     def outputs(self, tensor: np.ndarray) -> np.ndarray:
         return self.head.logits(self.features(tensor))
 
+    def batch_outputs(self, tensors: Sequence[np.ndarray]) -> np.ndarray:
+        return self.head.logits(self.backbone.batch_outputs(tensors))
+
     @staticmethod
-    def together(classifiers: Sequence[BackboneClassifier]) -> Callable[[np.ndarray], list[np.ndarray]]:
-        """The outputs of several classifiers for one picture, with each distinct backbone run once."""
+    def together(classifiers: Sequence[BackboneClassifier]) -> Batcher:
+        """The features that each of several classifiers gives a picture, with each distinct backbone run once."""
 
-        def outputs(tensor: np.ndarray) -> list[np.ndarray]:
-            features = {backbone: backbone.outputs(tensor) for backbone in {each.backbone for each in classifiers}}
-            return [each.head.logits(features[each.backbone]) for each in classifiers]
+        def features(tensors: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+            backbones = [each.backbone for each in classifiers]
+            distinct = {backbone: backbone.batch_outputs(tensors) for backbone in set(backbones)}
+            return zip(*map(distinct.get, backbones), strict=True)
 
-        return outputs
+        return Batcher(features, BATCH_SIZE)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write a new folder that :func:`open_model` can read on its own, without the original backbone file."""
@@ -89,9 +97,24 @@ def open_model(spark: SparkSession, path: str, input_size: int | None = None) ->
     return BackboneClassifier(backbone, LinearHead(np.array(saved["weight"]), np.array(saved["bias"])))
 
 
+def outputs_of(model: PictureModel, batch_size: int = BATCH_SIZE) -> Batcher:
+    """The model's outputs, in batches if it takes them."""
+    if hasattr(model, "batch_outputs"):
+        return Batcher(model.batch_outputs, batch_size)
+    return Batcher.one_by_one(model.outputs)
+
+
+def features_of(network: PictureModel, batch_size: int = BATCH_SIZE) -> Batcher:
+    """Like :func:`outputs_of`, for what the ``head`` of a stored network or a saved classifier sees."""
+    if isinstance(network, BackboneClassifier):
+        return outputs_of(network.backbone, batch_size)
+    return Batcher.one_by_one(network.features)
+
+
 def output_width(model: PictureModel) -> int:
-    """How many values the model gives a picture, found by trying a blank one."""
-    return len(model.outputs(np.zeros((model.input_size, model.input_size, 3), np.float32)))
+    """How many values the model gives a picture. Unless it tells its ``n_classes``, a blank one is tried."""
+    blank = np.zeros((model.input_size, model.input_size, 3), np.float32)
+    return getattr(model, "n_classes", None) or len(model.outputs(blank))
 
 
 def require_logits(models: Mapping[str, PictureModel], n_classes: int) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -10,6 +10,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from visionframe.defaults import INPUT_SIZE
 from visionframe.functions.pixels import normalize, with_border
+from visionframe.models.batching import Batcher
 from visionframe.models.linear import LinearHead, logit_errors
 
 KERNEL = 5
@@ -103,9 +104,9 @@ class ConvNetwork:
         return self.head.logits(self.features(tensor))
 
     @staticmethod
-    def together(networks: Sequence[ConvNetwork]) -> Callable[[np.ndarray], list[np.ndarray]]:
-        """The outputs of several networks for one picture."""
-        return NetworkGroup(networks).outputs
+    def together(networks: Sequence[ConvNetwork]) -> Batcher:
+        """The features that each of several networks gives one picture."""
+        return Batcher.one_by_one(NetworkGroup(networks).features)
 
     def logits_and_gradient(self, inputs: Iterable[np.ndarray], targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``inputs`` gives each example's patches. They are used one at a time, so it may be a generator."""
@@ -142,8 +143,7 @@ class NetworkGroup:
         distinct, places = np.unique(filters, axis=0, return_inverse=True)
         self._bank = FilterBank(distinct[:, :-1].copy(), distinct[:, -1])
         self._places = np.split(places.ravel(), np.cumsum([len(network.conv.bias) for network in networks])[:-1])
-        self._heads = [network.head for network in networks]
 
-    def outputs(self, tensor: np.ndarray) -> list[np.ndarray]:
+    def features(self, tensor: np.ndarray) -> list[np.ndarray]:
         features = self._bank.embed(patches_of(tensor))
-        return [head.logits(features[places]) for head, places in zip(self._heads, self._places, strict=True)]
+        return [features[places] for places in self._places]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -19,7 +19,8 @@ class OnnxModel:
     """A :class:`visionframe.models.classifier.PictureModel`, and a model loader for ``score_with_model``.
 
     The graph takes one batch of float pictures, channels first, and its first output counts. Every Python worker reads
-    the file from shared storage itself, once, so the model's size is no burden on the tasks' closures.
+    the file from shared storage itself, once, so the model's size is no burden on the tasks' closures. A graph that
+    was exported for a fixed batch size is given batches of just that size.
     """
 
     uri: str
@@ -37,7 +38,10 @@ class OnnxModel:
         return _load(self.uri, self.modified_at)
 
     def outputs(self, tensor: np.ndarray) -> np.ndarray:
-        return self()(channels_first(tensor)[None]).ravel().astype(np.float64)
+        return self.batch_outputs([tensor])[0]
+
+    def batch_outputs(self, tensors: Sequence[np.ndarray]) -> np.ndarray:
+        return self()(np.array(list(map(channels_first, tensors)), np.float32)).astype(np.float64)
 
 
 @lru_cache(maxsize=16)
@@ -51,5 +55,14 @@ def _load(uri: str, modified_at: int) -> Callable[[np.ndarray], np.ndarray]:
     # Spark already runs one task on each core.
     options.intra_op_num_threads = 1
     session = onnxruntime.InferenceSession(read_file(uri), options, providers=["CPUExecutionProvider"])
-    name = session.get_inputs()[0].name
-    return lambda batch: session.run(None, {name: np.ascontiguousarray(batch, np.float32)})[0]
+    pictures = session.get_inputs()[0]
+    fixed_size = pictures.shape[0] if pictures.shape and isinstance(pictures.shape[0], int) else None
+
+    def run(batch: np.ndarray) -> np.ndarray:
+        size = fixed_size or len(batch)
+        filled = np.resize(batch, (-(-len(batch) // size) * size, *batch.shape[1:])) if len(batch) % size else batch
+        parts = np.split(np.ascontiguousarray(filled, np.float32), len(filled) // size)
+        outputs = [session.run(None, {pictures.name: part})[0].reshape(size, -1) for part in parts]
+        return np.concatenate(outputs)[: len(batch)]
+
+    return run

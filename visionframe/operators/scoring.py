@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +13,13 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from visionframe.defaults import BATCH_SIZE, CLASSES, INPUT_SIZE, SEED, TEST_VIEWS
 from visionframe.functions import pixels
-from visionframe.functions.draws import DRAW_TYPE
 from visionframe.functions.labels import class_name
 from visionframe.functions.pixels import Step
 from visionframe.functions.scores import softmax
+from visionframe.functions.steps import STANDARD_AUGMENTATION, Augmentation
 from visionframe.functions.vectors import argmax, as_columns, is_finite_vector
-from visionframe.models.classifier import BackboneClassifier, PictureModel
+from visionframe.models.classifier import BackboneClassifier, PictureModel, features_of, outputs_of
 from visionframe.models.convnet import STRIDE, ConvNetwork, FilterBank, network_input
-from visionframe.operators.augment import view_draws
 from visionframe.operators.images import apply_steps
 from visionframe.operators.stages import map_pictures, picture_layout, pictures_in, without_broken_pictures
 from visionframe.operators.tensors import Pool
@@ -38,21 +38,30 @@ STANDARD_STEPS = (pixels.resize, pixels.normalize, pixels.channels_first)
 
 HEAD_SCHEMA = "weight array<double>, bias array<double>, width int"
 _SCORES = "model string, epoch int, logits array<double>"
+_FEATURES = "features array<double>"
 
 
-def score_pictures(images: DataFrame, networks: Networks) -> DataFrame:
-    """One row per picture and network: its ``model``, its ``epoch`` and the unaugmented picture's ``logits``.
+def score_pictures(
+    images: DataFrame, networks: Networks, augmentation: Augmentation | None = None, keep_features: bool = False
+) -> DataFrame:
+    """One row per picture and network: its ``model``, its ``epoch`` and the picture's ``logits``.
 
-    The logits are null for a frame that is not sound. Each picture is prepared once for all the networks.
+    The logits are null for a frame that is not sound. Each picture is prepared once for all the networks. It is not
+    augmented, unless the rows have a ``draw`` for the validation steps of ``augmentation``.
     """
-    keys, members = list(networks), list(networks.values())
-    outputs, size = members[0].together(members), members[0].input_size
+    members = list(networks.values())
+    features, size = members[0].together(members), members[0].input_size
 
-    def score(picture: np.ndarray) -> Iterator[tuple]:
-        for key, logits in zip(keys, outputs(pixels.normalize(pixels.to_square(picture, size))), strict=True):
-            yield *key, logits
+    def score(picture: np.ndarray, draw: dict | None = None) -> Iterator[tuple]:
+        resized = pixels.to_square(picture, size)
+        of_all = features(pixels.normalize(augmentation.apply("valid", resized, draw) if augmentation else resized))
+        for index, (key, network) in enumerate(networks.items()):
+            own = of_all.then(itemgetter(index))
+            yield *key, own.then(network.head.logits), own if keep_features else None
 
-    return map_pictures(images, score, _SCORES, otherwise=[(*key, None) for key in keys])
+    nulls = [(*key, None, None) for key in networks]
+    scored = map_pictures(images, score, f"{_SCORES}, {_FEATURES}", ["draw"] if augmentation else [], otherwise=nulls)
+    return scored if keep_features else scored.drop("features")
 
 
 def by_name(networks: Networks) -> dict[str, PictureModel]:
@@ -60,17 +69,18 @@ def by_name(networks: Networks) -> dict[str, PictureModel]:
     return {f"{model}@{epoch}": network for (model, epoch), network in networks.items()}
 
 
-def apply_models(images: DataFrame, models: Models) -> DataFrame:
+def apply_models(images: DataFrame, models: Models, batch_size: int = BATCH_SIZE) -> DataFrame:
     """One row per picture and ``model``: its ``input_size``, and its ``outputs`` for the unaugmented picture.
 
     The outputs are in single precision, and null for a frame that is not sound.
     """
     sizes = {name: model.input_size for name, model in models.items()}
+    runners = {name: outputs_of(model, batch_size) for name, model in models.items()}
 
     def apply(picture: np.ndarray) -> Iterator[tuple]:
         tensors = {size: pixels.normalize(pixels.to_square(picture, size), np.float32) for size in set(sizes.values())}
         for name, size in sizes.items():
-            yield name, size, models[name].outputs(tensors[size])
+            yield name, size, runners[name](tensors[size])
 
     nulls = [(*entry, None) for entry in sizes.items()]
     return map_pictures(images, apply, "model string, input_size int, outputs array<double>", otherwise=nulls)
@@ -84,13 +94,23 @@ def diagnose(scored: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
 
 
 def score_views(
-    images: DataFrame, models: Models, views: int = TEST_VIEWS, key: str = "line_no", seed: int = SEED
+    images: DataFrame,
+    models: Models,
+    views: int = TEST_VIEWS,
+    key: str = "line_no",
+    seed: int = SEED,
+    *,
+    augmentation: Augmentation = STANDARD_AUGMENTATION,
+    batch_size: int = BATCH_SIZE,
+    keep_features: bool = False,
 ) -> DataFrame:
     """Let each ``model`` score ``views`` random views of its own; ``view_no`` counts through all of a picture's views.
 
     A row with an ``input_size`` has been shrunk for models of that size, and is scored by those alone. The views are
-    made and scored in the same stage, so only their draws and ``logits`` ever leave it.
+    made and scored in the same stage, so only their draws and ``logits`` ever leave it. ``keep_features`` adds what
+    each model's ``head`` saw.
     """
+    runners = {name: (features_of if keep_features else outputs_of)(it, batch_size) for name, it in models.items()}
     scorers = [entry for entry in models.items() for _ in range(views)]
 
     def score(picture: np.ndarray, draws: list[dict], shrunk_for: int | None = None) -> Iterator[tuple]:
@@ -98,12 +118,15 @@ def score_views(
             resized = pixels.to_square(picture, size)
             for index, (draw, (name, model)) in enumerate(zip(draws, scorers, strict=True)):
                 if model.input_size == size:
-                    yield name, model.outputs(pixels.augmented_tensor(resized, draw)), index, draw
+                    result = runners[name](augmentation.tensor("test", resized, draw))
+                    logits, features = (result.then(model.head.logits), result) if keep_features else (result, None)
+                    yield name, logits, index, draw, features
 
-    drawn = images.withColumn("draws", view_draws(key, len(scorers), seed))
+    drawn = images.withColumn("draws", augmentation.draws("test", key, range(len(scorers)), seed))
     reads = [name for name in ("draws", "input_size") if name in drawn.columns]
-    writes = f"model string, logits array<double>, view_no int, draw {DRAW_TYPE}"
-    return map_pictures(drawn, score, writes, reads, reads)
+    writes = f"model string, logits array<double>, view_no int, draw {augmentation.draw_type}, {_FEATURES}"
+    scored = map_pictures(drawn, score, writes, reads, reads)
+    return scored if keep_features else scored.drop("features")
 
 
 def pooled_features(images: DataFrame, filters: FilterBank, pool: Pool = Pool(8, 8, 8)) -> DataFrame:
@@ -147,10 +170,10 @@ def score_with_model(
     return without_broken_pictures(images).mapInArrow(score, schema)
 
 
-def score_features(features: DataFrame, heads: DataFrame) -> DataFrame:
+def score_features(features: DataFrame, heads: DataFrame, on: Sequence[str] = ("model",)) -> DataFrame:
     """One row per feature vector and head of its ``model``; ``logits`` is null if the vector does not fit the head.
 
-    ``heads`` has a ``model`` and the columns of ``HEAD_SCHEMA``: the weight row by row, the bias, the feature count.
+    ``heads`` has the columns ``on`` and those of ``HEAD_SCHEMA``: the weight row by row, the bias, the feature count.
     """
     width = F.col("width")
 
@@ -159,4 +182,4 @@ def score_features(features: DataFrame, heads: DataFrame) -> DataFrame:
         return F.aggregate(products, bias, lambda so_far, product: so_far + product)
 
     logits = F.when(is_finite_vector(F.col("features"), width), F.transform("bias", logit))
-    return features.join(heads, "model").withColumn("logits", logits).drop("features", "weight", "bias", "width")
+    return features.join(heads, list(on)).withColumn("logits", logits).drop("features", "weight", "bias", "width")

@@ -6,6 +6,8 @@ Spark pushes neither filters nor column pruning through such a stage, so narrow
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -17,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from visionframe.functions.pictures import FRAME_COLUMNS, PICTURE_COLUMNS, STORED_COLUMNS, is_sound_frame
+from visionframe.models.batching import Later
 from visionframe.runtime import ship_package
 from visionframe.sources.filesystem import read_file
 
@@ -31,30 +34,36 @@ def map_rows(df: DataFrame, step: RowStep, reads: Sequence[str], writes: str, dr
     """Call ``step`` with the ``reads`` columns of each row; it gives rows of the schema ``writes``.
 
     The input's columns are repeated beside each of them, except ``drops`` and those that ``writes`` replaces. Arrays of
-    floats reach ``step`` as NumPy arrays, and it may give NumPy arrays back.
+    floats reach ``step`` as NumPy arrays, and it may give NumPy arrays back. It may also give the ``Later`` results of
+    a model, whose batches then fill up across rows, however few of them Spark hands over at a time.
     """
     written = StructType.fromDDL(writes)
     carried = [name for name in df.columns if name not in (*drops, *written.names)]
     fields = to_arrow_schema(written)
 
-    def assemble(batch: pa.RecordBatch, sources: list[int], rows: list[tuple]) -> pa.RecordBatch:
-        new = [pa.array(values, field.type) for values, field in zip(zip(*rows, strict=True), fields, strict=True)]
-        repeated = [batch[name].take(sources) for name in carried]
+    def assemble(origins: list[list[pa.Array]], rows: list[tuple]) -> pa.RecordBatch:
+        columns = ([cell.get() if isinstance(cell, Later) else cell for cell in cells] for cells in zip(*rows))
+        new = [pa.array(values, field.type) for values, field in zip(columns, fields, strict=True)]
+        repeated = [pa.concat_arrays(parts) for parts in zip(*origins, strict=True)]
         return pa.RecordBatch.from_arrays(repeated + new, carried + fields.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        origins, rows, size = [], [], 0
         for batch in batches:
-            sources, rows, size = [], [], 0
+            sources = []
             for index, cells in enumerate(zip(*(batch[name] for name in reads), strict=True)):
                 for row in step(*map(_value, cells)):
                     sources.append(index)
                     rows.append(row)
                     size += sum(map(_size, row))
                     if size >= OUTPUT_BYTES:
-                        yield assemble(batch, sources, rows)
-                        sources, rows, size = [], [], 0
-            if rows:
-                yield assemble(batch, sources, rows)
+                        yield assemble([*origins, [batch[name].take(sources) for name in carried]], rows)
+                        origins, sources, rows, size = [], [], [], 0
+            if sources:
+                origins.append([batch[name].take(sources) for name in carried])
+                size += sum(map(_size, origins[-1]))
+        if rows:
+            yield assemble(origins, rows)
 
     ship_package(df.sparkSession)
     needed = df.select(*dict.fromkeys([*carried, *reads]))
@@ -114,6 +123,24 @@ def matrix_of(vectors: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
+def sorted_groups(
+    batches: Iterable[pa.RecordBatch], key: Sequence[str]
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each value of the ``key`` columns of sorted batches, with its rows in parts. No group is ever held whole."""
+
+    def runs() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            is_first = np.arange(len(batch)) == 0
+            for name in key:
+                is_first[1:] |= np.diff(batch[name].dictionary_encode("encode").indices.to_numpy()) != 0
+            starts = np.flatnonzero(is_first)
+            values = [batch[name].take(starts).to_pylist() for name in key]
+            for number, (start, end) in enumerate(pairwise([*starts, len(batch)])):
+                yield tuple(column[number] for column in values), batch.slice(start, end - start)
+
+    return ((value, map(itemgetter(1), own)) for value, own in groupby(runs(), key=itemgetter(0)))
+
+
 def _frame_array(height: int, width: int, n_channels: int, pixels: bytes) -> np.ndarray:
     """A frame as an RGB array: B,G,R is reversed, grey is repeated and alpha is dropped."""
     frame = np.frombuffer(pixels, np.uint8).reshape(height, width, n_channels)

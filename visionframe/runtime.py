@@ -124,6 +124,12 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_WIDTH)), context.defaultParallelism)
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the present executors can run at once, whatever ``spark.default.parallelism`` says."""
+    context = spark._jsc.sc()
+    return context.maxNumConcurrentTasks(context.resourceProfileManager().defaultResourceProfile())
+
+
 def limit_listing_tasks(spark: SparkSession) -> None:
     """Unless the session says otherwise, list many paths in :func:`task_count` tasks instead of one for each path."""
     _set_if_unset(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark))
