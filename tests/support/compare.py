@@ -34,6 +34,21 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled_with(df: DataFrame, column: str) -> int:
+    """Run the query, and count the rows that pass through an exchange, or a broadcast, which carries this column."""
+
+    def count(node: Any) -> int:
+        name, metrics = node.nodeName(), {"Exchange": "shuffleRecordsWritten", "BroadcastExchange": "numOutputRows"}
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return count(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        carries = name in metrics and column in list(node.schema().fieldNames())
+        below = sum(count(node.children().apply(index)) for index in range(node.children().size()))
+        return below + (node.metrics().apply(metrics[name]).value() if carries else 0)
+
+    df.collect()
+    return count(df._jdf.queryExecution().executedPlan())
+
+
 def _order(value: Any) -> tuple:
     if isinstance(value, list):
         return 3, [_order(element) for element in value]

@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visionframe.functions.vectors import ceil_div
+from visionframe.operators.bloom import BloomFilter
 from visionframe.runtime import task_count
 
 ROWS_PER_SALT = 64
 SALTED_KEYS = 10_000
 MAX_PUSHED_KEYS = 256
 MAX_BROADCAST_BYTES = 64 << 20
+MAX_RESCANS = 8
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -68,18 +70,41 @@ def having_keys(keys: DataFrame, how: str = "left_semi") -> RowFilter:
     """A filter that keeps the rows of any table whose values in the columns of ``keys`` occur there.
 
     The keys are measured first. A few values of one column become a predicate, with which Parquet skips row groups;
-    more are broadcast while they are small; beyond that the join is salted. ``left_anti`` keeps the other rows.
+    more are broadcast while they are small; beyond that a Bloom filter drops most other rows before a salted join.
+    ``left_anti`` keeps the other rows.
     """
     distinct, columns = keys.distinct(), keys.columns
-    row_bytes = F.octet_length(F.concat_ws("", *columns)) + 32 * len(columns)
-    [(count, size)] = distinct.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).collect()
+    [(count, size)] = distinct.agg(F.count("*"), F.coalesce(F.sum(row_bytes(keys)), F.lit(0))).collect()
     if len(columns) == 1 and count <= MAX_PUSHED_KEYS:
         values = [value for (value,) in distinct.collect()]
         occurs = F.col(*columns).isin(values)
         return lambda table: table.where(occurs if how == "left_semi" else ~occurs.eqNullSafe(True))
     if size <= MAX_BROADCAST_BYTES:
         return lambda table: table.join(F.broadcast(distinct), columns, how).select(*table.columns)
-    return lambda table: salted_join(table, distinct, columns, how, table.columns)
+    hashed = F.xxhash64(*(F.col(name).cast("string") for name in columns))
+    bloom = BloomFilter.of(distinct.select(hashed), count) if how == "left_semi" else None
+
+    def joined(table: DataFrame) -> DataFrame:
+        return salted_join(bloom.keep(table, hashed) if bloom else table, distinct, columns, how, table.columns)
+
+    return joined
+
+
+def row_bytes(table: DataFrame) -> Column:
+    """A generous estimate of what a row takes in a broadcast."""
+    texts = (F.col(name).cast("string") for name in table.columns)
+    return F.octet_length(F.concat_ws("", *texts)) + 32 * len(table.columns)
+
+
+def rescanned(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a file scan that is too small to keep the cores busy, without a shuffle; a larger one is left as it is.
+
+    Up to ``MAX_RESCANS`` tasks read each part of it, and each keeps its own share of the keys.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    shares = min(cores // max(scan.rdd.getNumPartitions(), 1), MAX_RESCANS)
+    share = F.pmod(F.xxhash64(key), F.lit(shares))
+    return stack([scan.where(share == number) for number in range(shares)]) if shares > 1 else scan
 
 
 def stack(parts: Sequence[DataFrame]) -> DataFrame:

@@ -15,6 +15,7 @@ from visionframe.defaults import CLASSES
 from visionframe.functions.labels import class_name, decoded_label, is_one_hot
 from visionframe.functions.paths import is_photo_path, photo_id, photo_path
 from visionframe.functions.pictures import FRAME_COLUMNS, is_sound_frame
+from visionframe.operators.frame_join import join_frames
 from visionframe.operators.keys import having_keys, lookup, stack
 
 
@@ -107,7 +108,7 @@ def attach_frames(lines: DataFrame, frames: DataFrame) -> DataFrame:
     """Add each line's frame and a ``status``: ``ok``, ``bad_frame`` if it is not sound, or ``no_frame``."""
     status = F.when(is_sound_frame(), "ok").otherwise("bad_frame")
     judged = frames.select("image_id", status.alias("status"), *FRAME_COLUMNS)
-    return lookup(lines, judged, wide=True).fillna({"status": "no_frame"})
+    return join_frames(lines, judged, keep_unmatched=True).fillna({"status": "no_frame"})
 
 
 def class_exemplars(manifest: DataFrame, frames: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
