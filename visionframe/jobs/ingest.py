@@ -1,6 +1,6 @@
 """Bringing loose files into typed tables. What cannot be read goes to a quarantine, with the reason.
 
-Each job reads its files once, and publishes good and bad rows together as one version of its output folder.
+Each job reads its files once, and commits good and bad rows together.
 """
 
 from __future__ import annotations
@@ -8,16 +8,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visionframe.defaults import CLASSES
 from visionframe.functions.pictures import FRAME_COLUMNS
 from visionframe.runtime import cached
 from visionframe.sources.csv_lines import lines_in_folder
-from visionframe.sources.folders import FileFolder
+from visionframe.sources.folders import FILES_PER_SCAN, FileFolder
 from visionframe.sources.manifests import check_manifest_lines, is_delivered_manifest
-from visionframe.sources.photos import photo_files, read_photos
+from visionframe.sources.photo_table import PhotoTable
 from visionframe.sources.pictures import write_wide
 from visionframe.sources.results import check_result_lines, is_result_file, result_values
 from visionframe.sources.tables import write_and_read
@@ -36,12 +36,15 @@ class Ingested(NamedTuple):
     quarantined: DataFrame
 
 
-def ingest_photos(spark: SparkSession, data: str, output: str) -> Ingested:
-    """Decode the photos of a data folder into frames, under ``decoded=true``, and list the other files beside them."""
-    folder = FileFolder(spark, data)
-    with VersionedFolder(spark, output).publish() as path:
-        write_photos(read_photos(folder, photo_files(folder)), path)
-    return read_ingested_photos(spark, output)
+def ingest_photos(spark: SparkSession, data: str, output: str, photos_per_chunk: int = FILES_PER_SCAN) -> Ingested:
+    """Make the table in ``output`` equal to the photos of a data folder: their frames, or why they have none.
+
+    Work is committed chunk by chunk. A stopped job goes on where it was, and a rerun opens only what is new or changed;
+    see :mod:`visionframe.sources.photo_table`.
+    """
+    table = PhotoTable(spark, output)
+    table.sync(data, photos_per_chunk)
+    return _sorted_out(table.read(), F.col("decoded"))
 
 
 def write_photos(chunks: Iterable[DataFrame], path: str) -> None:
@@ -51,11 +54,12 @@ def write_photos(chunks: Iterable[DataFrame], path: str) -> None:
 
 def read_ingested_photos(spark: SparkSession, output: str, tag: str | None = None) -> Ingested:
     """What :func:`ingest_photos` has written or the streaming ingest has appended, if wanted under one ``tag``."""
+    if tag is None and (table := PhotoTable(spark, output)).exists():
+        return _sorted_out(table.read(), F.col("decoded"))
     paths = [version.path for version in VersionedFolder(spark, output).live() if tag in (None, version.tag)]
     photos = spark.read.schema(_PHOTO_SCHEMA).option("recursiveFileLookup", True).parquet(*paths)
     # Spark infers no partitions across several versions, but it does skip files by their path.
-    decoded = F.col("_metadata.file_path").rlike("/decoded=true/[^/]+$")
-    return Ingested(photos.where(decoded).drop("reason"), photos.where(~decoded).drop(*FRAME_COLUMNS))
+    return _sorted_out(photos, F.col("_metadata.file_path").rlike("/decoded=true/[^/]+$"))
 
 
 def ingest_manifests(spark: SparkSession, folder: str, output: str, classes: Sequence[str] = CLASSES) -> Ingested:
@@ -77,5 +81,10 @@ def ingest_results(spark: SparkSession, folder: str, output: str) -> Ingested:
         return Ingested(values, write_and_read(_bad_lines(checked), f"{path}/quarantine"))
 
 
+def _sorted_out(photos: DataFrame, decoded: Column) -> Ingested:
+    file = "image_id", "n_bytes", "modified_at"
+    return Ingested(photos.where(decoded).select(*file, *FRAME_COLUMNS), photos.where(~decoded).select(*file, "reason"))
+
+
 def _bad_lines(checked: DataFrame, *further: str) -> DataFrame:
     return checked.where(F.col("status") != "ok").select("path", "line_no", *further, "status", "text")

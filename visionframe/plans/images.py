@@ -14,6 +14,7 @@ from visionframe.operators import augment, images, manifests, tensors
 from visionframe.operators.tensors import Pool
 from visionframe.runtime import on_all_cores, work_folder
 from visionframe.sources.frame_store import FrameStore
+from visionframe.sources.frame_table import FILE_BYTES
 from visionframe.sources.pictures import publish_wide
 from visionframe.sources.tables import read_frames, read_table
 
@@ -43,6 +44,17 @@ def image_store_upsert(spark: SparkSession, tables: str, output: str | None = No
     return merged.select("image_id", "action", "taken_at", "height", "width")
 
 
+def image_store_compaction(
+    spark: SparkSession, tables: str, output: str | None = None, file_bytes: int = FILE_BYTES
+) -> DataFrame:
+    """Merge the photos into the frame store and compact it. Returns every id's ``file`` and whether it is ``sound``."""
+    output = output or work_folder(spark, "frame-store")
+    image_store_upsert(spark, tables, output)
+    store = FrameStore(spark, output)
+    store.compact(file_bytes)
+    return store.with_facts().select("image_id", "file", "sound", "taken_at", "height", "width")
+
+
 def image_resize(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The corpus at the networks' input size, by nearest pixel, with a digest of each result."""
     resized = images.resize(_frames_with_source_size(spark, tables)).withColumn("sha256", F.sha2("rgb", 256))

@@ -1,91 +1,41 @@
-"""The table of decoded frames by id. A change rewrites just the files that it touches, so reading needs no join."""
+"""The table of decoded frames by id, into which newer photos are merged."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visionframe.functions.paths import is_photo_path, photo_id
-from visionframe.functions.pictures import is_sound_frame
 from visionframe.operators.keys import having_keys
-from visionframe.runtime import pinned, small_frame
+from visionframe.runtime import pinned
+from visionframe.sources.frame_table import FrameTable
 from visionframe.sources.photos import decode_file_table
-from visionframe.sources.pictures import write_wide
 from visionframe.sources.tables import SCHEMAS
-from visionframe.sources.versions import FULL, VersionedFolder
-
-_SCHEMA = SCHEMAS["leaf_images"]
-
 
-class FrameStore:
-    """Each version adds files under ``frames``, and lists under ``retired`` the earlier files that these replace.
 
-    A version takes effect whole or not at all, so a stop midway leaves the store as it was.
-    """
+class FrameStore(FrameTable):
+    """Laid out like ``leaf_images``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root
-
-    def exists(self) -> bool:
-        return bool(self._folder.versions())
-
-    def read(self) -> DataFrame:
-        """The current frames, laid out like ``leaf_images``."""
-        return self._with_file_names().drop("file")
-
-    def replace(self, frames: DataFrame) -> None:
-        """Make ``frames`` the whole table."""
-        with self._folder.publish() as path:
-            write_wide(frames, f"{path}/frames")
+        super().__init__(spark, root, SCHEMAS["leaf_images"])
 
     def merge_photos(self, files: DataFrame) -> DataFrame:
         """Add the photos of a table of files whose id is new, and let them replace frames that are older or not sound.
 
-        Returns the ``action``, ``inserted`` or ``replaced``, of each id that changed. Ids and times decide which photos
-        can win, and only those are decoded, so merging the same files again changes nothing.
+        Returns the ``action``, ``inserted`` or ``replaced``, of each id that changed. The index picks the files that
+        may hold these ids, and their ids, times and stored soundness decide which photos can win. Only those are
+        decoded, and only the pixels of files that lose a frame are read. Merging the same files again changes nothing.
         """
-        offered = files.where(is_photo_path(F.col("path"))).select("path", "modified_at")
-        stored = self._with_file_names().select("image_id", "taken_at", "file", is_sound_frame().alias("sound"))
-        compared = offered.withColumn("image_id", photo_id(F.col("path"))).join(stored, "image_id", "left")
+        path = F.col("path")
+        offered = pinned(files.where(is_photo_path(path)).select(path, "modified_at", photo_id(path).alias("image_id")))
+        stored = self.with_facts(self.files_near(offered)).select("image_id", "taken_at", "file", "sound")
         can_win = F.col("file").isNull() | ~F.col("sound") | (F.col("modified_at") > F.col("taken_at"))
-        hopeful = pinned(compared.where(can_win).select("path", "image_id", "file"))
+        hopeful = pinned(offered.join(stored, "image_id", "left").where(can_win).select("path", "image_id", "file"))
 
-        photos = decode_file_table(having_keys(hopeful.select("path"))(files))
-        with self._folder.publish("changes") as path:
-            winners = pinned(hopeful.join(self._write_decoded(photos, f"{path}/frames"), "image_id", "left_semi"))
-            retired = winners.select("file").dropna().distinct()
-            touched = self._with_file_names().where(F.col("file").isin(_names(retired))).drop("file")
-            write_wide(having_keys(winners.select("image_id"), "left_anti")(touched), f"{path}/frames/kept")
-            retired.write.parquet(f"{path}/retired")
+        with self.change() as change:
+            for photos in decode_file_table(having_keys(hopeful.select("path"))(files)):
+                change.add(photos.where("decoded").withColumnRenamed("modified_at", "taken_at"))
+            winners = pinned(hopeful.join(change.added(), "image_id", "left_semi"))
+            change.remove(winners.dropna(subset="file"))
         action = F.when(F.col("file").isNull(), "inserted").otherwise("replaced")
         return winners.select("image_id", action.alias("action"))
-
-    @property
-    def _folder(self) -> VersionedFolder:
-        return VersionedFolder(self.spark, self.root)
-
-    def _with_file_names(self) -> DataFrame:
-        live = self._folder.live()
-        if not live:
-            return small_frame(self.spark, [], f"{_SCHEMA}, file string")
-        frames = self._scan([f"{version.path}/frames" for version in live])
-        lists = [f"{version.path}/retired" for version in live if version.tag != FULL]
-        retired = _names(self.spark.read.schema("file string").parquet(*lists)) if lists else []
-        return frames.withColumn("file", F.col("_metadata.file_name")).where(~F.col("file").isin(retired))
-
-    def _write_decoded(self, chunks: Iterable[DataFrame], folder: str) -> DataFrame:
-        for number, photos in enumerate(chunks):
-            frames = photos.where("decoded").withColumnRenamed("modified_at", "taken_at")
-            write_wide(frames.drop("n_bytes", "decoded", "reason"), f"{folder}/{number}")
-        return self._scan([folder])
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(_SCHEMA).option("recursiveFileLookup", True).parquet(*folders)
-
-
-def _names(files: DataFrame) -> list[str]:
-    """These are names of the table's own Parquet files, which Spark lists for every read in any case."""
-    return [name for (name,) in files.collect()]
