@@ -1,7 +1,7 @@
 """A model for the ONNX tests, written by hand so that they need no authoring library."""
 
 
-def channel_mean_model():
+def channel_mean_model(batch_size=None):
     """An ONNX file whose graph is one GlobalAveragePool and one Flatten, with the field numbers of onnx.proto."""
 
     def field(number, *parts):
@@ -11,6 +11,7 @@ def channel_mean_model():
     floats = field(2, field(1, b"\x08\x01"))
     pool = field(1, field(1, b"x"), field(2, b"p"), field(4, b"GlobalAveragePool"))
     flatten = field(1, field(1, b"p"), field(2, b"y"), field(4, b"Flatten"))
-    ends = field(11, field(1, b"x"), floats), field(12, field(1, b"y"), floats)
+    shape = field(2, field(1, bytes([8, batch_size])), *[field(1)] * 3) if batch_size else b""
+    ends = field(11, field(1, b"x"), field(2, field(1, b"\x08\x01", shape))), field(12, field(1, b"y"), floats)
     graph = field(7, pool, flatten, field(2, b"g"), *ends)
     return b"\x08\x08" + graph + field(8, b"\x10\x0d")

@@ -9,10 +9,12 @@ from tests.support import awkward as made_up
 from tests.support import naive
 from tests.support.onnx_files import channel_mean_model
 from visionframe.jobs.data_folder import open_data_folder
-from visionframe.jobs.own_models import validate_models
+from visionframe.jobs.own_models import explain_model, validate_models
 from visionframe.jobs.predict import predict
 from visionframe.models.classifier import BackboneClassifier, open_model
 from visionframe.models.linear import LinearHead
+from visionframe.operators.scoring import apply_models, score_views
+from visionframe.runtime import small_frame
 from visionframe.sources.tables import read_frames, read_table
 
 
@@ -35,6 +37,50 @@ def test_each_model_sees_the_photo_resized_straight_to_its_own_size(spark, tmp_p
     assert row[6:] == pytest.approx(0.75 * large + 0.25 * small, abs=1e-5)
 
 
+def test_models_get_whole_batches_however_few_rows_spark_hands_over(spark, scattered):
+    class Counter:
+        input_size = 2
+
+        def batch_outputs(self, tensors):
+            return [np.array([len(tensors), tensor[:, :, 0].max()]) for tensor in tensors]
+
+    rows = [(level, 1, 1, bytes([level] * 3) if level != 4 else None) for level in range(12)]
+    table = small_frame(spark, rows, "line_no long, height int, width int, rgb binary").coalesce(1)
+    outputs = dict(apply_models(table, {"own": Counter()}, batch_size=4).select("line_no", "outputs").collect())
+    assert outputs.pop(4) is None and [size for size, _ in outputs.values()] == [4] * 8 + [3] * 3
+    assert [red for _, red in outputs.values()] == pytest.approx([(level / 255 - 0.485) / 0.229 for level in outputs])
+    views = score_views(table, {"own": Counter()}, views=3, batch_size=16).collect()
+    assert [row.logits[0] for row in views] == [16] * 32 + [1]
+
+
+@pytest.mark.parametrize("exported_for", [None, 1, 3])
+def test_a_graph_with_a_fixed_batch_size_takes_any_number_of_pictures(spark, tmp_path, exported_for):
+    pytest.importorskip("onnxruntime")
+    (tmp_path / "means.onnx").write_bytes(channel_mean_model(exported_for))
+    tensors = np.random.default_rng(0).normal(size=(5, 4, 4, 3))
+    outputs = open_model(spark, f"{tmp_path}/means.onnx", 4).batch_outputs(list(tensors))
+    np.testing.assert_allclose(outputs, tensors.mean(axis=(1, 2)), atol=1e-6)
+
+
+def test_occlusion_of_an_onnx_model_equals_a_plain_loop(spark, awkward, scattered, tmp_path):
+    pytest.importorskip("onnxruntime")
+    (tmp_path / "means.onnx").write_bytes(channel_mean_model())
+    head = LinearHead(np.random.default_rng(0).normal(size=(4, 3)), np.arange(4.0))
+    model = BackboneClassifier(open_model(spark, f"{tmp_path}/means.onnx", 10), head)
+    manifest, frames = read_table(spark, awkward, "train_manifest"), read_table(spark, awkward, "leaf_images")
+    rows = sorted(explain_model(manifest, frames, model, f"{tmp_path}/maps", patch=4, batch_size=7).collect())
+    pictures = naive.pictures(awkward)
+    assert [row[:3] for row in rows] == [line for line in naive.lines(awkward) if line[1] in pictures]
+    patches = 3 * (np.arange(10) // 4)[:, None] + np.arange(10) // 4
+    for row in rows:
+        planes = naive.normalized(naive.nearest(pictures[row.image_id], 10))
+        whole, *hidden = (head.logits((planes * (patches != n)).mean(axis=(1, 2)))[row.label] for n in range(-1, 9))
+        assert [row.logit, *row.drops] == pytest.approx([whole, *(whole - np.array(hidden))], abs=1e-5)
+        assert row.top_patch == np.argmax(row.drops)
+    with pytest.raises(ValueError, match="3 values instead of 4"):
+        explain_model(manifest, frames, model.backbone, f"{tmp_path}/maps")
+
+
 def test_a_saved_classifier_stands_on_its_own(spark, tmp_path):
     pytest.importorskip("onnxruntime")
     (tmp_path / "means.onnx").write_bytes(channel_mean_model())

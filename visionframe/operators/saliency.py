@@ -1,17 +1,24 @@
-"""Where a network looks: how strongly each pixel moves the logit of a class (Simonyan et al., arXiv:1312.6034)."""
+"""Where a model looks.
+
+With a gradient, that is how strongly each pixel moves the logit of a class (Simonyan et al., arXiv:1312.6034). Without
+one, it is how far hiding each patch lowers that logit (Zeiler and Fergus, arXiv:1311.2901).
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 from typing import Protocol
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visionframe.defaults import INPUT_SIZE
+from visionframe.defaults import BATCH_SIZE, INPUT_SIZE
 from visionframe.functions import pixels
 from visionframe.functions.vectors import floor_div
+from visionframe.models.batching import Later
+from visionframe.models.classifier import PictureModel, outputs_of
 from visionframe.operators.metrics import mean_of
 from visionframe.operators.stages import map_pictures
 
@@ -60,6 +67,31 @@ def class_saliency(examples: DataFrame, model: Differentiable, cell: int = 16) -
     )
 
 
+def occlusion_maps(images: DataFrame, model: PictureModel, patch: int = 32, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Replace each picture by its ``logits`` and, for each class, the ``drops`` of that logit, patch by patch.
+
+    This needs nothing but the model's outputs. Patches are squares of ``patch`` pixels of its input, row by row, and
+    are cut short at the edges. Hiding one sets it to the mean colour, which is 0 once normalised. The masked copies are
+    made as batches need them and never leave the task, and one set of them serves all classes.
+    """
+    if patch < 1:
+        raise ValueError("A patch needs at least one pixel.")
+    outputs, corners = outputs_of(model, batch_size), range(0, model.input_size, patch)
+
+    def explain(picture: np.ndarray) -> Iterator[tuple]:
+        tensor = pixels.normalize(pixels.to_square(picture, model.input_size), np.float32)
+        # Laid out channel by channel once, since that is how models take it.
+        planes = np.ascontiguousarray(pixels.channels_first(tensor)).transpose(1, 2, 0)
+        whole, hidden = outputs(tensor), []
+        for top, left in product(corners, corners):
+            masked = planes.copy("K")
+            masked[top : top + patch, left : left + patch] = 0
+            hidden.append(outputs(masked))
+        yield whole, Later(lambda: list((whole.get() - np.array([each.get() for each in hidden], np.float64)).T))
+
+    return map_pictures(images, explain, "logits array<double>, drops array<array<double>>")
+
+
 def _saliency(model: Differentiable, picture: np.ndarray, label: int) -> np.ndarray:
     return np.abs(model.input_gradient(pixels.normalize(picture), label)).max(axis=2)
 
