@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visionframe.defaults import CLASSES
+from visionframe.examples.metrics import METRICS
 from visionframe.functions import scores
 from visionframe.functions.labels import class_name, is_label
 from visionframe.functions.vectors import argmax, as_columns
+from visionframe.jobs.own_metrics import report_own_metrics
 from visionframe.operators import auc, evaluation, metrics
 from visionframe.operators.evaluation import PASS, evaluate, judge
+from visionframe.runtime import work_folder
 from visionframe.sources.tables import read_table
 
 
@@ -107,6 +110,11 @@ def evaluation_report(spark: SparkSession, tables: str) -> DataFrame:
     return evaluate(_scores(spark, tables), PASS, metrics=[smoothed, *evaluation.standard_metrics()])
 
 
+def evaluate_custom_metrics(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Every pass judged by the example metrics, which are NumPy code. One that fails on a pass is marked, not fatal."""
+    return report_own_metrics(_scores(spark, tables), METRICS, output or work_folder(spark, "metrics")).drop("reason")
+
+
 def best_epoch_confusion(spark: SparkSession, tables: str) -> DataFrame:
     """The validation confusion matrix of the epoch at which each run had its highest mean ROC AUC."""
     chosen = [auc.roc_aucs, metrics.confusion()]
