@@ -12,14 +12,16 @@ from visionframe.models.convnet import ConvNetwork
 from visionframe.operators import saliency, scoring
 from visionframe.operators.auc import roc_aucs
 from visionframe.operators.evaluation import evaluate, flag_best
+from visionframe.operators.frame_join import join_frames
 from visionframe.operators.heads import distinct_vectors
 from visionframe.operators.images import shrink_to_input
-from visionframe.operators.keys import lookup
+from visionframe.operators.keys import rescanned
 from visionframe.operators.manifests import labelled_examples, labelled_lines, named_by
 from visionframe.operators.metrics import accuracy, confusion
 from visionframe.runtime import pinned, work_folder
 from visionframe.sources import checkpoints
 from visionframe.sources.pictures import publish_wide
+from visionframe.sources.sharded_checkpoints import ShardedCheckpoints, cut_into_shards
 from visionframe.sources.tables import read_frames, read_table, write_and_read
 from visionframe.sources.versions import VersionedFolder
 
@@ -30,6 +32,14 @@ def batch_score(spark: SparkSession, tables: str) -> DataFrame:
     return _with_logit_columns(scoring.score_pictures(frames, checkpoints.restore_networks(_final(spark, tables))))
 
 
+def batch_score_sharded(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The same scores by way of a sharded store in ``output``, from which the workers load the weights themselves."""
+    store = ShardedCheckpoints(spark, output or work_folder(spark, "shards"))
+    store.save(cut_into_shards(read_table(spark, tables, "checkpoints")))
+    networks = {key: network for key, network in store.restore().items() if key[1] == FINAL_EPOCH}
+    return _with_logit_columns(scoring.score_pictures(read_frames(spark, tables), networks))
+
+
 def batch_score_features(spark: SparkSession, tables: str) -> DataFrame:
     """The logits and top class of every stored feature vector under its model's final head; no pixels are touched."""
     vectors = distinct_vectors(read_table(spark, tables, "leaf_features"))
@@ -76,7 +86,7 @@ def image_features(spark: SparkSession, tables: str, output: str | None = None)
 def saliency_maps(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the main model's saliency map of every labelled line to ``output``, and return each map's summary."""
     lines = labelled_lines(read_table(spark, tables, "train_manifest"))
-    examples = lookup(lines, read_table(spark, tables, "leaf_images").drop("taken_at"), "inner", wide=True)
+    examples = join_frames(lines, rescanned(read_table(spark, tables, "leaf_images").drop("taken_at"), "image_id"))
     maps = saliency.saliency_maps(examples, _main_network(spark, tables))
     return publish_wide(maps, output or work_folder(spark, "saliency")).drop("saliency")
 

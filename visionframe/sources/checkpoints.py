@@ -70,14 +70,23 @@ def restore_networks(
     checkpoints: DataFrame, wanted: Sequence[tuple[str, int]] | None = None, n_classes: int | None = len(CLASSES)
 ) -> dict[tuple[str, int], ConvNetwork]:
     """The image networks of the wanted (model, epoch) pairs in that order, or of all the given checkpoints."""
-    if wanted is not None:
-        asked = F.array(*((F.col("model") == model) & (F.col("epoch") == epoch) for model, epoch in wanted))
-        checkpoints = checkpoints.where(F.array_contains(asked, True))
-    stored = restore_params(checkpoints, NETWORK_LAYOUT, n_classes)
-    missing = [key for key in wanted or () if key not in stored]
-    if missing:
+    stored = restore_params(only_wanted(checkpoints, wanted), NETWORK_LAYOUT, n_classes)
+    return {key: ConvNetwork.from_params(params) for key, params in pick_wanted(stored, wanted).items()}
+
+
+def only_wanted(checkpoints: DataFrame, wanted: Sequence[tuple[str, int]] | None) -> DataFrame:
+    """The rows of the wanted (model, epoch) pairs, or all rows."""
+    if wanted is None:
+        return checkpoints
+    asked = F.array(*((F.col("model") == model) & (F.col("epoch") == epoch) for model, epoch in wanted))
+    return checkpoints.where(F.array_contains(asked, True))
+
+
+def pick_wanted(stored: Mapping, wanted: Sequence[tuple[str, int]] | None) -> dict:
+    """The entries of the wanted pairs in that order, each of which must be there, or all entries."""
+    if missing := [key for key in wanted or () if key not in stored]:
         raise CheckpointError(f"There is no checkpoint for the model and epoch {missing}.")
-    return {key: ConvNetwork.from_params(stored[key]) for key in wanted or sorted(stored)}
+    return {key: stored[key] for key in wanted or sorted(stored)}
 
 
 def restore_params(
@@ -85,7 +94,8 @@ def restore_params(
 ) -> dict[tuple[str, int], dict[str, np.ndarray]]:
     """The params of the layout as arrays, by model and epoch, once they have passed :func:`verify`."""
     if verify(checkpoints, layout, n_classes) > MAX_VALUES:
-        raise CheckpointError(f"These networks have more than {MAX_VALUES} weights together; restore fewer at a time.")
+        advice = "restore fewer at a time, or keep them in ShardedCheckpoints"
+        raise CheckpointError(f"These networks have more than {MAX_VALUES} weights together; {advice}.")
     restored = defaultdict(dict)
     for row in checkpoints.where(F.col("param").isin(*layout)).collect():
         restored[row.model, row.epoch][row.param] = np.reshape(row.vals, row.shape)
@@ -124,6 +134,11 @@ def verify(checkpoints: DataFrame, layout: Layout, n_classes: int | None) -> int
     """
     size = F.aggregate("shape", F.lit(1.0), lambda product, side: product * side)
     outlines = checkpoints.withColumns({"size": F.size("vals"), "is_full": is_finite_vector(F.col("vals"), size)})
+    return verify_outlines(outlines, layout, n_classes)
+
+
+def verify_outlines(outlines: DataFrame, layout: Layout, n_classes: int | None) -> int:
+    """Like :func:`verify`, for rows with each param's ``size`` and whether it ``is_full`` instead of its values."""
     named = {} if n_classes is None else {"classes": F.lit(n_classes)}
     complaints = []
     for param, pattern in layout.items():
