@@ -10,17 +10,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visionframe.defaults import CLASSES
 from visionframe.functions.scores import smoothed_cross_entropy
 from visionframe.functions.vectors import is_finite_vector
-from visionframe.models.linear import LinearHead, summed_loss
+from visionframe.models.linear import LinearHead, log_probabilities, summed_loss
 from visionframe.models.updates import Learner
 from visionframe.operators.descent import WorkingSet, weighted_targets, working_set
 from visionframe.operators.evaluation import evaluate
-from visionframe.operators.keys import lookup, stack
+from visionframe.operators.keys import MAX_BROADCAST_BYTES, lookup, stack
 from visionframe.operators.metrics import accuracy
 from visionframe.operators.minibatch import Regimen, train_epochs
 from visionframe.operators.sampling import stratified_split
@@ -28,8 +28,17 @@ from visionframe.operators.scoring import HEAD_SCHEMA, score_features
 from visionframe.operators.stages import matrix_of
 from visionframe.runtime import pinned, small_frame
 
+PENALTY = 5e-4
 REMEMBERED_MOVES = 40
 MAX_PASSES = 1_000
+# Up to this many weights, a pass also sums a head's exact curvature, and the same minimum takes far fewer passes.
+NEWTON_WEIGHTS = 256
+
+# A step that still does not help after so many halvings is lost in rounding.
+_MAX_HALVINGS = 40
+
+# A model, and the fold that its head does not see, if any.
+_HeadKey = tuple[str, int | None]
 
 
 def distinct_vectors(features: DataFrame) -> DataFrame:
@@ -64,8 +73,8 @@ def head_history(
             for epoch, learners in stretch.learners.items()
             for run, it in learners.items()
         ]
-        heads = small_frame(vectors.sparkSession, rows, f"model string, epoch int, {HEAD_SCHEMA}")
-        valid = score_features(examples.where(~training).withColumn("model", F.lit("head")), F.broadcast(heads))
+        heads = _head_table(vectors.sparkSession, rows, "model string, epoch int")
+        valid = score_features(examples.where(~training).withColumn("model", F.lit("head")), heads)
         both = stack([stretch.scores.withColumn("split", F.lit("train")), valid])
         scores = pinned(both.select("split", "epoch", "label", "logits"))
     loss = partial(smoothed_cross_entropy, smoothing=regimen.smoothing)
@@ -76,7 +85,7 @@ def compare_backbones(
     features: DataFrame,
     lines: DataFrame,
     widths: Mapping[str, int],
-    penalty: float = 5e-4,
+    penalty: float = PENALTY,
     tolerance: float = 1e-3,
     classes: Sequence[str] = CLASSES,
 ) -> DataFrame:
@@ -89,15 +98,15 @@ def compare_backbones(
     labels = lines.groupBy("image_id", "label", "split").agg(F.count("*").alias("copies"))
     train, valid = (feature_examples(features, labels.where(F.col("split") == s), widths) for s in ("train", "valid"))
     with working_set(train.select("model", "label", "copies", "features")) as examples:
-        fits = _start_fits(examples, widths, len(classes), penalty)
+        fits = _start_fits(examples, {(model, None): width for model, width in widths.items()}, len(classes), penalty)
         _converge(examples, fits, tolerance)
 
     rows = [
         (model, fit.n, fit.objective, fit.best.weight.ravel(), fit.best.bias, widths[model])
-        for model, fit in fits.items()
+        for (model, _), fit in fits.items()
     ]
-    heads = small_frame(features.sparkSession, rows, f"model string, n_train bigint, objective double, {HEAD_SCHEMA}")
-    report = evaluate(score_features(valid, F.broadcast(heads)), ["model"], metrics=[accuracy()], classes=classes)
+    heads = _head_table(features.sparkSession, rows, "model string, n_train bigint, objective double")
+    report = evaluate(score_features(valid, heads), ["model"], metrics=[accuracy()], classes=classes)
     return heads.join(report, "model", "left").select(
         "model",
         "n_train",
@@ -109,12 +118,41 @@ def compare_backbones(
     )
 
 
+def fold_heads(
+    examples: DataFrame,
+    widths: Mapping[str, int],
+    folds: int,
+    n_classes: int = len(CLASSES),
+    penalty: float = PENALTY,
+    weight_error: float = 1e-4,
+) -> DataFrame:
+    """For each ``model`` and ``fold``, the head of :func:`compare_backbones` on the examples of all other folds.
+
+    ``examples`` has ``model``, ``fold``, ``label``, ``copies`` and ``features``, and is not copied for the folds: all
+    heads share each pass over it. A head ends within the Euclidean distance ``weight_error`` of the exact minimum, and
+    is all zeros if it has no examples.
+    """
+    wanted = {(model, fold): width for model, width in widths.items() for fold in range(folds)}
+    with working_set(examples.select("model", "fold", "label", "copies", "features")) as rows:
+        fits = _start_fits(rows, wanted, n_classes, penalty)
+        _converge(rows, fits, penalty * weight_error**2)
+    heads = {key: fits[key].best if key in fits else LinearHead.zeros(n_classes, size) for key, size in wanted.items()}
+    listed = [(*key, head.weight.ravel(), head.bias, wanted[key]) for key, head in heads.items()]
+    return _head_table(examples.sparkSession, listed, "model string, fold int")
+
+
+def _head_table(spark: SparkSession, rows: Sequence[tuple], leading: str) -> DataFrame:
+    """Rows that end in the columns of ``HEAD_SCHEMA``. They are broadcast if they are small."""
+    heads = small_frame(spark, rows, f"{leading}, {HEAD_SCHEMA}")
+    return F.broadcast(heads) if sum(weight.nbytes for *_, weight, _, _ in rows) <= MAX_BROADCAST_BYTES else heads
+
+
 @dataclass
 class _HeadFit:
-    """One head's search by L-BFGS. ``trial`` is what the next pass evaluates; a step that does not help is halved.
+    """One head's search. ``trial`` is what the next pass evaluates; a step that does not help is halved.
 
-    The search starts from the curvature that the features' ``means`` and ``variances`` imply, so their scales and
-    offsets cost no passes.
+    A narrow head takes Newton's steps. A wide one takes those of L-BFGS, starting from the curvature that the features'
+    ``means`` and ``variances`` imply, so that their scales and offsets cost no passes.
     """
 
     trial: LinearHead
@@ -125,6 +163,7 @@ class _HeadFit:
     best: LinearHead | None = None
     gradient: np.ndarray | None = None
     objective: float = np.inf
+    halvings: int = 0
     moves: deque = field(default_factory=lambda: deque(maxlen=REMEMBERED_MOVES))
 
     @property
@@ -135,14 +174,20 @@ class _HeadFit:
     def take(self, totals: np.ndarray) -> None:
         point = self.trial.parameters
         objective = totals[0] / self.n + self.penalty * point @ point
-        gradient = totals[1:] / self.n + 2 * self.penalty * point
+        gradient, curvature = np.split(totals[1:] / self.n, [point.size])
+        gradient += 2 * self.penalty * point
         if self.best is not None:
             if not objective <= self.objective:
                 self.trial = self.trial.with_parameters((point + self.best.parameters) / 2)
+                self.halvings += 1
                 return
             self.moves.append((point - self.best.parameters, gradient - self.gradient))
-        self.best, self.objective, self.gradient = self.trial, objective, gradient
-        self.trial = self.trial.with_parameters(point - self._direction())
+        self.best, self.objective, self.gradient, self.halvings = self.trial, objective, gradient, 0
+        if curvature.size:
+            penalised = curvature.reshape(point.size, -1) + 2 * self.penalty * np.eye(point.size)
+            self.trial = self.trial.with_parameters(point - np.linalg.solve(penalised, gradient))
+        else:
+            self.trial = self.trial.with_parameters(point - self._direction())
 
     def _direction(self) -> np.ndarray:
         """The two-loop recursion of Nocedal (1980)."""
@@ -166,41 +211,46 @@ class _HeadFit:
         return np.append(weight, slope.bias - weight @ self.means)
 
 
-def _start_fits(examples: WorkingSet, widths: Mapping[str, int], n_classes: int, penalty: float) -> dict[str, _HeadFit]:
-    """A search for each model that has examples."""
-    fits, lengths = {}, {model: 1 + 2 * width for model, width in widths.items()}
-    for model, totals in _totals(examples, dict.fromkeys(widths, _moments), lengths).items():
+def _start_fits(
+    examples: WorkingSet, widths: Mapping[_HeadKey, int], n_classes: int, penalty: float
+) -> dict[_HeadKey, _HeadFit]:
+    """A search for each head that has examples."""
+    fits, lengths = {}, {key: 1 + 2 * width for key, width in widths.items()}
+    for key, totals in _totals(examples, dict.fromkeys(widths, _moments), lengths).items():
         if n := round(totals[0]):
             means, squares = totals[1:].reshape(2, -1) / n
-            start = LinearHead.zeros(n_classes, widths[model])
-            fits[model] = _HeadFit(start, penalty, n, means, np.maximum(squares - means**2, 0))
+            start = LinearHead.zeros(n_classes, widths[key])
+            fits[key] = _HeadFit(start, penalty, n, means, np.maximum(squares - means**2, 0))
     return fits
 
 
-def _converge(examples: WorkingSet, fits: Mapping[str, _HeadFit], tolerance: float) -> None:
+def _converge(examples: WorkingSet, fits: Mapping[_HeadKey, _HeadFit], tolerance: float) -> None:
     for _ in range(MAX_PASSES):
-        unfinished = {model: fit for model, fit in fits.items() if fit.gap > tolerance}
-        if not unfinished:
+        trials = {key: fit.trial for key, fit in fits.items() if fit.gap > tolerance and fit.halvings < _MAX_HALVINGS}
+        if not trials:
             return
-        trials = {model: partial(_loss_and_gradient, fit.trial) for model, fit in unfinished.items()}
-        lengths = {model: 1 + fit.trial.parameters.size for model, fit in unfinished.items()}
-        for model, totals in _totals(examples, trials, lengths).items():
-            fits[model].take(totals)
+        sizes = {key: head.parameters.size for key, head in trials.items()}
+        curved = {key: size <= NEWTON_WEIGHTS for key, size in sizes.items()}
+        contributions = {key: partial(_loss_and_slopes, head, curved[key]) for key, head in trials.items()}
+        lengths = {key: 1 + size + curved[key] * size**2 for key, size in sizes.items()}
+        for key, totals in _totals(examples, contributions, lengths).items():
+            fits[key].take(totals)
     raise RuntimeError(f"The heads did not converge in {MAX_PASSES} passes.")
 
 
 def _totals(
-    examples: WorkingSet, contributions: Mapping[str, Callable], lengths: Mapping[str, int]
-) -> dict[str, np.ndarray]:
-    """In one pass, the sum of each model's contribution over its own examples."""
+    examples: WorkingSet, contributions: Mapping[_HeadKey, Callable], lengths: Mapping[_HeadKey, int]
+) -> dict[_HeadKey, np.ndarray]:
+    """In one pass, the sum of each head's contribution over its own examples."""
 
-    def of_all(batch: pa.RecordBatch) -> np.ndarray:
-        own = {model: batch.filter(pc.equal(batch["model"], model)) for model in lengths}
-        parts = [contributions[model](rows) if len(rows) else np.zeros(lengths[model]) for model, rows in own.items()]
-        return np.concatenate(parts)
+    def of_one(batch: pa.RecordBatch, model: str, fold: int | None) -> np.ndarray:
+        is_own = pc.equal(batch["model"], model)
+        rows = batch.filter(is_own if fold is None else pc.and_(is_own, pc.not_equal(batch["fold"], fold)))
+        return contributions[model, fold](rows) if len(rows) else np.zeros(lengths[model, fold])
 
     ends = np.cumsum(list(lengths.values()))
-    return dict(zip(lengths, np.split(examples.total(of_all, ends[-1]), ends[:-1]), strict=True))
+    totals = examples.total(lambda batch: np.concatenate([of_one(batch, *key) for key in lengths]), ends[-1])
+    return dict(zip(lengths, np.split(totals, ends[:-1]), strict=True))
 
 
 def _moments(batch: pa.RecordBatch) -> np.ndarray:
@@ -208,7 +258,18 @@ def _moments(batch: pa.RecordBatch) -> np.ndarray:
     return np.concatenate([[copies.sum()], copies @ features, copies @ features**2])
 
 
-def _loss_and_gradient(head: LinearHead, batch: pa.RecordBatch) -> np.ndarray:
-    targets = weighted_targets(batch, head.n_classes)
-    logits, gradient = head.logits_and_gradient(matrix_of(batch["features"]), targets)
-    return np.append(summed_loss(logits, targets), gradient)
+def _loss_and_slopes(head: LinearHead, with_curvature: bool, batch: pa.RecordBatch) -> np.ndarray:
+    features, targets = matrix_of(batch["features"]), weighted_targets(batch, head.n_classes)
+    logits, gradient = head.logits_and_gradient(features, targets)
+    curvature = _curvature(features, np.exp(log_probabilities(logits)), targets.sum(axis=1)) if with_curvature else []
+    return np.concatenate([[summed_loss(logits, targets)], gradient, curvature], axis=None)
+
+
+def _curvature(features: np.ndarray, probabilities: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """The second derivatives of the summed cross-entropy, in the order of a head's parameters."""
+    classes, width = np.arange(probabilities.shape[1]), features.shape[1]
+    class_of = np.append(classes.repeat(width), classes)
+    inputs = np.column_stack([np.tile(features, len(classes)), np.ones(probabilities.shape)])
+    scaled = probabilities[:, class_of] * inputs
+    weighted = copies * scaled.T
+    return (class_of[:, None] == class_of) * (weighted @ inputs) - weighted @ scaled

@@ -40,6 +40,15 @@ def stratified_split(lines: DataFrame, share: Fraction = VALID_SHARE, seed: int
     return ranked.select(*lines.columns, quota.alias("valid_quota"), split.alias("split"))
 
 
+def stratified_folds(rows: DataFrame, folds: int, key: str = "line_no", seed: int = SEED) -> DataFrame:
+    """Add a ``fold`` from 0, at random but so that the folds' shares of each ``label`` differ by one row at most."""
+    if folds < 2:
+        raise ValueError("Cross-validation needs at least two folds.")
+    ranked = number_randomly(rows, uniform("folds", F.col(key), seed=seed), key, by=["label"])
+    # Each label starts at another fold, so that the spare rows do not all land in the first.
+    return ranked.select(*rows.columns, ((F.col("position") + F.col("label")) % folds).cast("int").alias("fold"))
+
+
 def systematic_split(lines: DataFrame, every: int = 5) -> DataFrame:
     """Add ``split`` without chance: within each label, in line order, one line in ``every`` is ``valid``."""
     split = F.when((F.col("position") + 1) % every == 0, "valid").otherwise("train")

@@ -17,6 +17,7 @@ from visionframe.defaults import (
     SAVE_EVERY,
     SECOND_MODEL,
 )
+from visionframe.jobs.cross_validation import cross_validate
 from visionframe.jobs.rate_sweep import sweep_network
 from visionframe.jobs.recipes import KEEP_BEST
 from visionframe.jobs.resumable_head import train_resumably
@@ -93,6 +94,12 @@ def backbone_comparison(spark: SparkSession, tables: str) -> DataFrame:
     return compare_backbones(read_table(spark, tables, "leaf_features"), lines, FEATURE_WIDTHS)
 
 
+def cross_validate_heads(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Five-fold cross-validation of every backbone: held-out probabilities of labelled lines, means for the rest."""
+    inputs = (read_table(spark, tables, name) for name in ("train_manifest", "test_manifest", "leaf_features"))
+    return cross_validate(*inputs, output or work_folder(spark, "cross-validation"))
+
+
 def finetune_network(
     spark: SparkSession, tables: str, output: str | None = None, model: str = SECOND_MODEL, start_epoch: int = 9
 ) -> DataFrame:
