@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -19,6 +20,7 @@ from visionframe.sources.folders import FileFolder
 from visionframe.sources.keyed_table import KeyedTable
 from visionframe.sources.photos import create_photo_folder
 from visionframe.sources.tables import SCHEMAS, read_table, table_path
+from visionframe.sources.versions import VersionedFolder
 from visionframe.streaming import live_tables, pictures
 from visionframe.streaming.runner import watch_table
 
@@ -56,7 +58,7 @@ def test_a_live_table_ends_as_the_batch_result(spark, awkward, tmp_path, kind):
         table = kind(spark, f"{tmp_path}/out")
         table.follow(watch_table(spark, f"{tmp_path}/in", kind.source, files_per_batch=1)).awaitTermination()
         forget_last_batch(tmp_path / "out")
-    live, batch = table.read(), BATCH_RESULTS[kind](spark, awkward)
+    live, batch = table.table.read(), BATCH_RESULTS[kind](spark, awkward)
     shared = [name for name in live.columns if name in batch.columns]
     assert len(shared) >= len(live.columns) - 2
     assert_same_rows(live.select(*shared), batch.select(*shared))
@@ -88,6 +90,25 @@ def test_a_step_logged_again_under_another_epoch_leaves_the_first(spark, tmp_pat
     assert deliver(losses, tmp_path / "in", [("r", 5, 1, 8, 2.0, None, made_up.at(1))]) == [("r", 1, 8, 2.0, 5, None)]
 
 
+def test_a_running_stream_upserts_the_finished_rows_of_touched_keys_only(spark, tmp_path):
+    def arrives(steps, expected):
+        small_frame(spark, steps, SCHEMAS["train_steps"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        # A look that began just before the files landed can end the first wait.
+        for query in (relay.first, relay.first, relay.second, relay.second):
+            query.processAllAvailable()
+        written = spark.read.parquet(VersionedFolder(spark, f"{tmp_path}/out/table").current())
+        assert sorted(written.select(*losses.table.columns).collect()) == expected
+
+    (tmp_path / "in").mkdir()
+    losses = live_tables.EpochLosses(spark, f"{tmp_path}/out")
+    relay = losses.follow(watch_table(spark, f"{tmp_path}/in", "train_steps"), "0 seconds", state_partitions=2)
+    with ExitStack() as running:
+        running.callback(relay.stop)
+        steps = [("r", step, step // 100, 1, 1.0, 0.5, made_up.at(0)) for step in range(200)]
+        arrives(steps, [("r", 0, 100, 1.0, 99, 0.5), ("r", 1, 100, 1.0, 199, 0.5)])
+        arrives([("r", 3, 0, 1, 101.0, 0.5, made_up.at(1))], [("r", 0, 100, 2.0, 99, 0.5)])
+
+
 def test_a_late_batch_of_a_long_run_costs_no_more_than_an_early_one(spark, tmp_path, monkeypatch):
     (tmp_path / "in").mkdir()
     for batch in range(20):
@@ -98,8 +119,8 @@ def test_a_late_batch_of_a_long_run_costs_no_more_than_an_early_one(spark, tmp_p
     monkeypatch.setattr(KeyedTable, "read", lambda table: reads.append(table) or read(table))
     query = losses.follow(watch_table(spark, f"{tmp_path}/in", "train_steps", files_per_batch=1), state_partitions=2)
     query.awaitTermination()
-    costs = [(batch.numInputRows, batch.stateOperators[0].numRowsUpdated) for batch in query.recentProgress]
-    assert costs == [(64, 2)] * 20 and len(reads) == 1
+    costs = [(batch.numInputRows, batch.stateOperators[0].numRowsUpdated) for batch in query.first.recentProgress]
+    assert costs == [(64, 2)] * 20 and not reads and query.second.lastProgress.numInputRows == 2 * 20
     assert losses.read().collect() == [("long", 0, 20 * 64 * 16, 9.5, 20 * 64 - 1, 0.1)]
 
 

@@ -8,21 +8,27 @@ idempotent, so a batch that is repeated does no harm.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType
 
 from visionframe.defaults import CLASSES, MAIN_MODEL, SECOND_MODEL
 from visionframe.functions.scores import softmax
 from visionframe.functions.vectors import elements, floor_div, is_finite, is_finite_vector
 from visionframe.operators import ensemble, history, metrics
 from visionframe.operators.evaluation import PASS, evaluate
-from visionframe.runtime import SHUFFLE_WIDTH, session_setting, small_frame, task_count
+from visionframe.runtime import SHUFFLE_WIDTH, cached, session_setting, ship_package, small_frame, task_count
+from visionframe.sources.filesystem import Location
 from visionframe.sources.keyed_table import KeyedTable
 from visionframe.sources.tables import SCHEMAS
-from visionframe.streaming.runner import start
+from visionframe.streaming.runner import FILES_PER_BATCH, Relay, file_watcher, start
+
+_SUMMARY_STATE = "blocks array<string>, batches array<bigint>, summaries array<string>"
 
 
 class LiveTable(ABC):
@@ -34,7 +40,8 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output
-        columns = self.to_stored(self.aggregate(small_frame(spark, [], SCHEMAS[self.source]))).dtypes
+        self._no_state = self.aggregate(small_frame(spark, [], SCHEMAS[self.source]))
+        columns = self.to_result(self._no_state).dtypes
         self.table = KeyedTable(spark, f"{output}/table", ", ".join(f"`{c}` {kind}" for c, kind in columns), self.keys)
 
     def read(self) -> DataFrame:
@@ -43,24 +50,25 @@ class LiveTable(ABC):
 
     def follow(
         self, stream: DataFrame, interval: str | None = None, state_partitions: int | None = None
-    ) -> StreamingQuery:
+    ) -> StreamingQuery | Relay:
         """Start keeping the table current from a stream of the source's rows.
 
         Spark fixes the number of ``state_partitions`` at the first start, so choose it for the size that the table will
         reach. By default it is the session's shuffle width.
         """
-        changes = self.aggregate(stream).writeStream.outputMode("update")
-        writer = changes.foreachBatch(lambda changed, _: self.table.upsert(self.to_stored(changed)))
-        with session_setting(self.spark, SHUFFLE_WIDTH, state_partitions or task_count(self.spark)):
-            return start(writer, self.output, interval)
+
+        def write(changed: DataFrame, batch: int) -> None:
+            self.table.upsert(self.to_result(changed))
+
+        return _start(self.aggregate(stream), write, self.output, interval, state_partitions)
 
     @abstractmethod
     def aggregate(self, rows: DataFrame) -> DataFrame:
-        """The streaming aggregate, by ``keys``, that the state store keeps."""
+        """The streaming aggregate that the state store keeps."""
 
-    def to_stored(self, changed: DataFrame) -> DataFrame:
-        """The table's rows for some rows of the aggregate; at least one for each."""
-        return changed
+    def to_result(self, state: DataFrame) -> DataFrame:
+        """The table's rows for some keys, from all that the aggregate holds of them."""
+        return state
 
 
 class PassMetrics(LiveTable):
@@ -81,9 +89,11 @@ class PassMetrics(LiveTable):
 class RevisableTable(LiveTable):
     """A summary of a log in which a row with a later ``time`` replaces the one with its ``owner`` and ``counter``.
 
-    A correction can lower a maximum or remove a row, so sums are not enough. The state holds the latest row for each
-    value of the counter, in blocks of ``block_size`` values. A block has a fixed size however often it is corrected,
-    and a long run has many, spread over all tasks. The table holds each block's summary; reading it adds these up.
+    A correction can lower a maximum or remove a row, so sums are not enough, and two streams share the work. The first
+    remembers the latest row for each value of the counter, in blocks of ``block_size`` values. A block has a fixed size
+    however often it is corrected, and a long run has many, spread over all tasks. It passes a summary of each changed
+    block on through ``<output>/blocks``. The second remembers the summaries of each of the table's keys, and upserts
+    the finished rows of the keys that were touched. Neither ever reads the table.
     """
 
     owner: Sequence[str]
@@ -91,42 +101,77 @@ class RevisableTable(LiveTable):
     time: str
     block_size = 32
 
-    @property
-    def keys(self) -> Sequence[str]:
-        return *self.owner, "block"
-
     def relevant(self, rows: DataFrame) -> DataFrame:
         """The rows and columns that are worth remembering."""
         return rows
 
+    @abstractmethod
+    def summarise_blocks(self, current: DataFrame, by: Sequence[str]) -> DataFrame:
+        """One summary for each block and key of these rows. A row that is null but for its key counts for nothing."""
+
+    @abstractmethod
+    def finish(self, summaries: DataFrame) -> DataFrame:
+        """The table's row for each key, from all its summaries; none if nothing counts any more."""
+
     def aggregate(self, rows: DataFrame) -> DataFrame:
         rows, slot = self.relevant(rows), F.pmod(self.counter, F.lit(self.block_size))
-        entry = F.struct(self.time, *(name for name in rows.columns if name not in (*self.owner, self.time)))
+        fields = [self.time, *(name for name in rows.columns if name not in (*self.owner, self.time))]
+        # Every key that a block ever held keeps a blank row, so that it is revised when its last real row moves away.
+        blank = F.struct(*(F.when(F.lit(name in self.keys), F.col(name)).alias(name) for name in fields))
         block = floor_div(F.col(self.counter) - slot, self.block_size)
-        slotted = rows.select(*self.owner, block.alias("block"), slot.alias("slot"), entry.alias("entry"))
+        slotted = rows.withColumns({"block": block, "slot": slot, "entry": F.struct(*fields), "blank": blank})
         latest = (F.max(F.when(F.col("slot") == index, F.col("entry"))) for index in range(self.block_size))
-        return slotted.groupBy(*self.keys).agg(F.array(*latest).alias("entries"))
+        entries = F.concat(F.array(*latest), F.collect_set("blank"))
+        return slotted.groupBy(*self.owner, "block").agg(entries.alias("entries"))
+
+    def to_result(self, state: DataFrame) -> DataFrame:
+        return self.finish(self._summaries(state))
+
+    def follow(self, stream: DataFrame, interval: str | None = None, state_partitions: int | None = None) -> Relay:
+        folder, summary_type = f"{self.output}/blocks", self._summaries(self._no_state).schema
+        keys = self._summaries(self._no_state).select(*self.keys).schema.toNullable().toDDL()
+
+        def pass_on(changed: DataFrame, batch: int) -> None:
+            block, summary = F.to_json(F.struct(*self.owner, "block")), F.to_json(F.struct("*"))
+            rows = self._summaries(changed).select(*self.keys, block.alias("block"), summary.alias("summary"))
+            rows.withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(folder)
+
+        def write(touched: DataFrame, batch: int) -> None:
+            with cached(touched):
+                summaries = touched.select(F.inline(F.from_json("summaries", ArrayType(summary_type))))
+                self.table.upsert(self.finish(summaries), touched)
+
+        def start_second() -> StreamingQuery:
+            reader = file_watcher(self.spark, FILES_PER_BATCH)
+            passed = reader.schema(f"{keys}, block string, summary string, batch bigint").parquet(folder)
+            touched = passed.groupBy(*self.keys).applyInPandasWithState(
+                _remember, f"{keys}, summaries string", _SUMMARY_STATE, "update", GroupStateTimeout.NoTimeout
+            )
+            return _start(touched, write, f"{self.output}/totals", interval, state_partitions)
 
-    def to_stored(self, changed: DataFrame) -> DataFrame:
-        return self.summarise_blocks(changed.select(*self.keys, F.inline(F.array_compact("entries"))))
+        ship_package(self.spark)
+        Location(self.spark, folder).make_folder()
+        first = _start(self.aggregate(stream), pass_on, self.output, interval, state_partitions)
+        return Relay(first, start_second, runs_on=interval is not None)
 
-    @abstractmethod
-    def summarise_blocks(self, current: DataFrame) -> DataFrame:
-        """The summaries of the blocks whose current rows these are."""
+    def _summaries(self, state: DataFrame) -> DataFrame:
+        current = state.select(*self.owner, "block", F.inline(F.array_compact("entries")))
+        return self.summarise_blocks(current, list(dict.fromkeys([*self.keys, *self.owner, "block"])))
 
 
 class EpochLosses(RevisableTable):
     """The weighted training loss and the latest learning rate of every epoch."""
 
     source, owner, counter, time = "train_steps", ("run",), "step", "logged_at"
+    keys = "run", "epoch"
 
-    def summarise_blocks(self, current: DataFrame) -> DataFrame:
-        return history.epoch_summaries(current, [*self.keys, "epoch"]).drop("n_batches", "n_skipped")
+    def summarise_blocks(self, current: DataFrame, by: Sequence[str]) -> DataFrame:
+        return history.epoch_summaries(current, by).drop("n_batches", "n_skipped")
 
-    def read(self) -> DataFrame:
+    def finish(self, summaries: DataFrame) -> DataFrame:
         return (
-            self.table.read()
-            .groupBy("run", "epoch")
+            summaries.dropna(subset="last_step")
+            .groupBy(*self.keys)
             .agg(
                 F.sum("n_rows").alias("n_rows"),
                 F.try_divide(F.sum(F.col("n_rows") * F.col("loss")), F.sum("n_rows")).alias("loss"),
@@ -140,18 +185,19 @@ class BestEpochs(RevisableTable):
     """The registry of each run's best epoch by validation AUC; the earliest wins a tie."""
 
     source, owner, counter, time = "run_history", ("run",), "epoch", "logged_at"
+    keys = owner
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         return rows.where(history.is_validation(history.SELECTION_METRIC)).drop("split", "metric")
 
-    def summarise_blocks(self, current: DataFrame) -> DataFrame:
+    def summarise_blocks(self, current: DataFrame, by: Sequence[str]) -> DataFrame:
         counts = is_finite(F.col("value"))
         alone = {"n_epochs": F.lit(1), "best_epoch": F.col("epoch"), "best_auc": F.col("value")}
         counting = {name: F.when(counts, value) for name, value in alone.items()}
-        return self._best(current.withColumns(counting), self.keys)
+        return self._best(current.withColumns(counting), by)
 
-    def read(self) -> DataFrame:
-        return self._best(self.table.read().dropna(subset="best_auc"), self.owner)
+    def finish(self, summaries: DataFrame) -> DataFrame:
+        return self._best(summaries.dropna(subset="best_auc"), self.keys)
 
     @staticmethod
     def _best(candidates: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -167,6 +213,7 @@ class Blends(RevisableTable):
     """Each picture's blended class probabilities; by default the two leading models count equally."""
 
     source, owner, counter, time = "view_scores", ("image_id", "model"), "view_no", "scored_at"
+    keys = ("image_id",)
     block_size = 8
 
     def __init__(
@@ -183,14 +230,14 @@ class Blends(RevisableTable):
     def relevant(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("model").isin(*self.weights))
 
-    def summarise_blocks(self, current: DataFrame) -> DataFrame:
+    def summarise_blocks(self, current: DataFrame, by: Sequence[str]) -> DataFrame:
         logits, count = F.col("logits"), len(self.classes)
         alone = {"n_views": F.lit(1), "probabilities": softmax(logits, count)}
         sound = {name: F.when(is_finite_vector(logits, count), value) for name, value in alone.items()}
-        return self._averaged(current.withColumns(sound), self.keys)
+        return self._averaged(current.withColumns(sound), by)
 
-    def read(self) -> DataFrame:
-        averaged = self._averaged(self.table.read().dropna(subset="n_views"), self.owner)
+    def finish(self, summaries: DataFrame) -> DataFrame:
+        averaged = self._averaged(summaries.dropna(subset="n_views"), self.owner)
         blended = ensemble.blend_models(averaged, {"live": self.weights}, classes=self.classes)
         return ensemble.with_class_columns(blended.drop("blend"), self.classes)
 
@@ -198,3 +245,21 @@ class Blends(RevisableTable):
         views = F.col("n_views")
         means = (F.sum(views * share) / F.sum(views) for share in elements(F.col("probabilities"), len(self.classes)))
         return parts.groupBy(*by).agg(F.sum(views).cast("int").alias("n_views"), F.array(*means).alias("probabilities"))
+
+
+def _start(
+    changes: DataFrame, write: Callable[[DataFrame, int], None], output: str, interval: str | None, width: int | None
+) -> StreamingQuery:
+    with session_setting(changes.sparkSession, SHUFFLE_WIDTH, width or task_count(changes.sparkSession)):
+        return start(changes.writeStream.outputMode("update").foreachBatch(write), output, interval)
+
+
+def _remember(key: tuple, passed: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the summary from the latest batch for each block of a key, and give them all as one JSON array."""
+    known = {block: (batch, summary) for block, batch, summary in zip(*state.getOption or (), strict=True)}
+    for rows in passed:
+        for block, *offered in zip(rows["block"], rows["batch"].tolist(), rows["summary"], strict=True):
+            known[block] = max(known.get(block, ()), tuple(offered))
+    batches, summaries = map(list, zip(*known.values(), strict=True))
+    state.update((list(known), batches, summaries))
+    yield pd.DataFrame([(*key, f"[{','.join(summaries)}]")])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -27,3 +29,31 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
     """
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return triggered.option("checkpointLocation", f"{output}/stream").start()
+
+
+class Relay:
+    """Two streams, of which the ``second`` reads what the ``first`` writes.
+
+    Streams that run on are started together. Of two that only catch up, the second starts once the first is awaited.
+    """
+
+    def __init__(self, first: StreamingQuery, start_second: Callable[[], StreamingQuery], runs_on: bool) -> None:
+        self.first = first
+        self.second = start_second() if runs_on else None
+        self._start_second = start_second
+
+    def awaitTermination(self) -> None:
+        """Wait as for a single stream. If one of the two ends or fails, the other is stopped."""
+        if self.second is None:
+            self.first.awaitTermination()
+            self.second = self._start_second()
+            self.second.awaitTermination()
+        try:
+            while not (self.first.awaitTermination(1) or self.second.awaitTermination(1)):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in filter(None, (self.first, self.second)):
+            query.stop()
