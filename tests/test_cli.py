@@ -86,13 +86,29 @@ def test_an_own_backbone_is_trained_validated_and_submitted(spark, trees, tmp_pa
     assert [oak and float(oak) > 0.5 for oak, *_ in lines] == [False, True, "", False]
 
     main(["ingest-photos", *trees[:2], "--output", f"{tmp_path}/photos"])
-    pictures = ["--pictures", f"{tmp_path}/photos/000001-full/0"]
+    pictures = ["--pictures", f"{tmp_path}/photos"]
     labelled = ["--manifest", f"{trees[1]}/train.csv", *trees[2:]]
     main(["validate-models", *pictures, *labelled, *models, "--output", f"{tmp_path}/report"])
     report = spark.read.parquet(last_line(capsys)).first()
     assert (report.model, report.input_size, report.n, report.accuracy) == ("own", 31, 20, 1.0)
     main(["extract-features", *pictures, "--models", f"m={tmp_path}/means.onnx@5", "--output", f"{tmp_path}/features"])
-    assert spark.read.parquet(last_line(capsys)).where("size(features) = 3").count() == 24
+    features = last_line(capsys)
+    assert spark.read.parquet(features).where("size(features) = 3").count() == 24
+
+    stored = ["--features", features, "--widths", "m=3", "--test-manifest", f"{trees[1]}/test.csv"]
+    main(["cross-validate", *labelled, *stored, "--folds", "2", "--output", f"{tmp_path}/folds"])
+    assert spark.read.parquet(f"{last_line(capsys)}/report").select("n", "accuracy").collect() == [(10, 1.0)] * 2
+    explained = ["--onnx", f"{tmp_path}/model/classifiers", "--input-size", "31", "--patch", "16"]
+    main(["explain-model", *pictures, *labelled, *explained, "--output", f"{tmp_path}/maps"])
+    assert spark.read.parquet(last_line(capsys)).where("size(drops) = 4 AND top_patch = 0").count() == 20
+
+
+def test_metrics_from_a_module_that_only_this_process_can_import(spark, awkward, tmp_path, capsys, monkeypatch):
+    (tmp_path / "my_metrics.py").write_text("def rows(labels, logits): return len(labels)\nALL = {'rows': rows}")
+    monkeypatch.syspath_prepend(tmp_path)
+    scores = ["--scores", f"{awkward}/epoch_scores.parquet", "--by", "split"]
+    main(["evaluate", *scores, "--metrics", "my_metrics:ALL", "--output", f"{tmp_path}/report"])
+    assert spark.read.parquet(f"{last_line(capsys)}/values").where("value = n").count() == 2
 
 
 def test_audit_prints_its_findings(trees, capsys):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
 import logging
 import re
@@ -10,29 +11,35 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import replace
 from functools import partial
+from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from visionframe import defaults
 from visionframe.functions import pixels
-from visionframe.jobs import experiment, ingest, own_models, predict, prepare, train
+from visionframe.jobs import cross_validation, experiment, ingest, own_metrics, own_models, predict, prepare, train
 from visionframe.jobs.data_folder import DataFolder, open_data_folder
-from visionframe.jobs.recipes import ADAM, KEEP_BEST, TRANSFER, Recipe
+from visionframe.jobs.recipes import ADAM, KEEP_BEST, STEADY, TRANSFER, Recipe
 from visionframe.models.classifier import open_model
 from visionframe.models.onnx import OnnxModel
+from visionframe.operators.evaluation import PASS
 from visionframe.operators.scoring import Models, Networks, by_name, score_with_model
 from visionframe.plans import ensembles, evaluation, histories, images, manifests, scoring, training
 from visionframe.runtime import build_session, on_all_cores
 from visionframe.sources.checkpoints import read_checkpoints, restore_networks
 from visionframe.sources.fetch import FetchPolicy, fetch_photos
+from visionframe.sources.folders import FILES_PER_SCAN
 from visionframe.sources.histories import history_store, merge_results
 from visionframe.sources.manifests import read_manifest
+from visionframe.sources.photo_table import PhotoTable
 from visionframe.sources.pictures import publish_wide
+from visionframe.sources.sharded_checkpoints import ShardedCheckpoints, cut_into_shards
 from visionframe.sources.versions import VersionedFolder
 from visionframe.streaming import live_tables, pictures
 from visionframe.streaming.runner import FILES_PER_BATCH, watch_table
 
-RECIPES = {"adam": ADAM, "keep-best": KEEP_BEST}
+RECIPES = {"adam": ADAM, "keep-best": KEEP_BEST, "steady": STEADY}
 LIVE_TABLES = {
     "pass-metrics": live_tables.PassMetrics,
     "epoch-losses": live_tables.EpochLosses,
@@ -69,7 +76,7 @@ def _audit(spark: SparkSession, args: Arguments) -> None:
 def _prepare(spark: SparkSession, args: Arguments) -> None:
     """Store a split, resized and augmented dataset."""
     with _data(spark, args) as data:
-        prepare.prepare_dataset(data, args.output, args.views).groupBy("split").count().show()
+        prepare.prepare_dataset(data, args.output, args.views, augmentation=args.steps).groupBy("split").count().show()
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
@@ -102,14 +109,41 @@ def _predict_models(spark: SparkSession, args: Arguments) -> None:
 
 def _validate_models(spark: SparkSession, args: Arguments) -> None:
     """Evaluate your own ONNX files or saved classifiers on the labelled pictures of a table."""
-    manifest = read_manifest(spark, args.manifest, args.classes).where("fault IS NULL")
-    report = own_models.validate_models(manifest, _pictures(spark, args), _models(spark, args), args.classes)
-    _deliver(report, args.output)
+    inputs = _manifest(spark, args), _pictures(spark, args), _models(spark, args)
+    _deliver(own_models.validate_models(*inputs, args.classes, _model_batch(args)), args.output)
+
+
+def _explain_model(spark: SparkSession, args: Arguments) -> None:
+    """Write how far hiding each patch of each labelled picture lowers your own model's logit for its class."""
+    inputs = _manifest(spark, args), _pictures(spark, args), open_model(spark, args.onnx, args.input_size)
+    own_models.explain_model(*inputs, args.output, args.patch, args.classes, _model_batch(args))
+    print(VersionedFolder(spark, args.output).current())
+
+
+def _evaluate(spark: SparkSession, args: Arguments) -> None:
+    """Judge every group of a Parquet table of labels and logits by your own metric functions."""
+    scores = spark.read.parquet(args.scores)
+    values = own_metrics.report_own_metrics(scores, args.metrics, args.output, args.by, args.classes)
+    values.groupBy("metric", "failed").count().show()
+    print(VersionedFolder(spark, args.output).current())
+
+
+def _cross_validate(spark: SparkSession, args: Arguments) -> None:
+    """Cross-validate a linear head on the stored features of each backbone, and write a submission for each."""
+    test = read_manifest(spark, args.test_manifest).where("fault IS NULL")
+    inputs = _manifest(spark, args), test, spark.read.parquet(args.features)
+    cross_validation.cross_validate(*inputs, args.output, args.folds, dict(args.widths), args.classes)
+    print(VersionedFolder(spark, args.output).current())
+
+
+def _shard_checkpoints(spark: SparkSession, args: Arguments) -> None:
+    """Copy checkpoints into a sharded store, from which the workers of predict load them themselves."""
+    ShardedCheckpoints(spark, args.output).save(cut_into_shards(read_checkpoints(spark, args.checkpoints)))
 
 
 def _extract_features(spark: SparkSession, args: Arguments) -> None:
     """Write the features that your own ONNX backbones give every picture of a table."""
-    own_models.extract_features(_pictures(spark, args), _models(spark, args), args.output)
+    own_models.extract_features(_pictures(spark, args), _models(spark, args), args.output, _model_batch(args))
     print(VersionedFolder(spark, args.output).current())
 
 
@@ -133,20 +167,30 @@ def _experiment(spark: SparkSession, args: Arguments) -> None:
 
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Score a Parquet table of frames or pictures with an ONNX model."""
-    model, batch_size = OnnxModel.at(spark, args.onnx), args.batch_size or defaults.BATCH_SIZE
+    model, batch_size = OnnxModel.at(spark, args.onnx), _model_batch(args)
     steps = [partial(pixels.to_square, side=args.input_size), pixels.normalize, pixels.channels_first]
     _deliver(score_with_model(_pictures(spark, args), model, steps, batch_size), args.output)
 
 
 def _fetch(spark: SparkSession, args: Arguments) -> None:
     """Download a Parquet table of image_id and url into a photo folder."""
-    log = fetch_photos(spark.read.parquet(args.urls), args.output, FetchPolicy(args.seconds, schemes=args.schemes))
-    log.groupBy("fetched").count().show()
+    limits = {"host_connections": args.host_connections, "pause": args.pause, "attempts": args.attempts}
+    policy = FetchPolicy(args.seconds, schemes=args.schemes, **limits)
+    fetch_photos(spark.read.parquet(args.urls), args.output, policy).groupBy("fetched").count().show()
 
 
 def _ingest_photos(spark: SparkSession, args: Arguments) -> None:
-    """Decode the photos of a data folder into a table."""
-    _print_counts(ingest.ingest_photos(spark, args.data, args.output))
+    """Make a table equal to the photos of a data folder, decoding only those that are new or changed."""
+    stored = ingest.ingest_photos(spark, args.data, args.output, args.photos_per_chunk)
+    PhotoTable(spark, args.output).runs().orderBy("run", ascending=False).limit(1).show()
+    _print_counts(stored)
+
+
+def _compact_photos(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the table of ingest-photos in order of ids, after which its earlier versions can be cleared out."""
+    if not (table := PhotoTable(spark, args.output)).exists():
+        raise FileNotFoundError(f"There is no table of photos in {args.output}.")
+    table.compact()
 
 
 def _ingest_manifests(spark: SparkSession, args: Arguments) -> None:
@@ -196,11 +240,20 @@ def _recipe(args: Arguments) -> Recipe:
 
 
 def _adjusted(recipe: Recipe, args: Arguments) -> Recipe:
-    return replace(recipe, epochs=args.epochs, batch_size=args.batch_size or recipe.batch_size)
+    return replace(recipe, epochs=args.epochs, batch_size=args.batch_size or recipe.batch_size, augmentation=args.steps)
+
+
+def _model_batch(args: Arguments) -> int:
+    return args.batch_size or defaults.BATCH_SIZE
+
+
+def _manifest(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_manifest(spark, args.manifest, args.classes).where("fault IS NULL")
 
 
 def _pictures(spark: SparkSession, args: Arguments) -> DataFrame:
-    return on_all_cores(spark.read.parquet(args.pictures))
+    ingested = PhotoTable(spark, args.pictures)
+    return on_all_cores(ingested.read() if ingested.exists() else spark.read.parquet(args.pictures))
 
 
 def _models(spark: SparkSession, args: Arguments) -> Models:
@@ -209,11 +262,14 @@ def _models(spark: SparkSession, args: Arguments) -> Models:
 
 def _submit(spark: SparkSession, args: Arguments, models: Models) -> None:
     with _data(spark, args) as data:
-        predict.predict(data, models, args.output, args.weights, args.views)
+        options = {"augmentation": args.steps, "batch_size": _model_batch(args)}
+        predict.predict(data, models, args.output, args.weights, args.views, **options)
     print(f"{VersionedFolder(spark, args.output).current()}/submission")
 
 
 def _networks(spark: SparkSession, args: Arguments) -> Networks:
+    if (sharded := ShardedCheckpoints(spark, args.checkpoints)).exists():
+        return sharded.restore(args.networks, len(args.classes))
     return restore_networks(read_checkpoints(spark, args.checkpoints), args.networks, len(args.classes))
 
 
@@ -242,6 +298,27 @@ def _model_file(text: str) -> tuple[str, str, int | None]:
     return parts[1], parts[2], parts[3] and int(parts[3])
 
 
+def _feature_width(text: str) -> tuple[str, int]:
+    model, _, width = text.rpartition("=")
+    if not model or not width.isdigit():
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form MODEL=WIDTH")
+    return model, int(width)
+
+
+def _own_code(text: str) -> Any:
+    """An object of an importable module. A module of your own travels with the tasks, so workers need not have it."""
+    name, _, attribute = text.partition(":")
+    try:
+        module = importlib.import_module(name)
+        found = getattr(module, attribute)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"{text!r} is no MODULE:NAME that can be imported: {error}") from error
+    if not name.startswith(f"{__package__}."):
+        cloudpickle.register_pickle_by_value(module)
+    return found
+
+
+_OWN_CODE = {"type": _own_code, "metavar": "MODULE:NAME"}
 _OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of %(choices)s"},
     "summary": {"choices": LIVE_TABLES},
@@ -251,11 +328,24 @@ _OPTIONS = {
     "--classes": {"nargs": "+", "default": defaults.CLASSES, "help": "indicator columns in label order"},
     "--resize": {"choices": pixels.RESIZE_METHODS, "default": "nearest", "help": "how photos get the input size"},
     "--folder": {"required": True, "help": "folder to read"},
-    "--pictures": {"required": True, "help": "Parquet table of frames or pictures"},
+    "--pictures": {"required": True, "help": "Parquet table of frames or pictures, or output of ingest-photos"},
     "--onnx": {"required": True, "help": "model file that all executors can read"},
     "--models": {"required": True, "nargs": "+", "type": _model_file, "metavar": "NAME=PATH[@SIZE]"},
     "--input-size": {"type": int, "default": defaults.INPUT_SIZE, "help": "side of the square that the model takes"},
     "--manifest": {"required": True, "help": "labelled manifest as CSV"},
+    "--test-manifest": {"required": True, "help": "unlabelled manifest as CSV"},
+    "--features": {"required": True, "help": "Parquet table of image_id, model and features"},
+    "--widths": {"nargs": "+", "type": _feature_width, "default": defaults.FEATURE_WIDTHS, "metavar": "MODEL=WIDTH"},
+    "--folds": {"type": int, "default": 5, "help": "parts that the labelled pictures are dealt into"},
+    "--patch": {"type": int, "default": 32, "help": "side of the squares that are hidden"},
+    "--scores": {"required": True, "help": "Parquet table with label and logits"},
+    "--by": {"nargs": "*", "default": PASS, "help": "columns that make a group"},
+    "--metrics": {**_OWN_CODE, "required": True, "help": "your metrics by name"},
+    "--steps": {**_OWN_CODE, "default": "visionframe.functions.steps:STANDARD_AUGMENTATION", "help": "augmentation"},
+    "--photos-per-chunk": {"type": int, "default": FILES_PER_SCAN, "help": "the most work that a stop can lose"},
+    "--host-connections": {"type": int, "default": FetchPolicy.host_connections, "help": "most requests to one host"},
+    "--pause": {"type": float, "default": FetchPolicy.pause, "help": "seconds between a connection's requests"},
+    "--attempts": {"type": int, "default": FetchPolicy.attempts, "help": "most tries after failures that may pass"},
     "--urls": {"required": True, "help": "Parquet table of image_id and url"},
     "--seconds": {"type": float, "default": FetchPolicy.seconds, "help": "time limit of each download"},
     "--schemes": {"nargs": "+", "default": FetchPolicy.schemes, "help": "URL schemes that may be fetched"},
@@ -291,21 +381,27 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=not prints, help=purpose)
 
     data = ("--data", "--ingested", "--classes", "--resize")
-    recipe = ("--checkpoints", "--start-epoch", "--recipe", "--epochs", "--batch-size")
+    recipe = ("--checkpoints", "--start-epoch", "--recipe", "--epochs", "--batch-size", "--steps")
+    submitting = ("--weights", "--views", "--steps", "--batch-size")
     watching = ("--files-per-batch", "--interval")
     add(_audit, *data, prints=True)
-    add(_prepare, *data, "--views")
+    add(_prepare, *data, "--views", "--steps")
     add(_train, *data, *recipe, "--model", "--frozen")
     add(_compare, *data, *recipe)
-    add(_predict, *data, "--checkpoints", "--networks", "--weights", "--views")
+    add(_predict, *data, "--checkpoints", "--networks", *submitting)
     add(_experiment, *data, *recipe, "--model", "--frozen")
-    add(_train_backbone, *data, "--onnx", "--input-size", "--epochs", "--batch-size")
-    add(_predict_models, *data, "--models", "--weights", "--views")
-    add(_validate_models, "--manifest", "--pictures", "--models", "--classes", prints=True)
-    add(_extract_features, "--pictures", "--models")
+    add(_train_backbone, *data, "--onnx", "--input-size", "--epochs", "--batch-size", "--steps")
+    add(_predict_models, *data, "--models", *submitting)
+    add(_validate_models, "--manifest", "--pictures", "--models", "--classes", "--batch-size", prints=True)
+    add(_explain_model, "--manifest", "--pictures", "--onnx", "--input-size", "--patch", "--classes", "--batch-size")
+    add(_extract_features, "--pictures", "--models", "--batch-size")
+    add(_cross_validate, "--manifest", "--test-manifest", "--features", "--widths", "--folds", "--classes")
+    add(_evaluate, "--scores", "--metrics", "--by", "--classes")
+    add(_shard_checkpoints, "--checkpoints")
     add(_score, "--pictures", "--onnx", "--input-size", "--batch-size", prints=True)
-    add(_fetch, "--urls", "--seconds", "--schemes")
-    add(_ingest_photos, "--data")
+    add(_fetch, "--urls", "--seconds", "--schemes", "--host-connections", "--pause", "--attempts")
+    add(_ingest_photos, "--data", "--photos-per-chunk")
+    add(_compact_photos)
     add(_ingest_manifests, "--folder", "--classes")
     add(_ingest_results, "--folder", "--store")
     add(_watch_photos, "--data", *watching)
