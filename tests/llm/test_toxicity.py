@@ -1,4 +1,5 @@
 import math
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.made_up import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import naive
+from visionframe.defaults import SEED
 from visionframe.llm import queries
 from visionframe.llm.toxicity import Ftrl, Grams, drop_toxic, fit_toxicity, log_count_ratios
 from visionframe.runtime import small_frame
@@ -38,6 +40,33 @@ def test_two_steps_by_hand():
     assert fitted.tolist() == pytest.approx([0, weight, weight])
 
 
+def test_the_fit_equals_the_published_algorithm_one_coordinate_at_a_time():
+    random, shuffler = np.random.default_rng(0), np.random.default_rng(SEED)
+    examples = [np.flatnonzero(random.random(30) < 0.2) for _ in range(200)]
+    labels, values = [int(3 in held or 7 in held) for held in examples], [*random.uniform(0.5, 2, 30), 1.0]
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight(i):
+        return 0 if abs(z[i]) <= 3 else -(z[i] - math.copysign(3, z[i])) / ((1 + math.sqrt(n[i])) / 0.5 + 0.01)
+
+    for row in (row for _ in range(3) for row in shuffler.permutation(200)):
+        weights = {i: weight(i) for i in [*examples[row], 30]}
+        probability = 1 / (1 + math.exp(0.7 - sum(own * values[i] for i, own in weights.items())))
+        for i, own in weights.items():
+            gradient = (probability - labels[row]) * values[i]
+            z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / 0.5 * own
+            n[i] += gradient**2
+    fitted = Ftrl(alpha=0.5, l1=3, epochs=3).fit(examples, labels, 30, -0.7, np.array(values[:30]))
+    assert fitted.tolist() == pytest.approx([weight(i) * values[i] for i in range(31)], abs=1e-4) and 0 in fitted
+
+
+def test_scores_equal_a_sum_over_each_texts_distinct_grams(spark, model):
+    texts, weights = [remark(1, True) * 3, remark(2, False), *ODD_TEXTS], dict(zip(model.features, model.weights))
+    logits = [model.bias + sum(float(weights.get(gram, 0)) for gram in set(model.grams.of(text))) for text in texts]
+    scores = documents(spark, texts).select("doc_id", model.score(spark, F.col("text"))).collect()
+    assert [score for _, score in sorted(scores)] == pytest.approx([1 / (1 + math.exp(-logit)) for logit in logits])
+
+
 def test_one_step_with_values_by_hand():
     # p = 1/2, so the value 4 gives z = -2, n = 4 and the weight 2 / 3; the value 0 gives nothing.
     fitted = Ftrl(alpha=1, beta=1, l1=0, l2=0, epochs=1).fit([np.array([0, 1])], [1], size=2, values=np.array([0, 4]))

@@ -8,28 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visionframe.functions.draws import uniform
+from visionframe.operators import keys
+from visionframe.runtime import pinned
 
-MAX_LABELS = 2_000
 
+def balanced_sample(labelled: DataFrame, max_rows: int, max_bytes: float = math.inf) -> tuple[DataFrame, DataFrame]:
+    """Draw from rows with a ``label``; gives the sample in a random order, and each ``label``'s sampling ``rate``.
 
-def balanced_sample(labelled: DataFrame, max_rows: int, max_bytes: float = math.inf) -> tuple[DataFrame, dict]:
-    """Draw from rows with a ``label``; gives the sample in a random order, and each label's sampling rate.
-
-    Every label has an equal share of both bounds, and is taken whole if it fits in that. ``max_rows`` is a hard bound.
-    ``max_bytes``, for rows with a ``text``, holds on average, and no single text may exceed it. The draw is a hash of
-    the row, so partitioning does not matter and a repeated row is drawn once at most. Rows with a null are left out.
+    Every label has an equal share of both bounds, and is taken whole if it fits in that. There may be any number of
+    labels, even more than the sample has rows. ``max_rows`` is a hard bound. ``max_bytes``, for rows with a ``text``,
+    holds on average, and no single text may exceed it. The draw is a hash of the row, so partitioning does not matter
+    and a repeated row is drawn once at most. Rows with a null are left out.
     """
     size = F.octet_length("text") if "text" in labelled.columns else F.lit(0)
     usable = labelled.dropna().where(size <= max_bytes)
-    totals = usable.groupBy("label").agg(F.count("*"), F.sum(size)).limit(MAX_LABELS + 1).collect()
-    if len(totals) > MAX_LABELS:
-        raise ValueError(f"A classifier takes {MAX_LABELS} labels at most.")
-    rates = {
-        label: min(1.0, max_rows / len(totals) / rows, max_bytes / len(totals) / max(n_bytes, 1))
-        for label, rows, n_bytes in totals
-    }
-    if not rates:
-        return usable.limit(0), rates
-    rate = F.create_map(*(F.lit(value) for entry in rates.items() for value in entry))[F.col("label")]
-    draw = uniform("sample", *map(F.col, labelled.columns)) / rate
-    return usable.where(draw < 1).distinct().orderBy(draw).limit(max_rows), rates
+    totals = pinned(usable.groupBy("label").agg(F.count("*").alias("rows"), F.sum(size).alias("bytes")))
+    labels, table_bytes = totals.agg(F.count("*"), F.coalesce(F.sum(keys.row_bytes(totals)), F.lit(0))).first()
+    shares = F.lit(max_rows) / labels / F.col("rows"), F.try_divide(F.lit(max_bytes) / labels, "bytes")
+    rates = totals.select("label", F.least(F.lit(1.0), *shares).alias("rate"))
+    if table_bytes <= keys.MAX_BROADCAST_BYTES:
+        rated = usable.join(F.broadcast(rates), "label")
+    else:
+        rated = keys.salted_join(usable, rates, ["label"], "inner", labelled.columns)
+    draw = uniform("sample", *map(F.col, labelled.columns)) / F.col("rate")
+    return rated.where(draw < 1).distinct().orderBy(draw).limit(max_rows).select(*labelled.columns), rates

@@ -136,20 +136,21 @@ def fit_toxicity(
     It learns from a sample of whole texts, bounded by ``max_rows`` and ``max_bytes`` and half from each class where
     there are enough. The bias starts at the odds among all labels. Labels are sampled first, so no text is
     shuffled to meet them. Rows with a null id, text or label are left out, repeated rows count once and other columns
-    are ignored. Without any toxic example, every text scores 0.
+    are ignored. A text with both labels is an example of each class. Without any toxic example, every text scores 0.
     """
     is_toxic = (F.col("toxic").cast("int") != 0).cast("int")
     ids, id_rates = balanced_sample(labels.select("doc_id", is_toxic.alias("label")), max_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").drop("doc_id")
     sample, text_rates = balanced_sample(labelled, max_rows, max_bytes)
-    if 1 not in text_rates:
+    rates = dict(id_rates.union(text_rates).groupBy("label").agg(F.product("rate")).collect())
+    if text_rates.where(F.col("label") == 1).isEmpty():
         return ToxicityModel(grams, np.empty(0, np.int32), np.empty(0, np.float32), -math.inf)
 
     examples, classes = [], []
     for row in sample.toLocalIterator():
         examples.append(_distinct(grams.of(row.text)))
         classes.append(row.label)
-    clean, toxic = ((classes.count(y) + 1) / id_rates.get(y, 1.0) / text_rates.get(y, 1.0) for y in (0, 1))
+    clean, toxic = ((classes.count(y) + 1) / rates.get(y, 1.0) for y in (0, 1))
     prior = math.log(toxic / clean)
     size = 1 << grams.bits
     fitted = optimizer.fit(examples, classes, size, prior, np.abs(log_count_ratios(examples, classes, size)))
