@@ -39,7 +39,7 @@ def test_targets_are_capped_and_reshared_and_positions_follow_the_schedules(spar
         own = [row for row in rows if row.source == source]
         [(source_size, target)] = {(row.source_size, row.target) for row in own}
         assert source_size == sizes[source] and target == pytest.approx(targets[source])
-        assert abs(sum(row.taken for row in own) - targets[source]) <= 15 / 2
+        assert abs(sum(row.taken for row in own) - targets[source]) <= 0.5001
         assert np.ptp([len(row.positions) for row in own]) <= 1
         demand = np.interp(times, np.linspace(0, 1, len(schedule)), schedule).cumsum()
         for time, share in zip(times[::200], demand[::200] / demand[-1], strict=True):
@@ -55,17 +55,30 @@ def test_the_stream_is_sorted_and_does_not_depend_on_partitioning(spark):
     assert Counter((row.source, row.epoch) for row in first) == {("a", 0): 40, ("b", 0): 20, ("b", 1): 20}
 
 
+def test_a_document_of_three_times_the_target_is_cut_to_meet_it(spark):
+    texts = [" " + prose(0, 20_000).replace(" ", " \n"), *(prose(i, 100) for i in range(1, 81))]
+    docs = small_frame(spark, [(i, text, "ab"[i > 20]) for i, text in enumerate(texts)], DOCS)
+    plan = plan_curriculum(docs, small_frame(spark, [("a", [1.0]), ("b", [2.0])], SCHEDULES), budget_share=0.75)
+    stream, words = plan.arrange(docs).collect(), Counter()
+    for row in stream:
+        words[row.source] += len(row.text.split())
+        assert f"{texts[row.doc_id]} ".startswith(f"{row.text} ")
+    assert words == dict(plan.summary().groupBy("source").sum("taken").collect()) == {"a": 7_000, "b": 14_000}
+    assert [row.doc_id for row in stream if row.text != texts[row.doc_id]] == [0]
+
+
 def test_odd_rows(spark):
     rows = [(i, text, "a") for i, text in enumerate(ODD_TEXTS)] + [(None, "no id", "a"), (8, "no schedule", "b")]
     rows += [(9, prose(1, 200_000), "a")] * 2
     docs = with_clashes(small_frame(spark, rows, DOCS), ["size", "target", "epoch", "position", "_document", "draw"])
     plan = plan_curriculum(docs, small_frame(spark, [("a", [None, 2.0, -1.0]), ("unused", [5.0])], SCHEDULES))
     found = {row.doc_id: (row.size, row.taken) for row in plan.summary().collect()}
-    assert [found[key] for key in (0, 1, 2, 8, 9)] == [(0, 0)] * 3 + [(2, 0), (200_000, 200_000)]
+    assert [found[key] for key in (0, 1, 2, 8)] == [(0, 0)] * 3 + [(2, 0)] and found[9][1] >= found[9][0] == 200_000
+    assert sum(taken - size for size, taken in found.values()) == 0
     assert len(found) == 9 and found[None][1] >= 2
     stream = plan.arrange(docs).collect()
-    uses = {key: taken // size for key, (size, taken) in found.items() if taken}
-    assert Counter(row.doc_id for row in stream) == uses
+    words = Counter(row.doc_id for row in stream for _ in row.text.encode().split())
+    assert words == {key: taken for key, (_, taken) in found.items() if taken}
     assert {row.size for row in stream} == {"clash"}
 
 
@@ -79,5 +92,5 @@ def test_query(spark, sample):
     for source, target in targets.items():
         own = [row for row in rows if row.source == source]
         assert own[0].target == pytest.approx(target)
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
+        assert abs(sum(row.taken for row in own) - target) <= 0.5001
     assert "Python" not in executed_plan(result)

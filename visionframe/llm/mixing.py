@@ -3,7 +3,8 @@
 A source's *schedule* is its weight at evenly spaced times from 0, the start of training, to 1, joined by straight
 lines. Its integral is the source's overall weight and sets how many words the source supplies. The running integral,
 scaled to that target, is the source's cumulative demand for words. Documents are queued in a new random order for each
-epoch, and each gets as its ``position`` the time at which the demand reaches its middle word.
+epoch, and each gets as its ``position`` the time at which the demand reaches its middle word. The queue ends with
+the word that meets the target.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from visionframe.operators.ordering import rows_before
 from visionframe.runtime import pinned, task_count
 
 _SLICES_PER_TASK = 8
+_AFTER_WORD = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,8 @@ class Curriculum:
     """What a mix takes, and when.
 
     ``documents`` has one row for each document: ``doc_id``, ``source``, ``size``, and its source's ``source_size`` and
-    ``target``. ``uses`` has one row for each time that a document is taken: ``doc_id``, ``source``, ``size``,
-    ``epoch`` and ``position``.
+    ``target``. ``uses`` has one row for each time that a document is taken: ``doc_id``, ``source``, ``size``, the
+    ``words`` taken, ``epoch`` and ``position``.
     """
 
     documents: DataFrame
@@ -37,28 +39,33 @@ class Curriculum:
 
     def summary(self) -> DataFrame:
         """``documents`` with the words ``taken`` from each, repeats counted, and its ascending ``positions``."""
-        taken = self.uses.groupBy(DOCUMENT_KEY).agg(F.sort_array(F.collect_list("position")).alias("positions"))
-        positions = F.coalesce("positions", F.array())
+        positions = F.sort_array(F.collect_list("position")).alias("positions")
+        taken = self.uses.groupBy(DOCUMENT_KEY).agg(F.sum("words").alias("taken"), positions)
         return self.documents.join(taken, DOCUMENT_KEY, "left").select(
             "doc_id",
             "size",
             "source_size",
             "target",
-            (F.col("size") * F.size(positions)).alias("taken"),
+            F.coalesce("taken", F.lit(0)).alias("taken"),
             "source",
-            positions.alias("positions"),
+            F.coalesce("positions", F.array()).alias("positions"),
         )
 
     def arrange(self, docs: DataFrame) -> DataFrame:
         """The training stream: a row of ``docs`` for each use, range-sorted by position.
 
-        ``epoch`` and ``position`` are added, or replace columns of those names.
+        ``epoch`` and ``position`` are added, or replace columns of those names. A ``text`` of which only some words
+        are taken ends after the last of them.
         """
         keyed = docs.drop(DOCUMENT_KEY, "epoch", "position").select("*", document_key())
         copy = F.row_number().over(Window.partitionBy(DOCUMENT_KEY).orderBy(F.asc_nulls_last("source")))
         distinct = keyed.withColumn("epoch", copy).where(F.col("epoch") == 1).drop("epoch")
-        stream = distinct.join(self.uses.select(DOCUMENT_KEY, "epoch", "position"), DOCUMENT_KEY)
-        return stream.orderBy("position", DOCUMENT_KEY).drop(DOCUMENT_KEY)
+        cut = F.when(F.col("words") < F.col("size"), F.col("words").cast("int")).alias("cut")
+        uses, use = self.uses.select(DOCUMENT_KEY, F.struct("epoch", "position", cut).alias("epoch")), F.col("epoch")
+        shortened = F.array_join(F.slice(F.split("text", _AFTER_WORD), 1, use["cut"]), "")
+        text = F.when(use["cut"].isNull(), F.col("text")).otherwise(shortened)
+        used = {"text": text, "epoch": use["epoch"], "position": use["position"]}
+        return distinct.join(uses, DOCUMENT_KEY).withColumns(used).orderBy("position", DOCUMENT_KEY).drop(DOCUMENT_KEY)
 
 
 def plan_curriculum(
@@ -67,8 +74,9 @@ def plan_curriculum(
     """Plan a mix of ``docs`` (``doc_id``, ``text``, ``source``) that holds ``budget_share`` of all their words.
 
     ``schedules`` has one row for each source: ``source`` and ``schedule``, an array of weights. No source supplies more
-    than ``max_epochs`` times its size; what it cannot supply is shared among the others by weight. Documents are taken
-    whole, so a source ends within half a document of its target.
+    than ``max_epochs`` times its size; what it cannot supply is shared among the others by weight. Every source meets
+    its target to the nearest word. Documents are taken whole, except that a source's last use may end early, so a very
+    long text neither overshoots the target nor leaves it unmet.
 
     A null source is a source like any other. A source without a schedule gets nothing, and null or negative weights
     count as 0. Null and empty texts have size 0 and are never taken. Rows equal in ``doc_id``, which may be null, and
@@ -80,13 +88,12 @@ def plan_curriculum(
     sources = pinned(_targets(sized, schedules, budget_share, max_epochs))
     documents = pinned(salted_join(sized, sources, ["_source"], "inner", [DOCUMENT_KEY]))
 
-    middle = F.col("words_before") + F.col("size") / 2
-    taken = _queued(documents, seed).where(middle < F.col("target"))
-    position = _time_of_share(F.col("schedule"), F.col("integrals"), middle / F.col("target"))
+    quota, before = F.floor(F.col("target") + 0.5), F.col("words_before")
+    taken = _queued(documents, seed).where(before < quota).withColumn("words", F.least("size", quota - before))
+    position = _time_of_share(F.col("schedule"), F.col("integrals"), (before + F.col("words") / 2) / quota)
     names = [DOCUMENT_KEY, f"{DOCUMENT_KEY}.doc_id", "_source.source", "size"]
-    return Curriculum(
-        documents.select(*names, "source_size", "target"), taken.select(*names, "epoch", position.alias("position"))
-    )
+    uses = taken.select(*names, "words", "epoch", position.alias("position"))
+    return Curriculum(documents.select(*names, "source_size", "target"), uses)
 
 
 def _targets(sized: DataFrame, schedules: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
