@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from visionframe.llm import mixing, packing, secret_scan, simhash, toxicity
 from visionframe.llm.queries import rotating_schedules, tokenizer_path
 from visionframe.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
-from visionframe.llm.tokens import tokenize_pieces
 from visionframe.runtime import work_folder
 from visionframe.sources.tables import write_and_read
 
@@ -36,14 +35,21 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it, which may be never."""
+    """The documents in training order, each as often as the mix takes it, which may be never.
+
+    The last use of a source may be the start of a text only, so ``n_chars`` is counted anew.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    return mixing.plan_curriculum(docs, rotating_schedules(docs)).arrange(docs).select(*DOCUMENT_COLUMNS)
+    stream = mixing.plan_curriculum(docs, rotating_schedules(docs)).arrange(docs)
+    return stream.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every row with its token ``ids``, and its place in a sequence of at most 2,048 tokens."""
-    return packing.pack_pieces(tokenize_pieces(docs, tokenizer_path()))
+    """Every piece of every row with its token ``ids``, and its place in a sequence of at most 2,048 tokens.
+
+    Sequences are numbered in training order, and each piece has the ``position`` and ``epoch`` of its row in the mix.
+    """
+    return packing.pack_stream(docs, tokenizer_path())
 
 
 STAGES = [

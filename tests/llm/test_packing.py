@@ -103,6 +103,12 @@ def test_a_hot_length_is_packed_tightly(spark, scattered, max_tokens):
     assert checked_sequence_count(rows, max_tokens) <= 1.02 * best_fit_one_by_one(lengths, max_tokens)
 
 
+@pytest.mark.parametrize("max_tokens", [2_048, 2_049, 40_000])
+def test_short_pieces_lose_no_room_at_any_capacity(spark, max_tokens):
+    packed = pack_pieces(spark.range(20_000).selectExpr("id", "5 length"), max_tokens)
+    assert checked_sequence_count(packed.collect(), max_tokens) == -(-20_000 // (max_tokens // 5))
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_impossible_lengths_are_refused(spark, length):
     with pytest.raises(ValueError, match="between 1 and 10"):

@@ -1,12 +1,15 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.made_up import ODD_TEXTS, prose, with_clashes
 from tests.support import naive
 from visionframe.llm import queries
-from visionframe.llm.tables import DOCUMENT_COLUMNS, SCHEMAS
+from visionframe.llm.mixing import plan_curriculum
+from visionframe.llm.tables import DOCUMENT_COLUMNS, SCHEMAS, read_corpus_table
 from visionframe.runtime import small_frame
 from visionframe.sources.tables import write_and_read
 
@@ -25,6 +28,8 @@ QUERIES = [
     queries.vector_codes,
     corpus_pipeline.run,
 ]
+ODD_ROWS = [(i, text, None, None, None) for i, text in enumerate(ODD_TEXTS)] + [(None, "no id", "en", None, 5)]
+ODD_ROWS += [(9, prose(0, 50_000), "en", None, 0)] * 2
 
 
 def test_each_stage_takes_effect(spark, sample, tmp_path):
@@ -37,18 +42,65 @@ def test_each_stage_takes_effect(spark, sample, tmp_path):
     assert left[0] >= 345 and left[1] <= 10
     assert set(distinct) < set(polite) and len({doc.text for doc in distinct}) == len(distinct) == len(redacted)
     assert any('token = "' in doc.text for doc in distinct) and not any('token = "' in doc.text for doc in redacted)
-    assert set(mixed) < set(redacted) and max(Counter(mixed).values()) > 1
+    whole, cut = {doc.doc_id: doc.text for doc in redacted}, set(mixed) - set(redacted)
+    assert set(mixed) - cut < set(redacted) and max(Counter(mixed).values()) > 1
+    assert all(whole[doc.doc_id].startswith(doc.text) for doc in cut) and len({doc.source for doc in cut}) == len(cut)
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == Counter(doc.doc_id for doc in mixed)
 
 
-@pytest.mark.parametrize("stage", corpus_pipeline.STAGES, ids=lambda stage: stage[0])
-def test_each_stage_takes_odd_rows(spark, sample, tmp_path, stage):
-    rows = [(i, text, None, None, None) for i, text in enumerate(ODD_TEXTS)] + [(None, "no id", "en", None, 5)]
-    rows += [(9, prose(0, 50_000), "en", None, 0)] * 2
-    docs = with_clashes(small_frame(spark, rows, SCHEMAS["documents"]), ["score", "secrets", "position", "length"])
-    result = write_and_read(stage[1](spark, docs, sample), f"{tmp_path}/result")
-    assert result.where("doc_id = 9").count() > 0
-    assert tuple(result.columns) == DOCUMENT_COLUMNS or stage == corpus_pipeline.STAGES[-1]
+def test_packing_keeps_the_curriculum_at_little_cost(spark, large_sample, tmp_path):
+    docs = read_corpus_table(spark, large_sample, "documents")
+    mixed = write_and_read(plan_curriculum(docs, queries.rotating_schedules(docs)).arrange(docs), f"{tmp_path}/mixed")
+    packed = corpus_pipeline.pack_sequences(spark, mixed.select(*DOCUMENT_COLUMNS), large_sample).drop("ids")
+    times = mixed.select("doc_id", "epoch", F.col("position").alias("time"))
+    pieces = packed.join(times, ["doc_id", "epoch"]).toPandas()
+    assert len(mixed.inputFiles()) > 1 and pieces.sort_values("position").time.is_monotonic_increasing
+    assert (pieces.piece == 0).sum() == mixed.count() and not pieces.duplicated(["doc_id", "epoch", "piece"]).any()
+    assert pieces.time.rank().corr(pieces.sequence_id.rank()) > 0.95
+    assert pieces.sequence_id.max() + 1 == pieces.sequence_id.nunique() < 1.01 * pieces.length.sum() / 2048
+
+
+@pytest.fixture
+def on_odd_rows(spark, sample, tmp_path):
+    """Runs a stage, and gives its rows."""
+
+    def run(stage, rows=ODD_ROWS):
+        clashes = ["score", "secrets", "position", "epoch", "length", "origin"]
+        docs = with_clashes(small_frame(spark, rows, SCHEMAS["documents"]), clashes)
+        result = write_and_read(stage(spark, docs, sample), f"{tmp_path}/result")
+        assert tuple(result.columns) == DOCUMENT_COLUMNS or stage == corpus_pipeline.pack_sequences
+        return result.collect()
+
+    return run
+
+
+def test_toxicity_keeps_odd_rows(on_odd_rows):
+    assert Counter(on_odd_rows(corpus_pipeline.drop_toxic)) == Counter(ODD_ROWS)
+
+
+def test_near_dedup_keeps_one_of_the_texts_without_words_and_of_the_repeated_row(on_odd_rows):
+    assert Counter(on_odd_rows(corpus_pipeline.drop_near_duplicates)) == Counter(ODD_ROWS[:1] + ODD_ROWS[3:-1])
+
+
+def test_the_secret_scan_changes_only_secrets_and_counts(on_odd_rows):
+    # The password is made up for the test.
+    found = on_odd_rows(corpus_pipeline.redact_secrets, [*ODD_ROWS, (None, "é password=12345678 é", None, None, 0)])
+    expected = [(*row[:4], None if row[1] is None else len(row[1])) for row in ODD_ROWS]
+    assert Counter(found) == Counter([*expected, (None, "é [REDACTED] é", None, None, 14)])
+
+
+def test_the_mix_of_one_source_is_each_document_with_words_once(on_odd_rows):
+    expected = [(*row[:4], len(row[1])) for row in ODD_ROWS[3:-1]]
+    assert Counter(on_odd_rows(corpus_pipeline.mix_sources)) == Counter(expected)
+
+
+def test_packing_gives_back_the_ids_of_every_odd_row_in_order(on_odd_rows):
+    pieces = sorted(on_odd_rows(corpus_pipeline.pack_sequences), key=lambda piece: piece.piece)
+    tokenizer = Tokenizer.from_file(queries.tokenizer_path())
+    for position, (doc_id, text, *_) in enumerate(ODD_ROWS):
+        own = [piece for piece in pieces if piece.position == position]
+        assert {(piece.doc_id, piece.epoch) for piece in own} == {(doc_id, int(position == len(ODD_ROWS) - 1))}
+        assert sum((piece.ids for piece in own), []) == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)

@@ -1,64 +1,79 @@
 """Packing pieces of documents into as few training sequences as possible, without cutting them further.
 
-Only the histogram of lengths leaves the executors. Patterns are fitted to it (see :mod:`visionframe.llm.patterns`), and
-each piece then finds its sequence from its rank among the pieces sorted by length.
+Patterns are fitted to the histogram of lengths alone (see :mod:`visionframe.llm.patterns`), and each piece then finds
+its sequence from its rank among the pieces sorted by length.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visionframe.functions.vectors import ceil_div
-from visionframe.llm.patterns import Pattern, choose_patterns
+from visionframe.llm.patterns import choose_patterns
+from visionframe.llm.tokens import tokenize_pieces
 from visionframe.operators.ordering import number_rows
 from visionframe.runtime import pinned, ship_package
 
-# This bounds the patterns, and so the broadcast, at a twelfth of its square.
-MAX_LENGTH_CLASSES = 2048
+_SLOTS = ("stretch", "length", "first_sequence", "pieces_each", "repeats")
 
 
-def pack_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
+def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, order: str | None = None, stretches: int = 8) -> DataFrame:
     """Give each row, which has a ``length``, a ``sequence_id`` and its ``offset`` in that sequence, gapless from 0.
 
-    Above ``MAX_LENGTH_CLASSES`` tokens, lengths are rounded up to that many classes. Every row is packed once, repeated
-    rows too, and the result does not depend on partitioning. Other columns are carried along; the two new ones replace
-    any of their names. A length that is null or not in 1..``max_tokens`` raises ``ValueError``. No rows give no rows.
+    To keep a curriculum, name a numeric column as the ``order``. Its range is cut into so many equal ``stretches``,
+    each is packed on its own, and the sequences are numbered in the order of their first pieces, with null first.
+
+    Every row is packed once, repeated rows too, and the result does not depend on partitioning. Other columns are
+    carried along; the two new ones replace any of their names. A length that is null or not in 1..``max_tokens`` raises
+    ``ValueError``. No rows give no rows.
     """
-    unit = -(-max_tokens // MAX_LENGTH_CLASSES)
-    capacity, length = max_tokens // unit, F.col("length")
-    length_class = F.when(length.between(1, max_tokens), F.least(ceil_div(length, unit), F.lit(capacity)))
+    length = F.col("length")
     rows = pinned(
         pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("piece"),
-            length_class.alias("length_class"),
+            F.when(length.between(1, max_tokens), length.cast("long")).alias("length"),
+            (F.col(order) if order else F.lit(0)).cast("double").alias("turn"),
             F.xxhash64("*").alias("draw"),
             F.monotonically_increasing_id().alias("copy"),
         )
     )
-    counts = dict(rows.groupBy("length_class").count().collect())
-    if None in counts:
-        raise ValueError(f"{counts[None]} pieces have no length between 1 and {max_tokens}.")
-    histogram = np.array([counts.get(length_class, 0) for length_class in range(capacity + 1)])
-
-    ship_package(pieces.sparkSession)
-    slots = pieces.sparkSession.sparkContext.broadcast(_slots(choose_patterns(histogram)))
-
-    @F.arrow_udf("long")
-    def sequence_at(positions: pa.Array) -> pa.Array:
-        first_position, first_sequence, pieces_each = slots.value
-        position = positions.to_numpy()
-        slot = np.searchsorted(first_position, position, side="right") - 1
-        return pa.array(first_sequence[slot] + (position - first_position[slot]) // pieces_each[slot])
+    unfit, first, last = rows.agg(F.count_if(length.isNull()), F.min("turn"), F.max("turn")).first()
+    if unfit:
+        raise ValueError(f"{unfit} pieces have no length between 1 and {max_tokens}.")
+    share = F.coalesce(F.try_divide(F.col("turn") - first, F.lit(last) - first), F.lit(0.0))
 
     # Places are worked out on lengths alone, so whatever else the pieces carry is shuffled only once.
-    lengths = rows.select("piece.length", "length_class", "draw", "copy")
-    placed = number_rows(lengths, ["length_class", "draw", "copy"]).withColumn("sequence_id", sequence_at("position"))
+    lengths = rows.drop("piece").withColumn("stretch", F.least(F.floor(share * stretches), F.lit(stretches - 1)))
+    ranked = number_rows(lengths, ["stretch", "length", "draw", "copy"])
+    placed = ranked.withColumn("sequence_id", _sequence_of_rank(lengths, max_tokens, stretches if order else 1))
     so_far = Window.partitionBy("sequence_id").orderBy(F.desc("position")).rowsBetween(Window.unboundedPreceding, 0)
-    places = placed.select("copy", "sequence_id", (F.sum(length).over(so_far) - length).alias("offset"))
-    return rows.join(places, "copy").select("piece.*", "sequence_id", "offset")
+    places = placed.select("copy", "turn", "sequence_id", (F.sum(length).over(so_far) - length).alias("offset"))
+    return rows.join(_renumbered(places) if order else places, "copy").select("piece.*", "sequence_id", "offset")
+
+
+def pack_stream(stored: DataFrame, tokenizer_path: str, max_tokens: int = 2048, stretches: int = 8) -> DataFrame:
+    """Tokenize and pack a table of documents so that the sequences keep the order in which its files hold the rows.
+
+    That is how a range-sorted curriculum is stored. Gives the columns of ``tokenize_pieces`` and :func:`pack_pieces`,
+    the row's ``position`` in the stream from 0, and as its ``epoch`` the number of earlier rows with its ``doc_id``.
+    Odd rows are treated as in those two.
+    """
+    file = F.input_file_name()
+    marks = F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()
+    origin = F.struct(*marks).cast("struct<name_length: int, file: string, block_start: long, row: long>")
+    rows = stored.select("doc_id", "text", origin.alias("origin"))
+    pieces = pinned(tokenize_pieces(rows, tokenizer_path, max_tokens, carry=["origin"]))
+    outlines = pinned(pieces.drop("ids")).withColumn("row", F.col("origin.row"))
+
+    stream = number_rows(outlines.where(F.col("piece") == 0).select("origin", "row", "doc_id"), ["origin"])
+    uses = number_rows(stream.select("row", "doc_id", F.col("position").alias("place")), ["place"], by=["doc_id"])
+    numbers = uses.select("row", "position", "place").toDF("row", "epoch", "position")
+    numbered = pinned(outlines.drop("origin").join(numbers, "row"))
+    packed = pack_pieces(numbered.drop("row"), max_tokens, "position", stretches)
+    located = packed.join(numbered.select("position", "piece", "row"), ["position", "piece"])
+    return located.join(pieces.select("origin.row", "piece", "ids"), ["row", "piece"]).select(*packed.columns, "ids")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -79,11 +94,42 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _slots(patterns: list[Pattern]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each length of each pattern, by length: its first piece's rank, first sequence, and pieces per sequence."""
-    slots, first_sequence = [], 0
-    for pattern in patterns:
-        slots += [(length, first_sequence, pieces, pieces * pattern.repeats) for length, pieces in pattern.contents]
-        first_sequence += pattern.repeats
-    _, first_sequences, pieces_each, sizes = np.array(sorted(slots), np.int64).reshape(-1, 4).T
-    return np.cumsum(sizes) - sizes, first_sequences, pieces_each.astype(np.int16)
+def _sequence_of_rank(lengths: DataFrame, max_tokens: int, stretches: int) -> Column:
+    """The sequence of a piece, from its ``position`` by stretch and length.
+
+    Each stretch's histogram is planned in a task of its own. What is broadcast is bounded by the number of patterns.
+    """
+
+    def plan(counted: pa.Table) -> pa.Table:
+        histogram, slots, first = np.zeros(max_tokens + 1, np.int64), [], 0
+        histogram[counted["length"].to_numpy()], stretch = counted["count"].to_numpy(), counted["stretch"][0].as_py()
+        for pattern in choose_patterns(histogram):
+            slots += [(stretch, length, first, each, pattern.repeats) for length, each in pattern.contents]
+            first += pattern.repeats
+        return pa.table(list(np.array(slots, np.int64).T), _SLOTS)
+
+    ship_package(lengths.sparkSession)
+    histograms = lengths.groupBy(F.col("stretch").cast("int").alias("stretch"), "length").count()
+    by_stretch = histograms.repartitionById(stretches, F.col("stretch")).groupBy("stretch")
+    planned = by_stretch.applyInArrow(plan, ", ".join(f"{name} long" for name in _SLOTS)).toArrow()
+    in_order = planned.sort_by([(name, "ascending") for name in _SLOTS])
+    stretch, _, first, each, repeats = (column.to_numpy() for column in in_order.columns)
+    sequences, sizes = np.zeros(stretches, np.int64), each * repeats
+    np.maximum.at(sequences, stretch, first + repeats)
+    table = sizes.cumsum() - sizes, first + (sequences.cumsum() - sequences)[stretch], each.astype(np.int32)
+    shared = lengths.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("long")
+    def sequence_at(positions: pa.Array) -> pa.Array:
+        first_position, first_sequence, pieces_each = shared.value
+        position = positions.to_numpy()
+        slot = np.searchsorted(first_position, position, side="right") - 1
+        return pa.array(first_sequence[slot] + (position - first_position[slot]) // pieces_each[slot])
+
+    return sequence_at("position")
+
+
+def _renumbered(places: DataFrame) -> DataFrame:
+    places = pinned(places)
+    firsts = number_rows(places.where(F.col("offset") == 0).select("turn", "sequence_id"), ["turn", "sequence_id"])
+    return places.join(firsts, "sequence_id").select("copy", F.col("position").alias("sequence_id"), "offset")

@@ -13,6 +13,8 @@ import numpy as np
 
 FIT_STEPS = 60
 ROUNDING_SHARES = (1.0, 0.9, 0.7, 0.5)
+# The two shorter pieces of a pattern of three are among so many of the commonest lengths, which bounds the fit.
+COMPANION_LENGTHS = 1_024
 
 
 @dataclass(frozen=True)
@@ -38,12 +40,16 @@ def choose_patterns(histogram: np.ndarray) -> list[Pattern]:
 def full_patterns(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ways to fill a sequence exactly with lengths that occur: up to three pieces, or one and any equal others.
 
-    Gives three lengths for each pattern, where 0 is no piece, and how many pieces of each it holds.
+    Gives three lengths for each pattern, where 0 is no piece, and how many pieces of each it holds. Lengths are never
+    rounded, so no room is lost at any capacity; a piece that is in no pattern is left to the residual packing.
     """
     capacity = len(histogram) - 1
     occurs = np.append(True, histogram[1:] > 0)
     present = np.flatnonzero(occurs)
-    middle, short = map(np.ravel, np.meshgrid(present[present <= capacity // 2], present[present <= capacity // 3]))
+    halves = present[present <= capacity // 2]
+    common = np.sort(halves[1:][np.argsort(-histogram[halves[1:]], kind="stable")[:COMPANION_LENGTHS]])
+    middle, short = map(np.ravel, np.meshgrid(common, common[common <= capacity // 3]))
+    middle, short = np.append(halves, middle), np.append(0 * halves, short)
     few = np.stack([capacity - middle - short, middle, short])
     few = few[:, (np.diff(few, axis=0) <= 0).all(axis=0)]
     equal = [(length, count) for length in present[1:].tolist() for count in range(3, capacity // length + 1)]

@@ -6,7 +6,7 @@ import json
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
 from string import ascii_letters
@@ -34,7 +34,12 @@ _IS_SPACE, _IS_LETTER, _IS_STOP = (
 
 
 def tokenize_pieces(
-    docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, end_id: int = 0, keep_ids: bool = True
+    docs: DataFrame,
+    tokenizer_path: str,
+    max_tokens: int = 2048,
+    end_id: int = 0,
+    keep_ids: bool = True,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Tokenize each whole ``text``, append ``end_id``, and cut only what is longer than ``max_tokens``.
 
@@ -43,19 +48,21 @@ def tokenize_pieces(
     ``length``, ``ids_crc32`` (of the ids as little-endian 32-bit numbers) and, with ``keep_ids``, the ``ids``.
 
     A null or empty text is the one id ``end_id``. Every row is tokenized on its own, so repeated rows give repeated
-    pieces and a null ``doc_id`` stays null. Other columns are ignored. No rows give no rows.
+    pieces and a null ``doc_id`` stays null. Columns other than those to ``carry`` are ignored. No rows give no rows.
     """
     spark = docs.sparkSession
     ship_package(spark)
+    texts = docs.select(docs["doc_id"].cast("long"), *carry, text_or_empty().alias("text"))
+    carried = texts.drop("text").schema
     definition = spark.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path).to_str())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
         for part in in_parts(batches, _TEXT_BYTES_AT_ONCE):
-            yield _pieces(part["doc_id"], encoder.encode(part["text"]), max_tokens, end_id, keep_ids)
+            yield _pieces(part.select(carried.names), encoder.encode(part["text"]), max_tokens, end_id, keep_ids)
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
-    return docs.select(docs["doc_id"].cast("long"), text_or_empty().alias("text")).mapInArrow(run, schema)
+    schema = f"{carried.toDDL()}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
+    return texts.mapInArrow(run, schema)
 
 
 class WordwiseEncoder:
@@ -134,7 +141,7 @@ def _visible_bytes(definition: dict) -> np.ndarray:
     return visible
 
 
-def _pieces(doc_ids: pa.Array, encoded: list[bytes], max_tokens: int, end_id: int, keep_ids: bool) -> pa.RecordBatch:
+def _pieces(docs: pa.RecordBatch, encoded: list[bytes], max_tokens: int, end_id: int, keep_ids: bool) -> pa.RecordBatch:
     end, rows, contents = np.array(end_id, _ID).tobytes(), [], []
     for row, content in enumerate(encoded):
         ids = np.frombuffer(content + end, _ID)
@@ -144,7 +151,7 @@ def _pieces(doc_ids: pa.Array, encoded: list[bytes], max_tokens: int, end_id: in
             contents.append(ids[start:stop])
     row, piece, start, length, checksum = np.array(rows, np.int64).T
     columns = {
-        "doc_id": doc_ids.take(row),
+        **{name: docs[name].take(row) for name in docs.column_names},
         "piece": piece.astype(np.int32),
         "start": start,
         "length": length,
