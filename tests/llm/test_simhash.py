@@ -5,12 +5,13 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.made_up import ODD_TEXTS, prose, with_clashes
 from tests.support import naive
 from visionframe.llm import queries
 from visionframe.llm.components import smallest_reachable
-from visionframe.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
+from visionframe.llm.simhash import close_pairs, drop_near_duplicates, meetings, near_duplicate_groups
 from visionframe.runtime import small_frame
 
 
@@ -44,6 +45,11 @@ def test_anchors_lose_no_link(spark, distance):
     assert sorted(tuple(sorted(pair)) for pair in close_pairs(table, distance).collect()) == expected
 
 
+def test_unrelated_fingerprints_hardly_ever_meet(spark):
+    strangers = spark.range(30_000).select(F.col("id").alias("node"), F.xxhash64("id").alias("fingerprint"))
+    assert meetings(strangers, 2).where("a != b").count() < 10
+
+
 def test_components_of_a_long_path_and_a_star(spark, scattered):
     path = random.Random(0).sample(range(120), 120)
     links = [*zip(path, path[1:], strict=False), *((999, leaf) for leaf in range(500, 600)), (7, 7), (2_000, 2_000)]

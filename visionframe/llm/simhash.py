@@ -5,8 +5,9 @@ all 23-bit values with radius 3: every fingerprint has exactly one *home* anchor
 bits of it is then within 3 + d bits of that anchor. So each fingerprint visits every anchor within 3 + d bits, about 22
 of them for d = 2, and is compared with those at home there, which loses no link.
 
-An anchor's crowd grows with the corpus, so it is divided by the other 41 bits. These are cut into d + 1 blocks, of
-which linked fingerprints must share one. Exact copies are collapsed first, and buckets that stay crowded are salted.
+An anchor's crowd grows with the corpus, so it is divided by the other 41 bits. These are cut into d + 4 blocks, of
+which linked fingerprints must share four. For d = 2 a bucket thus fixes 39 bits, and among 10^10 unrelated fingerprints
+each meets about one other. Exact copies are collapsed first, and buckets that stay crowded are salted.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from visionframe.runtime import pinned, ship_package, small_frame
 
 HASH_SEED = 42
 MAX_DISTANCE = 4
+SHARED_BLOCKS = 4
 
 # The binary Golay code: its length, check bits, covering radius and generator polynomial.
 CODE_BITS, CHECK_BITS, COVERING_RADIUS, GENERATOR = 23, 11, 3, 0b110001110101
@@ -52,8 +54,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Fingerprints link at ``max_distance`` differing bits or fewer. Null and empty texts have fingerprint 0 and link
     like any other. Repeated rows give repeated results; rows that share an id but not a text are each linked by their
-    own text. Rows without an id link too, and a group of only such rows has a null ``component_id``. Other columns are
-    ignored, and no rows give no rows.
+    own text. Rows without an id link too, and a group of only such rows has a null ``component_id``. A very long text
+    is hashed whole, in one task. Other columns are ignored, and no rows give no rows.
     """
     signed = pinned(_fingerprinted(docs, shingle_words))
     members = pinned(_members(signed, max_distance))
@@ -78,27 +80,27 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 def close_pairs(distinct: DataFrame, max_distance: int) -> DataFrame:
     """The nodes ``a`` and ``b`` of every two distinct fingerprints within ``max_distance`` bits, each pair once."""
+    host, guest = F.col("host"), F.col("guest")
+    is_link = (host < guest) & (F.bit_count(host.bitwiseXOR(guest)) <= max_distance)
+    return meetings(distinct, max_distance).where(is_link).select("a", "b").distinct()
+
+
+def meetings(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """The comparisons that :func:`close_pairs` makes: each ``host`` with every ``guest`` in one of its buckets."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}.")
-    blocks = [_signed(sum(1 << bit for bit in range(first, 64, max_distance + 1))) for first in range(CODE_BITS, 64)]
-    blocks = blocks[: max_distance + 1]
-    # One row for each way to flip up to 3 + d of 23 bits and each block: 57,503 for d = 2, whatever the corpus.
-    routes = small_frame(distinct.sparkSession, _routes(max_distance), "syndrome int, flips int, block int")
-    value = F.col("fingerprint")
+    # One row for each way to flip up to 3 + d of 23 bits: 44,552 for d = 2, whatever the corpus.
+    routes = small_frame(distinct.sparkSession, _routes(max_distance), "syndrome int, flips int")
+    value, excess = F.col("fingerprint"), F.greatest(F.bit_count("flips") - COVERING_RADIUS, F.lit(0))
+    masks = F.array(*(F.lit(np.array(_masks(max_distance, beyond))) for beyond in range(max_distance + 1)))
     anchor = value.bitwiseAND((1 << CODE_BITS) - 1).bitwiseXOR(F.col("flips"))
-    bucket = anchor.bitwiseOR(value.bitwiseAND(F.array(*map(F.lit, blocks))[F.col("block")]))
+    bucket = F.xxhash64(anchor.bitwiseOR(value.bitwiseAND(F.col("mask"))), "mask")
     visits = distinct.withColumn("syndrome", _syndrome_of(value)).join(F.broadcast(routes), "syndrome")
-    visits = visits.withColumn("bucket", bucket)
-
-    at_home = visits.where(F.bit_count("flips") <= COVERING_RADIUS)
-    hosts = at_home.select("bucket", "block", value.alias("host"), F.col("node").alias("a"))
-    guests = visits.select("bucket", "block", value.alias("guest"), F.col("node").alias("b"))
-    met = salted_join(hosts, guests, ["bucket", "block"], "inner", ["host"])
+    visits = visits.withColumn("mask", F.explode(masks[excess])).withColumn("bucket", bucket)
 
-    differing = F.col("host").bitwiseXOR(F.col("guest"))
-    first_shared = F.coalesce(*(F.when(differing.bitwiseAND(mask) == 0, block) for block, mask in enumerate(blocks)))
-    is_link = (F.col("host") < F.col("guest")) & (F.bit_count(differing) <= max_distance)
-    return met.where(is_link & (first_shared == F.col("block"))).select("a", "b")
+    hosts = visits.where(excess == 0).select("bucket", value.alias("host"), F.col("node").alias("a"))
+    guests = visits.select("bucket", value.alias("guest"), F.col("node").alias("b"))
+    return salted_join(hosts, guests, ["bucket"], "inner", ["host"])
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -127,19 +129,28 @@ def _simhash(text: bytes | None, shingle_words: int) -> int:
 
 
 @cache
-def _routes(max_distance: int) -> list[tuple[int, int, int]]:
-    """The flips that lead from a value of each syndrome to an anchor, and the blocks to look under there.
+def _routes(max_distance: int) -> list[tuple[int, int]]:
+    """The flips that lead from a value of each syndrome to an anchor."""
+    weights = range(COVERING_RADIUS + max_distance + 1)
+    all_flips = (sum(1 << bit for bit in bits) for weight in weights for bits in combinations(range(CODE_BITS), weight))
+    return [(_remainder(flips), flips) for flips in all_flips]
+
+
+@cache
+def _masks(max_distance: int, excess: int) -> list[int]:
+    """The unanchored bits under which a fingerprint is filed at an anchor ``excess`` bits beyond the covering radius.
 
-    A guest that is e bits beyond the covering radius differs from every host in e anchored bits or more. That leaves
-    d - e differences for the blocks, so one of the first d - e + 1 blocks is shared.
+    It differs from every host there in that many anchored bits or more, which leaves fewer differences for the blocks.
+    Masks are picked greedily until one avoids each set of blocks that may differ. Hosts are filed under all of them.
     """
-    routes = []
-    for weight in range(COVERING_RADIUS + max_distance + 1):
-        blocks = range(max_distance + 1 - max(weight - COVERING_RADIUS, 0))
-        for bits in combinations(range(CODE_BITS), weight):
-            flips = sum(1 << bit for bit in bits)
-            routes += [(_remainder(flips), flips, block) for block in blocks]
-    return routes
+    count = max_distance + SHARED_BLOCKS
+    blocks = [sum(1 << bit for bit in range(first, 64, count)) for first in range(CODE_BITS, CODE_BITS + count)]
+    choices = list(map(sum, combinations(blocks, SHARED_BLOCKS)))
+    unavoided, picked = list(map(sum, combinations(blocks, max_distance - excess))), []
+    while unavoided:
+        picked.append(max(choices, key=lambda mask: sum(not mask & differing for differing in unavoided)))
+        unavoided = [differing for differing in unavoided if differing & picked[-1]]
+    return list(map(_signed, picked))
 
 
 def _remainder(value: int) -> int:
