@@ -45,7 +45,10 @@ class Sphere:
 
 @dataclass(frozen=True)
 class AbandonTest:
-    """A test after every ``block_dimensions`` coordinates, at ``deviations`` standard deviations."""
+    """A test after every ``block_dimensions`` coordinates, at ``deviations`` standard deviations.
+
+    With infinitely many, a candidate is abandoned only once its partial distance alone is too large, so none is lost.
+    """
 
     block_dimensions: int = 16
     deviations: float = 3.5
@@ -58,7 +61,8 @@ class AbandonTest:
         """The largest believable share of a squared distance after each block. That share has a beta distribution."""
         seen = np.cumsum([block.shape[1] for block in blocks])
         mean = seen / seen[-1]
-        return np.minimum(mean + self.deviations * np.sqrt(2 * mean * (1 - mean) / (seen[-1] + 2)), 1)
+        spread = np.sqrt(2 * mean * (1 - mean) / (seen[-1] + 2))
+        return np.append(np.minimum(mean[:-1] + self.deviations * spread[:-1], 1), 1.0)
 
 
 class Shard:

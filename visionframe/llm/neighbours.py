@@ -93,6 +93,11 @@ class VectorIndex:
         with_floors = asked.join(floors, "vec_id", "left").fillna({"floor": -math.inf})
         return _ranked(found.drop("rank").union(self._scan(with_floors, range(near, probes), k, test)), k)
 
+    def search_exactly(self, queries: DataFrame, k: int = 20) -> DataFrame:
+        """Like :meth:`search`, but equal to brute force, ties included: all lists are probed, and no test can err."""
+        every_list = len(self.layout.centres) if self.layout else None
+        return self.search(queries, k, every_list, test=AbandonTest(deviations=math.inf))
+
     def probes_for(self, queries: DataFrame, k: int, target_recall: float, sample_queries: int = 256) -> int:
         """How many lists hold ``target_recall`` of the true neighbours of a sample of the queries, by brute force."""
         # Drawn apart from the rows that the centres were fitted to, whose neighbours lie in unusually near lists.
@@ -162,8 +167,9 @@ class VectorIndex:
 def build_index(vectors: DataFrame, sample_rows: int = 65_536, shard_bytes: int = 64 << 20) -> VectorIndex:
     """Index every row (``vec_id``, ``embedding``) in about as many lists as the root of their number.
 
-    The lists' centres are fitted by k-means to a sample of at most ``sample_rows`` rows. Rows without an id take no
-    part, nor do vectors that are null, all zero, not of the most common length, or hold a null or non-finite value.
+    The lists' centres are fitted by k-means to a sample of at most ``sample_rows`` rows, with 16 or more for each list;
+    so raise it for more than 4,096 lists. Rows without an id take no part, nor do vectors that are null, all zero, not
+    of the most common length, or hold a null or non-finite value.
     Repeated rows count once, other columns are ignored, and an index of no rows finds nothing.
     """
     spark, usable = vectors.sparkSession, _usable(vectors)
