@@ -28,14 +28,17 @@ LINE_BREAK_IN_ROLE = "<|newline|>"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
-def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1024) -> DataFrame:
+def format_chats(
+    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1024, part_bytes: int = 16 << 20
+) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Gives ``conv_id``, ``part``, ``n_parts``, the ``formatted`` text and its ``loss_spans``: the ``start`` and ``end``,
     in code points, of each text of ``trained_role``. A conversation is one part, numbered 0, unless it has more than
     ``turns_per_part`` turns; it then goes on in further parts, so that no task has to hold all of it. The parts
     joined in order are the same text wherever they were cut. A part that begins inside a message has that message's
-    role as its ``continued_role``, which is otherwise null.
+    role as its ``continued_role``, which is otherwise null. Very long texts make the parts shorter, so that none holds
+    more than ``part_bytes`` of roles and texts; a single turn is never cut.
 
     Turns are ordered by ``turn``, nulls last, and ties by role and text. Every row is a turn, repeated rows too. A null
     role or text is empty, and the null ``conv_id`` is one conversation. Other columns are ignored. No rows give none.
@@ -46,7 +49,8 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
         F.coalesce("role", F.lit("")).alias("role"),
         text_or_empty().alias("text"),
     )
-    rows = _in_parts(turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn")), turns_per_part)
+    keyed = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
+    rows = _in_parts(keyed, turns_per_part, part_bytes)
     shift, role = F.col("shift"), F.col("turn.role")
     grouped = rows.groupBy("conversation", "part", "n_parts").agg(
         F.sort_array(F.collect_list(F.when(shift == 0, F.col("turn")))).alias("turns"),
@@ -99,13 +103,16 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
-def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part`` and ``n_parts``. Turns are counted on ids alone, and only long conversations are ranked.
+def _in_parts(rows: DataFrame, turns_per_part: int, part_bytes: int) -> DataFrame:
+    """Add ``part`` and ``n_parts``. Turns are measured where they lie, and only long conversations are ranked.
 
     A turn beside a cut is copied to the part across it. ``shift`` is -1 or 1 for such a copy, and 0 for all other rows.
     """
     whole = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long"), "shift": F.lit(0)}
-    long = pinned(rows.groupBy("conversation").count().where(F.col("count") > turns_per_part))
+    longest = F.greatest(F.max(F.octet_length("turn.role") + F.octet_length("turn.text")), F.lit(1))
+    fitting = F.greatest(F.least(F.floor(part_bytes / longest), F.lit(turns_per_part)), F.lit(1))
+    measured, size = rows.groupBy("conversation").agg(F.count("*").alias("count"), fitting.alias("size")), F.col("size")
+    long = pinned(measured.where(F.col("count") > size))
     if not (how_many := long.count()):
         return rows.withColumns(whole)
     if how_many * 64 <= MAX_BROADCAST_BYTES:
@@ -114,12 +121,12 @@ def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
         counted = salted_join(rows, long, ["conversation"], "left", ["turn"])
     # Equal rows can take each other's places, so any number that tells them apart will do.
     to_rank = pinned(counted.where(F.col("count").isNotNull()).withColumn("copy", F.monotonically_increasing_id()))
-    parts = {"part": floor_div(F.col("position"), turns_per_part), "n_parts": ceil_div(F.col("count"), turns_per_part)}
+    parts = {"part": floor_div(F.col("position"), size), "n_parts": ceil_div(F.col("count"), size)}
     ranked = number_rows(to_rank, ["turn", "copy"], ["conversation"]).withColumns(parts)
     around = F.sequence(F.greatest(F.col("position") - 1, F.lit(0)), F.least(F.col("position") + 1, F.col("count") - 1))
-    shifts = F.array_distinct(F.transform(around, lambda position: floor_div(position, turns_per_part) - F.col("part")))
+    shifts = F.array_distinct(F.transform(around, lambda position: floor_div(position, size) - F.col("part")))
     copied = ranked.withColumn("shift", F.explode(shifts)).withColumn("part", F.col("part") + F.col("shift"))
-    short = counted.where(F.col("count").isNull()).drop("count").withColumns(whole)
+    short = counted.where(F.col("count").isNull()).drop("count", "size").withColumns(whole)
     return short.union(copied.select(*short.columns))
 
 
