@@ -1,3 +1,6 @@
+import re
+from collections import Counter, defaultdict
+
 import duckdb
 
 from tests.llm.made_up import ODD_TEXTS, prose, with_clashes
@@ -12,8 +15,31 @@ from visionframe.sources.tables import table_path
 DOCS = "doc_id long, text string, source string"
 
 
-def assert_query_equals_its_sql(spark, tables):
+def line_by_line(docs):
+    def normal(line):
+        return re.sub("[0-9]+", "0", b" ".join(line.split()).decode().lower())
+
+    lines = {doc.doc_id: [line for line in (doc.text or "").encode().split(b"\n") if line.split()] for doc in docs}
+    holders, hosts = defaultdict(set), Counter(doc.source for doc in docs if lines[doc.doc_id])
+    for doc in docs:
+        for line in lines[doc.doc_id]:
+            holders[doc.source, normal(line)].add(doc.doc_id)
+    for doc in docs:
+        own, words = lines[doc.doc_id], (doc.text or "").encode().split()
+        runs = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+        seen, held = Counter(runs), [len(holders[doc.source, normal(line)]) for line in own]
+        repeated = len({start + shift for start, run in enumerate(runs) if seen[run] > 1 for shift in range(5)})
+        removed = [len(line.split()) for line, n in zip(own, held) if n > 50 or n >= 5 and n > 0.1 * hosts[doc.source]]
+        failed = len(words) < 10 or 100 * repeated > 20 * len(words)
+        depleted = bool(removed) and len(words) - sum(removed) < max(10, 0.3 * len(words))
+        sizes = len(words), len(b"".join(words).decode()), sum(map((doc.text or "").count, "#*$%&|<>"))
+        verdicts = failed, not failed and not depleted, len(removed), sum(removed), depleted
+        yield doc.doc_id, *sizes, len(own) - len(set(own)), repeated, *verdicts
+
+
+def assert_query_equals_its_sql_and_plain_python(spark, tables):
     result = queries.quality_verdicts(spark, tables)
+    assert sorted(result.collect()) == sorted(line_by_line(read_corpus_table(spark, tables, "documents").collect()))
     with duckdb.connect() as connection:
         connection.register("documents", read_corpus_table(spark, tables, "documents").toArrow())
         assert_same_rows(result, connection.sql(QUALITY_VERDICTS).to_arrow_table())
@@ -53,8 +79,8 @@ def test_query_on_odd_rows(spark, tmp_path):
     texts += [f"{prose(i, i)}\nshared line" for i in range(70)]
     rows = [(i, text, "hot" if i % 8 else None) for i, text in enumerate(texts)]
     small_frame(spark, rows, DOCS).write.parquet(table_path(str(tmp_path), "documents"))
-    assert_query_equals_its_sql(spark, str(tmp_path))
+    assert_query_equals_its_sql_and_plain_python(spark, str(tmp_path))
 
 
 def test_query(spark, sample):
-    assert_query_equals_its_sql(spark, sample)
+    assert_query_equals_its_sql_and_plain_python(spark, sample)

@@ -63,7 +63,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, seed_words: i
     the ``removed_spans`` (``start`` and ``end`` in code points) and the ``text`` without them.
 
     Null, empty and short texts stay as they are. Rows that share an id are one document, with the first of their texts.
-    Rows without an id are left out, other columns are ignored, and no rows give no rows.
+    A very long text is searched and cut whole, and may repeat itself. Rows without an id are left out, other columns
+    are ignored, and no rows give no rows.
     """
     if not 1 <= seed_words <= min_words:
         raise ValueError("seed_words must be between 1 and min_words.")

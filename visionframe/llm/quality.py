@@ -56,7 +56,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
 
     Lines are compared in lower case, with white space collapsed and every number as 0; lines without a word stay. A
     null text is empty and fails. A null host is one host. Rows equal in ``doc_id``, which may be null, and in ``text``
-    count as one document and get the same result. No rows give no rows.
+    count as one document and get the same result. A very long text is judged whole. No rows give no rows.
     """
     signals = docs.withColumn("_signals", _signals(text_or_empty(), rules.repeat_window))
     measured = signals.drop(*signals.schema["_signals"].dataType.names).select("*", "_signals.*").drop("_signals")

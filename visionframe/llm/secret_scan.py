@@ -44,14 +44,17 @@ def with_secrets(docs: DataFrame, false_discovery_rate: float = 0.1, min_bits: i
     - ``access``: a cloud access key id
     - ``hex``: 32 or more lower-case hex digits
     - ``random``: a string that can hold ``min_bits`` and passes the tests of :mod:`visionframe.llm.randomness`, at a
-      mark that keeps the estimated share of ordinary strings among such spans within ``false_discovery_rate``
+      mark that keeps the estimated share of ordinary strings among those that pass within ``false_discovery_rate``
+
+    That share counts distinct strings, not spans. One name that passes is marked wherever it stands, so in source code,
+    which repeats its names, far more of the ``random`` spans than that can be harmless.
 
     The strings tested are the maximal runs, of three characters or more, in each of three alphabets: letters and digits
     alone, with ``+/``, and with ``-_``. So a key in a path or a name is also tested on its own, but not one that is
     joined to a word with nothing between them. Overlapping strings that pass become one span.
 
     Null and empty texts have no spans. Rows equal in ``doc_id``, which may be null, and in ``text`` get the same spans.
-    All other columns stay as they are. No rows give no rows.
+    A very long text is scanned whole, in linear time. All other columns stay as they are. No rows give no rows.
     """
     is_candidate = F.col("kind") == "random"
     shortest = max(math.ceil(min_bits / _MAX_BITS_PER_CHAR), _MIN_TESTED_CHARS)
