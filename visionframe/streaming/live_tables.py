@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -144,8 +145,9 @@ class RevisableTable(LiveTable):
         def start_second() -> StreamingQuery:
             reader = file_watcher(self.spark, FILES_PER_BATCH)
             passed = reader.schema(f"{keys}, block string, summary string, batch bigint").parquet(folder)
+            remember = partial(_remember, [*self.keys, "summaries"])
             touched = passed.groupBy(*self.keys).applyInPandasWithState(
-                _remember, f"{keys}, summaries string", _SUMMARY_STATE, "update", GroupStateTimeout.NoTimeout
+                remember, f"{keys}, summaries string", _SUMMARY_STATE, "update", GroupStateTimeout.NoTimeout
             )
             return _start(touched, write, f"{self.output}/totals", interval, state_partitions)
 
@@ -254,7 +256,9 @@ def _start(
         return start(changes.writeStream.outputMode("update").foreachBatch(write), output, interval)
 
 
-def _remember(key: tuple, passed: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _remember(
+    columns: Sequence[str], key: tuple, passed: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     """Keep the summary from the latest batch for each block of a key, and give them all as one JSON array."""
     known = {block: (batch, summary) for block, batch, summary in zip(*state.getOption or (), strict=True)}
     for rows in passed:
@@ -262,4 +266,4 @@ def _remember(key: tuple, passed: Iterator[pd.DataFrame], state: GroupState) ->
             known[block] = max(known.get(block, ()), tuple(offered))
     batches, summaries = map(list, zip(*known.values(), strict=True))
     state.update((list(known), batches, summaries))
-    yield pd.DataFrame([(*key, f"[{','.join(summaries)}]")])
+    yield pd.DataFrame([(*key, f"[{','.join(summaries)}]")], columns=columns)
