@@ -24,7 +24,8 @@ def balanced_sample(labelled: DataFrame, max_rows: int, max_bytes: float = math.
     usable = labelled.dropna().where(size <= max_bytes)
     totals = pinned(usable.groupBy("label").agg(F.count("*").alias("rows"), F.sum(size).alias("bytes")))
     labels, table_bytes = totals.agg(F.count("*"), F.coalesce(F.sum(keys.row_bytes(totals)), F.lit(0))).first()
-    shares = F.lit(max_rows) / labels / F.col("rows"), F.try_divide(F.lit(max_bytes) / labels, "bytes")
+    bounds = {"rows": max_rows, "bytes": max_bytes}
+    shares = (F.try_divide(F.lit(bound / max(labels, 1)), name) for name, bound in bounds.items())
     rates = totals.select("label", F.least(F.lit(1.0), *shares).alias("rate"))
     if table_bytes <= keys.MAX_BROADCAST_BYTES:
         rated = usable.join(F.broadcast(rates), "label")
