@@ -1,3 +1,3 @@
 """Image-classification data work on Apache Spark: preparation, training, scoring, evaluation and ensembling."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
