@@ -60,6 +60,8 @@ def tokenize_pieces(
         encoder = _encoder(definition.value)
         for part in in_parts(batches, _TEXT_BYTES_AT_ONCE):
             yield _pieces(part.select(carried.names), encoder.encode(part["text"]), max_tokens, end_id, keep_ids)
+            # Arrow would keep some 200 MB of freed buffers, in a worker that goes on to serve other stages.
+            pa.default_memory_pool().release_unused()
 
     schema = f"{carried.toDDL()}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
     return texts.mapInArrow(run, schema)
