@@ -36,6 +36,8 @@ GROUP = ["lang", "source"]
 _TERM_ALPHABET = alphabet(ascii_lowercase)
 _TEXT_BYTES_AT_ONCE = 8 << 20
 _ROW_BYTES_PER_TREE = 8 << 20
+# Rows that agree in so many entries go to one task. Shorter paths are few, and too common for one task each.
+_DEALING_DEPTH = 8
 
 
 @dataclass(frozen=True)
@@ -86,13 +88,13 @@ class TermShares:
         return pairs.select(*GROUP, "other", (floors + F.coalesce(array_sum(changes), F.lit(0))).alias("distance"))
 
     def _corrections(self) -> DataFrame:
-        """Part 3. Rows are range-sorted, so that those with a common path meet in one tree of bounded size."""
+        """Part 3. Rows are dealt by how they begin and then sorted, so common paths meet in trees of bounded size."""
         entries = F.sort_array(F.collect_list(F.struct("source", "share", "floor"))).alias("entries")
         shared = self.shares.groupBy("lang", "term").agg(entries).where(F.size("entries") > 1)
         rows = shared.groupBy("lang", "entries").count()
-        in_order = rows.repartitionByRange(task_count(rows.sparkSession), "lang", "entries")
+        dealt = rows.repartition(task_count(rows.sparkSession), "lang", F.slice("entries", 1, _DEALING_DEPTH))
         schema = "lang string, source string, other string, distance long"
-        return in_order.sortWithinPartitions("lang", "entries").mapInArrow(_tree_corrections, schema)
+        return dealt.sortWithinPartitions("lang", "entries").mapInArrow(_tree_corrections, schema)
 
 
 def term_shares(docs: DataFrame, min_documents: int = 30, smoothing: int = 5, scale: int = 10**9) -> TermShares:
