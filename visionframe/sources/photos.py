@@ -23,6 +23,9 @@ from visionframe.sources.folders import FileFolder, read_contents
 # Takes a table of frames and gives smaller frames or pictures, keeping all rows and all other columns.
 Shrink = Callable[[DataFrame], DataFrame]
 
+# A file counts as unchanged as long as these stay the same.
+FILE_STATE = ("n_bytes", "modified_at")
+
 _IMAGE_TYPE = "struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"
 _IMAGE_FIELDS = ("height", "width", "nChannels", "data")
 
