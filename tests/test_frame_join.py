@@ -4,14 +4,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_rows, rows_shuffled_with
+from tests.support.compare import assert_same_rows, executed_plan, rows_shuffled_with
 from visionframe.operators import bloom, frame_join, keys
 from visionframe.operators.bloom import BloomFilter, passing
 from visionframe.operators.frame_join import join_frames
 from visionframe.plans import images, scoring
+from visionframe.sources.bucketed_frames import bucket_frames, read_bucketed_frames
 
 pytestmark = pytest.mark.usefixtures("scattered")
 
+# The frame with 334 lines is copied once for every 64 of them.
+HOT_COPIES = 6
+
 
 @pytest.fixture
 def frames(spark):
@@ -36,14 +40,52 @@ def test_a_small_manifest_moves_no_pixels(lines, frames, how):
     assert_same_rows(joined, plain_join(lines, frames, how))
 
 
-@pytest.mark.parametrize(("module", "limit"), [(keys, "MAX_BROADCAST_BYTES"), (frame_join, "MAX_LINES_PER_FRAME")])
-def test_a_large_or_skewed_manifest_moves_only_the_frames_that_it_names(lines, frames, monkeypatch, module, limit):
-    monkeypatch.setattr(module, limit, 100)
+def test_a_large_manifest_moves_only_the_frames_that_it_names(lines, frames, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 100)
     joined = join_frames(lines, frames, keep_unmatched=True)
     assert 600 <= rows_shuffled_with(joined, "pixels") < 650
     assert_same_rows(joined, plain_join(lines, frames, "left"))
 
 
+def test_a_skewed_manifest_moves_only_its_hot_frame_and_shares_out_its_lines(lines, frames, monkeypatch):
+    monkeypatch.setattr(frame_join, "MAX_LINES_PER_FRAME", 100)
+    joined = join_frames(lines, frames, keep_unmatched=True)
+    assert rows_shuffled_with(joined, "pixels") == HOT_COPIES
+    assert_same_rows(joined, plain_join(lines, frames, "left"))
+    placed = joined.select("image_id", F.spark_partition_id()).collect()
+    assert len({task for image_id, task in placed if image_id == "7"}) > 2
+
+
+@pytest.mark.parametrize(("how", "most_lines", "moved"), [("inner", 1_000, 0), ("left", 100, HOT_COPIES)])
+def test_bucketed_frames_stay_in_place_for_any_manifest(lines, frames, tmp_path, monkeypatch, how, most_lines, moved):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(frame_join, "MAX_LINES_PER_FRAME", most_lines)
+    stored = bucket_frames(frames, str(tmp_path), bucket_bytes=12_000)
+    joined = join_frames(lines, stored.frames, how == "left", stored.buckets)
+    assert rows_shuffled_with(joined, "pixels") == moved and "ShuffledHashJoin" in executed_plan(joined)
+    assert_same_rows(joined, plain_join(lines, frames, how))
+    assert len(list(tmp_path.glob("*/frames/*.parquet"))) == stored.buckets >= 67
+
+
+def test_bucketed_frames_are_replaced_whole_and_leave_nothing_in_the_catalog(spark, frames, tmp_path):
+    output, tables = f"{tmp_path}/it's 100% full", spark.catalog.listTables()
+    first = bucket_frames(frames, output)
+    assert bucket_frames(frames.limit(0), output).frames.isEmpty()
+    assert read_bucketed_frames(spark.newSession(), output).frames.isEmpty()
+    assert_same_rows(first.frames, frames)
+    assert spark.catalog.listTables() == tables
+
+
+@pytest.mark.parametrize("folder", ["awkward", "empty"])
+def test_labelling_from_buckets_gives_the_same_pictures(spark, request, monkeypatch, folder):
+    tables = request.getfixturevalue(folder)
+    expected = images.labelled_images(spark, tables)
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 100)
+    labelled = images.labelled_images_bucketed(spark, tables)
+    assert rows_shuffled_with(labelled, "pixels") == 0
+    assert_same_rows(labelled, expected)
+
+
 def test_the_queries_that_pair_lines_with_pictures_move_no_pixels(spark, awkward, monkeypatch):
     monkeypatch.setattr(scoring, "publish_wide", lambda maps, output: maps)
     for query in (images.labelled_images, scoring.saliency_maps):

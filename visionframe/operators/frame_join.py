@@ -13,24 +13,44 @@ from visionframe.runtime import pinned
 MAX_LINES_PER_FRAME = 1_000
 
 
-def join_frames(lines: DataFrame, frames: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+def join_frames(
+    lines: DataFrame, frames: DataFrame, keep_unmatched: bool = False, buckets: int | None = None
+) -> DataFrame:
     """Give each line (``line_no``, ``image_id``) the one row of ``frames`` that has its id.
 
-    The lines are measured first. While they are small they are broadcast to the frames, and no pixel is shuffled.
-    If they are large, or if one frame has more lines than one task should take, a Bloom filter of their ids drops the
-    frames that no line names in the task that reads them, and only the others are shuffled, in a salted join.
+    The lines are measured first, and then travel to the frames: by broadcast while they are small, and at any size if
+    the frames are stored in ``buckets`` by id. Only a *hot* frame moves, one with more lines than a task should take;
+    it is copied to the tasks that share its lines. With large lines and no buckets, a Bloom filter of the ids drops the
+    frames that no line names in the task that reads them, and the others are shuffled, in a salted join.
     """
-    named = lines.dropna(subset="image_id")
+    named, is_hot = lines.dropna(subset="image_id"), F.col("n") > MAX_LINES_PER_FRAME
     by_id = pinned(named.groupBy("image_id").agg(F.count("*").alias("n"), F.sum(keys.row_bytes(lines)).alias("size")))
-    ids, most, size = (value or 0 for value in by_id.agg(F.count("*"), F.max("n"), F.sum("size")).first())
-    if size > keys.MAX_BROADCAST_BYTES or most > MAX_LINES_PER_FRAME:
+    # Of a hot frame's lines, only the id is ever broadcast.
+    sent = F.when(is_hot, F.col("size") / F.col("n")).otherwise(F.col("size"))
+    ids, hot_ids, size = (value or 0 for value in by_id.agg(F.count("*"), F.count_if(is_hot), F.sum(sent)).first())
+    is_small = size <= keys.MAX_BROADCAST_BYTES
+    if not (is_small or buckets):
         hashed = F.xxhash64("image_id")
         wanted = BloomFilter.of(by_id.select(hashed), ids).keep(frames, hashed)
         return keys.lookup(lines, wanted, "left" if keep_unmatched else "inner", wide=True)
 
-    parts = [frames.join(F.broadcast(named), "image_id")]
+    parts = []
+    if hot_ids:
+        hot = by_id.where(is_hot).select("image_id")
+        only_hot = keys.having_keys(hot)
+        parts.append(keys.lookup(only_hot(named), only_hot(frames), "inner", wide=True))
+        named = keys.having_keys(hot, "left_anti")(named)
+    # A hash join, since a merge join would sort the pixels and spill them.
+    travelling = F.broadcast(named) if is_small else named.repartition(buckets, "image_id").hint("shuffle_hash")
+    parts.append(frames.join(travelling, "image_id"))
     if keep_unmatched:
-        # This second scan reads only ids, and finds no more of them than there are lines.
-        matched = frames.select("image_id").join(F.broadcast(by_id), "image_id", "left_semi")
-        parts.append(lines.join(F.broadcast(matched), "image_id", "left_anti"))
+        parts.append(_unmatched(lines, frames.select("image_id"), by_id if is_small else None))
     return keys.stack(parts).select(*dict.fromkeys([*lines.columns, *frames.columns]))
+
+
+def _unmatched(lines: DataFrame, frame_ids: DataFrame, few_ids: DataFrame | None) -> DataFrame:
+    """The lines without a frame, from a scan of ids alone. ``few_ids`` are those of the lines, if they are small."""
+    if few_ids is None:
+        return keys.lookup(lines, frame_ids, "left_anti")
+    matched = frame_ids.join(F.broadcast(few_ids), "image_id", "left_semi")
+    return lines.join(F.broadcast(matched), "image_id", "left_anti")

@@ -104,11 +104,14 @@ def audit(train: DataFrame, test: DataFrame, files: DataFrame, classes: Sequence
     return findings.where(F.col("problem").isNotNull())
 
 
-def attach_frames(lines: DataFrame, frames: DataFrame) -> DataFrame:
-    """Add each line's frame and a ``status``: ``ok``, ``bad_frame`` if it is not sound, or ``no_frame``."""
+def attach_frames(lines: DataFrame, frames: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Add each line's frame and a ``status``: ``ok``, ``bad_frame`` if it is not sound, or ``no_frame``.
+
+    Give the number of ``buckets`` if the frames are stored in buckets by id; see :func:`join_frames`.
+    """
     status = F.when(is_sound_frame(), "ok").otherwise("bad_frame")
     judged = frames.select("image_id", status.alias("status"), *FRAME_COLUMNS)
-    return join_frames(lines, judged, keep_unmatched=True).fillna({"status": "no_frame"})
+    return join_frames(lines, judged, keep_unmatched=True, buckets=buckets).fillna({"status": "no_frame"})
 
 
 def class_exemplars(manifest: DataFrame, frames: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:

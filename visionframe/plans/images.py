@@ -13,6 +13,7 @@ from visionframe.defaults import INPUT_SIZE
 from visionframe.operators import augment, images, manifests, tensors
 from visionframe.operators.tensors import Pool
 from visionframe.runtime import on_all_cores, work_folder
+from visionframe.sources.bucketed_frames import bucket_frames
 from visionframe.sources.frame_store import FrameStore
 from visionframe.sources.frame_table import FILE_BYTES
 from visionframe.sources.pictures import publish_wide
@@ -31,6 +32,16 @@ def labelled_images(spark: SparkSession, tables: str) -> DataFrame:
     return images.transform_pictures(framed, keep_all=True)
 
 
+def labelled_images_bucketed(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Store the frames in buckets by id, and give the rows of :func:`labelled_images` from that store.
+
+    It pays for a corpus that is joined again and again to manifests too large to broadcast.
+    """
+    stored = bucket_frames(read_table(spark, tables, "leaf_images"), output or work_folder(spark, "bucketed"))
+    lines = manifests.labelled_lines(read_table(spark, tables, "train_manifest"))
+    return images.transform_pictures(manifests.attach_frames(lines, *stored), keep_all=True)
+
+
 def image_store_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Bring the frame store in ``output``, which starts as the stored frames, up to date from the photo files.
 
