@@ -123,6 +123,22 @@ def test_ingested_photos_can_be_prepared(trees, tmp_path, capsys):
     assert {"|train|   16|", "|valid|    4|", "| test|    6|"} <= set(capsys.readouterr().out.splitlines())
 
 
+def test_bucketed_frames_can_be_labelled(trees, tmp_path, capsys):
+    main(["ingest-photos", *trees[:2], "--output", f"{tmp_path}/photos"])
+    main(["bucket-frames", "--pictures", f"{tmp_path}/photos", "--output", f"{tmp_path}/buckets"])
+    inputs = ["--manifest", f"{trees[1]}/train.csv", "--folder", f"{tmp_path}/buckets", *trees[2:]]
+    main(["label-frames", *inputs, "--output", f"{tmp_path}/labelled"])
+    assert "|    ok|   20|" in capsys.readouterr().out.splitlines()
+
+
+def test_jobs_share_a_cache_of_decoded_photos(trees, tmp_path, capsys):
+    for output in ("first", "second"):
+        caching = ["--cache", f"{tmp_path}/cache", "--photos-per-chunk", "12"]
+        main(["prepare", *trees, *caching, "--views", "2", "--output", f"{tmp_path}/{output}"])
+        assert {"|train|   16|", "|valid|    4|", "| test|    6|"} <= set(capsys.readouterr().out.splitlines())
+        assert len(list(tmp_path.glob("cache/*/*.committed"))) == 2
+
+
 def test_fetched_photos_can_be_watched_into_a_table(spark, trees, tmp_path):
     urls = [(name, Path(trees[1], f"images/{name}.jpg").as_uri()) for name in ("t1", "t2", "lost")]
     spark.createDataFrame(urls, "image_id string, url string").write.parquet(f"{tmp_path}/urls")

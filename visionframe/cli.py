@@ -24,9 +24,11 @@ from visionframe.jobs.recipes import ADAM, KEEP_BEST, STEADY, TRANSFER, Recipe
 from visionframe.models.classifier import open_model
 from visionframe.models.onnx import OnnxModel
 from visionframe.operators.evaluation import PASS
+from visionframe.operators.manifests import attach_frames, labelled_lines
 from visionframe.operators.scoring import Models, Networks, by_name, score_with_model
 from visionframe.plans import ensembles, evaluation, histories, images, manifests, scoring, training
 from visionframe.runtime import build_session, on_all_cores
+from visionframe.sources.bucketed_frames import bucket_frames, read_bucketed_frames
 from visionframe.sources.checkpoints import read_checkpoints, restore_networks
 from visionframe.sources.fetch import FetchPolicy, fetch_photos
 from visionframe.sources.folders import FILES_PER_SCAN
@@ -193,6 +195,18 @@ def _compact_photos(spark: SparkSession, args: Arguments) -> None:
     table.compact()
 
 
+def _bucket_frames(spark: SparkSession, args: Arguments) -> None:
+    """Store a table of frames in buckets by id, so that label-frames need not shuffle them for any manifest."""
+    print(f"{bucket_frames(_pictures(spark, args), args.output).buckets} buckets")
+
+
+def _label_frames(spark: SparkSession, args: Arguments) -> None:
+    """Store every line of a labelled manifest with its frame from the output of bucket-frames."""
+    lines = labelled_lines(_manifest(spark, args), args.classes)
+    labelled = attach_frames(lines, *read_bucketed_frames(spark, args.folder))
+    publish_wide(labelled, args.output).groupBy("status").count().show()
+
+
 def _ingest_manifests(spark: SparkSession, args: Arguments) -> None:
     """Check delivered manifests line by line and store the good lines."""
     _print_counts(ingest.ingest_manifests(spark, args.folder, args.output, args.classes))
@@ -232,7 +246,8 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _data(spark: SparkSession, args: Arguments) -> AbstractContextManager[DataFolder]:
-    return open_data_folder(spark, args.data, args.classes, args.ingested, args.resize)
+    caching = {"cache": args.cache, "photos_per_chunk": args.photos_per_chunk}
+    return open_data_folder(spark, args.data, args.classes, args.ingested, args.resize, **caching)
 
 
 def _recipe(args: Arguments) -> Recipe:
@@ -325,6 +340,7 @@ _OPTIONS = {
     "--tables": {"required": True, "help": "folder of the standard tables"},
     "--data": {"required": True, "help": "folder with train.csv, test.csv and images/"},
     "--ingested": {"help": "output of ingest-photos or watch-photos, to use instead of decoding images/"},
+    "--cache": {"help": "folder that keeps decoded photos for later jobs on the same data, and across stops"},
     "--classes": {"nargs": "+", "default": defaults.CLASSES, "help": "indicator columns in label order"},
     "--resize": {"choices": pixels.RESIZE_METHODS, "default": "nearest", "help": "how photos get the input size"},
     "--folder": {"required": True, "help": "folder to read"},
@@ -380,7 +396,7 @@ def _parser() -> argparse.ArgumentParser:
         purpose = "folder to write to" + ("; if left out, the first rows are printed" if prints else "")
         command.add_argument("--output", required=not prints, help=purpose)
 
-    data = ("--data", "--ingested", "--classes", "--resize")
+    data = ("--data", "--ingested", "--cache", "--photos-per-chunk", "--classes", "--resize")
     recipe = ("--checkpoints", "--start-epoch", "--recipe", "--epochs", "--batch-size", "--steps")
     submitting = ("--weights", "--views", "--steps", "--batch-size")
     watching = ("--files-per-batch", "--interval")
@@ -402,6 +418,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_fetch, "--urls", "--seconds", "--schemes", "--host-connections", "--pause", "--attempts")
     add(_ingest_photos, "--data", "--photos-per-chunk")
     add(_compact_photos)
+    add(_bucket_frames, "--pictures")
+    add(_label_frames, "--manifest", "--folder", "--classes")
     add(_ingest_manifests, "--folder", "--classes")
     add(_ingest_results, "--folder", "--store")
     add(_watch_photos, "--data", *watching)
