@@ -42,9 +42,11 @@ class BloomFilter:
 
     def keep(self, table: DataFrame, hashed: Column) -> DataFrame:
         """The rows of ``table`` whose hash the filter may hold. They stay where they are."""
-        pages = F.broadcast(self.pages.toDF("_page", "_bits"))
-        probes = [has_bit(F.col("_bits"), position) for position in _positions(hashed)]
-        return table.join(pages, [_page(hashed, self.n_pages) == F.col("_page"), *probes], "left_semi")
+        return self._probed(table, hashed, "left_semi")
+
+    def drop(self, table: DataFrame, hashed: Column) -> DataFrame:
+        """The rows that :meth:`keep` leaves out. The filter surely holds none of their hashes."""
+        return self._probed(table, hashed, "left_anti")
 
     def to_array(self) -> np.ndarray:
         """One row of bytes for each page, for :func:`passing` inside tasks."""
@@ -53,6 +55,11 @@ class BloomFilter:
             bits[page.as_py()] = np.frombuffer(content.as_buffer(), np.uint8)
         return bits
 
+    def _probed(self, table: DataFrame, hashed: Column, how: str) -> DataFrame:
+        pages = F.broadcast(self.pages.toDF("_page", "_bits"))
+        probes = [has_bit(pages["_bits"], position) for position in _positions(hashed)]
+        return table.join(pages, [_page(hashed, self.n_pages) == pages["_page"], *probes], how)
+
 
 def passing(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The indices of the unsigned hashes that a filter's array may hold. Each probe tests only those still left."""
