@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from visionframe.operators.keys import salted_join
 from visionframe.runtime import pinned, scratch_folder
 from visionframe.sources.tables import write_and_read
 
@@ -16,7 +17,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
     Every link points to its smaller end. Each step hangs a node's parents under the smallest of them and lets every
     link skip one node, until only stars are left; a path takes a logarithmic number of steps. Links are grouped by
-    their larger end, so the centre of a large component is only ever a join key, whose partition Spark can split.
+    their larger end, so the centre of a large component is only ever a join key, and that join is salted.
     """
     edges = links.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent"), F.lit(True).alias("moved")
@@ -43,6 +44,6 @@ def _shortened(state: DataFrame) -> DataFrame:
         (parent != lowest).alias("moved"),
     )
     pointers = state.where(parent == lowest).select(child.alias("parent"), lowest.alias("onward"))
-    return hung.join(pointers, "parent", "left").select(
+    return salted_join(hung, pointers, ["parent"], "left", ["child"]).select(
         child, F.coalesce(onward, parent).alias("parent"), (F.col("moved") | onward.isNotNull()).alias("moved")
     )
