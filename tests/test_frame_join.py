@@ -8,6 +8,7 @@ from tests.support.compare import assert_same_rows, executed_plan, rows_shuffled
 from visionframe.operators import bloom, frame_join, keys
 from visionframe.operators.bloom import BloomFilter, passing
 from visionframe.operators.frame_join import join_frames
+from visionframe.operators.manifests import narrowed_to
 from visionframe.plans import images, scoring
 from visionframe.sources.bucketed_frames import bucket_frames, read_bucketed_frames
 
@@ -86,6 +87,21 @@ def test_labelling_from_buckets_gives_the_same_pictures(spark, request, monkeypa
     assert_same_rows(labelled, expected)
 
 
+def test_narrowing_frames_to_a_large_manifest_moves_none_and_loses_none(lines, frames, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 100)
+    narrowed = narrowed_to(frames, lines)
+    assert rows_shuffled_with(narrowed, "pixels") == 0
+    ids, named = ({row.image_id for row in rows.collect()} for rows in (narrowed, plain_join(lines, frames, "inner")))
+    assert named <= ids and len(ids) < len(named) + 50
+
+
+@pytest.mark.parametrize("query", [scoring.validate_checkpoint, scoring.class_saliency])
+def test_frames_that_slip_through_the_narrowing_change_no_result(spark, awkward, monkeypatch, query):
+    expected = query(spark, awkward).toArrow()
+    monkeypatch.setattr(scoring, "narrowed_to", lambda frames, lines: frames)
+    assert_same_rows(query(spark, awkward), expected)
+
+
 def test_the_queries_that_pair_lines_with_pictures_move_no_pixels(spark, awkward, monkeypatch):
     monkeypatch.setattr(scoring, "publish_wide", lambda maps, output: maps)
     for query in (images.labelled_images, scoring.saliency_maps):

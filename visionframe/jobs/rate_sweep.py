@@ -14,7 +14,7 @@ from visionframe.models.schedules import RateSweep
 from visionframe.models.updates import Learner
 from visionframe.operators.descent import Step, until_divergence
 from visionframe.operators.keys import lookup
-from visionframe.operators.manifests import named_by
+from visionframe.operators.manifests import narrowed_to
 from visionframe.operators.minibatch import Regimen, plan_batches, take_steps
 from visionframe.operators.sampling import stratified_split
 from visionframe.operators.stages import has_picture
@@ -44,7 +44,7 @@ def sweep_network(
     """
     spark = lines.sparkSession
     with scratch_folder(spark) as scratch:
-        usable = named_by(images.where(has_picture(images)), lines)
+        usable = narrowed_to(images.where(has_picture(images)), lines)
         pictures = pinned(store_pictures(usable, f"{scratch}/pictures", [learner.model.input_size]))
         split = stratified_split(pinned(lookup(lines, pictures, "inner")))
         examples = pinned(split.where(F.col("split") == "train"))

@@ -66,12 +66,12 @@ def lookup(lines: DataFrame, by_id: DataFrame, how: str = "left", *, wide: bool
     return salted_join(lines, by_id, ["image_id"], how, ["line_no"], wide=wide)
 
 
-def having_keys(keys: DataFrame, how: str = "left_semi") -> RowFilter:
+def having_keys(keys: DataFrame, how: str = "left_semi", *, exact: bool = True) -> RowFilter:
     """A filter that keeps the rows of any table whose values in the columns of ``keys`` occur there.
 
     The keys are measured first. A few values of one column become a predicate, with which Parquet skips row groups;
     more are broadcast while they are small; beyond that a Bloom filter drops most other rows before a salted join.
-    ``left_anti`` keeps the other rows.
+    Unless ``exact``, that join is left out: no row moves, and a few others stay. ``left_anti`` keeps just the others.
     """
     distinct, columns = keys.distinct(), keys.columns
     [(count, size)] = distinct.agg(F.count("*"), F.coalesce(F.sum(row_bytes(keys)), F.lit(0))).collect()
@@ -83,6 +83,8 @@ def having_keys(keys: DataFrame, how: str = "left_semi") -> RowFilter:
         return lambda table: table.join(F.broadcast(distinct), columns, how).select(*table.columns)
     hashed = F.xxhash64(*(F.col(name).cast("string") for name in columns))
     bloom = BloomFilter.of(distinct.select(hashed), count) if how == "left_semi" else None
+    if bloom and not exact:
+        return lambda table: bloom.keep(table, hashed)
 
     def joined(table: DataFrame) -> DataFrame:
         return salted_join(bloom.keep(table, hashed) if bloom else table, distinct, columns, how, table.columns)

@@ -35,10 +35,18 @@ def both_manifests(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def named_by(by_id: DataFrame, lines: DataFrame) -> DataFrame:
-    """The rows whose ``image_id`` some line has. Apply it before a pixel stage, which no filter is pushed through."""
+    """The rows whose ``image_id`` some line has."""
     return having_keys(with_an_id(lines).select("image_id"))(by_id)
 
 
+def narrowed_to(by_id: DataFrame, lines: DataFrame) -> DataFrame:
+    """Like :func:`named_by`, but never with a shuffle, so with very many lines a few other rows stay as well.
+
+    Apply it before a pixel stage, which no filter is pushed through, and join the lines to that stage's result.
+    """
+    return having_keys(with_an_id(lines).select("image_id"), exact=False)(by_id)
+
+
 def label_counts(manifest: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """One row per ``image_id`` and ``label``, with the number of such lines as ``copies``.
 

@@ -16,7 +16,7 @@ from visionframe.operators.frame_join import join_frames
 from visionframe.operators.heads import distinct_vectors
 from visionframe.operators.images import shrink_to_input
 from visionframe.operators.keys import rescanned
-from visionframe.operators.manifests import labelled_examples, labelled_lines, named_by
+from visionframe.operators.manifests import labelled_examples, labelled_lines, narrowed_to
 from visionframe.operators.metrics import accuracy, confusion
 from visionframe.runtime import pinned, work_folder
 from visionframe.sources import checkpoints
@@ -53,7 +53,7 @@ def validate_checkpoint(spark: SparkSession, tables: str) -> DataFrame:
     """
     networks = checkpoints.restore_networks(_final(spark, tables))
     manifest = read_table(spark, tables, "train_manifest")
-    logits = scoring.score_pictures(named_by(read_frames(spark, tables), manifest), networks)
+    logits = scoring.score_pictures(narrowed_to(read_frames(spark, tables), manifest), networks)
     scores = pinned(labelled_examples(logits, manifest))
     return evaluate(scores, ["model"], loss=smoothed_cross_entropy, metrics=[accuracy(), roc_aucs, confusion()])
 
@@ -94,7 +94,7 @@ def saliency_maps(spark: SparkSession, tables: str, output: str | None = None) -
 def class_saliency(spark: SparkSession, tables: str) -> DataFrame:
     """Where in the picture the main model looks for each class, averaged over all labelled pictures."""
     manifest = read_table(spark, tables, "train_manifest")
-    examples = labelled_examples(shrink_to_input(named_by(read_frames(spark, tables), manifest)), manifest)
+    examples = labelled_examples(shrink_to_input(narrowed_to(read_frames(spark, tables), manifest)), manifest)
     return saliency.class_saliency(examples, _main_network(spark, tables))
 
 

@@ -28,7 +28,7 @@ from visionframe.models.updates import Adam, Learner, Momentum, Optimizer
 from visionframe.operators.descent import descend, sweep_rates, working_set
 from visionframe.operators.heads import compare_backbones, feature_examples, head_history, usable_vectors
 from visionframe.operators.images import shrink_to_input
-from visionframe.operators.manifests import label_counts, labelled_examples, labelled_lines, named_by, with_an_id
+from visionframe.operators.manifests import label_counts, labelled_examples, labelled_lines, narrowed_to, with_an_id
 from visionframe.operators.minibatch import Regimen
 from visionframe.operators.sampling import systematic_split
 from visionframe.runtime import small_frame, work_folder
@@ -111,7 +111,7 @@ def finetune_network(
     store = checkpoint_store(spark, output or work_folder(spark, "checkpoints"))
     rates = ConstantRate().rates(EPOCHS)[:-1]
     manifest = read_table(spark, tables, "train_manifest")
-    pictures = shrink_to_input(named_by(read_frames(spark, tables), manifest)).dropna(subset="rgb")
+    pictures = shrink_to_input(narrowed_to(read_frames(spark, tables), manifest)).dropna(subset="rgb")
     rows = []
     with working_set(labelled_examples(pictures, manifest)) as examples:
         for step in descend(examples, Learner.start(start, Momentum()), rates, LABEL_SMOOTHING):
