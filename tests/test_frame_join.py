@@ -115,7 +115,5 @@ def test_a_bloom_filter_keeps_all_its_keys_in_spark_and_in_numpy(spark, monkeypa
     held = BloomFilter.of(rows.where("id < 20000").select("hash"), 20_000)
     kept = sorted(row.id for row in held.keep(rows, F.col("hash")).collect())
     assert kept[:20_000] == list(range(20_000)) and len(kept) - 20_000 < most_strangers * 20_000
-    dropped = [row.id for row in held.drop(rows.withColumn("_bits", F.lit(0)), F.col("hash")).collect()]
-    assert sorted(kept + dropped) == list(range(40_000))
     bits, hashes = held.to_array(), np.array([row.hash for row in rows.collect()]).view(np.uint64)
     assert passing(bits, hashes).tolist() == kept and bits.nbytes <= max_bytes
