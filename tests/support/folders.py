@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import SparkSession
 
+from tests.support import awkward as made_up
 from visionframe.sources.manifests import write_manifest
 from visionframe.sources.photos import create_photo_folder
 from visionframe.sources.tables import read_table
@@ -17,3 +20,11 @@ def lay_out(spark: SparkSession, tables: str, root: Path) -> str:
     for name in ("train", "test"):
         write_manifest(read_table(spark, tables, f"{name}_manifest"), f"{root}/{name}.csv")
     return str(root)
+
+
+def put_photo(folder: Path, image_id: str, level: int | bytes, time: int = 1_000, side: int = 1) -> None:
+    """Write a made-up photo of one grey level into a data folder, or these bytes in its place."""
+    path = folder / f"images/{image_id}.jpg"
+    path.parent.mkdir(exist_ok=True)
+    path.write_bytes(level if isinstance(level, bytes) else made_up.png(np.full((side, side, 3), level, np.uint8)))
+    os.utime(path, (time, time))

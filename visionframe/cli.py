@@ -78,7 +78,8 @@ def _audit(spark: SparkSession, args: Arguments) -> None:
 def _prepare(spark: SparkSession, args: Arguments) -> None:
     """Store a split, resized and augmented dataset."""
     with _data(spark, args) as data:
-        prepare.prepare_dataset(data, args.output, args.views, augmentation=args.steps).groupBy("split").count().show()
+        options = {"augmentation": args.steps, "lines_per_part": args.lines_per_part}
+        prepare.prepare_dataset(data, args.output, args.views, **options).groupBy("split").count().show()
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
@@ -277,7 +278,7 @@ def _models(spark: SparkSession, args: Arguments) -> Models:
 
 def _submit(spark: SparkSession, args: Arguments, models: Models) -> None:
     with _data(spark, args) as data:
-        options = {"augmentation": args.steps, "batch_size": _model_batch(args)}
+        options = {"augmentation": args.steps, "batch_size": _model_batch(args), "lines_per_part": args.lines_per_part}
         predict.predict(data, models, args.output, args.weights, args.views, **options)
     print(f"{VersionedFolder(spark, args.output).current()}/submission")
 
@@ -359,6 +360,7 @@ _OPTIONS = {
     "--metrics": {**_OWN_CODE, "required": True, "help": "your metrics by name"},
     "--steps": {**_OWN_CODE, "default": "visionframe.functions.steps:STANDARD_AUGMENTATION", "help": "augmentation"},
     "--photos-per-chunk": {"type": int, "default": FILES_PER_SCAN, "help": "the most work that a stop can lose"},
+    "--lines-per-part": {"type": int, "help": "keep results in parts of so many lines, and redo only changed parts"},
     "--host-connections": {"type": int, "default": FetchPolicy.host_connections, "help": "most requests to one host"},
     "--pause": {"type": float, "default": FetchPolicy.pause, "help": "seconds between a connection's requests"},
     "--attempts": {"type": int, "default": FetchPolicy.attempts, "help": "most tries after failures that may pass"},
@@ -398,10 +400,10 @@ def _parser() -> argparse.ArgumentParser:
 
     data = ("--data", "--ingested", "--cache", "--photos-per-chunk", "--classes", "--resize")
     recipe = ("--checkpoints", "--start-epoch", "--recipe", "--epochs", "--batch-size", "--steps")
-    submitting = ("--weights", "--views", "--steps", "--batch-size")
+    submitting = ("--weights", "--views", "--steps", "--batch-size", "--lines-per-part")
     watching = ("--files-per-batch", "--interval")
     add(_audit, *data, prints=True)
-    add(_prepare, *data, "--views", "--steps")
+    add(_prepare, *data, "--views", "--steps", "--lines-per-part")
     add(_train, *data, *recipe, "--model", "--frozen")
     add(_compare, *data, *recipe)
     add(_predict, *data, "--checkpoints", "--networks", *submitting)

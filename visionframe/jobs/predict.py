@@ -6,8 +6,10 @@ their views, the raw scores of all ``views``, and the lines ``set_aside`` for la
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from visionframe.operators.ensemble import average_views, blend_models, with_cla
 from visionframe.operators.manifests import with_an_id
 from visionframe.operators.scoring import Models, score_views
 from visionframe.runtime import spread
+from visionframe.sources.parts import write_in_parts
 from visionframe.sources.submissions import write_submission
 from visionframe.sources.tables import write_and_read
 from visionframe.sources.versions import VersionedFolder
@@ -35,24 +38,40 @@ def predict(
     augmentation: Augmentation = STANDARD_AUGMENTATION,
     batch_size: int = BATCH_SIZE,
     keep_features: bool = False,
+    lines_per_part: int | None = None,
 ) -> DataFrame:
     """Average each model over ``views`` random views of every unlabelled photo, blend them, and write the result.
 
     ``weights`` has one entry for each model; by default they are equal. Every model sees the photos at its own input
     size. Returns the stored predictions, one per line with an id. A line that is set aside has no views and null
     probabilities. ``keep_features`` stores what each model's head saw beside the scores of the views.
+
+    With ``lines_per_part``, decoded photos and scores are kept as :mod:`visionframe.sources.parts` describes. A stopped
+    job then goes on, a longer manifest costs only its last parts, and other ``weights`` need no scoring at all. Models
+    are told apart by what they pickle, so take a new ``output`` after changing the code of a model class of your own.
     """
+
+    def scores_of(some: DataFrame) -> DataFrame:
+        options = {"augmentation": augmentation, "batch_size": batch_size, "keep_features": keep_features}
+        return score_views(spread(some), models, views, seed=seed, **options)
+
     shares = [1.0] * len(models) if weights is None else weights
     if len(shares) != len(models) or min(shares) <= 0:
         raise ValueError(f"Give one positive weight for each of the {len(models)} models, not {weights}.")
     require_logits(models, len(data.classes))
     blend = dict(zip(models, shares, strict=True))
 
-    usable, set_aside = data.sort_out(data.test_manifest, sorted({model.input_size for model in models.values()}))
+    data = data if lines_per_part is None else data.cached_in(output)
+    input_sizes = sorted({model.input_size for model in models.values()})
+    usable, set_aside = data.sort_out(data.test_manifest, input_sizes, lines_per_part)
     with VersionedFolder(data.spark, output).publish() as path:
         set_aside.write.parquet(f"{path}/set_aside")
-        options = {"augmentation": augmentation, "batch_size": batch_size, "keep_features": keep_features}
-        scores = write_and_read(score_views(spread(usable), models, views, seed=seed, **options), f"{path}/views")
+        if lines_per_part is None:
+            scores = write_and_read(scores_of(usable), f"{path}/views")
+        else:
+            digest = hashlib.sha256(cloudpickle.dumps(dict(models))).hexdigest()
+            settings = digest, data.resize, views, seed, augmentation, keep_features
+            scores = write_in_parts(usable, scores_of, settings, f"{path}/views")
         named = with_an_id(data.test_manifest).drop("fault")
         lines = named.join(_per_line(scores, blend, list(augmentation.drawn("test")), data.classes), "line_no", "left")
         predictions = write_and_read(lines.fillna({"n_views": 0}), f"{path}/predictions")
