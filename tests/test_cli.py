@@ -14,6 +14,7 @@ from visionframe.models.convnet import ConvNetwork, FilterBank
 from visionframe.models.linear import LinearHead
 from visionframe.sources.checkpoints import checkpoint_rows, checkpoint_store
 from visionframe.sources.histories import history_store
+from visionframe.sources.photo_table import PhotoTable
 from visionframe.streaming.pictures import read_diagnoses
 
 
@@ -123,13 +124,20 @@ def test_ingested_photos_can_be_prepared(trees, tmp_path, capsys):
     assert {"|train|   16|", "|valid|    4|", "| test|    6|"} <= set(capsys.readouterr().out.splitlines())
 
 
-def test_bucketed_frames_can_be_labelled(trees, tmp_path, capsys):
+def test_bucketed_frames_can_be_labelled_and_updated(spark, trees, tmp_path, capsys):
     main(["ingest-photos", *trees[:2], "--output", f"{tmp_path}/photos"])
     main(["bucket-frames", "--pictures", f"{tmp_path}/photos", "--output", f"{tmp_path}/buckets"])
     inputs = ["--manifest", f"{trees[1]}/train.csv", "--folder", f"{tmp_path}/buckets", *trees[2:]]
     main(["label-frames", *inputs, "--output", f"{tmp_path}/labelled"])
     assert "|    ok|   20|" in capsys.readouterr().out.splitlines()
 
+    frames = PhotoTable(spark, f"{tmp_path}/photos").read()
+    frames.where("image_id = 't1'").replace("t1", "new").write.parquet(f"{tmp_path}/new")
+    frames.where("image_id IN ('t1', 't2')").write.parquet(f"{tmp_path}/gone")
+    changes = ["--pictures", f"{tmp_path}/new", "--removed", f"{tmp_path}/gone"]
+    main(["update-frames", *changes, "--output", f"{tmp_path}/buckets"])
+    assert last_line(capsys) == "23 frames"
+
 
 def test_jobs_share_a_cache_of_decoded_photos(trees, tmp_path, capsys):
     for output in ("first", "second"):

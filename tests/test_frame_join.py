@@ -4,13 +4,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import awkward as made_up
 from tests.support.compare import assert_same_rows, executed_plan, rows_shuffled_with
 from visionframe.operators import bloom, frame_join, keys
 from visionframe.operators.bloom import BloomFilter, passing
 from visionframe.operators.frame_join import join_frames
 from visionframe.operators.manifests import narrowed_to
 from visionframe.plans import images, scoring
-from visionframe.sources.bucketed_frames import bucket_frames, read_bucketed_frames
+from visionframe.sources import bucketed_frames
+from visionframe.sources.bucketed_frames import bucket_frames, read_bucketed_frames, update_bucketed_frames
 
 pytestmark = pytest.mark.usefixtures("scattered")
 
@@ -87,6 +89,57 @@ def test_labelling_from_buckets_gives_the_same_pictures(spark, request, monkeypa
     assert_same_rows(labelled, expected)
 
 
+def some_frames(spark, ids, pixels="x"):
+    return spark.range(ids.start, ids.stop, 1, 1).selectExpr("string(id) image_id", f"binary('{pixels}') pixels")
+
+
+def test_updated_buckets_equal_a_dictionary_and_still_join_in_place(spark, lines, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 100)
+    bucket_frames(some_frames(spark, range(100), "first"), str(tmp_path))
+    expected = dict.fromkeys(map(str, range(100)), b"first")
+    for pixels, put, gone in [("second", range(80, 120), range(20)), ("third", range(10, 90), range(85, 110))]:
+        stored = update_bucketed_frames(some_frames(spark, put, pixels), str(tmp_path), some_frames(spark, gone))
+        expected = {key: value for key, value in expected.items() if int(key) not in gone}
+        expected |= dict.fromkeys(map(str, put), pixels.encode())
+    assert sorted(stored.frames.collect()) == sorted(expected.items())
+    assert spark.read.parquet(f"{tmp_path}/000003-changes/frames").count() == len(put) + len(gone)
+
+    joined = join_frames(lines, stored.frames, True, stored.buckets)
+    assert rows_shuffled_with(joined, "pixels") == 0
+    assert sorted(joined.collect()) == [(*line, expected.get(line.image_id)) for line in lines.collect()]
+
+
+def test_too_many_layers_are_folded_into_buckets_for_the_present_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed_frames, "MAX_CHANGE_LAYERS", 1)
+    first = bucket_frames(some_frames(spark, range(0)), str(tmp_path))
+    update_bucketed_frames(some_frames(spark, range(5), "old"), str(tmp_path))
+    last = some_frames(spark, range(1, 2 * first.buckets + 1))
+    folded = update_bucketed_frames(last, str(tmp_path), some_frames(spark, range(1)), bucket_bytes=1)
+    assert folded.buckets == 2 * first.buckets and executed_plan(folded.frames).count("FileScan") == 1
+    assert_same_rows(folded.frames, last)
+
+
+def test_a_failed_update_changes_nothing(spark, tmp_path):
+    frames = some_frames(spark, range(5))
+    with pytest.raises(FileNotFoundError):
+        update_bucketed_frames(frames, str(tmp_path))
+    bucket_frames(frames, str(tmp_path))
+    with pytest.raises(Exception, match="unreadable"):
+        update_bucketed_frames(frames.withColumn("pixels", F.raise_error("unreadable")), str(tmp_path), frames)
+    assert_same_rows(read_bucketed_frames(spark, str(tmp_path)).frames, frames)
+
+
+def test_refreshed_buckets_give_the_photo_of_a_line_or_else_its_stored_frame(spark, awkward, monkeypatch):
+    photos, expected = made_up.photo_pictures(), {}
+    for row in images.labelled_images(spark, awkward).collect():
+        has_photo = row.image_id in photos
+        expected[row.line_no] = ("ok", photos[row.image_id].tobytes()) if has_photo else (row.status, row.rgb)
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 100)
+    labelled = images.labelled_images_refreshed(spark, awkward)
+    assert rows_shuffled_with(labelled, "pixels") == 0
+    assert sorted((row.line_no, (row.status, row.rgb)) for row in labelled.collect()) == sorted(expected.items())
+
+
 def test_narrowing_frames_to_a_large_manifest_moves_none_and_loses_none(lines, frames, monkeypatch):
     monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 100)
     narrowed = narrowed_to(frames, lines)

@@ -28,7 +28,7 @@ from visionframe.operators.manifests import attach_frames, labelled_lines
 from visionframe.operators.scoring import Models, Networks, by_name, score_with_model
 from visionframe.plans import ensembles, evaluation, histories, images, manifests, scoring, training
 from visionframe.runtime import build_session, on_all_cores
-from visionframe.sources.bucketed_frames import bucket_frames, read_bucketed_frames
+from visionframe.sources.bucketed_frames import bucket_frames, read_bucketed_frames, update_bucketed_frames
 from visionframe.sources.checkpoints import read_checkpoints, restore_networks
 from visionframe.sources.fetch import FetchPolicy, fetch_photos
 from visionframe.sources.folders import FILES_PER_SCAN
@@ -201,6 +201,12 @@ def _bucket_frames(spark: SparkSession, args: Arguments) -> None:
     print(f"{bucket_frames(_pictures(spark, args), args.output).buckets} buckets")
 
 
+def _update_frames(spark: SparkSession, args: Arguments) -> None:
+    """Add, replace or remove frames in the output of bucket-frames, writing only the changes."""
+    removed = spark.read.parquet(args.removed) if args.removed else None
+    print(f"{update_bucketed_frames(_pictures(spark, args), args.output, removed).frames.count()} frames")
+
+
 def _label_frames(spark: SparkSession, args: Arguments) -> None:
     """Store every line of a labelled manifest with its frame from the output of bucket-frames."""
     lines = labelled_lines(_manifest(spark, args), args.classes)
@@ -346,6 +352,7 @@ _OPTIONS = {
     "--resize": {"choices": pixels.RESIZE_METHODS, "default": "nearest", "help": "how photos get the input size"},
     "--folder": {"required": True, "help": "folder to read"},
     "--pictures": {"required": True, "help": "Parquet table of frames or pictures, or output of ingest-photos"},
+    "--removed": {"help": "Parquet table with the image_id of each frame to take out"},
     "--onnx": {"required": True, "help": "model file that all executors can read"},
     "--models": {"required": True, "nargs": "+", "type": _model_file, "metavar": "NAME=PATH[@SIZE]"},
     "--input-size": {"type": int, "default": defaults.INPUT_SIZE, "help": "side of the square that the model takes"},
@@ -421,6 +428,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_ingest_photos, "--data", "--photos-per-chunk")
     add(_compact_photos)
     add(_bucket_frames, "--pictures")
+    add(_update_frames, "--pictures", "--removed")
     add(_label_frames, "--manifest", "--folder", "--classes")
     add(_ingest_manifests, "--folder", "--classes")
     add(_ingest_results, "--folder", "--store")

@@ -13,9 +13,10 @@ from visionframe.defaults import INPUT_SIZE
 from visionframe.operators import augment, images, manifests, tensors
 from visionframe.operators.tensors import Pool
 from visionframe.runtime import on_all_cores, work_folder
-from visionframe.sources.bucketed_frames import bucket_frames
+from visionframe.sources.bucketed_frames import bucket_frames, update_bucketed_frames
 from visionframe.sources.frame_store import FrameStore
 from visionframe.sources.frame_table import FILE_BYTES
+from visionframe.sources.photos import decode_file_table
 from visionframe.sources.pictures import publish_wide
 from visionframe.sources.tables import read_frames, read_table
 
@@ -42,6 +43,19 @@ def labelled_images_bucketed(spark: SparkSession, tables: str, output: str | Non
     return images.transform_pictures(manifests.attach_frames(lines, *stored), keep_all=True)
 
 
+def labelled_images_refreshed(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Like :func:`labelled_images_bucketed`, after every photo file that decodes has become the frame of its id.
+
+    Only those photos are shuffled into the store; the frames that were there stay as they were written.
+    """
+    output = output or work_folder(spark, "bucketed")
+    stored = bucket_frames(read_table(spark, tables, "leaf_images"), output)
+    for photos in decode_file_table(on_all_cores(read_table(spark, tables, "image_files"))):
+        stored = update_bucketed_frames(photos.where("decoded").withColumnRenamed("modified_at", "taken_at"), output)
+    lines = manifests.labelled_lines(read_table(spark, tables, "train_manifest"))
+    return images.transform_pictures(manifests.attach_frames(lines, *stored), keep_all=True)
+
+
 def image_store_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Bring the frame store in ``output``, which starts as the stored frames, up to date from the photo files.
 

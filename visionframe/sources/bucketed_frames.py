@@ -2,28 +2,36 @@
 
 Writing shuffles the frames once. Every later join deals only the lines into the same buckets, and streams the frames
 past them in the tasks that read them.
+
+Changes are written as further *layers* with the same buckets. The task that reads a bucket passes over the frames whose
+ids recur in a later layer, so a store that is kept up to date still joins without a shuffle.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visionframe.operators.keys import stack
 from visionframe.runtime import task_count
 from visionframe.sources.filesystem import Location, read_file
 from visionframe.sources.pictures import WIDE_ROW_OPTIONS
-from visionframe.sources.versions import VersionedFolder
+from visionframe.sources.versions import FULL, Version, VersionedFolder
 
 BUCKET_BYTES = 1 << 30
+MAX_CHANGE_LAYERS = 16
 
 _LAYOUT = "layout.json"
+_CHANGES = "changes"
+_REMOVED = "_removed"
 
 
 class BucketedFrames(NamedTuple):
@@ -42,20 +50,61 @@ def bucket_frames(frames: DataFrame, output: str, bucket_bytes: int = BUCKET_BYT
     size = frames.agg(F.sum(F.length("pixels"))).first()[0] or 0
     allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     buckets = min(max(math.ceil(size / bucket_bytes), task_count(spark)), allowed)
+    _write_layer(frames, output, buckets, FULL)
+    return read_bucketed_frames(spark, output)
+
+
+def update_bucketed_frames(
+    frames: DataFrame, output: str, removed: DataFrame | None = None, bucket_bytes: int = BUCKET_BYTES
+) -> BucketedFrames:
+    """Take the ``image_id`` values of ``removed`` out of a store, and put in ``frames`` in place of any with their ids.
+
+    ``frames`` have one row for each id, and all stored columns. Only the changes are shuffled and written, and they
+    take effect in one step. Beyond ``MAX_CHANGE_LAYERS`` the store is written anew, with buckets for its present size.
+    """
+    spark = frames.sparkSession
+    stored = read_bucketed_frames(spark, output)
+    put = frames.select(*(F.col(field.name).cast(field.dataType) for field in stored.frames.schema))
+    gone = (put.limit(0) if removed is None else removed).select("image_id", F.lit(True).alias(_REMOVED))
+    _write_layer(stack([put, gone.distinct()]), output, stored.buckets, _CHANGES)
+    updated = read_bucketed_frames(spark, output)
+    is_due = len(_layers(spark, output).live()) - 1 > MAX_CHANGE_LAYERS
+    return bucket_frames(updated.frames, output, bucket_bytes) if is_due else updated
+
+
+def read_bucketed_frames(spark: SparkSession, output: str) -> BucketedFrames:
+    """The current frames of a store. The folder describes itself, so any session can read it."""
+    if not (versions := _layers(spark, output).live()):
+        raise FileNotFoundError(f"There are no bucketed frames in {output}.")
+    stored, changes = _scan(spark, versions), versions[1:]
+    if not changes:
+        return stored
+    layer = F.regexp_extract("_metadata.file_path", r"/(\d+)-\w+/frames/[^/]+$", 1).cast("bigint")
+    changed = _scan(spark, changes).frames.select(F.col("image_id").alias("_changed_id"), layer.alias("_changed_in"))
+    is_outdated = (F.col("image_id") == F.col("_changed_id")) & (F.col("_layer") < F.col("_changed_in"))
+    newest = stored.frames.withColumn("_layer", layer).join(changed.hint("shuffle_hash"), is_outdated, "left_anti")
+    return BucketedFrames(newest.where(F.col(_REMOVED).isNull()).drop(_REMOVED, "_layer"), stored.buckets)
+
+
+def _layers(spark: SparkSession, output: str) -> VersionedFolder:
+    return VersionedFolder(spark, Location(spark, output).uri)
+
+
+def _write_layer(rows: DataFrame, output: str, buckets: int, tag: str) -> None:
+    spark = rows.sparkSession
     # Partitions and buckets use the same hash, so each task holds exactly one bucket.
-    writer = frames.repartition(buckets, "image_id").write.bucketBy(buckets, "image_id").options(**WIDE_ROW_OPTIONS)
-    with VersionedFolder(spark, Location(spark, output).uri).publish() as path, _passing_table(spark) as name:
+    writer = rows.repartition(buckets, "image_id").write.bucketBy(buckets, "image_id").options(**WIDE_ROW_OPTIONS)
+    with _layers(spark, output).publish(tag) as path, _passing_table(spark) as name:
         writer.saveAsTable(name, format="parquet", path=f"{path}/frames")
         layout = {"buckets": buckets, "schema": spark.table(name).schema.toDDL()}
         Location(spark, f"{path}/{_LAYOUT}").write(json.dumps(layout).encode())
-    return read_bucketed_frames(spark, output)
 
 
-def read_bucketed_frames(spark: SparkSession, output: str) -> BucketedFrames:
-    """What :func:`bucket_frames` has written. The folder describes itself, so any session can read it."""
-    path = VersionedFolder(spark, Location(spark, output).uri).current()
-    layout = json.loads(read_file(f"{path}/{_LAYOUT}"))
-    location = f"{path}/frames".replace("\\", "\\\\").replace("'", "\\'")
+def _scan(spark: SparkSession, layers: Sequence[Version]) -> BucketedFrames:
+    """Several layers as one table. Spark would lose sight of the buckets in a union of tables."""
+    layout = json.loads(read_file(f"{layers[-1].path}/{_LAYOUT}"))
+    names = ",".join(posixpath.basename(layer.path) for layer in layers)
+    location = f"{posixpath.dirname(layers[0].path)}/{{{names}}}/frames".replace("\\", "\\\\").replace("'", "\\'")
     with _passing_table(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({layout['schema']}) USING parquet "
