@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visionframe.operators.keys import stack
+from visionframe.operators.keys import having_keys, stack
 from visionframe.runtime import task_count
 from visionframe.sources.filesystem import Location, read_file
 from visionframe.sources.pictures import WIDE_ROW_OPTIONS
@@ -47,9 +47,8 @@ def bucket_frames(frames: DataFrame, output: str, bucket_bytes: int = BUCKET_BYT
     A bucket gets about ``bucket_bytes`` of pixels, but there is at least one for each task of a stage.
     """
     spark = frames.sparkSession
-    size = frames.agg(F.sum(F.length("pixels"))).first()[0] or 0
     allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    buckets = min(max(math.ceil(size / bucket_bytes), task_count(spark)), allowed)
+    buckets = min(max(_buckets_needed(frames, bucket_bytes), task_count(spark)), allowed)
     _write_layer(frames, output, buckets, FULL)
     return read_bucketed_frames(spark, output)
 
@@ -60,16 +59,19 @@ def update_bucketed_frames(
     """Take the ``image_id`` values of ``removed`` out of a store, and put in ``frames`` in place of any with their ids.
 
     ``frames`` have one row for each id, and all stored columns. Only the changes are shuffled and written, and they
-    take effect in one step. Beyond ``MAX_CHANGE_LAYERS`` the store is written anew, with buckets for its present size.
+    take effect in one step. After ``MAX_CHANGE_LAYERS`` updates, or for one that alone would overfill the buckets, the
+    whole store is written anew, with buckets for its new size.
     """
     spark = frames.sparkSession
     stored = read_bucketed_frames(spark, output)
     put = frames.select(*(F.col(field.name).cast(field.dataType) for field in stored.frames.schema))
     gone = (put.limit(0) if removed is None else removed).select("image_id", F.lit(True).alias(_REMOVED))
-    _write_layer(stack([put, gone.distinct()]), output, stored.buckets, _CHANGES)
-    updated = read_bucketed_frames(spark, output)
-    is_due = len(_layers(spark, output).live()) - 1 > MAX_CHANGE_LAYERS
-    return bucket_frames(updated.frames, output, bucket_bytes) if is_due else updated
+    changes = stack([put, gone.distinct()])
+    if len(_layers(spark, output).live()) > MAX_CHANGE_LAYERS or _buckets_needed(put, bucket_bytes) > stored.buckets:
+        unchanged = having_keys(changes.select("image_id"), "left_anti")(stored.frames)
+        return bucket_frames(stack([unchanged, put]), output, bucket_bytes)
+    _write_layer(changes, output, stored.buckets, _CHANGES)
+    return read_bucketed_frames(spark, output)
 
 
 def read_bucketed_frames(spark: SparkSession, output: str) -> BucketedFrames:
@@ -86,6 +88,10 @@ def read_bucketed_frames(spark: SparkSession, output: str) -> BucketedFrames:
     return BucketedFrames(newest.where(F.col(_REMOVED).isNull()).drop(_REMOVED, "_layer"), stored.buckets)
 
 
+def _buckets_needed(frames: DataFrame, bucket_bytes: int) -> int:
+    return math.ceil((frames.agg(F.sum(F.length("pixels"))).first()[0] or 0) / bucket_bytes)
+
+
 def _layers(spark: SparkSession, output: str) -> VersionedFolder:
     return VersionedFolder(spark, Location(spark, output).uri)
 
