@@ -147,6 +147,13 @@ def test_jobs_share_a_cache_of_decoded_photos(trees, tmp_path, capsys):
         assert len(list(tmp_path.glob("cache/*/*.committed"))) == 2
 
 
+def test_a_second_prediction_reuses_the_parts_of_the_first(trees, pretrained, tmp_path):
+    options = ["--networks", "vgg@29", "--lines-per-part", "2", "--output", str(tmp_path)]
+    for _ in range(2):
+        main(["predict", *trees[:2], "--checkpoints", pretrained, *options])
+        assert len(list(tmp_path.glob("parts/*.committed"))) == 2
+
+
 def test_fetched_photos_can_be_watched_into_a_table(spark, trees, tmp_path):
     urls = [(name, Path(trees[1], f"images/{name}.jpg").as_uri()) for name in ("t1", "t2", "lost")]
     spark.createDataFrame(urls, "image_id string, url string").write.parquet(f"{tmp_path}/urls")
