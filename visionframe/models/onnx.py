@@ -41,7 +41,9 @@ class OnnxModel:
         return self.batch_outputs([tensor])[0]
 
     def batch_outputs(self, tensors: Sequence[np.ndarray]) -> np.ndarray:
-        return self()(np.array(list(map(channels_first, tensors)), np.float32)).astype(np.float64)
+        """A batch that is already one array, laid out channel by channel, reaches the graph without being copied."""
+        planes = np.moveaxis(tensors, -1, 1) if isinstance(tensors, np.ndarray) else list(map(channels_first, tensors))
+        return self()(np.asarray(planes, np.float32)).astype(np.float64)
 
 
 @lru_cache(maxsize=16)

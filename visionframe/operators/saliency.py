@@ -6,7 +6,7 @@ one, it is how far hiding each patch lowers that logit (Zeiler and Fergus, arXiv
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import product
 from typing import Protocol
 
@@ -17,11 +17,16 @@ from pyspark.sql import functions as F
 from visionframe.defaults import BATCH_SIZE, INPUT_SIZE
 from visionframe.functions import pixels
 from visionframe.functions.vectors import floor_div
-from visionframe.models.batching import Later
-from visionframe.models.classifier import PictureModel, outputs_of
+from visionframe.models.batching import Batcher, Later
+from visionframe.models.classifier import BackboneClassifier, PictureModel, outputs_of
+from visionframe.models.onnx import OnnxModel
 from visionframe.operators.metrics import mean_of
 from visionframe.operators.stages import map_pictures
 
+# Some rows and columns of a picture.
+_Area = tuple[slice, slice]
+_NOTHING = np.s_[:0, :0]
+
 
 class Differentiable(Protocol):
     """What explanation needs from a model. It must be picklable."""
@@ -76,22 +81,46 @@ def occlusion_maps(images: DataFrame, model: PictureModel, patch: int = 32, batc
     """
     if patch < 1:
         raise ValueError("A patch needs at least one pixel.")
-    outputs, corners = outputs_of(model, batch_size), range(0, model.input_size, patch)
+    plain, corners = outputs_of(model, batch_size), range(0, model.input_size, patch)
+    squares = [np.s_[top : top + patch, left : left + patch] for top, left in product(corners, corners)]
+    canvas, is_graph = _MaskedBatch(), type(model) in (OnnxModel, BackboneClassifier)
+
+    def run_masked(wanted: Sequence[tuple[np.ndarray, _Area]]) -> Iterable:
+        batch = canvas.show(wanted)
+        # Code of your own may change or keep what it is given, so it gets copies.
+        return plain.run(batch if is_graph else [each.copy("K") for each in batch])
+
+    outputs = Batcher(run_masked, plain.size)
 
     def explain(picture: np.ndarray) -> Iterator[tuple]:
         tensor = pixels.normalize(pixels.to_square(picture, model.input_size), np.float32)
         # Laid out channel by channel once, since that is how models take it.
         planes = np.ascontiguousarray(pixels.channels_first(tensor)).transpose(1, 2, 0)
-        whole, hidden = outputs(tensor), []
-        for top, left in product(corners, corners):
-            masked = planes.copy("K")
-            masked[top : top + patch, left : left + patch] = 0
-            hidden.append(outputs(masked))
+        whole, *hidden = (outputs((planes, area)) for area in (_NOTHING, *squares))
         yield whole, Later(lambda: list((whole.get() - np.array([each.get() for each in hidden], np.float64)).T))
 
     return map_pictures(images, explain, "logits array<double>, drops array<array<double>>")
 
 
+class _MaskedBatch:
+    """One batch that is used again and again. Where a slot already shows the picture, only the hidden area moves."""
+
+    def __init__(self) -> None:
+        self._slots, self._shown = np.empty(0), []
+
+    def show(self, wanted: Sequence[tuple[np.ndarray, _Area]]) -> np.ndarray:
+        """Each tensor with its area hidden, valid until the next call."""
+        if len(wanted) > len(self._slots):
+            planes = np.empty((len(wanted), *pixels.channels_first(wanted[0][0]).shape), np.float32)
+            self._slots, self._shown = np.moveaxis(planes, 1, -1), [(None, _NOTHING)] * len(wanted)
+        for slot, (shown, hidden), (tensor, area) in zip(self._slots, self._shown, wanted, strict=False):
+            stale = hidden if shown is tensor else ...
+            slot[stale] = tensor[stale]
+            slot[area] = 0
+        self._shown[: len(wanted)] = wanted
+        return self._slots[: len(wanted)]
+
+
 def _saliency(model: Differentiable, picture: np.ndarray, label: int) -> np.ndarray:
     return np.abs(model.input_gradient(pixels.normalize(picture), label)).max(axis=2)
 
