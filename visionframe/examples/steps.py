@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from visionframe.functions.pixels import to_levels
+from visionframe.functions.pixels import looked_up, to_levels
 from visionframe.functions.steps import HFLIP, Augmentation, Between, RandomStep, WholeNumber
 
 
@@ -15,7 +15,7 @@ def zoom(picture: np.ndarray, crop_top: int, crop_left: int) -> np.ndarray:
 
 
 def adjust_gamma(picture: np.ndarray, gamma: float) -> np.ndarray:
-    return to_levels(255 * (np.arange(256) / 255) ** gamma).take(picture)
+    return looked_up(picture, to_levels(255 * (np.arange(256) / 255) ** gamma))
 
 
 ZOOM = RandomStep(zoom, crop_top=WholeNumber(0, 56), crop_left=WholeNumber(0, 56))
