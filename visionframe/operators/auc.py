@@ -7,6 +7,7 @@ never formed. All functions take judged rows: ``scores``, ``label`` and ``copies
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,20 +18,23 @@ from pyspark.sql import functions as F
 from visionframe.defaults import CLASSES, short_name
 from visionframe.functions.vectors import total
 from visionframe.operators.keys import stack
-from visionframe.operators.ordering import SLICE, range_slices, split_by_group_size
-from visionframe.runtime import ship_package, task_count
+from visionframe.operators.ordering import SLICE, counted_by_group_size, range_slices
+from visionframe.runtime import ship_package
+
+# Ranking holds every example once for each class, which takes many times its shuffled bytes.
+ROWS_PER_TASK = 250_000
 
 
 def class_aucs(judged: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group and ``class_index``: ``n_pos``, ``n_neg`` and the exact ``auc``, null if either count is 0.
 
     The groups are counted first. Those that fit a task are shuffled once, as they are, and ranked there. In a large
-    group equal scores collapse before the shuffle, and the distinct scores are cut into slices of even size, whatever
-    their distribution; pairs are counted within each slice, and then between slices.
+    group equal scores collapse, and the rest are cut into slices of even size, whatever their distribution; pairs are
+    counted within each slice, and then between slices. More rows make more tasks, not larger ones.
     """
-    parts = split_by_group_size(judged.select(*by, "label", "copies", "scores"), by)
+    parts = counted_by_group_size(judged.select(*by, "label", "copies", "scores"), by)
     counted = {"small": _counted_whole, "large": _counted_in_slices}
-    groups = stack([counted[size](rows, by) for size, rows in parts.items()])
+    groups = stack([counted[size](rows, by, _tasks_for(rows, count)) for size, (rows, count) in parts.items()])
     pairs = F.col("n_pos").cast("double") * F.col("n_neg")
     return groups.withColumn("auc", F.try_divide(pairs + F.col("lead"), 2 * pairs)).drop("lead")
 
@@ -74,17 +78,27 @@ def mean_auc(classes: Sequence[str] = CLASSES) -> Column:
     return total(map(F.col, auc_columns(classes))) / len(classes)
 
 
-def _counted_whole(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def _tasks_for(rows: DataFrame, count: int) -> int:
+    return max(math.ceil(count / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _counted_whole(rows: DataFrame, by: Sequence[str], tasks: int) -> DataFrame:
     """Shuffle each example once, before it becomes one case for every class."""
-    grouped = rows.repartition(*by) if by else rows
+    grouped = rows.repartition(tasks, *by) if by else rows
     return _pooled(_cases(grouped, by), [*by, "class_index"], "score")
 
 
-def _counted_in_slices(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def _counted_in_slices(rows: DataFrame, by: Sequence[str], tasks: int) -> DataFrame:
+    """Equal scores collapse after the shuffle, so that no task holds all the scores that it reads.
+
+    They do so apart for each task that read them, so that a very common score does not meet in one place.
+    """
     keys = [*by, "class_index"]
-    ties = _totals(_cases(rows, by), [*keys, "score"])
+    tie = [*keys, "score", "_reader"]
+    cases = _cases(rows, by).select(*keys, "score", "n_pos", "n_neg", "lead", F.spark_partition_id().alias("_reader"))
+    ties = _totals(cases.repartition(tasks, *tie), tie).drop("_reader")
     # Hashing would send several slices to some tasks and none to others.
-    sliced = range_slices(ties, [*keys, "score"]).repartitionById(task_count(rows.sparkSession), F.col(SLICE))
+    sliced = range_slices(ties, [*keys, "score"], tasks).repartitionById(tasks, F.col(SLICE))
     return _pooled(_pooled(sliced, [*keys, SLICE], "score"), keys, SLICE)
 
 
