@@ -17,7 +17,7 @@ from visionframe.sources.bucketed_frames import bucket_frames, update_bucketed_f
 from visionframe.sources.frame_store import FrameStore
 from visionframe.sources.frame_table import FILE_BYTES
 from visionframe.sources.photos import decode_file_table
-from visionframe.sources.pictures import publish_wide
+from visionframe.sources.pictures import COMPACT_OPTIONS, publish_wide
 from visionframe.sources.tables import read_frames, read_table
 
 POOLS = {"square": Pool(2, 2, stride=2), "overlap": Pool(3, 3, stride=2), "wide": Pool(2, 3, stride=1)}
@@ -90,7 +90,7 @@ def image_resize(spark: SparkSession, tables: str, output: str | None = None) ->
 def image_resize_bicubic(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The corpus at the networks' input size, resampled smoothly."""
     resized = images.resize(_frames_with_source_size(spark, tables), method="bicubic")
-    stored = publish_wide(resized, output or work_folder(spark, "resized"))
+    stored = publish_wide(resized, output or work_folder(spark, "resized"), COMPACT_OPTIONS)
     return stored.select("image_id", *_SOURCE_SIZE, *_FIGURES)
 
 
