@@ -6,7 +6,7 @@ import pytest
 from visionframe.plans import images
 
 
-@pytest.mark.parametrize("query", [images.image_resize_bicubic])
+@pytest.mark.parametrize("query", [images.image_resize_bicubic, images.image_resize_shortest_side])
 def test_resampled_pictures_take_less_room_than_with_snappy(spark, sample, tmp_path, query):
     query(spark, sample, f"{tmp_path}/resized")
     stored, plain = tmp_path / "resized/000001-full", tmp_path / "snappy.parquet"
