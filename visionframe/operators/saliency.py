@@ -13,6 +13,7 @@ from typing import Protocol
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, StructType
 
 from visionframe.defaults import BATCH_SIZE, INPUT_SIZE
 from visionframe.functions import pixels
@@ -27,6 +28,9 @@ from visionframe.operators.stages import map_pictures
 _Area = tuple[slice, slice]
 _NOTHING = np.s_[:0, :0]
 
+# Values that cannot be null are stored without a level of nesting of their own.
+_MAP_TYPE = ArrayType(FloatType(), containsNull=False)
+
 
 class Differentiable(Protocol):
     """What explanation needs from a model. It must be picklable."""
@@ -48,7 +52,8 @@ def saliency_maps(examples: DataFrame, model: Differentiable, side: int = INPUT_
         yield *saliency.shape, *figures, saliency.astype(np.float32).ravel()
 
     figures = "mean_saliency double, max_saliency double, block_sums array<double>"
-    return map_pictures(examples, explain, f"height int, width int, {figures}, saliency array<float>", ["label"])
+    writes = StructType.fromDDL(f"height int, width int, {figures}")
+    return map_pictures(examples, explain, writes.add("saliency", _MAP_TYPE), ["label"])
 
 
 def class_saliency(examples: DataFrame, model: Differentiable, cell: int = 16) -> DataFrame:

@@ -20,7 +20,7 @@ from visionframe.operators.manifests import labelled_examples, labelled_lines, n
 from visionframe.operators.metrics import accuracy, confusion
 from visionframe.runtime import pinned, work_folder
 from visionframe.sources import checkpoints
-from visionframe.sources.pictures import publish_wide
+from visionframe.sources.pictures import plain_arrays, publish_wide
 from visionframe.sources.sharded_checkpoints import ShardedCheckpoints, cut_into_shards
 from visionframe.sources.tables import read_frames, read_table, write_and_read
 from visionframe.sources.versions import VersionedFolder
@@ -88,7 +88,8 @@ def saliency_maps(spark: SparkSession, tables: str, output: str | None = None) -
     lines = labelled_lines(read_table(spark, tables, "train_manifest"))
     examples = join_frames(lines, rescanned(read_table(spark, tables, "leaf_images").drop("taken_at"), "image_id"))
     maps = saliency.saliency_maps(examples, _main_network(spark, tables))
-    return publish_wide(maps, output or work_folder(spark, "saliency")).drop("saliency")
+    with plain_arrays(spark):
+        return publish_wide(maps, output or work_folder(spark, "saliency")).drop("saliency")
 
 
 def class_saliency(spark: SparkSession, tables: str) -> DataFrame:
