@@ -16,10 +16,11 @@ from visionframe.functions import pixels
 from visionframe.functions.labels import class_name
 from visionframe.functions.pixels import Step
 from visionframe.functions.scores import softmax
-from visionframe.functions.steps import STANDARD_AUGMENTATION, Augmentation
+from visionframe.functions.steps import RECOLOUR, STANDARD_AUGMENTATION, Augmentation
 from visionframe.functions.vectors import argmax, as_columns, is_finite_vector
 from visionframe.models.classifier import BackboneClassifier, PictureModel, features_of, outputs_of
 from visionframe.models.convnet import STRIDE, ConvNetwork, FilterBank, network_input
+from visionframe.models.views import Views, can_gather
 from visionframe.operators.images import apply_steps
 from visionframe.operators.stages import map_pictures, picture_layout, pictures_in, without_broken_pictures
 from visionframe.operators.tensors import Pool
@@ -112,14 +113,23 @@ def score_views(
     """
     runners = {name: (features_of if keep_features else outputs_of)(it, batch_size) for name, it in models.items()}
     scorers = [entry for entry in models.items() for _ in range(views)]
+    gathered = all(can_gather(model, augmentation.test) for model in models.values())
+    recoloured = RECOLOUR in augmentation.test
+
+    def run(name: str, resized: np.ndarray, draw: dict) -> tuple:
+        result = runners[name](augmentation.tensor("test", resized, draw))
+        return (result.then(models[name].head.logits), result) if keep_features else (result, None)
+
+    def gather(name: str, source: Views, draw: dict) -> tuple:
+        features = models[name].conv.embed(source.patches(draw))
+        return models[name].head.logits(features), features if keep_features else None
 
     def score(picture: np.ndarray, draws: list[dict], shrunk_for: int | None = None) -> Iterator[tuple]:
         for size in [shrunk_for] if shrunk_for else {model.input_size for model in models.values()}:
-            resized = pixels.to_square(picture, size)
+            source = Views(picture, size, recoloured=recoloured) if gathered else pixels.to_square(picture, size)
             for index, (draw, (name, model)) in enumerate(zip(draws, scorers, strict=True)):
                 if model.input_size == size:
-                    result = runners[name](augmentation.tensor("test", resized, draw))
-                    logits, features = (result.then(model.head.logits), result) if keep_features else (result, None)
+                    logits, features = (gather if gathered else run)(name, source, draw)
                     yield name, logits, index, draw, features
 
     drawn = images.withColumn("draws", augmentation.draws("test", key, range(len(scorers)), seed))
