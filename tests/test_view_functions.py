@@ -1,5 +1,6 @@
 """The column functions for standard views agree with the steps that they stand for."""
 
+from copy import copy
 from itertools import product
 
 import numpy as np
@@ -7,12 +8,13 @@ import pytest
 from numpy.testing import assert_allclose
 
 from visionframe.functions import pixels
-from visionframe.functions.steps import STANDARD_AUGMENTATION
+from visionframe.functions.steps import RECOLOUR, SPLITS, STANDARD_AUGMENTATION, TURN_AND_FLIP, Augmentation
 from visionframe.functions.views import view_scores
 from visionframe.jobs.recipes import KEEP_BEST
 from visionframe.models.convnet import ConvNetwork, FilterBank
 from visionframe.models.linear import LinearHead
 from visionframe.operators import minibatch
+from visionframe.operators.augment import prepare_examples
 from visionframe.runtime import small_frame
 
 PICTURES = "line_no long, height int, width int, rgb binary"
@@ -58,3 +60,16 @@ def test_training_on_frozen_filters_makes_no_view_in_python(spark):
     batches = minibatch.plan_batches(examples, len(SIZES), range(2), KEEP_BEST)
     rows = minibatch._with_features(batches, network(6, bank=weights_only()), KEEP_BEST).collect()
     assert sorted((row.line_no, row.epoch, len(row.features)) for row in rows) == list(product(range(5), range(2), [6]))
+
+
+def test_standard_examples_are_made_outside_python_with_the_same_bytes(spark):
+    class WithoutSteps(Augmentation):
+        apply = None
+
+    lines = [(number, *row[1:], split) for number, (row, split) in enumerate(product(picture_rows() * 3, SPLITS))]
+    examples = small_frame(spark, [*lines, (-1, None, None, None, "test")], f"{PICTURES}, split string")
+    made = prepare_examples(examples, 2, augmentation=WithoutSteps())
+    in_turn = prepare_examples(examples, 2, augmentation=Augmentation(train=[copy(TURN_AND_FLIP), RECOLOUR]))
+    rows = sorted(made.collect())
+    assert made.dtypes == in_turn.dtypes and len(rows) == 60
+    assert rows == sorted(in_turn.collect())
