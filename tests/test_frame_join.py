@@ -120,6 +120,22 @@ def test_a_store_is_written_anew_with_buckets_for_its_size(spark, tmp_path, monk
     assert_same_rows(folded.frames, some_frames(spark, range(1, count + 1)))
 
 
+@pytest.mark.parametrize("bucket_bytes", [1, 1_000], ids=["written anew", "one more layer"])
+def test_an_update_computes_each_frame_once(spark, tmp_path, bucket_bytes):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    bucket_frames(some_frames(spark, range(5), "old"), str(tmp_path))
+    frames = some_frames(spark, range(12))
+    stored = update_bucketed_frames(frames.mapInArrow(counted, frames.schema), str(tmp_path), None, bucket_bytes)
+    assert_same_rows(stored.frames, frames)
+    assert made.value == 12
+
+
 def test_a_failed_update_changes_nothing(spark, tmp_path):
     frames = some_frames(spark, range(5))
     with pytest.raises(FileNotFoundError):

@@ -50,7 +50,7 @@ def labelled_images_refreshed(spark: SparkSession, tables: str, output: str | No
     """
     output = output or work_folder(spark, "bucketed")
     stored = bucket_frames(read_table(spark, tables, "leaf_images"), output)
-    for photos in decode_file_table(on_all_cores(read_table(spark, tables, "image_files"))):
+    for photos in decode_file_table(read_table(spark, tables, "image_files")):
         stored = update_bucketed_frames(photos.where("decoded").withColumnRenamed("modified_at", "taken_at"), output)
     lines = manifests.labelled_lines(read_table(spark, tables, "train_manifest"))
     return images.transform_pictures(manifests.attach_frames(lines, *stored), keep_all=True)

@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visionframe.operators.keys import having_keys, stack
+from visionframe.operators.keys import stack
 from visionframe.runtime import task_count
 from visionframe.sources.filesystem import Location, read_file
 from visionframe.sources.pictures import WIDE_ROW_OPTIONS
@@ -60,18 +60,19 @@ def update_bucketed_frames(
 
     ``frames`` have one row for each id, and all stored columns. Only the changes are shuffled and written, and they
     take effect in one step. After ``MAX_CHANGE_LAYERS`` updates, or for one that alone would overfill the buckets, the
-    whole store is written anew, with buckets for its new size.
+    whole store is then written anew, with buckets for its new size. The changes are measured as stored, so ``frames``,
+    which may be costly to decode, are computed only once.
     """
     spark = frames.sparkSession
     stored = read_bucketed_frames(spark, output)
     put = frames.select(*(F.col(field.name).cast(field.dataType) for field in stored.frames.schema))
     gone = (put.limit(0) if removed is None else removed).select("image_id", F.lit(True).alias(_REMOVED))
-    changes = stack([put, gone.distinct()])
-    if len(_layers(spark, output).live()) > MAX_CHANGE_LAYERS or _buckets_needed(put, bucket_bytes) > stored.buckets:
-        unchanged = having_keys(changes.select("image_id"), "left_anti")(stored.frames)
-        return bucket_frames(stack([unchanged, put]), output, bucket_bytes)
-    _write_layer(changes, output, stored.buckets, _CHANGES)
-    return read_bucketed_frames(spark, output)
+    _write_layer(stack([put, gone.distinct()]), output, stored.buckets, _CHANGES)
+    updated, (*earlier, written) = read_bucketed_frames(spark, output), _layers(spark, output).live()
+    needed = _buckets_needed(_scan(spark, [written]).frames, bucket_bytes)
+    if len(earlier) > MAX_CHANGE_LAYERS or needed > stored.buckets:
+        return bucket_frames(updated.frames, output, bucket_bytes)
+    return updated
 
 
 def read_bucketed_frames(spark: SparkSession, output: str) -> BucketedFrames:
