@@ -15,6 +15,7 @@ from visionframe.models.convnet import ConvNetwork, FilterBank
 from visionframe.models.linear import LinearHead
 from visionframe.operators import minibatch
 from visionframe.operators.augment import prepare_examples
+from visionframe.operators.scoring import score_views
 from visionframe.runtime import small_frame
 
 PICTURES = "line_no long, height int, width int, rgb binary"
@@ -73,3 +74,16 @@ def test_standard_examples_are_made_outside_python_with_the_same_bytes(spark):
     rows = sorted(made.collect())
     assert made.dtypes == in_turn.dtypes and len(rows) == 60
     assert rows == sorted(in_turn.collect())
+
+
+def test_an_ensemble_is_scored_outside_python_each_network_at_its_size(spark):
+    shapes = {"first": (12, 224), "small": (6, 32), "third": (10, 224)}
+    models = {name: network(*shape, weights_only()) for name, shape in shapes.items()}
+    rows = score_views(small_frame(spark, picture_rows(), PICTURES), models, 2).collect()
+    expected = [(line_no, view_no, list(shapes)[view_no // 2]) for line_no in range(5) for view_no in range(6)]
+    assert sorted((row.line_no, row.view_no, row.model) for row in rows) == expected
+    for row in rows:
+        model = network(*shapes[row.model])
+        resized = pixels.to_square(picture(row.line_no), model.input_size)
+        tensor = STANDARD_AUGMENTATION.tensor("test", resized, row.draw.asDict())
+        assert_allclose(row.logits, model.outputs(tensor), rtol=0, atol=1e-5)

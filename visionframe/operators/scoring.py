@@ -14,14 +14,16 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from visionframe.defaults import BATCH_SIZE, CLASSES, INPUT_SIZE, SEED, TEST_VIEWS
 from visionframe.functions import pixels
 from visionframe.functions.labels import class_name
+from visionframe.functions.pictures import PICTURE_COLUMNS, PICTURE_SCHEMA
 from visionframe.functions.pixels import Step
 from visionframe.functions.scores import softmax
-from visionframe.functions.steps import RECOLOUR, STANDARD_AUGMENTATION, Augmentation
+from visionframe.functions.steps import STANDARD_AUGMENTATION, Augmentation
 from visionframe.functions.vectors import argmax, as_columns, is_finite_vector
+from visionframe.functions.views import view_scores
 from visionframe.models.classifier import BackboneClassifier, PictureModel, features_of, outputs_of
 from visionframe.models.convnet import STRIDE, ConvNetwork, FilterBank, network_input
-from visionframe.models.views import Views, can_gather
-from visionframe.operators.images import apply_steps
+from visionframe.models.views import can_gather
+from visionframe.operators.images import apply_steps, picture_row
 from visionframe.operators.stages import map_pictures, picture_layout, pictures_in, without_broken_pictures
 from visionframe.operators.tensors import Pool
 from visionframe.runtime import ship_package
@@ -111,28 +113,26 @@ def score_views(
     made and scored in the same stage, so only their draws and ``logits`` ever leave it. ``keep_features`` adds what
     each model's ``head`` saw.
     """
+    drawn_views = augmentation.draws("test", key, range(len(models) * views), seed)
+    if models and all(can_gather(model, augmentation.test) for model in models.values()):
+        scored = _score_standard_views(images, models, views, drawn_views)
+        return scored if keep_features else scored.drop("features")
     runners = {name: (features_of if keep_features else outputs_of)(it, batch_size) for name, it in models.items()}
     scorers = [entry for entry in models.items() for _ in range(views)]
-    gathered = all(can_gather(model, augmentation.test) for model in models.values())
-    recoloured = RECOLOUR in augmentation.test
 
     def run(name: str, resized: np.ndarray, draw: dict) -> tuple:
         result = runners[name](augmentation.tensor("test", resized, draw))
         return (result.then(models[name].head.logits), result) if keep_features else (result, None)
 
-    def gather(name: str, source: Views, draw: dict) -> tuple:
-        features = models[name].conv.embed(source.patches(draw))
-        return models[name].head.logits(features), features if keep_features else None
-
     def score(picture: np.ndarray, draws: list[dict], shrunk_for: int | None = None) -> Iterator[tuple]:
         for size in [shrunk_for] if shrunk_for else {model.input_size for model in models.values()}:
-            source = Views(picture, size, recoloured=recoloured) if gathered else pixels.to_square(picture, size)
+            resized = pixels.to_square(picture, size)
             for index, (draw, (name, model)) in enumerate(zip(draws, scorers, strict=True)):
                 if model.input_size == size:
-                    logits, features = (gather if gathered else run)(name, source, draw)
+                    logits, features = run(name, resized, draw)
                     yield name, logits, index, draw, features
 
-    drawn = images.withColumn("draws", augmentation.draws("test", key, range(len(scorers)), seed))
+    drawn = images.withColumn("draws", drawn_views)
     reads = [name for name in ("draws", "input_size") if name in drawn.columns]
     writes = f"model string, logits array<double>, view_no int, draw {augmentation.draw_type}, {_FEATURES}"
     scored = map_pictures(drawn, score, writes, reads, reads)
@@ -193,3 +193,22 @@ def score_features(features: DataFrame, heads: DataFrame, on: Sequence[str] = ("
 
     logits = F.when(is_finite_vector(F.col("features"), width), F.transform("bias", logit))
     return features.join(heads, list(on)).withColumn("logits", logits).drop("features", "weight", "bias", "width")
+
+
+def _score_standard_views(images: DataFrame, models: Mapping[str, ConvNetwork], views: int, draws: Column) -> DataFrame:
+    """:func:`score_views` by a column function. Python only fetches each picture, once for each input size."""
+    sizes = [model.input_size for model in models.values()]
+
+    def fetch(picture: np.ndarray, shrunk_for: int | None = None) -> Iterator[tuple]:
+        for size in [shrunk_for] if shrunk_for else set(sizes):
+            yield size, *picture_row(pixels.shrunk(picture, size))
+
+    lines = images.drop("draws", "model", "logits", "view_no", "draw", "features")
+    reads = ["input_size"] if "input_size" in lines.columns else []
+    pictures = map_pictures(lines, fetch, f"input_size int, {PICTURE_SCHEMA}", reads)
+    rows = pictures.select("*", F.posexplode(draws).alias("view_no", "draw"))
+    number = (F.col("view_no") / views).cast("int")
+    own = rows.where(F.col("input_size") == F.get(F.lit(sizes), number))
+    scored = own.withColumn("_scores", view_scores(own, list(models.values()), number))
+    carried, model = pictures.drop("input_size", *PICTURE_COLUMNS).columns, F.get(F.lit(list(models)), number)
+    return scored.select(*carried, model.alias("model"), "_scores.logits", "view_no", "draw", "_scores.features")
